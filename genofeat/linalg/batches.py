@@ -44,3 +44,11 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as lists of doubles."""
     offsets = (np.arange(len(matrix) + 1) * matrix.shape[1]).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, matrix.astype(np.float64, copy=False).ravel())
+
+
+def keyed_noise(keys: np.ndarray, width: int, seed: int) -> np.ndarray:
+    """Uniform noise of variance 1 that depends only on seed, key and column, by the SplitMix64 hash."""
+    bits = (keys[:, None] * width + np.arange(width) + 1).view(np.uint64) * 0x9E3779B97F4A7C15 + np.uint64(seed)
+    bits = (bits ^ (bits >> 30)) * 0xBF58476D1CE4E5B9
+    bits = (bits ^ (bits >> 27)) * 0x94D049BB133111EB
+    return bits.view(np.int64) * (np.sqrt(3) / 2**63)

@@ -91,7 +91,7 @@ def vocabulary(calls: DataFrame) -> DataFrame:
 
 def encode_records(calls: DataFrame, labels: DataFrame, encoding: Encoding = WITH_ZYGOSITY) -> DataFrame:
     """One labelled record per sample with calls, even if none of them gives a word."""
-    bags = _bags(_hash_words(_count_words(calls, encoding), encoding).repartition("sample_name"))
+    bags = gather_bags(_hash_words(_count_words(calls, encoding), encoding).repartition("sample_name"))
     entry = F.when(F.col("feature").isNotNull(), F.struct("feature", "word_ids"))
     samples = bags.groupBy("sample_name").agg(F.sort_array(F.collect_list(entry)).alias("features"))
     return attach_labels(samples, labels).select(*schemas.RECORDS.names)
@@ -103,7 +103,7 @@ def encode_bags(calls: DataFrame, labels: DataFrame, encoding: Encoding = WITH_Z
     A sample without any word has a single row, with no feature and an empty bag.
     """
     counts = _count_words(calls, encoding)
-    filled = _bags(_hash_words(counts, encoding)).where(F.size("word_ids") > 0)
+    filled = gather_bags(_hash_words(counts, encoding)).where(F.size("word_ids") > 0)
     wordless = (
         counts.groupBy("sample_name")
         .agg(F.sum(F.when(F.col("feature").isNotNull(), F.col("occurrences"))).alias("n_words"))
@@ -125,6 +125,12 @@ def encode_counts(calls: DataFrame, labels: DataFrame, encoding: Encoding = WITH
     return labelled.select("sample_name", "feature", *schemas.LABELS.names, "word_id", "occurrences")
 
 
+def gather_bags(counts: DataFrame) -> DataFrame:
+    """From ``(word_id, occurrences)`` rows to the sorted ``word_ids`` of each sample and feature."""
+    run = F.when(F.col("word_id").isNotNull(), F.struct(F.col("word_id").alias("value"), "occurrences"))
+    return counts.groupBy("sample_name", "feature").agg(repeated(F.collect_list(run)).alias("word_ids"))
+
+
 def _count_words(calls: DataFrame, encoding: Encoding) -> DataFrame:
     """How often each sample has each word. Calls without a word keep their sample present as nulls."""
     spelling = ["feature", "word", *(["homozygous"] if encoding.zygosity_words else [])]
@@ -137,8 +143,3 @@ def _count_words(calls: DataFrame, encoding: Encoding) -> DataFrame:
 
 def _hash_words(counts: DataFrame, encoding: Encoding) -> DataFrame:
     return counts.select("sample_name", "feature", F.explode(encoding.word_ids()).alias("word_id"), "occurrences")
-
-
-def _bags(counts: DataFrame) -> DataFrame:
-    run = F.when(F.col("word_id").isNotNull(), F.struct(F.col("word_id").alias("value"), "occurrences"))
-    return counts.groupBy("sample_name", "feature").agg(repeated(F.collect_list(run)).alias("word_ids"))

@@ -47,6 +47,11 @@ def restrict_to_known_sites(calls: DataFrame, panel_sites: DataFrame, contig_pre
     return lookup_join(calls, known, VARIANT_KEY).select(*calls.columns, "panel_matches")
 
 
+def repeat_per_match(known_calls: DataFrame) -> DataFrame:
+    """Repeat each call ``panel_matches`` times, to reproduce records made with a plain inner join."""
+    return known_calls.withColumn("match", F.explode(F.sequence(F.lit(1), "panel_matches"))).drop("match")
+
+
 def nest_by_site(calls: DataFrame) -> DataFrame:
     """Gather the carried calls of each sequencing run into nested sites with one alternate each.
 

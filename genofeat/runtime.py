@@ -71,8 +71,21 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(min(cores, splits * MAX_PIECES_PER_SPLIT))
 
 
-def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]], limit: int) -> list[Result]:
-    """Run independent Spark actions, ``limit`` at a time, under the caller's job group and tags."""
+def run_concurrently(
+    spark: SparkSession,
+    actions: Iterable[Callable[[], Result]],
+    limit: int,
+    on_exit: Callable[[], None] = lambda: None,
+) -> list[Result]:
+    """Run independent Spark actions, ``limit`` at a time, under the caller's job group and tags.
+
+    On an error or an interrupt, actions that have not begun are dropped, and ``on_exit`` can tell
+    the running ones to end.
+    """
     with ThreadPoolExecutor(max_workers=limit) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+        try:
+            futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+            return [future.result() for future in futures]
+        finally:
+            on_exit()
+            pool.shutdown(cancel_futures=True)

@@ -35,14 +35,19 @@ class RecordSink:
 
     def write(self, rows: DataFrame) -> Written:
         """Write gzip-compressed shards to a new folder ``output/YYYYmmdd-HHMMSS``."""
-        spark = rows.sparkSession
-        folder = files.new_run_folder(spark, self.output)
         sharded = rows.repartition(self.shards) if self.shards else rows
-        if self.format == "tfrecord":
-            tfrecord.write_record_files(schemas.checked(sharded, schemas.RECORDS, "record files"), folder)
-            return Written(folder, tfrecord.read_record_files(spark, folder))
-        sharded.write.parquet(folder, compression="gzip")
-        return Written(folder, spark.read.schema(rows.schema).parquet(folder))
+        if self.format == "parquet":
+            return write_run(sharded, self.output, compression="gzip")
+        folder = files.new_run_folder(rows.sparkSession, self.output)
+        tfrecord.write_record_files(schemas.checked(sharded, schemas.RECORDS, "record files"), folder)
+        return Written(folder, tfrecord.read_record_files(rows.sparkSession, folder))
+
+
+def write_run(rows: DataFrame, output: str, compression: str | None = None) -> Written:
+    """Write Parquet to a new folder ``output/YYYYmmdd-HHMMSS``, leaving earlier runs as they are."""
+    folder = files.new_run_folder(rows.sparkSession, output)
+    rows.write.parquet(folder, compression=compression)
+    return Written(folder, rows.sparkSession.read.schema(rows.schema).parquet(folder))
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -61,12 +66,6 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return schemas.checked(completed, schemas.RECORDS, "records")
 
 
-def newest_run(spark: SparkSession, output: str) -> str | None:
-    """The latest run folder under ``output`` that was written to the end."""
-    folders = (f"{output}/{name}" for name in reversed(files.names_in(spark, output)))
-    return next((folder for folder in folders if files.exists(spark, f"{folder}/_SUCCESS")), None)
-
-
 def _shard_of_name() -> Column:
     return F.pmod(F.xxhash64("sample_name"), F.lit(HASHED_SHARDS)).cast("int")
 

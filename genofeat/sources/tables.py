@@ -1,8 +1,9 @@
-"""Reading input tables, from a data folder or from wherever a user keeps them."""
+"""Reading tables from wherever a user keeps them, and writing sound rows apart from faulty ones."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from genofeat import schemas
@@ -16,11 +17,6 @@ FORMAT_OPTIONS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``data_dir/name.parquet``, checked against its schema."""
-    return schemas.checked(spark.read.parquet(f"{data_dir}/{name}.parquet"), schemas.TABLES[name], name)
-
-
 def read_source(spark: SparkSession, source: str) -> DataFrame:
     """Read what a command-line option names.
 
@@ -48,3 +44,12 @@ def map_columns(table: DataFrame, mapping: Mapping[str, str], schema: StructType
         raise schemas.SchemaError(f"{description}: {'; '.join(faults)}")
     mapped = table.withColumns({field: table[f"`{column}`"] for field, column in mapping.items()})
     return schemas.checked(mapped, schema, description)
+
+
+def write_apart(rows: DataFrame, is_sound: Column, folder: str, sound: str, faulty: str) -> DataFrame:
+    """Write sound and faulty rows in one pass to the tables ``folder/table=NAME``, and read both back."""
+    spark = rows.sparkSession
+    rows.withColumn("table", F.when(is_sound, sound).otherwise(faulty)).write.partitionBy("table").parquet(folder)
+    for name in (sound, faulty):
+        files.make_folder(spark, f"{folder}/table={name}")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/table={sound}", f"{folder}/table={faulty}")

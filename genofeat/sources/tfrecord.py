@@ -29,7 +29,8 @@ FILE_RECORDS = schemas.struct_of(
     schemas.RECORDS, message_bytes=schemas.LONG, file_path=schemas.TEXT, file_position=schemas.LONG
 )
 
-HEADER, FOOTER, LENGTH = struct.Struct("<QI"), struct.Struct("<I"), struct.Struct("<Q")
+LENGTH_BYTES, CHECKSUM_BYTES = 8, 4
+HEADER_BYTES = LENGTH_BYTES + CHECKSUM_BYTES
 GZIP_MAGIC = b"\x1f\x8b\x08"
 GZIP_LEVEL = 4
 BATCH_BYTES = 16 * 2**20
@@ -89,13 +90,13 @@ def _write_draft(folder_uri: str, compress: bool, batches: Iterator[pa.RecordBat
 def _framed(messages: list[bytes]) -> bytes:
     length_sums, message_sums = _checksums(messages)
     return b"".join(
-        HEADER.pack(len(message), length_sum) + message + FOOTER.pack(message_sum)
+        struct.pack("<QI", len(message), length_sum) + message + struct.pack("<I", message_sum)
         for message, length_sum, message_sum in zip(messages, length_sums, message_sums, strict=True)
     )
 
 
 def _checksums(messages: list[bytes]) -> tuple[list[int], list[int]]:
-    sums = masked_checksums([LENGTH.pack(len(message)) for message in messages] + messages).tolist()
+    sums = masked_checksums([struct.pack("<Q", len(message)) for message in messages] + messages).tolist()
     return sums[: len(messages)], sums[len(messages) :]
 
 
@@ -111,7 +112,7 @@ def _read_files(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _read_file(uri: str) -> Iterator[pa.RecordBatch]:
     file_system, path = task_file_system(uri)
     with file_system.open_input_file(path) as start:
-        is_gzip = _is_gzip(start.read(HEADER.size))
+        is_gzip = _is_gzip(start.read(HEADER_BYTES))
     with (
         file_system.open_input_stream(path, compression=None, buffer_size=2**20) as raw,
         gzip.GzipFile(fileobj=raw, mode="rb") if is_gzip else nullcontext(raw) as stream,
@@ -129,19 +130,19 @@ def _read_file(uri: str) -> Iterator[pa.RecordBatch]:
 
 def _is_gzip(start: bytes) -> bool:
     """A plain file can begin like gzip by chance, but then its first length has a valid checksum."""
-    length_sum = FOOTER.pack(masked_checksums([start[: LENGTH.size]])[0])
-    return start.startswith(GZIP_MAGIC) and start[LENGTH.size :] != length_sum
+    length_sum = struct.pack("<I", masked_checksums([start[:LENGTH_BYTES]])[0])
+    return start.startswith(GZIP_MAGIC) and start[LENGTH_BYTES:] != length_sum
 
 
 def _read_messages(stream: BinaryIO) -> list[bytes]:
     """The next batch of verified messages; none at the end of the file."""
     messages, length_sums, message_sums, n_bytes = [], [], [], 0
     while n_bytes < BATCH_BYTES and (first_byte := stream.read(1)):
-        length, length_sum = HEADER.unpack(first_byte + _read_exactly(stream, HEADER.size - 1))
+        length, length_sum = struct.unpack("<QI", first_byte + _read_exactly(stream, HEADER_BYTES - 1))
         messages.append(_read_exactly(stream, length))
         length_sums.append(length_sum)
-        message_sums.extend(FOOTER.unpack(_read_exactly(stream, FOOTER.size)))
-        n_bytes += HEADER.size + length
+        message_sums.extend(struct.unpack("<I", _read_exactly(stream, CHECKSUM_BYTES)))
+        n_bytes += HEADER_BYTES + length
     if (length_sums, message_sums) != _checksums(messages):
         raise ValueError("wrong checksum")
     return messages

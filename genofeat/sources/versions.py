@@ -87,6 +87,10 @@ class VersionedTable:
         """The table as it is now; later writes do not change the returned frame."""
         return self._scan(self._parts(self._folder.newest()))
 
+    def folders(self) -> list[str]:
+        """Where the table's Parquet files are now, for tools that read them directly."""
+        return self._paths(self._parts(self._folder.newest()))
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._commit(rows, {})
@@ -97,7 +101,10 @@ class VersionedTable:
     def _scan(self, parts: list[str]) -> DataFrame:
         if not parts:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(f"{self._folder.root}/{part}/rows" for part in parts))
+        return self.spark.read.schema(self.schema).parquet(*self._paths(parts))
+
+    def _paths(self, parts: list[str]) -> list[str]:
+        return [f"{self._folder.root}/{part}/rows" for part in parts]
 
     @staticmethod
     def _parts(version: Version | None) -> list[str]:
