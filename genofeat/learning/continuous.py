@@ -2,13 +2,15 @@
 
 A worker is a thread that keeps submitting Spark jobs. Each job computes one batch's gradient at
 the weights as they were when it began, and the step is applied to the weights as they are when it
-ends. A slow batch therefore delays nobody else. An evaluator watches the checkpoint folder.
+ends. A slow batch therefore delays nobody else. An old gradient would overshoot, so the learning
+rate is divided by its age in steps. An evaluator watches the checkpoint folder.
 """
 
 import itertools
 import json
 import threading
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,9 +61,12 @@ class ContinuousTraining:
 
     def _work(self) -> None:
         while not self._stopped.is_set():
-            measurement = measure(self._progress.network, self._examples.for_step(next(self._batches)))
+            seen = self._progress
+            measurement = measure(seen.network, self._examples.for_step(next(self._batches)))
             with self._stepping:
-                progress = self._progress = advance(self._progress, measurement, self._schedule)
+                age = 1 + self._progress.step - seen.step
+                damped = replace(self._schedule, learning_rate=self._schedule.learning_rate / age)
+                progress = self._progress = advance(self._progress, measurement, damped)
                 self._run.note_losses(progress.step - 1, measurement)
             if progress.step % self._schedule.checkpoint_every == 0 and not self._stopped.is_set():
                 self._save(progress)

@@ -22,7 +22,7 @@ from genofeat import runtime, schemas
 from genofeat.linalg.batches import as_lists, as_matrix, matching_cells, weighted_sums
 from genofeat.linalg.sums import sum_batches
 from genofeat.operators.relational import lookup_join
-from genofeat.sources.files import task_file_system, uri_of
+from genofeat.sources.files import qualified, task_file_system
 
 NUMBERS = ArrayType(schemas.DOUBLE)
 MATRIX_ROWS = schemas.struct_of(key=schemas.LONG, row=NUMBERS)
@@ -217,10 +217,10 @@ class PartitionedMatrix(KeyedMatrix):
     def block_reader(self, block_rows):
         folder, width = runtime.work_folder(self.spark, "matrix"), self.width
         self._rows.write.parquet(folder)
-        uri = uri_of(self.spark, folder)
+        location = qualified(self.spark, folder)
 
         def blocks():
-            file_system, path = task_file_system(uri)
+            file_system, path = task_file_system(location)
             for batch in pyarrow.dataset.dataset(path, filesystem=file_system).to_batches(batch_size=block_rows):
                 ordered = batch.sort_by("key")
                 yield ordered["key"].to_numpy(), as_matrix(ordered["row"], width)

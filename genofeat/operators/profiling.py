@@ -98,16 +98,16 @@ def common_words(calls: DataFrame, min_share: float, tolerance: float) -> DataFr
     if not 0 < tolerance < min_share / 2:
         raise ValueError("the tolerance must be above 0 and below half the share")
     counters, most_listed = math.ceil(SKETCH_ERROR_FACTOR / tolerance), math.ceil(1 / (min_share - tolerance))
-    sketches = (
-        carried_words(calls)
-        .groupBy(F.spark_partition_id() % SKETCH_MERGE_GROUPS)
-        .agg(F.expr(f"approx_top_k_accumulate(word, {counters})").alias("sketch"), F.count("*").alias("n"))
+    # Spark cannot combine no sketches at all, so one null word is added; it is neither counted nor listed.
+    words = carried_words(calls).select("word").union(constant_rows(calls.sparkSession, "word", [None]))
+    sketch = (
+        words.groupBy(F.spark_partition_id() % SKETCH_MERGE_GROUPS)
+        .agg(F.expr(f"approx_top_k_accumulate(word, {counters})").alias("sketch"), F.count("word").alias("n"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("n").alias("total_words"))
     )
-    listed = sketches.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_listed})")), "total_words")
-    return listed.toDF("word", "count_estimate", "total_words").where(
-        F.col("count_estimate") / F.col("total_words") >= min_share
-    )
+    estimates = F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_listed + 1})")).alias("word", "count_estimate")
+    listed = sketch.select(estimates, "total_words").dropna(subset="word")
+    return listed.where(F.try_divide("count_estimate", "total_words") >= min_share)
 
 
 def _stored_ids(records: DataFrame, *kept: str) -> DataFrame:

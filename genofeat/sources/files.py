@@ -91,12 +91,12 @@ class OwnFolder:
         file_system.delete(location, True)
 
 
-def uri_of(spark: SparkSession, path: str) -> str:
-    """``path`` as an absolute URI, which means the same inside a task."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from the root, so that it means the same inside a task."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().toString()
+    return file_system.makeQualified(location).toString()
 
 
-def task_file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """The file system and path through which a Python task streams the file at a Hadoop URI."""
-    return pyarrow.fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe="%/:@"))
+def task_file_system(qualified_path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system and path through which a Python task streams a file."""
+    return pyarrow.fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", qualified_path), safe="/:@"))

@@ -52,7 +52,7 @@ def write_record_files(records: DataFrame, folder: str, compress: bool = True) -
         raise FileExistsError(f"{folder} is not empty")
     drafts = files.OwnFolder(spark, folder, "_drafts")
     try:
-        write = partial(_write_draft, files.uri_of(spark, drafts.path), compress)
+        write = partial(_write_draft, files.qualified(spark, drafts.path), compress)
         written = sorted(records.select(*schemas.RECORDS.names).mapInArrow(write, "task long, name string").collect())
         suffix = f"-of-{len(written):05d}.tfrecord{'.gz' if compress else ''}"
         renames = [
@@ -75,8 +75,8 @@ def read_record_files(spark: SparkSession, path: str) -> DataFrame:
     return list_record_files(spark, path).mapInArrow(_read_files, FILE_RECORDS)
 
 
-def _write_draft(folder_uri: str, compress: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, folder = task_file_system(folder_uri)
+def _write_draft(location: str, compress: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, folder = task_file_system(location)
     name = uuid.uuid4().hex
     with (
         file_system.open_output_stream(f"{folder}/{name}", compression=None) as raw,
@@ -102,15 +102,15 @@ def _checksums(messages: list[bytes]) -> tuple[list[int], list[int]]:
 
 def _read_files(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for listing in listings:
-        for uri in listing["path"].to_pylist():
+        for location in listing["path"].to_pylist():
             try:
-                yield from _read_file(uri)
+                yield from _read_file(location)
             except (EOFError, gzip.BadGzipFile, zlib.error, ValueError, IndexError) as fault:
-                raise DamagedRecordFile(f"{uri}: {fault}") from fault
+                raise DamagedRecordFile(f"{location}: {fault}") from fault
 
 
-def _read_file(uri: str) -> Iterator[pa.RecordBatch]:
-    file_system, path = task_file_system(uri)
+def _read_file(location: str) -> Iterator[pa.RecordBatch]:
+    file_system, path = task_file_system(location)
     with file_system.open_input_file(path) as start:
         is_gzip = _is_gzip(start.read(HEADER_BYTES))
     with (
@@ -121,7 +121,7 @@ def _read_file(uri: str) -> Iterator[pa.RecordBatch]:
         while messages := _read_messages(stream):
             columns = parse(messages) | {
                 "message_bytes": pa.array(map(len, messages), pa.int64()),
-                "file_path": pa.repeat(uri, len(messages)),
+                "file_path": pa.repeat(location, len(messages)),
                 "file_position": np.arange(position, position + len(messages)),
             }
             yield pa.record_batch(columns).select(FILE_RECORDS.names)
