@@ -32,7 +32,7 @@ def train_continuously(
     training_run = TrainingRun(spark, job_dir)
     with descent.prepared(labelled(training, architecture), evaluation, architecture, schedule) as examples:
         start = training_run.resume(architecture, lambda: descent.random_network(architecture, examples))
-        ContinuousTraining(training_run, job_dir, examples, schedule, should_stop).train(start, workers)
+        ContinuousTraining(training_run, examples, schedule, workers, start).train(should_stop)
     return read_evaluations(spark, job_dir)
 
 

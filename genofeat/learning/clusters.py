@@ -19,7 +19,7 @@ from genofeat.linalg.matrix import KeyedMatrix
 
 MAX_PASSES = 50
 SETTLED_SHARE = 0.002
-SAME_VECTOR = 1e-9
+SAME_DISTANCE = 1e-9
 
 # The panel is summarised on a grid of at most 16**4 cells, each half a standard deviation wide.
 GRID_AXES, GRID_REACH, CELLS_PER_DEVIATION = 4, 8, 2
@@ -74,7 +74,7 @@ def _farthest_vector(panel: MarkerPanel, both: KeyedMatrix, k: int) -> np.ndarra
         lambda products: _distances(norms, products)[:, k:].min(axis=1, keepdims=True),
     )
     farthest = measured.orderBy(F.desc("distance"), "ids").first()
-    return np.array(farthest.ids, np.int64) if farthest and farthest.distance[0] > SAME_VECTOR else None
+    return np.array(farthest.ids, np.int64) if farthest and farthest.distance[0] > SAME_DISTANCE else None
 
 
 def _grid_summary(panel: MarkerPanel, axes: Axes) -> tuple[np.ndarray, np.ndarray]:
@@ -126,16 +126,21 @@ def _distances(norms: np.ndarray, products: np.ndarray) -> np.ndarray:
     return np.maximum(products[:, -1:] - 2 * products[:, :-1] + norms[:-1], 0)
 
 
+def _nearest(distances: np.ndarray) -> np.ndarray:
+    """The first centre among the nearest, so that the last bits of a product never settle a tie."""
+    return (distances <= distances.min(axis=1, keepdims=True) + SAME_DISTANCE).argmax(axis=1)
+
+
 def _assignment(norms: np.ndarray, k: int, products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     distances = _distances(norms, products)
-    before, now = distances[:, :k].argmin(axis=1), distances[:, k:].argmin(axis=1)
+    before, now = _nearest(distances[:, :k]), _nearest(distances[:, k:])
     membership = np.eye(k)[now]
     return membership, np.append(membership.sum(axis=0), (before != now).sum())
 
 
 def _placement(norms: np.ndarray, k: int, products: np.ndarray) -> np.ndarray:
     distances = _distances(norms, products)
-    cluster = distances[:, :k].argmin(axis=1)
+    cluster = _nearest(distances[:, :k])
     return np.column_stack([cluster, distances[np.arange(len(cluster)), k + cluster]])
 
 

@@ -2,8 +2,11 @@
 
 A worker is a thread that keeps submitting Spark jobs. Each job computes one batch's gradient at
 the weights as they were when it began, and the step is applied to the weights as they are when it
-ends. A slow batch therefore delays nobody else. An old gradient would overshoot, so the learning
-rate is divided by its age in steps. An evaluator watches the checkpoint folder.
+ends. A slow batch therefore delays nobody else. An evaluator watches the checkpoint folder.
+
+With momentum, gradients that are several steps old make the weights oscillate. So the workers share
+the learning rate among them, and each takes its gradient where the velocity will have carried the
+weights by the time it is done.
 """
 
 import itertools
@@ -11,13 +14,14 @@ import json
 import threading
 from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genofeat import runtime, schemas
 from genofeat.learning import exports
-from genofeat.learning.descent import Examples, Progress, Schedule, advance, measure
+from genofeat.learning.descent import Examples, Progress, Schedule, advance, measure, moved
 from genofeat.learning.runs import TrainingRun
 from genofeat.sources import files
 
@@ -30,20 +34,20 @@ StopRule = Callable[[list[dict]], bool]
 
 
 class ContinuousTraining:
-    """Trains in ``job_dir`` until a file named STOP appears there, or ``should_stop`` says so.
-
-    ``should_stop`` is given this attempt's evaluations so far, oldest first.
-    """
+    """Trains until a file named STOP appears in the run's folder, or until the caller's rule says so."""
 
-    def __init__(self, run: TrainingRun, job_dir: str, examples: Examples, schedule: Schedule, should_stop: StopRule):
-        self._spark, self._run, self._job_dir = examples.rows.sparkSession, run, job_dir
-        self._examples, self._schedule, self._should_stop = examples, schedule, should_stop
+    def __init__(self, run: TrainingRun, examples: Examples, schedule: Schedule, workers: int, start: Progress):
+        self._spark, self._run, self._examples, self._workers = examples.rows.sparkSession, run, examples, workers
+        self._schedule = replace(schedule, learning_rate=schedule.learning_rate / workers)
+        self._progress, self._saved_step, self._batches = start, start.step, itertools.count(start.step)
         self._stopped, self._stepping, self._saving = threading.Event(), threading.Lock(), threading.Lock()
 
-    def train(self, start: Progress, workers: int) -> None:
-        """Run until stopped, then save and export the last weights."""
-        self._progress, self._saved_step, self._batches = start, start.step, itertools.count(start.step)
-        loops = [self._work] * workers + [self._evaluate_checkpoints]
+    def train(self, should_stop: StopRule) -> None:
+        """Run until stopped, then save and export the last weights.
+
+        ``should_stop`` is asked again and again, with this attempt's evaluations so far.
+        """
+        loops = [partial(self._evaluate_checkpoints, self._saved_step, should_stop)] + [self._work] * self._workers
         runtime.run_concurrently(self._spark, map(self._stopping_all, loops), len(loops), on_exit=self._stopped.set)
         self._save(self._progress)
         exports.export_model(self._progress.network, self._run.exports, step=self._progress.step)
@@ -60,15 +64,15 @@ class ContinuousTraining:
         return guarded
 
     def _work(self) -> None:
+        schedule = self._schedule
+        look_ahead = schedule.learning_rate * sum(schedule.momentum**age for age in range(1, self._workers + 1))
         while not self._stopped.is_set():
-            seen = self._progress
-            measurement = measure(seen.network, self._examples.for_step(next(self._batches)))
+            seen, batch = self._progress, self._examples.for_step(next(self._batches))
+            measurement = measure(moved(seen.network, seen.velocity, look_ahead), batch)
             with self._stepping:
-                age = 1 + self._progress.step - seen.step
-                damped = replace(self._schedule, learning_rate=self._schedule.learning_rate / age)
-                progress = self._progress = advance(self._progress, measurement, damped)
+                progress = self._progress = advance(self._progress, measurement, schedule)
                 self._run.note_losses(progress.step - 1, measurement)
-            if progress.step % self._schedule.checkpoint_every == 0 and not self._stopped.is_set():
+            if progress.step % schedule.checkpoint_every == 0 and not self._stopped.is_set():
                 self._save(progress)
 
     def _save(self, progress: Progress) -> None:
@@ -79,10 +83,10 @@ class ContinuousTraining:
                 self._run.save(progress)
                 self._saved_step = progress.step
 
-    def _evaluate_checkpoints(self) -> None:
+    def _evaluate_checkpoints(self, last_step: int, should_stop: StopRule) -> None:
         """Evaluate the newest checkpoint whenever there is a new one."""
-        evaluations, last_step = [], self._saved_step
-        while not (self._should_stop(evaluations) or files.exists(self._spark, f"{self._job_dir}/STOP")):
+        evaluations = []
+        while not (should_stop(evaluations) or files.exists(self._spark, f"{self._run.job_dir}/STOP")):
             if self._stopped.wait(POLL_SECONDS):
                 return
             version = self._run.checkpoints.newest()
@@ -91,7 +95,7 @@ class ContinuousTraining:
                 result = measure(exports.load_network(self._spark, version, "weights"), self._examples.evaluation())
                 figures = (last_step, result.eval_records, result.eval_correct, result.eval_loss)
                 evaluations.append(dict(zip(EVALUATIONS.names, figures, strict=True)))
-                path = f"{self._job_dir}/evaluations/step-{last_step:08d}.json"
+                path = f"{self._run.job_dir}/evaluations/step-{last_step:08d}.json"
                 files.write_text(self._spark, path, json.dumps(evaluations[-1]) + "\n")
 
 

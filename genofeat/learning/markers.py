@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from genofeat import runtime
 from genofeat.functions.vectors import presence_vector
 from genofeat.linalg.matrix import KeyedMatrix, load_matrix
+from genofeat.linalg.passes import cached_vectors
 
 MIN_MARKER_SHARE = Fraction(1, 20)
 
@@ -47,5 +48,5 @@ class MarkerPanel:
 @contextmanager
 def marker_panel(training_records: DataFrame) -> Iterator[MarkerPanel]:
     """Keep the training cohort's presence vectors on the executors for several passes."""
-    with runtime.cached(with_presence(training_records).select("vector", "super_population")) as rows:
-        yield MarkerPanel(rows, rows.count())
+    with cached_vectors(with_presence(training_records).select("vector", "super_population")) as (rows, n_records):
+        yield MarkerPanel(rows, n_records)

@@ -6,6 +6,7 @@ the genome vector; one hidden layer with max(0, x) and a softmax follow.
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -123,12 +124,18 @@ def embed(records: DataFrame, network: Network) -> DataFrame:
     )
 
 
+def feature_runs(keys: np.ndarray, num_buckets: int) -> list[tuple[int, slice]]:
+    """The runs of consecutive keys that belong to one feature, each with that feature's position."""
+    features = keys // num_buckets
+    borders = [*np.flatnonzero(np.diff(features, prepend=-1)), len(keys)]
+    return [(features[start], slice(start, end)) for start, end in pairwise(borders)]
+
+
 def times_own_feature(matrices: np.ndarray, num_buckets: int, keys: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Multiply each bucket's row by the one of ``matrices`` that belongs to the bucket's feature."""
-    products, features = np.empty((len(rows), matrices.shape[2])), keys // num_buckets
-    for feature in np.unique(features):
-        own = features == feature
-        products[own] = rows[own] @ matrices[feature]
+    products = np.empty((len(rows), matrices.shape[2]))
+    for feature, own in feature_runs(keys, num_buckets):
+        np.matmul(rows[own], matrices[feature], out=products[own])
     return products
 
 

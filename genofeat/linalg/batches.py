@@ -5,6 +5,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+DENSE_SHARE = 1 / 8
+
 
 class Cells(NamedTuple):
     """The non-zero entries of a batch of sparse vectors whose index is a key of some matrix."""
@@ -35,6 +37,37 @@ def weighted_sums(rows: np.ndarray, source: np.ndarray, weight: np.ndarray, targ
     return sums
 
 
+class VectorBatch:
+    """A batch of vectors, ready to be multiplied from either side.
+
+    Common variants make up most of the cells. Keys that many of the records have therefore go into
+    a dense block, which BLAS multiplies many times faster; the rest stay sparse.
+    """
+
+    def __init__(self, vectors: pa.StructArray, keys: np.ndarray):
+        cells = matching_cells(vectors, keys)
+        is_common = np.bincount(cells.key_position, minlength=len(keys)) > DENSE_SHARE * len(vectors)
+        self._n_keys, self._common = len(keys), np.flatnonzero(is_common)
+        self._rare = Cells(*(part[~is_common[cells.key_position]] for part in cells))
+        # Rare cells all land in one spare column, which is then cut off.
+        column = np.where(is_common, np.cumsum(is_common) - 1, len(self._common))
+        block = np.zeros((len(vectors), len(self._common) + 1))
+        block[cells.record, column[cells.key_position]] = cells.weight
+        self._block = block[:, :-1]
+
+    def times(self, rows: np.ndarray) -> np.ndarray:
+        """A row per record, from a row per key."""
+        record, key_position, weight = self._rare
+        return self._block @ rows[self._common] + weighted_sums(rows, key_position, weight, record, len(self._block))
+
+    def transposed_times(self, factors: np.ndarray) -> np.ndarray:
+        """A row per key, from a row per record."""
+        record, key_position, weight = self._rare
+        sums = weighted_sums(factors, record, weight, key_position, self._n_keys)
+        sums[self._common] = self._block.T @ factors
+        return sums
+
+
 def as_matrix(lists: pa.Array, width: int) -> np.ndarray:
     """Lists of ``width`` numbers as the rows of a matrix."""
     return lists.flatten().to_numpy().reshape(len(lists), width)

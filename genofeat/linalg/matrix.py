@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from genofeat import runtime, schemas
-from genofeat.linalg.batches import as_lists, as_matrix, matching_cells, weighted_sums
+from genofeat.linalg.batches import VectorBatch, as_lists, as_matrix, matching_cells, weighted_sums
 from genofeat.linalg.sums import sum_batches
 from genofeat.operators.relational import lookup_join
 from genofeat.sources.files import qualified, task_file_system
@@ -136,11 +136,9 @@ class BroadcastMatrix(KeyedMatrix):
 
         def both_ways(batch):
             keys, rows = shared.value
-            cells = matching_cells(batch["vector"], keys)
-            products = weighted_sums(rows, cells.key_position, cells.weight, cells.record, len(batch))
-            factors, totals = respond(products, *(batch[name].to_numpy() for name in inputs))
-            sums = weighted_sums(factors, cells.record, cells.weight, cells.key_position, len(keys))
-            return np.concatenate([totals, sums.ravel(order="F")])
+            vectors = VectorBatch(batch["vector"], keys)
+            factors, totals = respond(vectors.times(rows), *(batch[name].to_numpy() for name in inputs))
+            return np.concatenate([totals, vectors.transposed_times(factors).ravel(order="F")])
 
         flat = sum_batches(records.select("vector", *inputs), both_ways, n_totals + self.n_rows * width)
         shared.destroy()
@@ -232,7 +230,8 @@ class PartitionedMatrix(KeyedMatrix):
         joined, widths = self._rows, [matrix.width for matrix in (self, *others)]
         for number, other in enumerate(others):
             joined = joined.join(other.frame().toDF("key", f"row_{number}"), "key")
-        return joined, lambda keys, *rows: function(keys.to_numpy(), *map(as_matrix, rows, widths))
+        ordered = joined.sortWithinPartitions("key")
+        return ordered, lambda keys, *rows: function(keys.to_numpy(), *map(as_matrix, rows, widths))
 
     def _with_products(self, records: DataFrame, segments: int, segment_size: int) -> DataFrame:
         numbered = runtime.checkpoint(records.withColumn("_record", F.monotonically_increasing_id()))

@@ -1,0 +1,21 @@
+"""Keeping record vectors on the executors for the many passes of an iterative method."""
+
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from genofeat import runtime
+
+# With fewer cells than this, a task spends most of a pass on starting and ending.
+MIN_CELLS_PER_TASK = 500_000
+
+
+@contextmanager
+def cached_vectors(records: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """The cached records, in no more partitions than their ``vector`` cells can keep busy, and their number."""
+    with runtime.cached(records):
+        n_records, n_cells = records.agg(F.count("*"), F.sum(F.size("vector.indices"))).first()
+        yield records.coalesce(math.ceil((n_cells or 1) / MIN_CELLS_PER_TASK)), n_records

@@ -1,24 +1,30 @@
 """Encoding flat calls as bags of hashed words.
 
-Calls are first counted per sample and word. That shuffle is keyed by the word too, so a sample
-with a large share of all calls, such as a control sequenced in every run, is spread over all
-tasks. What is gathered per sample afterwards is one entry per different word, which the size of
-a genome bounds; repeats are only written out in the finished row.
+One sample, such as a control that is sequenced in every run, may hold a large share of all calls.
+So words are always counted before they are shuffled, and repeats are only written out in the
+finished row. The three layouts differ in how much of a sample such a row must hold: all of it, one
+feature, or one word.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genofeat import schemas
 from genofeat.functions import genotypes, words
 from genofeat.functions.bags import repeated
-from genofeat.functions.fingerprint import word_id
+from genofeat.functions.fingerprint import fingerprints, word_id
 from genofeat.functions.numbers import floor_divide
 from genofeat.operators.metadata import attach_labels, with_missing_labels_filled
 from genofeat.operators.relational import lookup_join
 
+BAG_KEY = ["sample_name", "feature"]
+PARTIAL_BAGS = "sample_name string, feature string, word_ids array<bigint>, occurrences array<int>"
+WORDS_PER_PACKING = 1_000_000
+
 
 @dataclass(frozen=True)
 class Encoding:
@@ -90,8 +96,21 @@ def vocabulary(calls: DataFrame) -> DataFrame:
 
 
 def encode_records(calls: DataFrame, labels: DataFrame, encoding: Encoding = WITH_ZYGOSITY) -> DataFrame:
-    """One labelled record per sample with calls, even if none of them gives a word."""
-    bags = gather_bags(_hash_words(_count_words(calls, encoding), encoding).repartition("sample_name"))
+    """One labelled record per sample with calls, even if none of them gives a word.
+
+    Each task hashes and counts its own calls and packs them into partial bags, so the only shuffle
+    moves arrays of numbers rather than a row per call.
+    """
+    words_or_nulls = [_if_carried(word).alias(kind) for kind, word in encoding.words_by_kind().items()]
+    spelled = spell_calls(calls, encoding).withColumn("feature", _if_carried(F.col("feature")))
+    partial_bags = spelled.select(*BAG_KEY, *words_or_nulls).mapInArrow(_partial_bags, PARTIAL_BAGS)
+    with_repeats = F.flatten(F.zip_with("word_ids", "occurrences", lambda value, n: F.array_repeat(value, n)))
+    ids = F.when(F.array_max("occurrences") == 1, F.col("word_ids")).otherwise(with_repeats)
+    bags = (
+        partial_bags.repartition("sample_name")
+        .groupBy(*BAG_KEY)
+        .agg(F.sort_array(F.flatten(F.collect_list(F.when(F.col("feature").isNotNull(), ids)))).alias("word_ids"))
+    )
     entry = F.when(F.col("feature").isNotNull(), F.struct("feature", "word_ids"))
     samples = bags.groupBy("sample_name").agg(F.sort_array(F.collect_list(entry)).alias("features"))
     return attach_labels(samples, labels).select(*schemas.RECORDS.names)
@@ -128,18 +147,44 @@ def encode_counts(calls: DataFrame, labels: DataFrame, encoding: Encoding = WITH
 def gather_bags(counts: DataFrame) -> DataFrame:
     """From ``(word_id, occurrences)`` rows to the sorted ``word_ids`` of each sample and feature."""
     run = F.when(F.col("word_id").isNotNull(), F.struct(F.col("word_id").alias("value"), "occurrences"))
-    return counts.groupBy("sample_name", "feature").agg(repeated(F.collect_list(run)).alias("word_ids"))
+    return counts.groupBy(*BAG_KEY).agg(repeated(F.collect_list(run)).alias("word_ids"))
+
+
+def _if_carried(value: Column) -> Column:
+    """Null for a call without a word, which is kept so that its sample stays present."""
+    return F.when(F.col("copies") > 0, value)
+
+
+def _partial_bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pending, n_pending = [], 0
+    for batch in batches:
+        for kind in batch.drop_columns(BAG_KEY).columns:
+            pending.append(batch.select(BAG_KEY).append_column("word_id", fingerprints(kind)))
+            n_pending += len(batch)
+        if n_pending >= WORDS_PER_PACKING:
+            yield from _pack(pending)
+            pending, n_pending = [], 0
+    if pending:
+        yield from _pack(pending)
+
+
+def _pack(hashed: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    by_id = pa.Table.from_batches(hashed).group_by([*BAG_KEY, "word_id"], use_threads=False)
+    counts = by_id.aggregate([([], "count_all")])
+    by_bag = counts.append_column("n", counts["count_all"].cast(pa.int32())).group_by(BAG_KEY, use_threads=False)
+    packed = by_bag.aggregate([("word_id", "list"), ("n", "list")])
+    return packed.rename_columns({"word_id_list": "word_ids", "n_list": "occurrences"}).to_batches()
 
 
 def _count_words(calls: DataFrame, encoding: Encoding) -> DataFrame:
-    """How often each sample has each word. Calls without a word keep their sample present as nulls."""
+    """How often each sample has each word. The word is part of the key, which spreads a huge sample."""
     spelling = ["feature", "word", *(["homozygous"] if encoding.zygosity_words else [])]
     return (
         spell_calls(calls, encoding)
-        .groupBy("sample_name", *(F.when(F.col("copies") > 0, F.col(name)).alias(name) for name in spelling))
+        .groupBy("sample_name", *(_if_carried(F.col(name)).alias(name) for name in spelling))
         .agg(F.count("*").alias("occurrences"))
     )
 
 
 def _hash_words(counts: DataFrame, encoding: Encoding) -> DataFrame:
-    return counts.select("sample_name", "feature", F.explode(encoding.word_ids()).alias("word_id"), "occurrences")
+    return counts.select(*BAG_KEY, F.explode(encoding.word_ids()).alias("word_id"), "occurrences")
