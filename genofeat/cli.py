@@ -71,7 +71,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("genofeat").setLevel(logging.INFO)
-    print(args.run(SparkSession.builder.appName(f"genofeat {args.command}").getOrCreate(), args))
+    print(args.run(SparkSession.builder.getOrCreate(), args))
 
 
 def _run_plan(spark: SparkSession, args: Namespace) -> str:

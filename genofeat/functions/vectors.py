@@ -81,9 +81,11 @@ def _bucket_vectors(names: tuple[str, ...], num_buckets: int, unsigned: bool, re
 
 def _presence_vectors(names: tuple[str, ...], records: pa.Array) -> pa.Array:
     record, _, ids = _flat_ids(records, names)
-    distinct, ranks = np.unique(ids, return_inverse=True)
-    record, ranks = np.divmod(np.unique(record * len(distinct) + ranks), max(len(distinct), 1))
-    return _vectors(len(records), record, distinct[ranks], np.ones(len(ranks)))
+    encoded = pc.dictionary_encode(ids)
+    distinct, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    cells = np.sort(record * len(distinct) + ranks[encoded.indices.to_numpy()])
+    record, rank = np.divmod(cells[np.diff(cells, prepend=-1) > 0], max(len(distinct), 1))
+    return _vectors(len(records), record, distinct[rank], np.ones(len(rank)))
 
 
 def _flat_ids(records: pa.Array, names: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

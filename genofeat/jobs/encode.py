@@ -50,7 +50,7 @@ def try_out(calls: DataFrame, metadata: DataFrame, sink: RecordSink, n_calls: in
 
 def any_rows(rows: DataFrame, count: int) -> DataFrame:
     """A fixed choice of a few rows, for which only as many partitions are read as it takes to find them."""
-    return rows.sparkSession.createDataFrame(rows.limit(count).toArrow(), rows.schema).coalesce(1)
+    return runtime.checkpoint(rows.sparkSession.createDataFrame(rows.take(count), rows.schema)).coalesce(1)
 
 
 def add_arguments(parser: ArgumentParser) -> None:

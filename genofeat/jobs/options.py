@@ -8,7 +8,7 @@ from genofeat import runtime
 from genofeat.cohorts import COHORTS
 from genofeat.functions.labels import CLASS_NAMES, class_names
 from genofeat.functions.vectors import ALL_AUTOSOMES, DEFAULT_BUCKETS, FeatureLayout, parse_features
-from genofeat.learning.descent import Schedule
+from genofeat.learning.examples import Schedule
 from genofeat.learning.network import Architecture
 from genofeat.operators.encode import Encoding
 from genofeat.operators.splits import split_by_shard
@@ -65,7 +65,7 @@ def sink_from(args: Namespace) -> RecordSink:
 def add_architecture(parser: ArgumentParser) -> None:
     parser.add_argument("--num-classes", type=int, required=True)
     parser.add_argument("--features", type=parse_features, required=True, help=f"names with commas, or {ALL_AUTOSOMES}")
-    parser.add_argument("--target", choices=CLASS_NAMES, required=True, help="the label to predict")
+    parser.add_argument("--target", required=True, help=f"the label code to predict: {', '.join(CLASS_NAMES)}")
     parser.add_argument("--class-names", help="names of the classes in code order, with commas")
     parser.add_argument("--num-buckets", type=int, default=DEFAULT_BUCKETS, help="buckets per feature")
     parser.add_argument("--text-words", action="store_true", help="bucket words as text rather than as signed ids")
@@ -91,6 +91,7 @@ def add_training(parser: ArgumentParser) -> None:
     parser.add_argument("--batch-size", type=int, default=Schedule.batch_size, help="0 for all records in every step")
     parser.add_argument("--evaluate-every", type=int, default=Schedule.evaluate_every)
     parser.add_argument("--checkpoint-every", type=int, default=Schedule.checkpoint_every, help="0 for no checkpoints")
+    parser.add_argument("--min-bucket-share", type=float, default=0, help="learn no buckets rarer than this")
     parser.add_argument("--seed", type=int, default=Schedule.seed)
 
 
@@ -102,10 +103,11 @@ def schedule_from(args: Namespace) -> Schedule:
         batch_size=args.batch_size or None,
         evaluate_every=args.evaluate_every,
         checkpoint_every=args.checkpoint_every or None,
+        min_bucket_share=args.min_bucket_share,
         seed=args.seed,
     )
 
 
 def training_sets_from(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
-    records = runtime.spread(read_records(spark, args.input))
+    records = runtime.spread(read_records(spark, args.input), "record_id")
     return (records, read_records(spark, args.eval_input)) if args.eval_input else split_by_shard(records)

@@ -33,5 +33,5 @@ def add_arguments(parser: ArgumentParser) -> None:
 
 
 def run(spark: SparkSession, args: Namespace) -> str:
-    records = runtime.spread(read_records(spark, args.input))
+    records = runtime.spread(read_records(spark, args.input), "record_id")
     return predict(records, load_model(spark, args.model), args.output, args.id_field).folder

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from genofeat import schemas
 from genofeat.jobs import options
 from genofeat.learning import descent
-from genofeat.learning.descent import Schedule
+from genofeat.learning.examples import Schedule, prepared
 from genofeat.learning.exports import load_model
 from genofeat.learning.network import Network
 from genofeat.learning.runs import TrainingRun
@@ -24,7 +24,7 @@ def resume_training(
     training = schemas.checked(training, schemas.RECORDS, "training records")
     evaluation = schemas.checked(evaluation, schemas.RECORDS, "evaluation records")
     architecture, training_run = saved.architecture, TrainingRun(training.sparkSession, job_dir)
-    with descent.prepared(training, evaluation, architecture, schedule) as examples:
+    with prepared(training, evaluation, architecture, schedule) as examples:
         start = training_run.resume(architecture, lambda: descent.with_buckets(saved, examples.training_buckets()))
         return training_run.train(start, examples, schedule)[1]
 

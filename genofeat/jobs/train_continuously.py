@@ -8,7 +8,7 @@ from genofeat.jobs import options
 from genofeat.jobs.train import labelled
 from genofeat.learning import descent
 from genofeat.learning.continuous import ContinuousTraining, StopRule, read_evaluations
-from genofeat.learning.descent import Schedule
+from genofeat.learning.examples import Schedule, prepared
 from genofeat.learning.network import Architecture
 from genofeat.learning.runs import TrainingRun
 from genofeat.schemas import RECORDS, checked
@@ -30,7 +30,7 @@ def train_continuously(
         raise ValueError("continuous training needs at least one worker, and checkpoints to evaluate")
     spark, evaluation = training.sparkSession, checked(evaluation, RECORDS, "evaluation records")
     training_run = TrainingRun(spark, job_dir)
-    with descent.prepared(labelled(training, architecture), evaluation, architecture, schedule) as examples:
+    with prepared(labelled(training, architecture), evaluation, architecture, schedule) as examples:
         start = training_run.resume(architecture, lambda: descent.random_network(architecture, examples))
         ContinuousTraining(training_run, examples, schedule, workers, start).train(should_stop)
     return read_evaluations(spark, job_dir)

@@ -8,8 +8,7 @@ from genofeat import runtime, schemas
 from genofeat.jobs import options
 from genofeat.operators.encode import Encoding, encode_records
 from genofeat.operators.metadata import sample_labels
-from genofeat.operators.relational import latest_per_key
-from genofeat.operators.revise import newest_run_calls, upsert, upsert_report
+from genofeat.operators.revise import newest_records, newest_run_calls, upsert, upsert_report
 from genofeat.sources.records import read_records
 from genofeat.sources.tables import read_source
 from genofeat.sources.versions import VersionedTable
@@ -18,7 +17,7 @@ from genofeat.sources.versions import VersionedTable
 def create_table(records: DataFrame, folder: str) -> VersionedTable:
     """Start a table of full records with the newest stored record of each sample."""
     table = VersionedTable(records.sparkSession, folder, schemas.RECORDS)
-    table.replace(latest_per_key(schemas.checked(records, schemas.RECORDS, "records"), ["sample_name"], ["record_id"]))
+    table.replace(newest_records(schemas.checked(records, schemas.RECORDS, "records")))
     return table
 
 

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from genofeat import runtime, schemas
 from genofeat.learning import exports
-from genofeat.learning.descent import Examples, Progress, Schedule, advance, measure, moved
+from genofeat.learning.descent import Progress, advance, measure, moved
+from genofeat.learning.examples import Examples, Schedule
 from genofeat.learning.runs import TrainingRun
 from genofeat.sources import files
 

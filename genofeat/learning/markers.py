@@ -48,5 +48,5 @@ class MarkerPanel:
 @contextmanager
 def marker_panel(training_records: DataFrame) -> Iterator[MarkerPanel]:
     """Keep the training cohort's presence vectors on the executors for several passes."""
-    with cached_vectors(with_presence(training_records).select("vector", "super_population")) as (rows, n_records):
-        yield MarkerPanel(rows, n_records)
+    with cached_vectors(with_presence(training_records).select("vector", "super_population")) as vectors:
+        yield MarkerPanel(vectors.rows, vectors.n_records)

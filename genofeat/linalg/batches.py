@@ -4,6 +4,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 DENSE_SHARE = 1 / 8
 
@@ -17,13 +18,12 @@ class Cells(NamedTuple):
 
 
 def matching_cells(vectors: pa.StructArray, keys: np.ndarray) -> Cells:
-    """Look the vectors' indices up in the sorted ``keys``, leaving out those that are not there."""
+    """Look the vectors' indices up in ``keys``, leaving out those that are not there."""
     indices, weights = vectors.field("indices"), vectors.field("weights")
-    wanted = indices.flatten().to_numpy()
     record = np.repeat(np.arange(len(vectors)), indices.value_lengths().to_numpy())
-    position = np.searchsorted(keys, wanted)
-    found = keys.take(position, mode="clip") == wanted if len(keys) else np.zeros(len(wanted), bool)
-    return Cells(record[found], position[found], weights.flatten().to_numpy()[found])
+    position = pc.fill_null(pc.index_in(indices.flatten().cast(pa.int64()), pa.array(keys)), -1).to_numpy()
+    found = position >= 0
+    return Cells(record[found], position[found].astype(np.intp), weights.flatten().to_numpy()[found])
 
 
 def weighted_sums(rows: np.ndarray, source: np.ndarray, weight: np.ndarray, target: np.ndarray, size: int):
@@ -48,7 +48,8 @@ class VectorBatch:
         cells = matching_cells(vectors, keys)
         is_common = np.bincount(cells.key_position, minlength=len(keys)) > DENSE_SHARE * len(vectors)
         self._n_keys, self._common = len(keys), np.flatnonzero(is_common)
-        self._rare = Cells(*(part[~is_common[cells.key_position]] for part in cells))
+        rare = np.flatnonzero(~is_common[cells.key_position])
+        self._rare = Cells(*(part[rare] for part in cells))
         # Rare cells all land in one spare column, which is then cut off.
         column = np.where(is_common, np.cumsum(is_common) - 1, len(self._common))
         block = np.zeros((len(vectors), len(self._common) + 1))

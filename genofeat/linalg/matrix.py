@@ -10,6 +10,7 @@ Records carry their sparse vector, as :mod:`genofeat.functions.vectors` builds i
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -74,6 +75,13 @@ class KeyedMatrix(ABC):
     def block_reader(self, block_rows: int) -> BlockReader:
         """A function with which a task goes through all keys and rows, in the same blocks every time."""
 
+    def split(self, count: int) -> list["KeyedMatrix"]:
+        """The columns, as ``count`` matrices of equal width."""
+        if count == 1:
+            return [self]
+        width = self.width // count
+        return [self.map(partial(_columns, start, start + width), width) for start in range(0, self.width, width)]
+
 
 def load_matrix(rows: DataFrame, width: int, max_rows: int | None = None) -> KeyedMatrix:
     """The matrix in a ``(key, row)`` table with unique keys, in the form that its size allows.
@@ -89,11 +97,22 @@ def load_matrix(rows: DataFrame, width: int, max_rows: int | None = None) -> Key
     return BroadcastMatrix(spark, table["key"].to_numpy(), as_matrix(table["row"].combine_chunks(), width))
 
 
+def side_by_side(matrices: Sequence[KeyedMatrix]) -> KeyedMatrix:
+    """One matrix with the columns of several that have the same keys."""
+    first, *others = matrices
+    width = sum(matrix.width for matrix in matrices)
+    return first.map(lambda _, *rows: np.hstack(rows), width, *others) if others else first
+
+
 def zeros(width: int) -> Column:
     """A matrix row of zeros."""
     return F.array_repeat(F.lit(0.0), width)
 
 
+def _columns(start: int, end: int, _, rows: np.ndarray) -> np.ndarray:
+    return rows[:, start:end]
+
+
 def _fits(spark: SparkSession, n_rows: int, width: int) -> bool:
     return runtime.fits_in_memory(spark, n_rows * (width + 1) * 8)
 
@@ -220,8 +239,8 @@ class PartitionedMatrix(KeyedMatrix):
         def blocks():
             file_system, path = task_file_system(location)
             for batch in pyarrow.dataset.dataset(path, filesystem=file_system).to_batches(batch_size=block_rows):
-                ordered = batch.sort_by("key")
-                yield ordered["key"].to_numpy(), as_matrix(ordered["row"], width)
+                if len(batch):
+                    yield batch["key"].to_numpy(), as_matrix(batch["row"], width)
 
         return blocks
 

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +14,24 @@ from genofeat import runtime
 MIN_CELLS_PER_TASK = 500_000
 
 
+class CachedVectors(NamedTuple):
+    """Cached records, their number, and the most tasks that their vectors can keep busy."""
+
+    rows: DataFrame
+    n_records: int
+    max_tasks: int
+
+
 @contextmanager
-def cached_vectors(records: DataFrame) -> Iterator[tuple[DataFrame, int]]:
-    """The cached records, in no more partitions than their ``vector`` cells can keep busy, and their number."""
+def cached_vectors(records: DataFrame) -> Iterator[CachedVectors]:
+    """Cache records with a ``vector`` column. They are read in no more tasks than is worthwhile."""
     with runtime.cached(records):
         n_records, n_cells = records.agg(F.count("*"), F.sum(F.size("vector.indices"))).first()
-        yield records.coalesce(math.ceil((n_cells or 1) / MIN_CELLS_PER_TASK)), n_records
+        max_tasks = math.ceil((n_cells or 1) / MIN_CELLS_PER_TASK)
+        yield CachedVectors(records.coalesce(max_tasks), n_records, max_tasks)
+
+
+def common_indices(records: DataFrame, min_records: float) -> DataFrame:
+    """Every index that at least ``min_records`` of the vectors have, as ``key``."""
+    used = records.select(F.explode("vector.indices").alias("key")).groupBy("key").count()
+    return used.where(F.col("count") >= min_records).select(F.col("key").cast("long"))

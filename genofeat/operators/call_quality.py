@@ -7,7 +7,7 @@ from genofeat import runtime
 from genofeat.functions import genotypes
 from genofeat.functions.labels import UNKNOWN_CODE
 from genofeat.operators.encode import carried_words, spell_calls
-from genofeat.operators.relational import lookup_join
+from genofeat.operators.relational import broadcast_if_small, lookup_join
 
 SOUND = "ok"
 
@@ -53,29 +53,25 @@ def replicate_concordance(calls: DataFrame) -> DataFrame:
     Runs are compared with that consensus, never with each other, so the work stays linear even for
     a control that is in every run.
     """
-    words = carried_words(calls.where(F.col("sample_key") != "")).select("sample_key", "run_id", "word").distinct()
-    sizes = runtime.checkpoint(words.groupBy("sample_key", "run_id").agg(F.count("*").alias("n_words")))
-    repeated = sizes.groupBy("sample_key").agg(F.count("*").alias("n_replicates")).where(F.col("n_replicates") > 1)
-
-    replicate_words = lookup_join(words, repeated, ["sample_key"])
-    consensus = (
-        replicate_words.groupBy("sample_key", "word", "n_replicates")
-        .count()
-        .where(2 * F.col("count") > F.col("n_replicates"))
-        .select("sample_key", "word")
-    )
-    matches = lookup_join(replicate_words, consensus, ["sample_key", "word"], "left_semi")
-    counts = (
-        lookup_join(sizes, repeated.join(_counted(consensus, "n_consensus"), "sample_key", "left"), ["sample_key"])
-        .join(_counted(matches, "matched", "run_id"), ["sample_key", "run_id"], "left")
-        .fillna(0, ["matched", "n_consensus"])
+    carried = carried_words(calls.where(F.col("sample_key") != ""))
+    runs = carried.groupBy("sample_key").agg(F.count_distinct("run_id").alias("n_replicates"))
+    repeated = lookup_join(carried, broadcast_if_small(runs.where(F.col("n_replicates") > 1)), ["sample_key"])
+    replicate = ("sample_key", "run_id", "n_replicates")
+    words = runtime.checkpoint(repeated.select(*replicate, "word").distinct())
+
+    votes = words.groupBy("sample_key", "word", "n_replicates").count()
+    consensus = votes.where(2 * F.col("count") > F.col("n_replicates")).select("sample_key", "word", "count")
+    agreement = (
+        lookup_join(words, consensus, ["sample_key", "word"], "left")
+        .groupBy(*replicate)
+        .agg(F.count("*").alias("n_words"), F.count("count").alias("matched"))
     )
+    consensus_sizes = consensus.groupBy("sample_key").agg(F.count("*").alias("n_consensus"))
+    counts = lookup_join(agreement, consensus_sizes, ["sample_key"], "left").fillna(0, "n_consensus")
     matched = F.col("matched")
     extra, missed = F.col("n_words") - matched, F.col("n_consensus") - matched
     return counts.select(
-        "sample_key",
-        "run_id",
-        "n_replicates",
+        *replicate,
         matched,
         extra.alias("extra"),
         missed.alias("missed"),
@@ -107,7 +103,3 @@ def sex_check(calls: DataFrame, labels: DataFrame) -> DataFrame:
     )
     both_known = F.least("inferred_gender", "recorded_gender") != UNKNOWN_CODE
     return compared.withColumn("mismatch", both_known & (F.col("inferred_gender") != F.col("recorded_gender")))
-
-
-def _counted(rows: DataFrame, name: str, *further_keys: str) -> DataFrame:
-    return rows.groupBy("sample_key", *further_keys).agg(F.count("*").alias(name))

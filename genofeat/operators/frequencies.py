@@ -15,7 +15,7 @@ from genofeat.functions.numbers import exact_product
 from genofeat.functions.words import AUTOSOMES
 from genofeat.linalg.batches import as_matrix
 from genofeat.operators.encode import spell_calls
-from genofeat.operators.relational import lookup_join
+from genofeat.operators.relational import broadcast_if_small, lookup_join
 
 
 class AlleleCounts:
@@ -40,7 +40,7 @@ class AlleleCounts:
             .agg(F.max("copies").alias("dose"))
         )
         counts = runtime.checkpoint(
-            lookup_join(doses, members, ["sample_name"])
+            lookup_join(doses, broadcast_if_small(members), ["sample_name"])
             .groupBy("word", "group")
             .agg(F.count("*").alias("carriers"), F.sum("dose").alias("allele_count"))
         )

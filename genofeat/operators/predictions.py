@@ -90,7 +90,7 @@ def job_agreement(current: DataFrame) -> DataFrame:
     """
     a, b = (current.select("sample_name", F.struct("job_name", "predicted", "probabilities").alias(side)) for side in "ab")
     gaps = (F.abs(F.col("a.probabilities")[code] - F.col("b.probabilities")[code]) for code in range(len(ANCESTRIES)))
-    pairs = a.join(b, "sample_name").where(F.col("a.job_name") < F.col("b.job_name")).withColumn("distance", sum(gaps) / 2)
+    pairs = lookup_join(a, b, ["sample_name"]).where(F.col("a.job_name") < F.col("b.job_name")).withColumn("distance", sum(gaps) / 2)
     return pairs.groupBy(F.col("a.job_name").alias("job_a"), F.col("b.job_name").alias("job_b")).agg(
         F.count("*").alias("shared_samples"),
         F.count_if(F.col("a.predicted") == F.col("b.predicted")).alias("same_class"),

@@ -11,6 +11,7 @@ from genofeat import runtime
 
 # monotonically_increasing_id keeps the partition number above this many bits of row number.
 ROW_NUMBER_BITS = 33
+HASH_TABLE_BYTES_PER_ROW = 64
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -45,6 +46,18 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return joined.drop("_route")
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Compute and measure a table, and mark it for broadcast only if it fits the memory budget.
+
+    Spark learns the size of an aggregated table only after it has begun to shuffle the other side
+    of the join. Where that side holds all calls or records, measuring first saves that shuffle.
+    """
+    settled = runtime.checkpoint(table)
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + HASH_TABLE_BYTES_PER_ROW
+    (n_bytes,) = settled.agg(F.sum(row_bytes)).first()
+    return F.broadcast(settled) if runtime.fits_in_memory(table.sparkSession, n_bytes or 0) else settled
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 0) -> DataFrame:
     """Sort ``rows`` and number them without gaps, keeping them spread over many partitions.
 
@@ -55,5 +68,6 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, first
     partition = F.shiftright(name, ROW_NUMBER_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=first)
+    # One text literal reaches the JVM far faster than a literal for each of many partitions.
     start = F.get(F.from_json(F.lit(str(list(starts))), "array<bigint>"), partition)
     return placed.withColumn(name, start + F.col(name) % 2**ROW_NUMBER_BITS)

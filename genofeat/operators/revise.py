@@ -5,25 +5,32 @@ from pyspark.sql import functions as F
 
 from genofeat import schemas
 from genofeat.functions import bags
-from genofeat.operators.relational import lookup_join
+from genofeat.operators.relational import broadcast_if_small, lookup_join
 
 
 def revise(records: DataFrame, labels: DataFrame) -> DataFrame:
     """Keep the records of the samples in ``labels`` and replace their six label columns."""
     unlabelled = records.drop(*schemas.LABELS.names)
-    return lookup_join(unlabelled, labels, ["sample_name"]).select(*records.columns)
+    return lookup_join(unlabelled, broadcast_if_small(labels), ["sample_name"]).select(*records.columns)
+
+
+def newest_records(records: DataFrame) -> DataFrame:
+    """The record of each sample that was stored last. Choosing it takes only names and ids."""
+    newest = records.groupBy("sample_name").agg(F.max("record_id").alias("record_id")).select("record_id")
+    return records.join(broadcast_if_small(newest), "record_id", "left_semi")
 
 
 def newest_run_calls(calls: DataFrame) -> DataFrame:
     """The calls from the last sequencing run of each named sample."""
     named = calls.where(F.col("sample_key") != "")
     newest = named.groupBy("sample_key").agg(F.max("run_id").alias("run_id"))
-    return lookup_join(named, newest, ["sample_key", "run_id"], "left_semi")
+    return lookup_join(named, broadcast_if_small(newest), ["sample_key", "run_id"], "left_semi")
 
 
 def upsert(target: DataFrame, updates: DataFrame) -> DataFrame:
     """Replace, whole, the target's record of every updated sample, and add the new samples."""
-    return target.join(updates.select("sample_name"), "sample_name", "left_anti").unionByName(updates)
+    updated = broadcast_if_small(updates.select("sample_name"))
+    return target.join(updated, "sample_name", "left_anti").unionByName(updates)
 
 
 def upsert_report(merged: DataFrame, before: DataFrame, updates: DataFrame) -> DataFrame:

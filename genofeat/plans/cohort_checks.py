@@ -17,7 +17,7 @@ SCORED_COHORTS = (VOLUNTEER, BIOBANK, DIVERSITY)
 
 def validate_flat_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the sound flat calls apart from the faulty ones, and count the verdicts per sequencing run."""
-    return validate(DataFolder(spark, data_dir).spread_table("variant_calls"), work_folder(spark, "validated")).rows
+    return validate(DataFolder(spark, data_dir).table("variant_calls"), work_folder(spark, "validated")).rows
 
 
 VALIDATE_FLAT_CALLS_SQL = """
@@ -76,7 +76,7 @@ METADATA_COVERAGE_SQL = over_views("""
 
 def sample_call_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of each sample's flat calls, in which failed or odd samples stand out."""
-    return call_quality.sample_profiles(DataFolder(spark, data_dir).spread_table("variant_calls"))
+    return call_quality.sample_profiles(DataFolder(spark, data_dir).table("variant_calls"))
 
 
 SAMPLE_CALL_QUALITY_SQL = over_views("""
@@ -93,7 +93,7 @@ SAMPLE_CALL_QUALITY_SQL = over_views("""
 
 def replicate_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each sequencing run reproduces the usual variants of samples sequenced more than once."""
-    return call_quality.replicate_concordance(DataFolder(spark, data_dir).spread_table("variant_calls"))
+    return call_quality.replicate_concordance(DataFolder(spark, data_dir).table("variant_calls"))
 
 
 REPLICATE_CONCORDANCE_SQL = over_views("""

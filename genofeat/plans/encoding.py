@@ -33,7 +33,7 @@ def _encode_cohort(spark: SparkSession, data_dir: str, cohort: Cohort, encoding:
 
 def _encode_flat_calls(spark: SparkSession, data_dir: str, layout: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
-    calls, samples = data.spread_table("variant_calls"), data.table(PANEL.samples_table)
+    calls, samples = data.table("variant_calls"), data.table(PANEL.samples_table)
     return encode(calls, samples, _sink(spark), layout=layout, metadata_columns=PANEL.metadata_columns).rows
 
 
@@ -107,7 +107,7 @@ VARIANT_WORDS_SQL = over_views("""
 
 def word_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dictionary from the words of the flat calls to their ids."""
-    return vocabulary(DataFolder(spark, data_dir).spread_table("variant_calls"))
+    return vocabulary(DataFolder(spark, data_dir).table("variant_calls"))
 
 
 def revise_examples_job(spark: SparkSession, data_dir: str) -> DataFrame:

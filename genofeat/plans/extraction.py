@@ -79,7 +79,7 @@ EXTRACT_KNOWN_SITE_CALLS_SQL = over_views("""
 
 def nest_calls_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequencers' flat calls, written as a nested table with a row per run and variant."""
-    return nest(DataFolder(spark, data_dir).spread_table("variant_calls"), work_folder(spark, "nested-sites")).rows
+    return nest(DataFolder(spark, data_dir).table("variant_calls"), work_folder(spark, "nested-sites")).rows
 
 
 NEST_CALLS_BY_SITE_SQL = over_views("""

@@ -62,13 +62,13 @@ def fits_in_memory(spark: SparkSession, n_bytes: int) -> bool:
     return n_bytes <= int(spark.conf.get(MEMORY_BUDGET_SETTING, str(DEFAULT_MEMORY_BUDGET)))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Cut a scan into more pieces if it would leave most cores idle. Large inputs pass unchanged."""
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Cut a scan into more pieces, by a unique key, if it would leave most cores idle. Large scans pass unchanged."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     splits = max(scan.rdd.getNumPartitions(), 1)
     if 2 * splits > cores:
         return scan
-    return scan.repartition(min(cores, splits * MAX_PIECES_PER_SPLIT))
+    return scan.repartition(min(cores, splits * MAX_PIECES_PER_SPLIT), key)
 
 
 def run_concurrently(

@@ -24,13 +24,9 @@ class DataFolder:
         """A table as it is stored, checked against its schema."""
         return schemas.checked(self.spark.read.parquet(f"{self.path}/{name}.parquet"), schemas.TABLES[name], name)
 
-    def spread_table(self, name: str) -> DataFrame:
-        """A table in enough pieces to keep the cores busy, for work that is heavy per row."""
-        return runtime.spread(self.table(name))
-
     def calls(self, cohort: Cohort) -> DataFrame:
         """The cohort's trusted calls, flat."""
-        return extract_calls(self.spread_table(cohort.variants_table), cohort)
+        return extract_calls(self.table(cohort.variants_table), cohort)
 
     def calls_by_cohort(self, *cohorts: Cohort) -> DataFrame:
         """The trusted calls of several cohorts, with a ``cohort`` column."""
@@ -45,6 +41,6 @@ class DataFolder:
         return sample_labels(self.metadata(cohort))
 
     def records(self, cohort: Cohort | None = None) -> DataFrame:
-        """The stored encoded records of one cohort, or of all."""
-        records = self.spread_table("stored_examples")
+        """The stored encoded records of one cohort or of all, in enough pieces to keep the cores busy."""
+        records = runtime.spread(self.table("stored_examples"), "record_id")
         return records.where(F.col("cohort") == cohort.name) if cohort else records

@@ -11,7 +11,7 @@ from genofeat.cohorts import DIVERSITY, PANEL
 from genofeat.operators.encode import encode_bags, encode_records
 from genofeat.operators.extract import extract_calls
 from genofeat.operators.predictions import valid_lines
-from genofeat.operators.relational import latest_per_key, lookup_join
+from genofeat.operators.relational import broadcast_if_small, latest_per_key, lookup_join
 from genofeat.operators.revise import revise
 from genofeat.plans import cohort_checks, scoring
 from genofeat.sources.data_folder import DataFolder
@@ -43,6 +43,16 @@ def test_a_frequent_key_is_split_even_between_aggregations(skewed, settings, how
         assert "skew=true" in executed_plan(joined.groupBy("key").max())
 
 
+def test_only_a_table_within_the_budget_is_broadcast(skewed, settings, no_broadcasts):
+    def plan() -> str:
+        return executed_plan(lookup_join(skewed, broadcast_if_small(skewed.groupBy("key").count()), ["key"]).groupBy().max())
+
+    with settings(SMALL_SKEW_LIMITS):
+        assert "Exchange hashpartitioning" not in plan()
+        with no_broadcasts():
+            assert "SortMergeJoin(skew=true)" in plan()
+
+
 def test_the_latest_row_is_chosen_before_the_shuffle_too(skewed):
     plan = executed_plan(latest_per_key(skewed, ["key"], ["id"]))
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
@@ -56,13 +66,18 @@ def test_extraction_is_one_generated_stage_with_filters_at_the_scan(data):
     assert re.search(r"PushedFilters: \[[^\]]*reference_name", plan)
 
 
-@pytest.mark.parametrize("layout", [encode_records, encode_bags])
-def test_encoding_scans_once_and_counts_words_before_it_hashes_or_gathers(data, layout):
-    plan = executed_plan(layout(data.table("variant_calls"), data.labels(PANEL)))
-    assert len(re.findall(r"FileScan parquet \[sample_key", plan)) == 1
+def test_records_take_one_shuffle_of_bags_that_each_task_has_packed(data):
+    plan = executed_plan(encode_records(data.table("variant_calls"), data.labels(PANEL))).split("BroadcastQueryStage")[0]
+    assert plan.count("Exchange") == plan.count("FileScan") == 1
+    assert plan.index("collect_list") < plan.index("Exchange") < plan.index("MapInArrow")
     assert "run_id" not in plan
-    assert plan.count("ArrowEvalPython") == 1
+
+
+def test_bags_scan_once_and_count_words_before_hashing_or_gathering(data):
+    plan = executed_plan(encode_bags(data.table("variant_calls"), data.labels(PANEL)))
+    assert plan.count("FileScan parquet [sample_key") == plan.count("ArrowEvalPython") == 1
     assert plan.index("collect_list") < plan.index("ArrowEvalPython") < plan.index("partial_count")
+    assert "run_id" not in plan
 
 
 def test_revising_with_small_metadata_does_not_shuffle_the_records(data):
@@ -84,8 +99,8 @@ def test_coverage_reads_only_the_names_of_the_calls(spark, small_dir):
 
 def test_only_narrow_scans_are_spread(spark):
     wide, narrow = spark.range(100, numPartitions=50), spark.range(100, numPartitions=1)
-    assert runtime.spread(wide) is wide
-    assert runtime.spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert runtime.spread(wide, "id") is wide
+    assert runtime.spread(narrow, "id").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
 def test_work_goes_to_the_folder_that_the_session_names(spark, settings):

@@ -1,6 +1,5 @@
 """Training: accuracy on held-out records, exact gradients, restarts, exports and tuning."""
 
-import threading
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
@@ -17,7 +16,7 @@ from genofeat.jobs.train_continuously import train_continuously
 from genofeat.jobs.tune import tune
 from genofeat.jobs.workflow import Workflow
 from genofeat.learning import descent, tuning
-from genofeat.learning.descent import Schedule
+from genofeat.learning.examples import Schedule, prepared
 from genofeat.learning.exports import load_model, weights_table
 from genofeat.learning.network import Architecture, score
 from genofeat.learning.runs import read_losses
@@ -138,7 +137,7 @@ def test_a_regression_too_large_for_one_process_becomes_a_network(sets, tmp_path
 
 @pytest.mark.parametrize(("steps", "sizes"), [(100, {10: 4, 8: 1}), (2, {24: 2})])
 def test_every_training_record_takes_part_once_per_pass(sets, steps, sizes):
-    with descent.prepared(*sets, TINY, Schedule(steps=steps, batch_size=10)) as examples:
+    with prepared(*sets, TINY, Schedule(steps=steps, batch_size=10)) as examples:
         batches = [rows_of(examples.for_step(step)) for step in range(examples.n_batches)]
     assert Counter(map(len, batches)) == sizes
     assert len({str(row["vector"]) for batch in batches for row in batch}) == sets[0].count()
@@ -195,15 +194,15 @@ def test_tuning_finds_a_good_rate(spark, medium_dir):
 
 
 def test_tuning_limits_its_trials_and_exports_the_best(spark, sets, tmp_path, monkeypatch):
-    threads = set()
+    at_a_time = set()
 
-    def noting_the_thread(*arguments):
-        threads.add(threading.get_ident())
-        return descent.descend(*arguments)
+    def noting_the_number(networks, rows):
+        at_a_time.add(len(networks))
+        return descent.measure_all(networks, rows)
 
-    monkeypatch.setattr(tuning, "descend", noting_the_thread)
+    monkeypatch.setattr(tuning, "measure_all", noting_the_number)
     trials = tune(*sets, TINY, str(tmp_path), FULL_BATCH, tuning.Search(trials=5, parallel_trials=2)).rows
-    assert len(threads) == 2
+    assert at_a_time == {2, 1}
     best = replace(FULL_BATCH, learning_rate=trials.where("is_best").first().learning_rate)
     alone = fit(sets[0], TINY, str(tmp_path / "alone"), best)[0]
     assert_same_rows(rows_of(weights_table(load_model(spark, str(tmp_path)))), rows_of(weights_table(alone)))
