@@ -11,12 +11,15 @@ from genofeat.jobs import (
     encode,
     evaluate,
     examine,
+    extract,
+    features,
     import_model,
     load_predictions,
     nest,
     predict,
     resume,
     revise,
+    split,
     stream,
     train,
     train_continuously,
@@ -26,15 +29,19 @@ from genofeat.jobs import (
     workflow,
 )
 from genofeat.plans.catalog import all_plans
+from genofeat.session import with_defaults
 from genofeat.sources.records import write_run
 
 COMMANDS = {
     "validate": validate,
     "nest": nest,
+    "extract": extract,
     "encode": encode,
     "revise": revise,
     "upsert": upsert,
     "convert": convert,
+    "split": split,
+    "features": features,
     "train": train,
     "resume": resume,
     "train-continuously": train_continuously,
@@ -71,7 +78,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("genofeat").setLevel(logging.INFO)
-    print(args.run(SparkSession.builder.getOrCreate(), args))
+    print(args.run(with_defaults(SparkSession.builder.getOrCreate()), args))
 
 
 def _run_plan(spark: SparkSession, args: Namespace) -> str:

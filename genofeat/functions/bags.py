@@ -13,10 +13,15 @@ def repeated(runs: Column) -> Column:
     )
 
 
+def without_nulls(ids: Column) -> Column:
+    """The ids that are not null. A search that answers plainly no proves that there is no null to remove."""
+    return F.when(~F.array_contains(ids, 0), ids).otherwise(F.array_compact(ids))
+
+
 def word_ids(wanted: Callable[[Column], Column] = lambda feature: F.lit(True)) -> Column:
     """The record's ids, repeats kept and nulls left out, in all entries whose name is ``wanted``."""
     entries = F.filter("features", lambda entry: wanted(entry["feature"]) & entry["word_ids"].isNotNull())
-    return F.array_compact(F.flatten(entries["word_ids"]))
+    return without_nulls(F.flatten(entries["word_ids"]))
 
 
 def bag(feature: str | Column) -> Column:
@@ -24,6 +29,8 @@ def bag(feature: str | Column) -> Column:
     return word_ids(lambda name: name == feature)
 
 
-def exact_sum(ids: Column) -> Column:
-    """The sum of an array of 64-bit ids as a decimal: an order-free checksum of a bag."""
-    return F.aggregate(ids, F.lit(0).cast("decimal(38,0)"), lambda total, word_id: total + word_id)
+def joined_entries() -> Column:
+    """The record's entries, with those of one name joined into one."""
+    names = F.array_distinct("features.feature")
+    joined = F.transform(names, lambda name: F.struct(name.alias("feature"), bag(name).alias("word_ids")))
+    return F.when(F.size(names) == F.size("features"), F.col("features")).otherwise(joined)

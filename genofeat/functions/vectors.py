@@ -58,29 +58,28 @@ class FeatureLayout:
         return len(self.features) * self.num_buckets
 
     def vector(self) -> Column:
-        """Each bucket's number of ids over the square root of its bag's size."""
-        build = partial(_bucket_vectors, self.features, self.num_buckets, self.text_words)
-        return F.arrow_udf(lambda features: build(features), BUCKET_VECTOR)("features")
+        """The vector of a record's ``features``."""
+        return F.arrow_udf(lambda features: self.vectorise(features), BUCKET_VECTOR)("features")
 
+    def vectorise(self, records: pa.Array) -> pa.StructArray:
+        """For a batch of ``features``, each bucket's number of ids over the square root of its bag's size."""
+        record, feature, ids = _flat_ids(records, self.features)
+        buckets = ((ids.view(np.uint64) if self.text_words else ids) % self.num_buckets).astype(np.int64)
+        bags = record * len(self.features) + feature
+        cells, counts = np.unique(bags * self.num_buckets + buckets, return_counts=True)
+        weights = counts / np.sqrt(np.bincount(bags))[cells // self.num_buckets]
+        record, indices = np.divmod(cells, self.dimension)
+        return _vectors(len(records), record, indices.astype(np.int32), weights)
 
-def presence_vector(features: tuple[str, ...] = AUTOSOME_FEATURES) -> Column:
-    """Weight 1 for each different word id that the record holds in these features."""
-    build = partial(_presence_vectors, features)
-    return F.arrow_udf(lambda entries: build(entries), PRESENCE_VECTOR)("features")
 
+def presence_vector() -> Column:
+    """The presence vector of a record's ``features``."""
+    return F.arrow_udf(lambda features: vectorise_presence(features), PRESENCE_VECTOR)("features")
 
-def _bucket_vectors(names: tuple[str, ...], num_buckets: int, unsigned: bool, records: pa.Array) -> pa.Array:
-    record, feature, ids = _flat_ids(records, names)
-    buckets = ((ids.view(np.uint64) if unsigned else ids) % num_buckets).astype(np.int64)
-    bags = record * len(names) + feature
-    cells, counts = np.unique(bags * num_buckets + buckets, return_counts=True)
-    weights = counts / np.sqrt(np.bincount(bags)[cells // num_buckets])
-    record, indices = np.divmod(cells, len(names) * num_buckets)
-    return _vectors(len(records), record, indices.astype(np.int32), weights)
 
-
-def _presence_vectors(names: tuple[str, ...], records: pa.Array) -> pa.Array:
-    record, _, ids = _flat_ids(records, names)
+def vectorise_presence(records: pa.Array) -> pa.StructArray:
+    """For a batch of ``features``, weight 1 for each different word id that a record holds on the autosomes."""
+    record, _, ids = _flat_ids(records, AUTOSOME_FEATURES)
     encoded = pc.dictionary_encode(ids)
     distinct, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
     cells = np.sort(record * len(distinct) + ranks[encoded.indices.to_numpy()])

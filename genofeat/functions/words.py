@@ -1,6 +1,6 @@
 """Spelling a flat call as words, and naming the feature (the bag) that they go into."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # How a null is spelled in words, sample names and labels.
@@ -39,6 +39,13 @@ def plain_word(contig: Column) -> Column:
     return F.concat_ws("_", contig, *map(spelled, ("start_pos", "end_pos", "ref_bases", "alt_bases")))
 
 
+def with_variant_spelling(variants: DataFrame) -> DataFrame:
+    """Add ``_contig`` and ``_word``, the normal contig and the plain word, unless a site already has."""
+    if "_word" in variants.columns:
+        return variants
+    return variants.withColumn("_contig", normal_contig()).withColumn("_word", plain_word(F.col("_contig")))
+
+
 def zygosity_word(word: Column, homozygous: Column) -> Column:
     """A narrower synonym of a plain word that tells one copy from two."""
     return F.concat(word, F.when(homozygous, "_hom").otherwise("_het"))

@@ -1 +1,5 @@
-"""Whole jobs, each a Python function and a command of ``python -m genofeat``."""
+"""Whole jobs, each a Python function and a command of ``python -m genofeat``.
+
+A job's module declares the command's options in ``add_arguments``. Its ``run`` carries them out and
+returns the folder that it wrote.
+"""

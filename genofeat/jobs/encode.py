@@ -7,14 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genofeat import runtime, schemas
-from genofeat.cohorts import COHORTS
-from genofeat.functions import genotypes
 from genofeat.jobs import options
 from genofeat.operators.encode import WITH_ZYGOSITY, Encoding, encode_bags, encode_counts, encode_records, spell_calls
-from genofeat.operators.extract import extract_calls, repeat_per_match, restrict_to_known_sites
 from genofeat.operators.metadata import sample_labels
 from genofeat.sources.records import RecordSink, Written
-from genofeat.sources.tables import map_columns, read_source
+from genofeat.sources.tables import map_columns
 
 LAYOUTS = {"records": encode_records, "bags": encode_bags, "counts": encode_counts}
 SMOKE_CALLS = 10
@@ -54,13 +51,7 @@ def any_rows(rows: DataFrame, count: int) -> DataFrame:
 
 
 def add_arguments(parser: ArgumentParser) -> None:
-    fields = ", ".join(schemas.CALLS.names)
-    parser.add_argument("--input", required=True, help=f"flat calls, or with --cohort nested sites: {options.SOURCE}")
-    parser.add_argument("--call-columns", type=options.column_mapping, default={}, help=f"field=column for {fields}")
-    parser.add_argument("--snps-only", action="store_true", help="keep only single-base substitutions")
-    parser.add_argument("--known-sites", help="keep only the variants that this nested table lists")
-    parser.add_argument("--contig-prefix", default="chr", help="what the input puts before that table's contig names")
-    parser.add_argument("--repeat-matches", action="store_true", help="repeat a call as often as that table lists it")
+    options.add_calls(parser)
     parser.add_argument("--smoke", action="store_true", help="try the job out on any ten calls")
     parser.add_argument("--layout", choices=LAYOUTS, default="records", help="a row per sample, feature or word")
     options.add_metadata(parser)
@@ -69,16 +60,7 @@ def add_arguments(parser: ArgumentParser) -> None:
 
 
 def run(spark: SparkSession, args: Namespace) -> str:
-    encoding, calls = options.encoding_from(args), read_source(spark, args.input)
-    if args.cohort and "calls" in calls.columns:
-        cohort = COHORTS[args.cohort]
-        calls = extract_calls(schemas.checked(calls, schemas.TABLES[cohort.variants_table], "sites"), cohort)
-    calls = map_columns(calls, args.call_columns, schemas.CALLS, "calls")
-    if args.snps_only:
-        calls = calls.where(genotypes.is_single_base())
-    if args.known_sites:
-        calls = restrict_to_known_sites(calls, read_source(spark, args.known_sites), args.contig_prefix)
-        calls = repeat_per_match(calls) if args.repeat_matches else calls
+    encoding, calls = options.encoding_from(args), options.calls_from(spark, args)
     if args.smoke:
         calls = any_rows(calls, SMOKE_CALLS)
     return encode(calls, options.metadata_from(spark, args), options.sink_from(args), encoding, args.layout).folder

@@ -33,7 +33,7 @@ def examine(
 def add_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("--predictions", required=True, help="a folder or file pattern of JSON lines")
     parser.add_argument("--attributes", required=True, help=f"a table of samples: {options.SOURCE}")
-    parser.add_argument("--output", required=True)
+    parser.add_argument("--output", required=True, help=options.OUTPUT)
     parser.add_argument("--name-column", default="id_from_vcf", help="the attribute that holds the sample's name")
     parser.add_argument("--order", default="geo_region,population,sample_name", help="columns to sort by, with commas")
     parser.add_argument("--class-names", default=",".join(ANCESTRIES))

@@ -24,10 +24,22 @@ def load_predictions(lines: DataFrame, output: str) -> Written:
     return Written(folder, with_currency(write_apart(kept, F.col("is_valid"), folder, "results", "quarantine")))
 
 
+def read_result_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the files that scoring jobs wrote. Each file's folder names its job."""
+    return spark.read.text(path, recursiveFileLookup=True).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.url_decode(F.regexp_extract("_metadata.file_path", r"([^/]*)/[^/]*$", 1)).alias("job_name"),
+        F.col("_metadata.file_modification_time").alias("written_at"),
+        F.col("value").alias("json_line"),
+    )
+
+
 def add_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("--input", required=True, help=f"line_id, job_name, written_at, json_line: {options.SOURCE}")
-    parser.add_argument("--output", required=True)
+    parser.add_argument("--raw", action="store_true", help="the input is a folder or pattern of the JSON files")
+    parser.add_argument("--output", required=True, help=options.OUTPUT)
 
 
 def run(spark: SparkSession, args: Namespace) -> str:
-    return load_predictions(read_source(spark, args.input), args.output).folder
+    read = read_result_files if args.raw else read_source
+    return load_predictions(read(spark, args.input), args.output).folder

@@ -18,7 +18,7 @@ def nest(calls: DataFrame, output: str) -> Written:
 
 def add_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("--input", required=True, help=f"flat calls with run_id: {options.SOURCE}")
-    parser.add_argument("--output", required=True)
+    parser.add_argument("--output", required=True, help=options.OUTPUT)
 
 
 def run(spark: SparkSession, args: Namespace) -> str:

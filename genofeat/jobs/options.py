@@ -4,20 +4,22 @@ from argparse import ArgumentParser, ArgumentTypeError, BooleanOptionalAction, N
 
 from pyspark.sql import DataFrame, SparkSession
 
-from genofeat import runtime
+from genofeat import runtime, schemas
 from genofeat.cohorts import COHORTS
+from genofeat.functions import genotypes
 from genofeat.functions.labels import CLASS_NAMES, class_names
 from genofeat.functions.vectors import ALL_AUTOSOMES, DEFAULT_BUCKETS, FeatureLayout, parse_features
 from genofeat.learning.examples import Schedule
 from genofeat.learning.network import Architecture
 from genofeat.operators.encode import Encoding
+from genofeat.operators.extract import extract_for_encoding, repeat_per_match, restrict_to_known_sites
 from genofeat.operators.splits import split_by_shard
-from genofeat.schemas import METADATA
 from genofeat.sources.records import FORMATS, RecordSink, read_records
 from genofeat.sources.tables import map_columns, read_source
 
 SOURCE = "a Parquet path, csv:PATH, json:PATH, orc:PATH, table:NAME or a .sql file"
 RECORD_SOURCE = "a folder or file pattern of encoded records, as Parquet or record files"
+OUTPUT = "folder in which a new YYYYmmdd-HHMMSS folder is made"
 
 
 def column_mapping(text: str) -> dict[str, str]:
@@ -28,17 +30,41 @@ def column_mapping(text: str) -> dict[str, str]:
     return {field.strip(): column.strip() for field, column in pairs}
 
 
+def add_calls(parser: ArgumentParser) -> None:
+    fields = ", ".join(schemas.CALLS.names)
+    parser.add_argument("--input", required=True, help=f"flat calls, or with --cohort nested sites: {SOURCE}")
+    parser.add_argument("--call-columns", type=column_mapping, default={}, help=f"flat calls' field=column: {fields}")
+    parser.add_argument("--snps-only", action="store_true", help="keep only single-base substitutions")
+    parser.add_argument("--known-sites", help="keep only the variants that this nested table lists")
+    parser.add_argument("--contig-prefix", default="chr", help="what the input puts before that table's contig names")
+    parser.add_argument("--repeat-matches", action="store_true", help="repeat a call as often as that table lists it")
+
+
+def calls_from(spark: SparkSession, args: Namespace) -> DataFrame:
+    source = read_source(spark, args.input)
+    if args.cohort and "calls" in source.columns:
+        cohort = COHORTS[args.cohort]
+        calls = extract_for_encoding(schemas.checked(source, schemas.TABLES[cohort.variants_table], "sites"), cohort)
+    else:
+        calls = map_columns(source, args.call_columns, schemas.CALLS, "calls")
+    if args.snps_only:
+        calls = calls.where(genotypes.is_single_base())
+    if args.known_sites:
+        calls = restrict_to_known_sites(calls, read_source(spark, args.known_sites), args.contig_prefix)
+        calls = repeat_per_match(calls) if args.repeat_matches else calls
+    return calls
+
+
 def add_metadata(parser: ArgumentParser) -> None:
+    fields = ", ".join(schemas.METADATA.names)
     parser.add_argument("--metadata", required=True, help=f"sample metadata: {SOURCE}")
     parser.add_argument("--cohort", choices=COHORTS, help="use this cohort's call rules and metadata columns")
-    parser.add_argument(
-        "--metadata-columns", type=column_mapping, default={}, help=f"field=column for {', '.join(METADATA.names)}"
-    )
+    parser.add_argument("--metadata-columns", type=column_mapping, default={}, help=f"field=column for {fields}")
 
 
 def metadata_from(spark: SparkSession, args: Namespace) -> DataFrame:
-    usual = COHORTS[args.cohort].metadata_columns if args.cohort else {}
-    return map_columns(read_source(spark, args.metadata), {**usual, **args.metadata_columns}, METADATA, "metadata")
+    mapping = {**(COHORTS[args.cohort].metadata_columns if args.cohort else {}), **args.metadata_columns}
+    return map_columns(read_source(spark, args.metadata), mapping, schemas.METADATA, "metadata")
 
 
 def add_encoding(parser: ArgumentParser) -> None:
@@ -53,7 +79,7 @@ def encoding_from(args: Namespace) -> Encoding:
 
 
 def add_sink(parser: ArgumentParser) -> None:
-    parser.add_argument("--output", required=True, help="folder in which a new YYYYmmdd-HHMMSS folder is made")
+    parser.add_argument("--output", required=True, help=OUTPUT)
     parser.add_argument("--format", choices=FORMATS, default=RecordSink.format)
     parser.add_argument("--shards", type=int, help="number of files; without it, one per partition")
 
@@ -62,13 +88,21 @@ def sink_from(args: Namespace) -> RecordSink:
     return RecordSink(args.output, args.format, args.shards)
 
 
-def add_architecture(parser: ArgumentParser) -> None:
-    parser.add_argument("--num-classes", type=int, required=True)
+def add_layout(parser: ArgumentParser) -> None:
     parser.add_argument("--features", type=parse_features, required=True, help=f"names with commas, or {ALL_AUTOSOMES}")
-    parser.add_argument("--target", required=True, help=f"the label code to predict: {', '.join(CLASS_NAMES)}")
-    parser.add_argument("--class-names", help="names of the classes in code order, with commas")
     parser.add_argument("--num-buckets", type=int, default=DEFAULT_BUCKETS, help="buckets per feature")
     parser.add_argument("--text-words", action="store_true", help="bucket words as text rather than as signed ids")
+
+
+def layout_from(args: Namespace) -> FeatureLayout:
+    return FeatureLayout(args.features, args.num_buckets, args.text_words)
+
+
+def add_architecture(parser: ArgumentParser) -> None:
+    add_layout(parser)
+    parser.add_argument("--num-classes", type=int, required=True)
+    parser.add_argument("--target", required=True, help=f"the label code to predict, such as {', '.join(CLASS_NAMES)}")
+    parser.add_argument("--class-names", help="names of the classes in code order, with commas")
     parser.add_argument("--embedding-size", type=int, default=Architecture.embedding_size)
     parser.add_argument("--hidden-units", type=int, default=Architecture.hidden_units)
 
@@ -77,8 +111,7 @@ def architecture_from(args: Namespace) -> Architecture:
     classes = tuple(args.class_names.split(",")) if args.class_names else class_names(args.target, args.num_classes)
     if len(classes) != args.num_classes:
         raise ValueError(f"{len(classes)} class names were given for {args.num_classes} classes")
-    layout = FeatureLayout(args.features, args.num_buckets, args.text_words)
-    return Architecture(layout, args.embedding_size, args.hidden_units, classes, args.target)
+    return Architecture(layout_from(args), args.embedding_size, args.hidden_units, classes, args.target)
 
 
 def add_training(parser: ArgumentParser) -> None:
@@ -108,6 +141,8 @@ def schedule_from(args: Namespace) -> Schedule:
     )
 
 
-def training_sets_from(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
-    records = runtime.spread(read_records(spark, args.input), "record_id")
-    return (records, read_records(spark, args.eval_input)) if args.eval_input else split_by_shard(records)
+def training_sets_from(spark: SparkSession, args: Namespace, target: str) -> tuple[DataFrame, DataFrame]:
+    def records(path: str) -> DataFrame:
+        return runtime.spread(read_records(spark, path, {target: schemas.LONG}), "record_id")
+
+    return (records(args.input), records(args.eval_input)) if args.eval_input else split_by_shard(records(args.input))

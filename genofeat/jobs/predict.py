@@ -28,10 +28,10 @@ def predict(records: DataFrame, network: Network, output: str, id_field: str = "
 def add_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("--model", required=True, help="an export, or a job folder for its newest export")
     parser.add_argument("--input", required=True, help=options.RECORD_SOURCE)
-    parser.add_argument("--output", required=True)
+    parser.add_argument("--output", required=True, help=options.OUTPUT)
     parser.add_argument("--id-field", default="sample_name", help="the column that becomes each line's key")
 
 
 def run(spark: SparkSession, args: Namespace) -> str:
-    records = runtime.spread(read_records(spark, args.input), "record_id")
+    records = runtime.spread(read_records(spark, args.input, {args.id_field: schemas.TEXT}), "record_id")
     return predict(records, load_model(spark, args.model), args.output, args.id_field).folder

@@ -36,4 +36,5 @@ def add_arguments(parser: ArgumentParser) -> None:
 
 def run(spark: SparkSession, args: Namespace) -> str:
     schedule, saved = options.schedule_from(args), load_model(spark, args.model)
-    return resume_training(*options.training_sets_from(spark, args), saved, args.job_dir, schedule)
+    sets = options.training_sets_from(spark, args, saved.architecture.target)
+    return resume_training(*sets, saved, args.job_dir, schedule)

@@ -44,5 +44,6 @@ def add_arguments(parser: ArgumentParser) -> None:
 
 def run(spark: SparkSession, args: Namespace) -> str:
     architecture, schedule = options.architecture_from(args), options.schedule_from(args)
-    train_continuously(*options.training_sets_from(spark, args), architecture, args.job_dir, schedule, args.workers)
+    sets = options.training_sets_from(spark, args, architecture.target)
+    train_continuously(*sets, architecture, args.job_dir, schedule, args.workers)
     return args.job_dir

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from genofeat.functions.labels import UNKNOWN_CODE
 from genofeat.learning.markers import marker_panel, with_presence
 from genofeat.linalg.batches import as_lists, matching_cells
 from genofeat.linalg.matrix import NUMBERS, BlockReader
@@ -22,28 +23,30 @@ def admixture(records: DataFrame, training_records: DataFrame, n_classes: int, i
     An ancestry's marker frequencies are those of its training records, smoothed by one holder and
     one non-holder. Records are independent of each other, so all iterations run in a single pass.
     """
-    in_class = [F.count_if(F.col("super_population") == code) for code in range(n_classes)]
-    with marker_panel(training_records) as panel:
-        class_sizes = panel.rows.agg(*in_class).first()
-        frequencies = panel.marker_matrix(
-            *((1 + holders) / (2 + size) for holders, size in zip(in_class, class_sizes, strict=True))
-        )
+    with marker_panel(training_records, [F.coalesce("super_population", F.lit(UNKNOWN_CODE))]) as panel:
+        holders, sizes = panel.means.feed_back(panel.blocks, partial(_memberships, n_classes), n_classes, n_classes)
+    frequencies = holders.map(lambda _, counts: (1 + counts) / (2 + sizes), n_classes)
     estimate = partial(_shares, frequencies.block_reader(MARKERS_PER_BLOCK), n_classes, iterations)
     shares = F.arrow_udf(lambda vectors: estimate(vectors), NUMBERS)("vector")
     return with_presence(records).withColumn("shares", shares).drop("vector")
 
 
+def _memberships(n_classes: int, _, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    membership = (labels[:, None] == np.arange(n_classes)).astype(np.float64)
+    return membership, membership.sum(axis=0)
+
+
 def _shares(blocks: BlockReader, n_classes: int, iterations: int, vectors: pa.StructArray) -> pa.Array:
     held_bits = [_held_bits(vectors, keys) for keys, _ in blocks()]
     shares = np.full((len(vectors), n_classes), 1 / n_classes)
     for _ in range(iterations if held_bits else 0):
-        credit, n_markers = np.zeros_like(shares), 0
+        credit = np.zeros_like(shares)
         for bits, (keys, frequencies) in zip(held_bits, blocks(), strict=True):
-            n_markers += len(keys)
             tile = max(CELLS_PER_TILE // len(keys), 1)
             for rows in (slice(start, start + tile) for start in range(0, len(shares), tile)):
                 credit[rows] += _credit(shares[rows], np.unpackbits(bits[rows], axis=1, count=len(keys)), frequencies)
-        shares *= credit / n_markers
+        shares *= credit
+        shares /= shares.sum(axis=1, keepdims=True)
     return as_lists(shares)
 
 
@@ -57,4 +60,7 @@ def _held_bits(vectors: pa.StructArray, keys: np.ndarray) -> np.ndarray:
 
 def _credit(shares: np.ndarray, held: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
     """Per record and class, the sum over the markers of the class's likelihood over the mixture's."""
-    return held / (shares @ frequencies.T) @ frequencies + (1 - held) / (shares @ (1 - frequencies).T) @ (1 - frequencies)
+    # The shares sum to 1, so a marker that is lacking has the likelihood 1 - p where a held one has p.
+    lacking = 1 - held
+    signed_inverses = 1 / (shares @ frequencies.T - lacking)
+    return signed_inverses @ frequencies - (signed_inverses * lacking).sum(axis=1, keepdims=True)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from genofeat import runtime
 from genofeat.learning.components import Axes, principal_axes
 from genofeat.learning.markers import MarkerPanel, marker_panel, with_presence
-from genofeat.linalg.batches import as_matrix
 from genofeat.linalg.matrix import KeyedMatrix
 
 MAX_PASSES = 50
@@ -23,6 +22,7 @@ SAME_DISTANCE = 1e-9
 
 # The panel is summarised on a grid of at most 16**4 cells, each half a standard deviation wide.
 GRID_AXES, GRID_REACH, CELLS_PER_DEVIATION = 4, 8, 2
+GRID_CELLS = (2 * GRID_REACH) ** GRID_AXES
 SEEDING_RESTARTS, SEEDING_ITERATIONS = 20, 20
 
 
@@ -33,10 +33,9 @@ def cluster_records(records: DataFrame, k: int) -> DataFrame:
     only if there are fewer different vectors.
     """
     with marker_panel(records) as panel:
-        means = panel.marker_means()
-        axes = principal_axes(panel, means, GRID_AXES)
+        axes = principal_axes(panel, GRID_AXES)
         seeds = _seed_centres(*_grid_summary(panel, axes), k)
-        centres = means.map(lambda _, mean, directions: mean + directions @ seeds.T, k, axes.directions)
+        centres = panel.means.map(lambda _, mean, directions: mean + directions @ seeds.T, k, axes.directions)
         both = _refine(panel, centres)
 
     placed = both.multiply(with_presence(records), "_placed", partial(_placement, _squared_norms(both), k))
@@ -54,10 +53,10 @@ def _refine(panel: MarkerPanel, centres: KeyedMatrix) -> KeyedMatrix:
     k, previous = centres.width, None
     for _ in range(MAX_PASSES):
         both = (previous or centres).map(_side_by_side, 2 * k + 1, centres)
-        sums, totals = both.feed_back(panel.rows, partial(_assignment, _squared_norms(both), k), k, k + 1)
+        sums, totals = both.feed_back(panel.blocks, partial(_assignment, _squared_norms(both), k), k, k + 1)
         sizes, n_moved = totals[:k], totals[k]
         farthest = None if sizes.all() else _farthest_vector(panel, both, k)
-        if previous and farthest is None and n_moved <= SETTLED_SHARE * panel.n_records:
+        if previous and farthest is None and n_moved <= SETTLED_SHARE * panel.blocks.n_records:
             break
         previous, centres = centres, centres.map(partial(_means, sizes), k, sums)
         if farthest is not None:
@@ -69,7 +68,7 @@ def _farthest_vector(panel: MarkerPanel, both: KeyedMatrix, k: int) -> np.ndarra
     """The ids of the record that lies farthest from every centre; None if all records lie on one."""
     norms = _squared_norms(both)
     measured = both.multiply(
-        panel.rows.withColumn("ids", F.col("vector.indices")),
+        with_presence(panel.records).select("vector", F.col("vector.indices").alias("ids")),
         "distance",
         lambda products: _distances(norms, products)[:, k:].min(axis=1, keepdims=True),
     )
@@ -79,16 +78,21 @@ def _farthest_vector(panel: MarkerPanel, both: KeyedMatrix, k: int) -> np.ndarra
 
 def _grid_summary(panel: MarkerPanel, axes: Axes) -> tuple[np.ndarray, np.ndarray]:
     """The mean coordinates and the number of the records in each occupied cell."""
-    coordinates = [F.col("coordinates")[axis] for axis in range(GRID_AXES)]
     widths = np.sqrt(np.where(axes.variances > 0, axes.variances, 1)) / CELLS_PER_DEVIATION
-    cell = [
-        F.greatest(F.least(F.floor(value / width), F.lit(GRID_REACH - 1)), F.lit(-GRID_REACH)).alias(f"cell_{axis}")
-        for axis, (value, width) in enumerate(zip(coordinates, widths.tolist(), strict=True))
-    ]
-    cells = axes.project(panel.rows, "coordinates").groupBy(*cell)
-    summary = cells.agg(F.array(*map(F.avg, coordinates)).alias("mean"), F.count("*").alias("size")).toArrow()
-    summary = summary.sort_by([(f"cell_{axis}", "ascending") for axis in range(GRID_AXES)])
-    return as_matrix(summary["mean"].combine_chunks(), GRID_AXES), summary["size"].to_numpy()
+    tally = partial(_grid_tally, axes.centre, widths)
+    cells = axes.directions.feed_back(panel.blocks, tally, 1, GRID_CELLS * (GRID_AXES + 1))[1].reshape(GRID_CELLS, -1)
+    occupied = cells[cells[:, -1] > 0]
+    return occupied[:, :-1] / occupied[:, -1:], occupied[:, -1]
+
+
+def _grid_tally(centre: np.ndarray, widths: np.ndarray, products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Nothing to feed back, and for each cell the sum of its records' coordinates and their number."""
+    coordinates = products - centre
+    steps = np.floor(coordinates / widths).astype(np.int64) + GRID_REACH
+    cell = np.ravel_multi_index(tuple(steps.T), (2 * GRID_REACH,) * GRID_AXES, mode="clip")
+    sums = np.zeros((GRID_CELLS, GRID_AXES + 1))
+    np.add.at(sums, cell, np.column_stack([coordinates, np.ones(len(cell))]))
+    return np.zeros((len(cell), 1)), sums.ravel()
 
 
 def _seed_centres(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
@@ -110,7 +114,8 @@ def _seed_centres(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray
             centres = _means(membership.sum(axis=0), None, centres.T, points.T @ membership).T
         return centres
 
-    return min((attempt() for _ in range(SEEDING_RESTARTS)), key=lambda centres: weights @ distances(centres).min(axis=1))
+    attempts = (attempt() for _ in range(SEEDING_RESTARTS))
+    return min(attempts, key=lambda centres: weights @ distances(centres).min(axis=1))
 
 
 def _squared_norms(matrix: KeyedMatrix) -> np.ndarray:

@@ -34,18 +34,19 @@ class Axes:
         return self.directions.multiply(rows, name, lambda products: products - centre)
 
 
-def principal_axes(panel: MarkerPanel, means: KeyedMatrix, count: int) -> Axes:
+def principal_axes(panel: MarkerPanel, count: int) -> Axes:
     """The ``count`` axes along which the panel varies most."""
-    width = count + SPARE_AXES
+    means, width = panel.means, count + SPARE_AXES
     image = means.map(lambda keys, _: keyed_noise(keys, width, seed=0), width)
     image_gram = _inner_products(image, image)
     for _ in range(MAX_PASSES):
         basis = _times(image, _whitening(image_gram))
-        respond = partial(_centred, _inner_products(means, basis), max(panel.n_records, 1))
-        image, covariance = basis.feed_back(panel.rows, respond, width, width * width)
+        respond = partial(_centred, _inner_products(means, basis), max(panel.blocks.n_records, 1))
+        image, covariance = basis.feed_back(panel.blocks, respond, width, width * width)
         image_gram = _inner_products(image, image)
 
-        variances, rotation = (part[..., ::-1][..., :count] for part in np.linalg.eigh(covariance.reshape(width, width)))
+        ascending = np.linalg.eigh(covariance.reshape(width, width))
+        variances, rotation = (part[..., ::-1][..., :count] for part in ascending)
         residuals = np.diag(rotation.T @ image_gram @ rotation) - variances**2
         if np.all(residuals <= (RESIDUAL_TOLERANCE * variances) ** 2 + NEGLIGIBLE):
             break

@@ -38,7 +38,7 @@ class ContinuousTraining:
     """Trains until a file named STOP appears in the run's folder, or until the caller's rule says so."""
 
     def __init__(self, run: TrainingRun, examples: Examples, schedule: Schedule, workers: int, start: Progress):
-        self._spark, self._run, self._examples, self._workers = examples.rows.sparkSession, run, examples, workers
+        self._spark, self._run, self._examples, self._workers = run.spark, run, examples, workers
         self._schedule = replace(schedule, learning_rate=schedule.learning_rate / workers)
         self._progress, self._saved_step, self._batches = start, start.step, itertools.count(start.step)
         self._stopped, self._stepping, self._saving = threading.Event(), threading.Lock(), threading.Lock()
@@ -93,7 +93,7 @@ class ContinuousTraining:
             version = self._run.checkpoints.newest()
             if version and version.details["step"] > last_step:
                 last_step = version.details["step"]
-                result = measure(exports.load_network(self._spark, version, "weights"), self._examples.evaluation())
+                result = measure(exports.load_network(self._spark, version, "weights"), self._examples.evaluation)
                 figures = (last_step, result.eval_records, result.eval_correct, result.eval_loss)
                 evaluations.append(dict(zip(EVALUATIONS.names, figures, strict=True)))
                 path = f"{self._run.job_dir}/evaluations/step-{last_step:08d}.json"

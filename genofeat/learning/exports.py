@@ -5,17 +5,18 @@ row per feature and bucket, ``hidden`` per feature and component, ``logits`` per
 the two biases one each. Absent rows and absent or null numbers are zeros.
 """
 
-from dataclasses import asdict
+from dataclasses import asdict, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genofeat import schemas
+from genofeat import runtime, schemas
 from genofeat.functions.labels import code_in
 from genofeat.functions.vectors import FeatureLayout
-from genofeat.learning.network import Architecture, Layers, Network
+from genofeat.learning.network import Architecture, Layers, Network, times_own_feature
 from genofeat.linalg.matrix import load_matrix
 from genofeat.sources.versions import Version, VersionedFolder, read_version
 
@@ -30,27 +31,35 @@ def network_from_weights(weights: DataFrame, architecture: Architecture) -> Netw
         (code_in(F.col("feature"), layout.features) * layout.num_buckets + F.col("row_num")).alias("key"),
         _padded(F.col("weights"), architecture.embedding_size).alias("row"),
     )
-    matrix = load_matrix(embedding, architecture.embedding_size, max_rows=layout.dimension)
-    return Network(architecture, matrix, _dense_layers(weights, architecture))
+    loads = [
+        partial(load_matrix, embedding, architecture.embedding_size, max_rows=layout.dimension),
+        partial(_dense_layers, weights, architecture),
+    ]
+    return Network(architecture, *runtime.run_concurrently(weights.sparkSession, loads))
 
 
 def weights_table(network: Network) -> DataFrame:
-    """The network as a weights table."""
-    layout = network.architecture.layout
-    embedding = network.embedding.frame().select(
+    """The network as a weights table, with all the components of its architecture."""
+    layout, basis, hidden = network.architecture.layout, network.basis(), network.dense["hidden"]
+    if basis is None:
+        rows = network.embedding.frame()
+    else:
+        rows, hidden = network.embedding.frame(partial(times_own_feature, basis, layout.num_buckets)), basis.mT @ hidden
+    embedding = rows.select(
         F.lit("embedding").alias("layer"),
         F.get(F.lit(list(layout.features)), (F.col("key") / layout.num_buckets).cast("int")).alias("feature"),
         (F.col("key") % layout.num_buckets).cast("int").alias("row_num"),
         F.col("row").alias("weights"),
     )
-    matrices = [("hidden", *pair) for pair in zip(layout.features, network.dense["hidden"], strict=True)]
+    matrices = [("hidden", *pair) for pair in zip(layout.features, hidden, strict=True)]
     matrices += [(layer, "", matrix) for layer, matrix in network.head.items()]
     dense = [
         {"layer": layer, "feature": feature, "row_num": row_num, "weights": row}
         for layer, feature, matrix in matrices
         for row_num, row in enumerate(matrix)
     ]
-    return embedding.unionByName(embedding.sparkSession.createDataFrame(pa.Table.from_pylist(dense), schemas.WEIGHTS))
+    dense_rows = embedding.sparkSession.createDataFrame(pa.Table.from_pylist(dense), schemas.WEIGHTS)
+    return embedding.unionByName(dense_rows.coalesce(1))
 
 
 def export_folder(spark: SparkSession, job_dir: str) -> VersionedFolder:
@@ -60,7 +69,7 @@ def export_folder(spark: SparkSession, job_dir: str) -> VersionedFolder:
 
 def export_model(network: Network, exports: VersionedFolder, **details) -> str:
     """Save the network with its architecture and any further ``details``; returns the new folder."""
-    return save_networks(exports, {"weights": network}, details).path
+    return _save(exports, {"weights": weights_table(network)}, network.architecture, details).path
 
 
 def load_model(spark: SparkSession, path: str) -> Network:
@@ -72,22 +81,30 @@ def load_model(spark: SparkSession, path: str) -> Network:
 
 
 def save_networks(folder: VersionedFolder, networks: dict[str, Network], details: dict) -> Version:
-    """Add a version with one weights table per name. All of them share one architecture."""
-
-    def write(path: str) -> None:
-        for name, network in networks.items():
-            weights_table(network).write.parquet(f"{path}/{name}")
-
-    return folder.add(write, {"architecture": asdict(networks["weights"].architecture), **details})
+    """Add a version with one table per name, in the coordinates that the networks share."""
+    architecture, width = networks["weights"].architecture, networks["weights"].embedding.width
+    as_held = replace(architecture, embedding_size=width)
+    tables = {name: weights_table(replace(network, architecture=as_held)) for name, network in networks.items()}
+    return _save(folder, tables, architecture, {"coordinates": width, **details})
 
 
 def load_network(spark: SparkSession, version: Version, name: str) -> Network:
-    """One of the tables that :func:`save_networks` wrote."""
+    """An export's weights, or one of the tables that :func:`save_networks` wrote."""
     saved = version.details["architecture"]
     architecture = Architecture(
         **{**saved, "layout": FeatureLayout(**saved["layout"]), "classes": tuple(saved["classes"])}
     )
-    return network_from_weights(spark.read.schema(schemas.WEIGHTS).parquet(f"{version.path}/{name}"), architecture)
+    as_held = replace(architecture, embedding_size=version.details.get("coordinates", architecture.embedding_size))
+    network = network_from_weights(spark.read.schema(schemas.WEIGHTS).parquet(f"{version.path}/{name}"), as_held)
+    return replace(network, architecture=architecture)
+
+
+def _save(folder: VersionedFolder, tables: dict[str, DataFrame], architecture: Architecture, details: dict) -> Version:
+    def write(path: str) -> None:
+        writes = [partial(table.write.parquet, f"{path}/{name}") for name, table in tables.items()]
+        runtime.run_concurrently(folder.spark, writes)
+
+    return folder.add(write, {"architecture": asdict(architecture), **details})
 
 
 def _dense_layers(weights: DataFrame, architecture: Architecture) -> Layers:

@@ -1,7 +1,7 @@
 """Markers: the variants common enough in the training cohort to describe its structure."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from fractions import Fraction
@@ -9,10 +9,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genofeat import runtime
-from genofeat.functions.vectors import presence_vector
+from genofeat.functions.vectors import presence_vector, vectorise_presence
+from genofeat.linalg.blocks import Blocks, cached_blocks, pack
 from genofeat.linalg.matrix import KeyedMatrix, load_matrix
-from genofeat.linalg.passes import cached_vectors
 
 MIN_MARKER_SHARE = Fraction(1, 20)
 
@@ -24,29 +23,17 @@ def with_presence(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class MarkerPanel:
-    """The cached ``(vector, super_population)`` rows of the training cohort, and their number."""
+    """The training cohort's records, their cached presence vectors, and the share of them that holds each marker."""
 
-    rows: DataFrame
-    n_records: int
-
-    def marker_matrix(self, *statistics: Column) -> KeyedMatrix:
-        """A row per marker, of aggregates over the records that hold it."""
-        min_holders = math.ceil(self.n_records * MIN_MARKER_SHARE)
-        markers = (
-            self.rows.withColumn("key", F.explode("vector.indices"))
-            .groupBy("key")
-            .agg(F.count("*").alias("holders"), F.array(*statistics).cast("array<double>").alias("row"))
-            .where(F.col("holders") >= min_holders)
-        )
-        return load_matrix(runtime.checkpoint(markers.select("key", "row")), len(statistics))
-
-    def marker_means(self) -> KeyedMatrix:
-        """The share of the records that hold each marker."""
-        return self.marker_matrix(F.count("*") / max(self.n_records, 1))
+    records: DataFrame
+    blocks: Blocks
+    means: KeyedMatrix
 
 
 @contextmanager
-def marker_panel(training_records: DataFrame) -> Iterator[MarkerPanel]:
-    """Keep the training cohort's presence vectors on the executors for several passes."""
-    with cached_vectors(with_presence(training_records).select("vector", "super_population")) as vectors:
-        yield MarkerPanel(vectors.rows, vectors.n_records)
+def marker_panel(training_records: DataFrame, inputs: Sequence[Column] = ()) -> Iterator[MarkerPanel]:
+    """Find the markers, and keep the cohort's vectors and ``inputs`` on the executors for several passes."""
+    with cached_blocks(pack(training_records, vectorise_presence, inputs)) as (blocks,):
+        markers = blocks.common_keys(math.ceil(blocks.n_records * MIN_MARKER_SHARE))
+        shares = markers.select("key", F.array(F.col("holders") / max(blocks.n_records, 1)).alias("row"))
+        yield MarkerPanel(training_records, blocks, load_matrix(shares, 1, max_rows=blocks.n_listed_keys))

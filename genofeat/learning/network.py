@@ -49,7 +49,11 @@ class Architecture:
 
 @dataclass(frozen=True)
 class Network:
-    """Weights for an architecture. The embedding is keyed by the index of a bucket in the layout."""
+    """Weights for an architecture. The embedding is keyed by the index of a bucket in the layout.
+
+    An embedding narrower than the architecture's holds coordinates in :meth:`basis`, and so does
+    the hidden layer then. Scores and descent are the same in any orthonormal coordinates.
+    """
 
     architecture: Architecture
     embedding: KeyedMatrix
@@ -60,6 +64,13 @@ class Network:
         """The layers that follow :meth:`folded`."""
         return {name: self.dense[name] for name in HEAD_LAYERS}
 
+    def basis(self) -> np.ndarray | None:
+        """For each feature, the orthonormal rows that turn coordinates into components; None if they are these."""
+        n_features, size = len(self.architecture.layout.features), self.architecture.embedding_size
+        if self.embedding.width == size:
+            return None
+        return np.linalg.qr(np.random.default_rng(0).normal(size=(n_features, size, self.embedding.width))).Q.mT
+
     def folded(self) -> KeyedMatrix:
         """What each bucket adds to the hidden units.
 
@@ -114,11 +125,11 @@ def score(records: DataFrame, network: Network) -> DataFrame:
 
 def embed(records: DataFrame, network: Network) -> DataFrame:
     """Replace ``features`` by the genome vector, ``embedding``, in the layout's feature order."""
-    layout = network.architecture.layout
+    layout, basis = network.architecture.layout, network.basis()
     return network.embedding.multiply(
         _vectorised(records, layout),
         "embedding",
-        np.asarray,
+        np.asarray if basis is None else partial(_as_components, basis),
         segments=len(layout.features),
         segment_size=layout.num_buckets,
     )
@@ -152,6 +163,10 @@ def log_probabilities(head: Layers, hidden_inputs: np.ndarray) -> np.ndarray:
     return shifted - np.log(np.exp(shifted).sum(axis=-1, keepdims=True))
 
 
+def _as_components(basis: np.ndarray, coordinates: np.ndarray) -> np.ndarray:
+    return np.hstack([own @ rows for own, rows in zip(np.hsplit(coordinates, len(basis)), basis, strict=True)])
+
+
 def _ablated_classes(head: Layers, n_features: int, products: np.ndarray) -> np.ndarray:
     alone = products.reshape(len(products), n_features, products.shape[1] // n_features)
     together = alone.sum(axis=1, keepdims=True)

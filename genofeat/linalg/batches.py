@@ -1,12 +1,17 @@
-"""What a task does with one Arrow batch of vectors or matrix rows."""
+"""What a task does with one batch or block of vectors or matrix rows."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-DENSE_SHARE = 1 / 8
+from genofeat.linalg.blocks import Block
+
+DENSE_SHARE = 1 / 16
+
+Response = Callable[..., tuple[np.ndarray, np.ndarray]]
 
 
 class Cells(NamedTuple):
@@ -37,36 +42,33 @@ def weighted_sums(rows: np.ndarray, source: np.ndarray, weight: np.ndarray, targ
     return sums
 
 
-class VectorBatch:
-    """A batch of vectors, ready to be multiplied from either side.
+def there_and_back(block: Block, keys: np.ndarray, rows: np.ndarray, respond: Response):
+    """Multiply a block's vectors by a matrix, and their transpose by the factors that ``respond`` gives.
 
-    Common variants make up most of the cells. Keys that many of the records have therefore go into
-    a dense block, which BLAS multiplies many times faster; the rest stay sparse.
+    Returns the positions in ``keys`` that the block touches, a row of sums for each, and the
+    response's totals. Common variants make up most of the cells, so keys that many of the records
+    have go into a dense array, which BLAS multiplies many times faster; the rest stay sparse.
     """
-
-    def __init__(self, vectors: pa.StructArray, keys: np.ndarray):
-        cells = matching_cells(vectors, keys)
-        is_common = np.bincount(cells.key_position, minlength=len(keys)) > DENSE_SHARE * len(vectors)
-        self._n_keys, self._common = len(keys), np.flatnonzero(is_common)
-        rare = np.flatnonzero(~is_common[cells.key_position])
-        self._rare = Cells(*(part[rare] for part in cells))
-        # Rare cells all land in one spare column, which is then cut off.
-        column = np.where(is_common, np.cumsum(is_common) - 1, len(self._common))
-        block = np.zeros((len(vectors), len(self._common) + 1))
-        block[cells.record, column[cells.key_position]] = cells.weight
-        self._block = block[:, :-1]
-
-    def times(self, rows: np.ndarray) -> np.ndarray:
-        """A row per record, from a row per key."""
-        record, key_position, weight = self._rare
-        return self._block @ rows[self._common] + weighted_sums(rows, key_position, weight, record, len(self._block))
-
-    def transposed_times(self, factors: np.ndarray) -> np.ndarray:
-        """A row per key, from a row per record."""
-        record, key_position, weight = self._rare
-        sums = weighted_sums(factors, record, weight, key_position, self._n_keys)
-        sums[self._common] = self._block.T @ factors
-        return sums
+    positions, record, n_records = block.positions_in(keys), block.records(), len(block.lengths)
+    is_used = positions >= 0
+    own_number, own_rows = np.cumsum(is_used) - 1, rows[positions[is_used]]
+
+    is_common = is_used & (block.holders > DENSE_SHARE * n_records)
+    common = own_number[is_common]
+    # All other cells land in one spare column, which is then cut off.
+    column = np.where(is_common, np.cumsum(is_common) - 1, len(common))
+    dense = np.zeros((n_records, len(common) + 1))
+    dense.ravel()[record * dense.shape[1] + column.take(block.key_numbers)] = block.weights
+    dense = dense[:, :-1]
+
+    rare = np.flatnonzero((is_used & ~is_common).take(block.key_numbers))
+    rare_record, rare_key, rare_weight = record[rare], own_number[block.key_numbers[rare]], block.weights[rare]
+
+    products = dense @ own_rows[common] + weighted_sums(own_rows, rare_key, rare_weight, rare_record, n_records)
+    factors, totals = respond(products, *block.inputs)
+    sums = weighted_sums(factors, rare_record, rare_weight, rare_key, len(own_rows))
+    sums[common] = dense.T @ factors
+    return positions[is_used], sums, totals
 
 
 def as_matrix(lists: pa.Array, width: int) -> np.ndarray:

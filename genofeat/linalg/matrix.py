@@ -6,8 +6,10 @@ a DataFrame and meets the records in a join. Every operation checks the size of
 picks the form, so an algorithm is written once for both.
 
 Records carry their sparse vector, as :mod:`genofeat.functions.vectors` builds it, in ``vector``.
+For repeated passes they are packed into :mod:`genofeat.linalg.blocks`.
 """
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
@@ -20,16 +22,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from genofeat import runtime, schemas
-from genofeat.linalg.batches import VectorBatch, as_lists, as_matrix, matching_cells, weighted_sums
-from genofeat.linalg.sums import sum_batches
+from genofeat.linalg.batches import Response, as_lists, as_matrix, matching_cells, there_and_back, weighted_sums
+from genofeat.linalg.blocks import Blocks, unpack
+from genofeat.linalg.sums import as_terms, sum_batches, sum_rows
 from genofeat.operators.relational import lookup_join
 from genofeat.sources.files import qualified, task_file_system
 
 NUMBERS = ArrayType(schemas.DOUBLE)
 MATRIX_ROWS = schemas.struct_of(key=schemas.LONG, row=NUMBERS)
+ROWS_PER_PIECE = 20_000
 
 RowFunction = Callable[..., np.ndarray]
-Response = Callable[..., tuple[np.ndarray, np.ndarray]]
 BlockReader = Callable[[], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 
@@ -40,8 +43,8 @@ class KeyedMatrix(ABC):
         self.spark, self.n_rows, self.width = spark, n_rows, width
 
     @abstractmethod
-    def frame(self) -> DataFrame:
-        """The matrix as ``(key, row)``."""
+    def frame(self, function: RowFunction | None = None) -> DataFrame:
+        """The matrix as ``(key, row)``. With a ``function(keys, rows)``, tasks compute the rows from it."""
 
     @abstractmethod
     def map(self, function: RowFunction, width: int, *others: "KeyedMatrix") -> "KeyedMatrix":
@@ -62,12 +65,12 @@ class KeyedMatrix(ABC):
 
     @abstractmethod
     def feed_back(
-        self, records: DataFrame, respond: Response, width: int, n_totals: int, inputs: Sequence[str] = ()
+        self, blocks: Blocks, respond: Response, width: int, n_totals: int
     ) -> tuple["KeyedMatrix", np.ndarray]:
-        """One pass of an iterative method over cached records.
+        """One pass of an iterative method.
 
         ``respond(products, *inputs)`` gives ``width`` factors per record and ``n_totals`` numbers per
-        batch. Returned are, for each key, the sum of weight times factors over the records that
+        block. Returned are, for each key, the sum of weight times factors over the records that
         have it, and the sums of those numbers.
         """
 
@@ -90,6 +93,7 @@ def load_matrix(rows: DataFrame, width: int, max_rows: int | None = None) -> Key
     """
     spark = rows.sparkSession
     if max_rows is None or not _fits(spark, max_rows, width):
+        rows = runtime.checkpoint(rows)
         n_rows = rows.count()
         if not _fits(spark, n_rows, width):
             return PartitionedMatrix(rows, n_rows, width)
@@ -124,8 +128,15 @@ class BroadcastMatrix(KeyedMatrix):
         super().__init__(spark, *rows.shape)
         self.keys, self.rows = keys, rows
 
-    def frame(self):
-        return self.spark.createDataFrame(pa.table({"key": self.keys, "row": as_lists(self.rows)}), MATRIX_ROWS)
+    def frame(self, function=None):
+        shared, n_pieces = self._broadcast(), max(math.ceil(self.n_rows / ROWS_PER_PIECE), 1)
+
+        def pieces(batches):
+            for number in (number for batch in batches for number in batch["id"].to_pylist()):
+                keys, rows = (part[number * ROWS_PER_PIECE :][:ROWS_PER_PIECE] for part in shared.value)
+                yield pa.record_batch({"key": keys, "row": as_lists(function(keys, rows) if function else rows)})
+
+        return self.spark.range(n_pieces, numPartitions=n_pieces).mapInArrow(pieces, MATRIX_ROWS)
 
     def map(self, function, width, *others):
         if not (_fits(self.spark, self.n_rows, width) and self._all_in_memory(others)):
@@ -139,7 +150,7 @@ class BroadcastMatrix(KeyedMatrix):
         return function(self.keys, self.rows, *(other.rows for other in others)).ravel()
 
     def multiply(self, records, name, finish, segments=1, segment_size=0):
-        shared = self._broadcast()
+        shared = self._broadcast(order="F")
 
         def product(vectors):
             keys, rows = shared.value
@@ -150,19 +161,20 @@ class BroadcastMatrix(KeyedMatrix):
 
         return records.withColumn(name, F.arrow_udf(product, NUMBERS)("vector")).drop("vector")
 
-    def feed_back(self, records, respond, width, n_totals, inputs=()):
-        shared = self._broadcast()
+    def feed_back(self, blocks, respond, width, n_totals):
+        # The totals travel as further rows below the sums.
+        shared, n_rows, n_further = self._broadcast(), self.n_rows, math.ceil(n_totals / width)
 
-        def both_ways(batch):
-            keys, rows = shared.value
-            vectors = VectorBatch(batch["vector"], keys)
-            factors, totals = respond(vectors.times(rows), *(batch[name].to_numpy() for name in inputs))
-            return np.concatenate([totals, vectors.transposed_times(factors).ravel(order="F")])
+        def terms(batch):
+            for block in unpack(batch):
+                positions, sums, totals = there_and_back(block, *shared.value, respond)
+                yield positions, sums
+                yield as_terms(totals, width, first_row=n_rows)
 
-        flat = sum_batches(records.select("vector", *inputs), both_ways, n_totals + self.n_rows * width)
+        max_terms = min(blocks.n_listed_keys, blocks.n_blocks * n_rows) + blocks.n_blocks * n_further
+        summed = sum_rows(blocks.frame, terms, n_rows + n_further, width, max_terms)
         shared.destroy()
-        sums = flat[n_totals:].reshape((self.n_rows, width), order="F")
-        return BroadcastMatrix(self.spark, self.keys, sums), flat[:n_totals]
+        return BroadcastMatrix(self.spark, self.keys, summed[:n_rows]), summed[n_rows:].ravel()[:n_totals]
 
     def block_reader(self, block_rows):
         shared = self._broadcast()
@@ -174,8 +186,8 @@ class BroadcastMatrix(KeyedMatrix):
 
         return blocks
 
-    def _broadcast(self):
-        return self.spark.sparkContext.broadcast((self.keys, np.asfortranarray(self.rows)))
+    def _broadcast(self, order: str = "C"):
+        return self.spark.sparkContext.broadcast((self.keys, np.asarray(self.rows, order=order)))
 
     def _partitioned(self) -> "PartitionedMatrix":
         return PartitionedMatrix(self.frame(), self.n_rows, self.width)
@@ -192,13 +204,11 @@ class PartitionedMatrix(KeyedMatrix):
         super().__init__(rows.sparkSession, n_rows, width)
         self._rows = rows
 
-    def frame(self):
-        return self._rows
+    def frame(self, function=None):
+        return self._mapped(function) if function else self._rows
 
     def map(self, function, width, *others):
-        joined, apply = self._beside(others, function)
-        row = F.arrow_udf(lambda *columns: as_lists(apply(*columns)), NUMBERS)(*joined.columns)
-        mapped = joined.select("key", row.alias("row"))
+        mapped = self._mapped(function, others)
         if _fits(self.spark, self.n_rows, width):
             return load_matrix(mapped, width, self.n_rows)
         return PartitionedMatrix(runtime.checkpoint(mapped), self.n_rows, width)
@@ -214,19 +224,26 @@ class PartitionedMatrix(KeyedMatrix):
         with_products = self._with_products(records, segments, segment_size)
         return with_products.withColumn(name, finished("_product")).drop("vector", "_product")
 
-    def feed_back(self, records, respond, width, n_totals, inputs=()):
-        product_width = self.width
-
-        def response(products, *columns):
-            return respond(as_matrix(products, product_width), *(column.to_numpy() for column in columns))
-
-        factors = F.arrow_udf(lambda *columns: as_lists(response(*columns)[0]), NUMBERS)("_product", *inputs)
-        with runtime.cached(self._with_products(records.select("vector", *inputs), 1, 0)) as forward:
-            totals = sum_batches(
-                forward.select("_product", *inputs), lambda batch: response(*batch.columns)[1], n_totals
-            )
-            cells = _cells(forward.select("vector", factors.alias("row")), "row")
-            sums = cells.groupBy("key").agg(_weighted_sum(width).alias("row"))
+    def feed_back(self, blocks, respond, width, n_totals):
+        own_width = self.width
+
+        def visit(block_row: pa.Table, rows: pa.Table) -> pa.Table:
+            """A block's sums by key, and its totals under the null key."""
+            (block,), rows = unpack(block_row), rows.sort_by("key")
+            keys, matrix = rows["key"].to_numpy(), as_matrix(rows["row"].combine_chunks(), own_width)
+            positions, sums, totals = there_and_back(block, keys, matrix, respond)
+            by_key = pa.table({"key": keys[positions], "row": as_lists(sums)})
+            return pa.concat_tables([by_key, pa.table({"key": pa.nulls(1, pa.int64()), "row": as_lists(totals[None])})])
+
+        # Each block is sent the rows of its own keys, once each however many of its records have them.
+        wanted = blocks.numbered.select(F.col("block").alias("for_block"), F.explode("keys").alias("key"))
+        sent = lookup_join(wanted, self._rows, ["key"]).groupBy("for_block")
+        with runtime.cached(blocks.numbered.groupBy("block").cogroup(sent).applyInArrow(visit, MATRIX_ROWS)) as parts:
+            terms = parts.where(F.col("key").isNull()).select(F.posexplode("row")).where(F.col("col") != 0)
+            totals = np.zeros(n_totals)
+            for place, total in terms.groupBy("pos").sum("col").collect():
+                totals[place] = total
+            sums = parts.dropna(subset="key").groupBy("key").agg(_column_sums(width).alias("row"))
             aligned = self._rows.select("key").join(sums, "key", "left")
             rows = runtime.checkpoint(aligned.select("key", F.coalesce("row", zeros(width)).alias("row")))
         return PartitionedMatrix(rows, self.n_rows, width), totals
@@ -244,6 +261,11 @@ class PartitionedMatrix(KeyedMatrix):
 
         return blocks
 
+    def _mapped(self, function: RowFunction, others: Sequence[KeyedMatrix] = ()) -> DataFrame:
+        joined, apply = self._beside(others, function)
+        row = F.arrow_udf(lambda *columns: as_lists(apply(*columns)), NUMBERS)(*joined.columns)
+        return joined.select("key", row.alias("row"))
+
     def _beside(self, others: Sequence[KeyedMatrix], function: RowFunction) -> tuple[DataFrame, RowFunction]:
         """The rows of all the matrices side by side, and ``function`` adapted to those Arrow columns."""
         joined, widths = self._rows, [matrix.width for matrix in (self, *others)]
@@ -255,11 +277,12 @@ class PartitionedMatrix(KeyedMatrix):
     def _with_products(self, records: DataFrame, segments: int, segment_size: int) -> DataFrame:
         numbered = runtime.checkpoint(records.withColumn("_record", F.monotonically_increasing_id()))
         segment = F.floor(F.col("key") / segment_size) if segment_size else F.lit(0)
+        cell = F.arrays_zip(F.col("vector.indices").cast("array<bigint>"), "vector.weights")
         sums = (
-            lookup_join(_cells(numbered, "_record"), self._rows, ["key"])
+            lookup_join(numbered.select("_record", F.inline(cell).alias("key", "weight")), self._rows, ["key"])
             .withColumn("segment", segment.cast("int"))
             .groupBy("_record", "segment")
-            .agg(_weighted_sum(self.width).alias("sum"))
+            .agg(_column_sums(self.width, F.col("weight")).alias("sum"))
             .groupBy("_record")
             .agg(F.map_from_entries(F.collect_list(F.struct("segment", "sum"))).alias("_sums"))
         )
@@ -271,10 +294,5 @@ class PartitionedMatrix(KeyedMatrix):
         return joined.withColumn("_product", F.flatten(products)).drop("_record", "_sums")
 
 
-def _cells(records: DataFrame, kept: str) -> DataFrame:
-    cells = records.select(kept, F.inline(F.arrays_zip("vector.indices", "vector.weights")).alias("key", "weight"))
-    return cells.withColumn("key", F.col("key").cast("long"))
-
-
-def _weighted_sum(width: int) -> Column:
-    return F.array(*(F.sum(F.col("weight") * F.col("row")[place]) for place in range(width)))
+def _column_sums(width: int, weight: Column | float = 1.0) -> Column:
+    return F.array(*(F.sum(F.col("row")[place] * weight) for place in range(width)))

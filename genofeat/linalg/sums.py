@@ -1,7 +1,7 @@
-"""Adding up one fixed-size array per batch of a DataFrame, as a tree."""
+"""Adding up what the batches of a DataFrame contribute to an array of fixed size, as a tree."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,54 +11,80 @@ from pyspark.sql import functions as F
 
 from genofeat import runtime
 
-CHUNK_SIZE = 2**16
+CHUNK_SIZE = 2**18
 FAN_IN = 32
-BYTES_PER_TERM = 10
-PARTIAL_SUMS = "source int, chunk int, places binary, terms binary"
+PARTIAL_SUMS = "source long, first_row long, places binary, terms binary"
+
+# Different row numbers, and what is added to those rows.
+Terms = tuple[np.ndarray, np.ndarray]
 
 
 def sum_batches(frame: DataFrame, summand: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
-    """The sum of ``summand`` over all batches of ``frame``, which should be cached or a scan.
+    """The sum of the ``size`` numbers that ``summand`` gives for each batch; see :func:`sum_rows`."""
+    return sum_rows(frame, lambda batch: [as_terms(summand(batch), 1)], size, 1).ravel()
+
+
+def as_terms(numbers: np.ndarray, width: int, first_row: int = 0) -> Terms:
+    """Flat numbers as consecutive rows, without the rows that are all zeros."""
+    rows = np.pad(numbers, (0, -len(numbers) % width)).reshape(-1, width)
+    places = np.flatnonzero(rows.any(axis=1))
+    return first_row + places, rows[places]
+
 
-    Each task sends the non-zero part of its own sum, in chunks. While all of these together might
-    not fit in memory, groups of them are added up on the executors. Sums are always taken in the
-    order of the partitions, so that a repeated run gives the same bits.
+def sum_rows(
+    frame: DataFrame,
+    terms_of: Callable[[pa.RecordBatch], Iterable[Terms]],
+    n_rows: int,
+    width: int,
+    max_terms: float = math.inf,
+) -> np.ndarray:
+    """The matrix to which all batches of ``frame``, which should be cached or a scan, have added their rows.
+
+    Each task sends the rows that it touched, in chunks. While all of these together might not fit
+    in memory, groups of them are added up on the executors; ``max_terms`` is a bound on their
+    number if the caller knows one. Sums are always taken in the order of the partitions, so that
+    a repeated run gives the same bits.
     """
+    chunk_rows = max(CHUNK_SIZE // width, 1)
+
+    def fit(n_terms: float) -> bool:
+        return runtime.fits_in_memory(frame.sparkSession, n_terms * (4 + 8 * width))
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size)
-        for batch in batches:
-            total += summand(batch)
-        for chunk, start in enumerate(range(0, size, CHUNK_SIZE)):
-            yield _packed(TaskContext.get().partitionId(), chunk, total[start : start + CHUNK_SIZE])
+        total, touched = _added((terms for batch in batches for terms in terms_of(batch)), n_rows, width)
+        for first_row in range(0, n_rows, chunk_rows):
+            chunk = slice(first_row, first_row + chunk_rows)
+            yield _packed(TaskContext.get().partitionId(), first_row, total[chunk], touched[chunk])
 
     def sum_group(partials: pa.Table) -> pa.Table:
-        source, chunk = partials["group"][0].as_py(), partials["chunk"][0].as_py()
-        return pa.Table.from_batches([_packed(source, chunk, _unpacked(partials, chunk, 1))])
+        source, first_row = partials["group"][0].as_py(), partials["first_row"][0].as_py()
+        total, touched = _added(_unpacked(partials, first_row, width), chunk_rows, width)
+        return pa.Table.from_batches([_packed(source, first_row, total, touched)])
 
     partials = frame.mapInArrow(sum_partition, PARTIAL_SUMS)
-    sources = frame.rdd.getNumPartitions()
-    while sources > 1 and not runtime.fits_in_memory(frame.sparkSession, sources * size * BYTES_PER_TERM):
-        grouped = partials.withColumn("group", F.floor(F.col("source") / FAN_IN)).groupBy("group", "chunk")
+    sources = 1 if fit(max_terms) else frame.rdd.getNumPartitions()
+    while sources > 1 and not fit(sources * n_rows):
+        grouped = partials.withColumn("group", F.floor(F.col("source") / FAN_IN)).groupBy("group", "first_row")
         partials, sources = grouped.applyInArrow(sum_group, PARTIAL_SUMS), math.ceil(sources / FAN_IN)
-    return _unpacked(partials.toArrow(), 0, math.ceil(size / CHUNK_SIZE))[:size]
+    return _added(_unpacked(partials.toArrow(), 0, width), n_rows, width)[0]
+
+
+def _added(terms: Iterable[Terms], n_rows: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    total, touched = np.zeros((n_rows, width)), np.zeros(n_rows, bool)
+    for places, rows in terms:
+        total[places] += rows
+        touched[places] = True
+    return total, touched
 
 
-def _packed(source: int, chunk: int, terms: np.ndarray) -> pa.RecordBatch:
-    places = np.flatnonzero(terms != 0)
+def _packed(source: int, first_row: int, rows: np.ndarray, touched: np.ndarray) -> pa.RecordBatch:
+    places = np.flatnonzero(touched).astype(np.int32)
     return pa.record_batch(
-        {
-            "source": pa.array([source], pa.int32()),
-            "chunk": pa.array([chunk], pa.int32()),
-            "places": [places.astype(np.uint16).tobytes()],
-            "terms": [terms[places].tobytes()],
-        }
+        {"source": [source], "first_row": [first_row], "places": [places.tobytes()], "terms": [rows[places].tobytes()]}
     )
 
 
-def _unpacked(partials: pa.Table, first_chunk: int, n_chunks: int) -> np.ndarray:
-    total = np.zeros((n_chunks, CHUNK_SIZE))
-    for partial in sorted(partials.to_pylist(), key=lambda row: row["source"]):
-        places = np.frombuffer(partial["places"], np.uint16)
-        total[partial["chunk"] - first_chunk, places] += np.frombuffer(partial["terms"])
-    return total.ravel()
+def _unpacked(partials: pa.Table, first_row: int, width: int) -> Iterator[Terms]:
+    for partial in sorted(partials.to_struct_array(), key=lambda partial: partial["source"].as_py()):
+        places = np.frombuffer(partial["places"].as_buffer(), np.int32) + (partial["first_row"].as_py() - first_row)
+        yield places, np.frombuffer(partial["terms"].as_buffer()).reshape(-1, width)

@@ -86,7 +86,8 @@ def sex_check(calls: DataFrame, labels: DataFrame) -> DataFrame:
     """
     contig, first, second = F.col("normal_contig"), F.col("first_allele"), F.col("second_allele")
     is_evidence = (contig == "Y") | ((contig == "X") & (first >= 0) & (second >= 0) & (first != second))
-    evidence = [F.when(is_evidence & (F.col("copies") > 0), F.col(name)).alias(name) for name in ("normal_contig", "word")]
+    is_evidence &= F.col("copies") > 0
+    evidence = [F.when(is_evidence, F.col(name)).alias(name) for name in ("normal_contig", "word")]
     counts = (
         spell_calls(calls.where(F.col("sample_key").isNotNull()))
         .select("sample_key", *evidence)

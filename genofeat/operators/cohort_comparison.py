@@ -68,7 +68,8 @@ def batch_effects(
     totals = carriers.where(F.col("word").isNull()).collect()
     sizes = F.lit([max(size, 1) for size in (totals[0].carriers if totals else [0] * len(names))])
 
-    pairs = carriers.where(F.col("word").isNotNull()).select("*", F.posexplode(F.lit(list(names))).alias("place", "cohort"))
+    each_cohort = F.posexplode(F.lit(list(names))).alias("place", "cohort")
+    pairs = carriers.where(F.col("word").isNotNull()).select("*", each_cohort)
     own, panel = F.col("carriers")[F.col("place")], F.col("carriers")[0]
     own_size, panel_size = sizes[F.col("place")], sizes[0]
 

@@ -9,26 +9,39 @@ feature, or one word.
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from genofeat import schemas
+from genofeat import runtime, schemas
 from genofeat.functions import genotypes, words
 from genofeat.functions.bags import repeated
 from genofeat.functions.fingerprint import fingerprints, word_id
 from genofeat.functions.numbers import floor_divide
-from genofeat.operators.metadata import attach_labels, with_missing_labels_filled
-from genofeat.operators.relational import lookup_join
+from genofeat.operators.metadata import attach_labels, label_names
 
 BAG_KEY = ["sample_name", "feature"]
-PARTIAL_BAGS = "sample_name string, feature string, word_ids array<bigint>, occurrences array<int>"
-WORDS_PER_PACKING = 1_000_000
+
+# Spark sorts and copies arrays that cannot hold nulls as plain numbers, several times faster.
+RUN = StructType().add("value", schemas.LONG, nullable=False).add("occurrences", schemas.LONG, nullable=False)
+PARTIAL_BAGS = schemas.struct_of(
+    sample_name=schemas.TEXT,
+    feature=schemas.TEXT,
+    single_ids=ArrayType(schemas.LONG, containsNull=False),
+    repeated_ids=ArrayType(RUN, containsNull=False),
+)
+BYTES_PER_PACKING = 64 * 2**20
 
 
 @dataclass(frozen=True)
 class Encoding:
-    """Which words a call gives, and whether contigs are cut into features of ``bin_size`` bases."""
+    """Which words a call gives, and whether contigs are cut into features of ``bin_size`` bases.
+
+    For other words or features, override :meth:`words_by_kind` or :meth:`feature`.
+    """
 
     zygosity_words: bool = True
     bin_size: int | None = None
@@ -60,12 +73,12 @@ PLAIN_WORDS = Encoding(zygosity_words=False)
 
 def spell_calls(calls: DataFrame, encoding: Encoding = WITH_ZYGOSITY) -> DataFrame:
     """Add ``sample_name``, ``normal_contig``, ``feature``, the plain ``word``, ``copies`` and ``homozygous``."""
-    contig = F.col("normal_contig")
-    return calls.withColumn("normal_contig", words.normal_contig()).withColumns(
+    return words.with_variant_spelling(calls).withColumns(
         {
             "sample_name": words.spelled("sample_key"),
-            "feature": encoding.feature(contig),
-            "word": words.plain_word(contig),
+            "normal_contig": F.col("_contig"),
+            "feature": encoding.feature(F.col("_contig")),
+            "word": F.col("_word"),
             "copies": genotypes.copies(),
             "homozygous": genotypes.is_homozygous(),
         }
@@ -95,25 +108,28 @@ def vocabulary(calls: DataFrame) -> DataFrame:
     return counted.select("word", word_id(F.col("word")).alias("word_id"), "occurrences", "n_samples")
 
 
-def encode_records(calls: DataFrame, labels: DataFrame, encoding: Encoding = WITH_ZYGOSITY) -> DataFrame:
-    """One labelled record per sample with calls, even if none of them gives a word.
+def partial_bags(calls: DataFrame, encoding: Encoding) -> DataFrame:
+    """Each task's share of every bag, hashed and counted, so that a shuffle moves arrays rather than calls.
 
-    Each task hashes and counts its own calls and packs them into partial bags, so the only shuffle
-    moves arrays of numbers rather than a row per call.
+    Calls without a word leave an empty bag with no feature, which keeps their sample present.
     """
     words_or_nulls = [_if_carried(word).alias(kind) for kind, word in encoding.words_by_kind().items()]
     spelled = spell_calls(calls, encoding).withColumn("feature", _if_carried(F.col("feature")))
-    partial_bags = spelled.select(*BAG_KEY, *words_or_nulls).mapInArrow(_partial_bags, PARTIAL_BAGS)
-    with_repeats = F.flatten(F.zip_with("word_ids", "occurrences", lambda value, n: F.array_repeat(value, n)))
-    ids = F.when(F.array_max("occurrences") == 1, F.col("word_ids")).otherwise(with_repeats)
-    bags = (
-        partial_bags.repartition("sample_name")
-        .groupBy(*BAG_KEY)
-        .agg(F.sort_array(F.flatten(F.collect_list(F.when(F.col("feature").isNotNull(), ids)))).alias("word_ids"))
-    )
+    return spelled.select(*BAG_KEY, *words_or_nulls).mapInArrow(_pack_partition, PARTIAL_BAGS)
+
+
+def partial_ids() -> Column:
+    """The ids in a row of :func:`partial_bags`, each as often as it occurs."""
+    with_repeats = F.concat("single_ids", repeated(F.col("repeated_ids")))
+    return F.when(F.size("repeated_ids") > 0, with_repeats).otherwise(F.col("single_ids"))
+
+
+def encode_records(calls: DataFrame, labels: DataFrame, encoding: Encoding = WITH_ZYGOSITY) -> DataFrame:
+    """One labelled record per sample with calls, even if none of them gives a word, in a single shuffle."""
+    bags = _whole_bags(partial_bags(calls, encoding).repartition("sample_name"))
     entry = F.when(F.col("feature").isNotNull(), F.struct("feature", "word_ids"))
     samples = bags.groupBy("sample_name").agg(F.sort_array(F.collect_list(entry)).alias("features"))
-    return attach_labels(samples, labels).select(*schemas.RECORDS.names)
+    return attach_labels(samples, labels, one_row_each=True).select("sample_name", *label_names(labels), "features")
 
 
 def encode_bags(calls: DataFrame, labels: DataFrame, encoding: Encoding = WITH_ZYGOSITY) -> DataFrame:
@@ -121,17 +137,16 @@ def encode_bags(calls: DataFrame, labels: DataFrame, encoding: Encoding = WITH_Z
 
     A sample without any word has a single row, with no feature and an empty bag.
     """
-    counts = _count_words(calls, encoding)
-    filled = gather_bags(_hash_words(counts, encoding)).where(F.size("word_ids") > 0)
+    parts = runtime.checkpoint(partial_bags(calls, encoding))
+    filled = _whole_bags(parts.where(F.col("feature").isNotNull()).repartition(*BAG_KEY))
     wordless = (
-        counts.groupBy("sample_name")
-        .agg(F.sum(F.when(F.col("feature").isNotNull(), F.col("occurrences"))).alias("n_words"))
-        .where(F.col("n_words").isNull())
+        parts.groupBy("sample_name")
+        .agg(F.count("feature").alias("n_parts"))
+        .where(F.col("n_parts") == 0)
         .select("sample_name", F.array().cast("array<bigint>").alias("word_ids"))
     )
     bags = attach_labels(filled.unionByName(wordless, allowMissingColumns=True), labels)
-    n_words = F.size("word_ids").cast("long").alias("n_words")
-    return bags.select("sample_name", "feature", *schemas.LABELS.names, n_words, "word_ids")
+    return bags.select(*BAG_KEY, *label_names(labels), F.size("word_ids").cast("long").alias("n_words"), "word_ids")
 
 
 def encode_counts(calls: DataFrame, labels: DataFrame, encoding: Encoding = WITH_ZYGOSITY) -> DataFrame:
@@ -140,8 +155,7 @@ def encode_counts(calls: DataFrame, labels: DataFrame, encoding: Encoding = WITH
     The occurrences of an id add up over its rows. Calls without a word are counted under a null id.
     """
     counts = _hash_words(_count_words(calls, encoding), encoding)
-    labelled = with_missing_labels_filled(lookup_join(counts, labels, ["sample_name"], "left"))
-    return labelled.select("sample_name", "feature", *schemas.LABELS.names, "word_id", "occurrences")
+    return attach_labels(counts, labels).select(*BAG_KEY, *label_names(labels), "word_id", "occurrences")
 
 
 def gather_bags(counts: DataFrame) -> DataFrame:
@@ -155,25 +169,51 @@ def _if_carried(value: Column) -> Column:
     return F.when(F.col("copies") > 0, value)
 
 
-def _partial_bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pending, n_pending = [], 0
-    for batch in batches:
-        for kind in batch.drop_columns(BAG_KEY).columns:
-            pending.append(batch.select(BAG_KEY).append_column("word_id", fingerprints(kind)))
-            n_pending += len(batch)
-        if n_pending >= WORDS_PER_PACKING:
-            yield from _pack(pending)
-            pending, n_pending = [], 0
-    if pending:
-        yield from _pack(pending)
+def _whole_bags(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*BAG_KEY).agg(F.sort_array(F.flatten(F.collect_list(partial_ids()))).alias("word_ids"))
 
 
-def _pack(hashed: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-    by_id = pa.Table.from_batches(hashed).group_by([*BAG_KEY, "word_id"], use_threads=False)
-    counts = by_id.aggregate([([], "count_all")])
-    by_bag = counts.append_column("n", counts["count_all"].cast(pa.int32())).group_by(BAG_KEY, use_threads=False)
-    packed = by_bag.aggregate([("word_id", "list"), ("n", "list")])
-    return packed.rename_columns({"word_id_list": "word_ids", "n_list": "occurrences"}).to_batches()
+def _pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pending, n_bytes = [], 0
+    for batch in batches:
+        pending.append(batch)
+        n_bytes += batch.nbytes
+        if n_bytes >= BYTES_PER_PACKING:
+            yield _pack(pa.concat_batches(pending))
+            pending, n_bytes = [], 0
+    if pending:
+        yield _pack(pa.concat_batches(pending))
+
+
+def _pack(calls: pa.RecordBatch) -> pa.RecordBatch:
+    """Count the pairs of a bag and an id. They come out in order, which leaves later sorts only runs to merge."""
+    (samples, sample), (features, feature) = (_ranked(calls[name]) for name in BAG_KEY)
+    bags, bag = _ranked(pa.array(sample * len(features) + feature))
+    kinds = calls.drop_columns(BAG_KEY).columns
+    texts = pc.dictionary_encode(pa.concat_arrays(kinds))
+    distinct_ids, id_of_text = _ranked(fingerprints(texts.dictionary))
+
+    bag_of_word = np.tile(bag, len(kinds))[texts.is_valid().to_numpy(zero_copy_only=False)]
+    pairs = bag_of_word * len(distinct_ids) + id_of_text[texts.indices.drop_null().to_numpy()]
+    pairs, counts = np.unique(pairs, return_counts=True)
+    bag, id_number = np.divmod(pairs, max(len(distinct_ids), 1))
+    ids = distinct_ids.take(id_number)
+
+    def per_bag(values: pa.Array, chosen: np.ndarray) -> pa.Array:
+        offsets = np.searchsorted(bag[chosen], np.arange(len(bags) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, values.filter(chosen))
+
+    sample, feature = np.divmod(bags.to_numpy(), len(features))
+    runs = pa.StructArray.from_arrays([ids, counts], RUN.names)
+    columns = [samples.take(sample), features.take(feature), per_bag(ids, counts == 1), per_bag(runs, counts > 1)]
+    return pa.record_batch(columns, PARTIAL_BAGS.names)
+
+
+def _ranked(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The different values in ascending order, null first, and the place of each element's value there."""
+    encoded = pc.dictionary_encode(values, null_encoding="encode")
+    order = pc.array_sort_indices(encoded.dictionary, null_placement="at_start").to_numpy()
+    return encoded.dictionary.take(order), np.argsort(order)[encoded.indices.to_numpy()]
 
 
 def _count_words(calls: DataFrame, encoding: Encoding) -> DataFrame:

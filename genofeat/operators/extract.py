@@ -7,15 +7,20 @@ from genofeat import schemas
 from genofeat.cohorts import Cohort
 from genofeat.functions import genotypes, words
 from genofeat.functions.bags import repeated
-from genofeat.operators.relational import lookup_join
+from genofeat.operators.relational import broadcast_if_small, lookup_join
 
 VARIANT_KEY = ("contig", "start_pos", "end_pos", "ref_bases", "alt_bases")
 
 
 def extract_calls(sites: DataFrame, cohort: Cohort) -> DataFrame:
     """One flat call per trusted call of the cohort and alternate that its genotype names."""
+    return extract_for_encoding(sites, cohort).select(*schemas.CALLS.names)
+
+
+def extract_for_encoding(sites: DataFrame, cohort: Cohort) -> DataFrame:
+    """:func:`extract_calls`, with each variant already spelled: once for its site, not for every call."""
     kept = _names_alternate() & _is_complete(cohort) & _has_quality(cohort)
-    return _call_alternate_pairs(sites).where(kept).select(*schemas.CALLS.names)
+    return _with_calls(words.with_variant_spelling(_variants(sites))).where(kept).drop("call")
 
 
 def extraction_outcomes(sites: DataFrame, cohort: Cohort) -> DataFrame:
@@ -27,7 +32,7 @@ def extraction_outcomes(sites: DataFrame, cohort: Cohort) -> DataFrame:
         .when(~genotypes.is_carried(), "no_word")
         .otherwise("encoded")
     )
-    return _call_alternate_pairs(sites).select(F.lit(cohort.name).alias("cohort"), outcome.alias("outcome"))
+    return _with_calls(_variants(sites)).select(F.lit(cohort.name).alias("cohort"), outcome.alias("outcome"))
 
 
 def restrict_to_known_sites(calls: DataFrame, panel_sites: DataFrame, contig_prefix: str = "chr") -> DataFrame:
@@ -36,15 +41,9 @@ def restrict_to_known_sites(calls: DataFrame, panel_sites: DataFrame, contig_pre
     ``contig_prefix`` is what the calls put before the panel's contig names. The panel repeats a
     common site for every batch of people, so it is counted down to one row per variant first.
     """
-    listed = panel_sites.select(
-        F.concat(F.lit(contig_prefix), "reference_name").alias("contig"),
-        "start_pos",
-        "end_pos",
-        F.col("reference_bases").alias("ref_bases"),
-        F.explode("alternate_bases").alias("alt_bases"),
-    )
+    listed = _variants(panel_sites).withColumn("contig", F.concat(F.lit(contig_prefix), "contig"))
     known = listed.groupBy(*VARIANT_KEY).agg(F.count("*").alias("panel_matches"))
-    return lookup_join(calls, known, VARIANT_KEY).select(*calls.columns, "panel_matches")
+    return lookup_join(calls, broadcast_if_small(known), VARIANT_KEY).select(*calls.columns, "panel_matches")
 
 
 def repeat_per_match(known_calls: DataFrame) -> DataFrame:
@@ -55,8 +54,8 @@ def repeat_per_match(known_calls: DataFrame) -> DataFrame:
 def nest_by_site(calls: DataFrame) -> DataFrame:
     """Gather the carried calls of each sequencing run into nested sites with one alternate each.
 
-    Equal calls are counted before they are gathered and only repeated in the finished row, so a
-    row that was delivered very often costs its task no more than one that came once.
+    Equal calls are counted before any shuffle and only repeated in the task that finishes their
+    site, so a row that was delivered very often travels like one that came once.
     """
     site = ("run_id", "reference_name", "start_pos", "end_pos", "reference_bases", "alt_bases")
     counted = (
@@ -70,30 +69,43 @@ def nest_by_site(calls: DataFrame) -> DataFrame:
         )
         .agg(F.count("*").alias("occurrences"))
     )
-    genotype = F.array_compact(F.array("first_allele", "second_allele")).alias("genotype")
-    run = F.struct(F.struct("call_set_name", genotype).alias("value"), "occurrences")
-    nested = counted.groupBy(*site).agg(repeated(F.collect_list(run)).alias("calls"))
+    first, second = F.col("first_allele"), F.col("second_allele")
+    has_one_copy = first.isNull() | second.isNull()
+    genotype = F.when(has_one_copy, F.array(F.coalesce(first, second))).otherwise(F.array(first, second))
+    copies = F.array_repeat(F.struct("call_set_name", genotype.alias("genotype")), F.col("occurrences").cast("int"))
+    nested = (
+        counted.repartition(*site)
+        .withColumn("call", F.explode(copies))
+        .groupBy(*site)
+        .agg(F.sort_array(F.collect_list("call")).alias("calls"))
+    )
     return nested.select(*site[:-1], F.array("alt_bases").alias("alternate_bases"), "calls")
 
 
-def _call_alternate_pairs(sites: DataFrame) -> DataFrame:
-    """Every call of every site against each of its alternates, as a flat call beside ``call``."""
-    calls = sites.withColumn("call", F.explode("calls"))
-    pairs = calls.select("*", F.posexplode("alternate_bases").alias("alt_offset", "alternate"))
-    return pairs.select(
-        "call",
-        F.col("call.call_set_name").alias("sample_key"),
+def _variants(sites: DataFrame) -> DataFrame:
+    """A row per alternate of each site, named as in a flat call, with the site's ``calls`` if it has any."""
+    alternates = sites.select("*", F.posexplode("alternate_bases").alias("alt_offset", "alternate"))
+    return alternates.select(
         F.col("reference_name").alias("contig"),
         "start_pos",
         "end_pos",
         F.col("reference_bases").alias("ref_bases"),
         F.col("alternate").alias("alt_bases"),
         (F.col("alt_offset") + 1).cast("long").alias("alt_num"),
-        F.get("call.genotype", 0).cast("long").alias("first_allele"),
-        F.get("call.genotype", 1).cast("long").alias("second_allele"),
+        *({"calls"} & set(sites.columns)),
     )
 
 
+def _with_calls(variants: DataFrame) -> DataFrame:
+    """A row per call of each variant's site: a flat call beside the nested ``call``."""
+    fields = {
+        "sample_key": F.col("call.call_set_name"),
+        "first_allele": F.get("call.genotype", 0).cast("long"),
+        "second_allele": F.get("call.genotype", 1).cast("long"),
+    }
+    return variants.withColumn("call", F.explode("calls")).drop("calls").withColumns(fields)
+
+
 def _names_alternate() -> Column:
     return F.coalesce(F.array_contains("call.genotype", F.col("alt_num")), F.lit(False))
 

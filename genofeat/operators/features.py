@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from genofeat.functions import bags
 from genofeat.functions.numbers import unsigned_remainder
 from genofeat.functions.vectors import FeatureLayout
-from genofeat.operators.encode import WITH_ZYGOSITY, Encoding, carried_words
+from genofeat.operators.encode import WITH_ZYGOSITY, Encoding, carried_words, partial_bags, partial_ids
 
 
 def select_wide(records: DataFrame, features: Sequence[str], target: str) -> DataFrame:
@@ -39,10 +39,10 @@ def bucket_rows(calls: DataFrame, layout: FeatureLayout, encoding: Encoding = WI
     """
     word_id, size = F.col("word_id"), layout.num_buckets
     bucket = unsigned_remainder(word_id, size) if layout.text_words else F.pmod(word_id, F.lit(size))
+    wanted = carried_words(calls, encoding).where(F.col("feature").isin(*layout.features))
     counted = (
-        carried_words(calls, encoding)
-        .where(F.col("feature").isin(*layout.features))
-        .select("sample_name", "feature", F.explode(encoding.word_ids()).alias("word_id"))
+        partial_bags(wanted, encoding)
+        .select("sample_name", "feature", F.explode(partial_ids()).alias("word_id"))
         .groupBy("sample_name", "feature", bucket.cast("int").alias("bucket"))
         .agg(F.count("*").alias("n_words"))
     )

@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from genofeat import runtime
@@ -60,6 +60,25 @@ class AlleleCounts:
             (F.col("allele_count") / (2 * n_members)).alias("frequency"),
         )
 
+    def equilibrium(self) -> DataFrame:
+        """How far each variant's genotypes in a group are from Hardy-Weinberg proportions.
+
+        ``het_deficit`` is the share of the expected heterozygotes that are missing, negative for an
+        excess. ``chi_square`` has one degree of freedom. Both are null if everybody has two copies.
+        """
+        members, carriers, alleles = F.col("n_members"), F.col("carriers"), F.col("allele_count")
+        heterozygous, expected = 2 * carriers - alleles, alleles * (1 - F.col("frequency"))
+        deficit = 1 - F.try_divide(heterozygous, expected)
+        return self.frequencies().select(
+            "word",
+            self._target,
+            (members - carriers).alias("no_copy"),
+            heterozygous.alias("one_copy"),
+            (alleles - carriers).alias("two_copies"),
+            deficit.alias("het_deficit"),
+            (members * deficit * deficit).alias("chi_square"),
+        )
+
     def informative_markers(self, per_group: int) -> DataFrame:
         """The variants whose frequency in a group most exceeds that in all other groups together."""
         outside = self.frequencies().withColumns(
@@ -88,7 +107,8 @@ class AlleleCounts:
         which each task takes over its own variants.
         """
         sizes = np.array(self._sizes)
-        alleles = (F.sum(F.when(F.col("group") == code, F.col("allele_count")).otherwise(0)) for code in range(len(sizes)))
+        group, count = F.col("group"), F.col("allele_count")
+        alleles = (F.sum(F.when(group == code, count).otherwise(0)) for code in range(len(sizes)))
         per_variant = self._counts.groupBy("word").agg(F.array(*alleles).alias("alleles")).select("alleles")
         no_variant = per_variant.sparkSession.range(1, numPartitions=1).select(F.lit([0] * len(sizes)).alias("alleles"))
         partial_sums = per_variant.union(no_variant).mapInArrow(
@@ -104,10 +124,10 @@ class AlleleCounts:
             "fst",
         )
 
-    def _name_of(self, code: str):
+    def _name_of(self, code: str) -> Column:
         return F.lit(list(self._groups))[F.col(code)]
 
-    def _size_of(self, code: str):
+    def _size_of(self, code: str) -> Column:
         return F.lit(self._sizes)[F.col(code)].cast("long")
 
 
@@ -121,4 +141,5 @@ def _pair_sums(batches: Iterator[pa.RecordBatch], members: np.ndarray) -> Iterat
         within = np.diag(differing) * chromosomes / (chromosomes - 1)
         total = differing[a, b] + differing[b, a]
         in_either = len(p) - (absent.T @ absent)[a, b].astype(np.int64)
-        yield pa.record_batch({"a": a, "b": b, "n": in_either, "between": total - within[a] - within[b], "total": total})
+        between = total - within[a] - within[b]
+        yield pa.record_batch({"a": a, "b": b, "n": in_either, "between": between, "total": total})

@@ -9,7 +9,7 @@ from genofeat import schemas
 from genofeat.cohorts import Cohort
 from genofeat.functions.labels import NO_METADATA, REGION_ANCESTRIES, UNKNOWN_CODE, label_columns, translated
 from genofeat.functions.words import spelled
-from genofeat.operators.relational import latest_per_key
+from genofeat.operators.relational import latest_per_key, lookup_join
 
 LOAD_ORDER = "row_id"
 
@@ -41,17 +41,21 @@ def remap_regions(metadata: DataFrame, ancestries: Mapping[str, str] = REGION_AN
     return metadata.where(region.isin(*ancestries)).withColumn("super_population", translated(region, ancestries))
 
 
-def attach_labels(samples: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add the label columns to a table with a few rows per sample.
+def label_names(labels: DataFrame) -> list[str]:
+    """The label columns of a table with one row per ``sample_name``: the usual six, and any of one's own."""
+    return [name for name in labels.columns if name != "sample_name"]
 
-    Samples without metadata stay, marked as such, because they can still be scored.
-    """
-    return with_missing_labels_filled(samples.join(labels, "sample_name", "left"))
 
+def attach_labels(rows: DataFrame, labels: DataFrame, one_row_each: bool = False) -> DataFrame:
+    """Add each sample's labels. Samples without any stay, marked as such, because they can still be scored.
 
-def with_missing_labels_filled(joined: DataFrame) -> DataFrame:
-    """Mark the label columns of rows for which an outer join found no metadata."""
-    return joined.fillna(NO_METADATA, schemas.LABELS.names).fillna(UNKNOWN_CODE, schemas.LABELS.names)
+    With ``one_row_each`` no sample can be frequent, so rows that are already grouped by name stay where they are.
+    """
+    texts = [field.name for field in labels.schema if field.dataType == schemas.TEXT and field.name != "sample_name"]
+    codes = [field.name for field in labels.schema if field.dataType in schemas.INTEGERS_BY_WIDTH]
+    marks = dict.fromkeys(texts, NO_METADATA) | dict.fromkeys(codes, UNKNOWN_CODE)
+    join = DataFrame.join if one_row_each else lookup_join
+    return join(rows, labels, ["sample_name"], "left").fillna(marks)
 
 
 def coverage(sites: DataFrame, samples: DataFrame, cohort: Cohort) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from genofeat.functions.labels import UNKNOWN_CODE
-from genofeat.functions.probabilities import cross_entropy
+from genofeat.functions.probabilities import class_name, cross_entropy
 from genofeat.operators.relational import constant_rows
 
 ALL_CLASSES = "all"
@@ -67,6 +67,38 @@ def confusion_matrix(graded: DataFrame, classes: Sequence[str], by: Sequence[str
     return pairs.select(*by, "actual", "predicted", n_samples.alias("n_samples"), share.alias("share_of_actual"))
 
 
+def calibration(graded: DataFrame, n_bands: int, by: Sequence[str] = ()) -> DataFrame:
+    """Precision at 1 beside the mean of the largest probability, in equal bands of it, per group of ``by``."""
+    confidence = F.array_max("probabilities")
+    band = F.least(F.floor(confidence * n_bands), F.lit(n_bands - 1)).cast("int").alias("confidence_band")
+    banded = graded.groupBy(*by, band).agg(
+        F.count("*").alias("n_samples"),
+        F.count_if(F.col("predicted") == F.col("label")).alias("n_correct"),
+        F.avg(confidence).alias("mean_confidence"),
+    )
+    return banded.withColumn("precision_at_1", F.col("n_correct") / F.col("n_samples"))
+
+
+def contradicted_labels(graded: DataFrame, classes: Sequence[str], min_jobs: int) -> DataFrame:
+    """The samples that at least ``min_jobs`` jobs scored, one row each, and that all put in the same other class."""
+    verdicts = (
+        graded.where(F.col("label").between(0, len(classes) - 1))
+        .groupBy("sample_name", "label")
+        .agg(
+            F.when(F.min("predicted") == F.max("predicted"), F.min("predicted")).alias("agreed"),
+            F.count("*").alias("n_jobs"),
+            F.avg(F.array_max("probabilities")).alias("mean_confidence"),
+        )
+    )
+    return verdicts.where((F.col("n_jobs") >= min_jobs) & (F.col("agreed") != F.col("label"))).select(
+        "sample_name",
+        class_name(F.col("label").cast("int"), classes).alias("recorded"),
+        class_name(F.col("agreed").cast("int"), classes).alias("predicted"),
+        "n_jobs",
+        "mean_confidence",
+    )
+
+
 def running_precision(graded: DataFrame) -> DataFrame:
     """Precision at 1 after each of a fixed, small number of batches."""
     batches = graded.groupBy("batch_num").agg(
@@ -85,7 +117,8 @@ def ablation_summary(ablated: DataFrame, features: Sequence[str]) -> DataFrame:
     """For each feature, how many records are right with all features, with it alone and without it."""
     per_feature = ablated.select("*", F.posexplode(F.lit(list(features))).alias("place", "feature"))
     label, place = F.col("label"), F.col("place")
-    listed = per_feature.unionByName(constant_rows(ablated.sparkSession, "feature", features), allowMissingColumns=True)
+    every_feature = constant_rows(ablated.sparkSession, "feature", features)
+    listed = per_feature.unionByName(every_feature, allowMissingColumns=True)
     return listed.groupBy("feature").agg(
         F.count(place).alias("n_records"),
         F.count_if(F.col("predicted") == label).alias("correct_with_all"),

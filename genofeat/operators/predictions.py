@@ -40,7 +40,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "probabilities": probabilities,
         "predicted": class_name(top_class(probabilities)),
     }
-    return judged.withColumns({name: F.when(F.col("is_valid"), value) for name, value in fields.items()}).drop("_values")
+    if_valid = {name: F.when(F.col("is_valid"), value) for name, value in fields.items()}
+    return judged.withColumns(if_valid).drop("_values")
 
 
 def valid_lines(lines: DataFrame) -> DataFrame:
@@ -88,20 +89,22 @@ def job_agreement(current: DataFrame) -> DataFrame:
 
     A sample has one current line per job, so it meets no more partners than there are jobs.
     """
-    a, b = (current.select("sample_name", F.struct("job_name", "predicted", "probabilities").alias(side)) for side in "ab")
+    prediction = F.struct("job_name", "predicted", "probabilities")
+    a, b = (current.select("sample_name", prediction.alias(side)) for side in "ab")
     gaps = (F.abs(F.col("a.probabilities")[code] - F.col("b.probabilities")[code]) for code in range(len(ANCESTRIES)))
-    pairs = lookup_join(a, b, ["sample_name"]).where(F.col("a.job_name") < F.col("b.job_name")).withColumn("distance", sum(gaps) / 2)
+    pairs = lookup_join(a, b, ["sample_name"]).where(F.col("a.job_name") < F.col("b.job_name"))
+    distance = sum(gaps) / 2
     return pairs.groupBy(F.col("a.job_name").alias("job_a"), F.col("b.job_name").alias("job_b")).agg(
         F.count("*").alias("shared_samples"),
         F.count_if(F.col("a.predicted") == F.col("b.predicted")).alias("same_class"),
-        F.avg("distance").alias("mean_distance"),
-        F.max("distance").alias("max_distance"),
+        F.avg(distance).alias("mean_distance"),
+        F.max(distance).alias("max_distance"),
     )
 
 
 def ancestry_by_population(current: DataFrame, samples: DataFrame) -> DataFrame:
     """Mean probabilities per job, world region and population. ``samples`` has one metadata row each."""
-    places = samples.select(F.col("sample_key").alias("sample_name"), F.col("super_population").alias("geo_region"), "population")
+    places = samples.withColumnsRenamed({"sample_key": "sample_name", "super_population": "geo_region"})
     probabilities = F.col("probabilities")
     votes = F.array(*(F.count_if(F.col("predicted") == name) for name in ANCESTRIES))
     by_population = current.join(places, "sample_name").groupBy("job_name", "geo_region", "population")

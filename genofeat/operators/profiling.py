@@ -6,7 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genofeat.operators.encode import Encoding, carried_words
+from genofeat.functions import bags
+from genofeat.functions.numbers import floor_divide
+from genofeat.operators.encode import carried_words
 from genofeat.operators.relational import constant_rows
 
 WHOLE_CONTIGS = 0
@@ -23,22 +25,17 @@ SKETCH_MERGE_GROUPS = 256
 
 def bin_size_profile(calls: DataFrame, bin_sizes: Sequence[int]) -> DataFrame:
     """How many features and bags each bin size gives, and how large. Size 0 stands for whole contigs."""
-    layouts = [
-        F.struct(
-            F.lit(size).alias("bin_size"),
-            Encoding(bin_size=size or None).feature(F.col("normal_contig")).alias("feature"),
-        )
-        for size in bin_sizes
-    ]
+    bins = {size: floor_divide(F.col("start_pos"), size) if size else F.lit(0).cast("long") for size in bin_sizes}
+    layouts = [F.struct(F.lit(size).alias("bin_size"), number.alias("bin")) for size, number in bins.items()]
     bag_sizes = (
         carried_words(calls)
-        .select("sample_name", F.inline(F.array(*layouts)))
-        .groupBy("bin_size", "feature", "sample_name")
+        .select("sample_name", "normal_contig", F.inline(F.array(*layouts)))
+        .groupBy("bin_size", "normal_contig", "bin", "sample_name")
         .agg(F.count("*").alias("size"))
         .unionByName(constant_rows(calls.sparkSession, "bin_size", bin_sizes), allowMissingColumns=True)
     )
     return bag_sizes.groupBy("bin_size").agg(
-        F.count_distinct("feature").alias("n_features"),
+        F.count_distinct("normal_contig", "bin").alias("n_features"),
         F.count("size").alias("n_bags"),
         F.count_if(F.col("size") == 1).alias("single_word_bags"),
         F.max("size").alias("max_bag"),
@@ -74,11 +71,9 @@ def vocabulary_sizes(records: DataFrame) -> DataFrame:
 def bag_size_quantiles(records: DataFrame) -> DataFrame:
     """Per cohort and feature, the number of non-empty bags, the largest, and approximate quantiles."""
     sizes = (
-        records.select("cohort", "record_id", F.inline("features"))
-        .where(F.col("feature").isNotNull())
-        .groupBy("cohort", "feature", "record_id")
-        .agg(F.sum(F.array_size(F.array_compact("word_ids"))).alias("size"))
-        .where(F.col("size") > 0)
+        records.select("cohort", F.inline_outer(bags.joined_entries()))
+        .withColumn("size", F.array_size(bags.without_nulls(F.col("word_ids"))).cast("long"))
+        .where(F.col("feature").isNotNull() & (F.col("size") > 0))
     )
     summary = sizes.groupBy("cohort", "feature").agg(
         F.count("*").alias("n_bags"),

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genofeat import schemas
-from genofeat.functions import bags
+from genofeat.functions.numbers import exact_sum
+from genofeat.operators.metadata import label_names
 from genofeat.operators.relational import broadcast_if_small, lookup_join
 
 
 def revise(records: DataFrame, labels: DataFrame) -> DataFrame:
-    """Keep the records of the samples in ``labels`` and replace their six label columns."""
-    unlabelled = records.drop(*schemas.LABELS.names)
-    return lookup_join(unlabelled, broadcast_if_small(labels), ["sample_name"]).select(*records.columns)
+    """Keep the records of the samples in ``labels`` and give them all its label columns."""
+    revised = lookup_join(records.drop(*label_names(labels)), broadcast_if_small(labels), ["sample_name"])
+    return revised.select(*dict.fromkeys(records.columns + labels.columns))
 
 
 def newest_records(records: DataFrame) -> DataFrame:
@@ -39,11 +39,11 @@ def upsert_report(merged: DataFrame, before: DataFrame, updates: DataFrame) -> D
     def names_in(records: DataFrame, flag: str) -> DataFrame:
         return records.select("sample_name", F.lit(True).alias(flag))
 
-    digests = merged.withColumn("ids", bags.word_ids()).select(
-        "sample_name",
-        "super_population",
-        F.size("ids").cast("long").alias("n_words"),
-        bags.exact_sum(F.col("ids")).alias("id_sum"),
+    bags = merged.select("sample_name", "super_population", F.explode_outer("features.word_ids").alias("bag"))
+    digests = (
+        bags.withColumn("word_id", F.explode_outer("bag"))
+        .groupBy("sample_name", "super_population")
+        .agg(F.count("word_id").alias("n_words"), exact_sum(F.col("word_id")).alias("id_sum"))
     )
     action = F.when(F.col("updated").isNull(), "kept").when(F.col("existed"), "replaced").otherwise("inserted")
     return (

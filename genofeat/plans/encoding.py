@@ -89,7 +89,7 @@ def encode_smoke_job(spark: SparkSession, data_dir: str) -> DataFrame:
         calls = extract_calls(data.table(cohort.variants_table), cohort)
         return try_out(calls, data.metadata(cohort), _sink(spark)).select(F.lit(cohort.name).alias("cohort"), "*")
 
-    return union_all(run_concurrently(spark, [partial(trial, PANEL), partial(trial, VOLUNTEER)], limit=2))
+    return union_all(run_concurrently(spark, [partial(trial, PANEL), partial(trial, VOLUNTEER)]))
 
 
 def variant_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from genofeat.cohorts import PANEL
 from genofeat.functions.vectors import FeatureLayout, parse_features
 from genofeat.functions.words import AUTOSOME_FEATURES
+from genofeat.jobs.split import split
 from genofeat.operators import features, profiling, splits
 from genofeat.plans.sql_views import over_views
 from genofeat.runtime import work_folder
@@ -57,10 +58,7 @@ def string_word_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the records to ``split=train`` and ``split=eval``, and report class balance and leaking samples."""
-    records = splits.with_split(DataFolder(spark, data_dir).table("stored_examples"))
-    folder = work_folder(spark, "splits")
-    records.write.partitionBy("split").parquet(folder)
-    return splits.split_balance(spark.read.schema(records.schema).parquet(folder))
+    return split(DataFolder(spark, data_dir).table("stored_examples"), work_folder(spark, "splits")).rows
 
 
 SHARD_SPLIT_BALANCE_SQL = """

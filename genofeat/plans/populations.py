@@ -30,6 +30,20 @@ def allele_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 ALLELE_FREQUENCIES_SQL = over_views("SELECT * FROM ancestry_frequencies")
 
 
+def hardy_weinberg_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each variant's genotypes against Hardy-Weinberg proportions per ancestry; a large gap suggests miscalls."""
+    return _ancestry_counts(DataFolder(spark, data_dir)).equilibrium()
+
+
+HARDY_WEINBERG_CHECK_SQL = over_views("""
+    SELECT word, super_population, n_members - count(*) AS no_copy, count(*) FILTER (dose = 1) AS one_copy,
+           count(*) FILTER (dose = 2) AS two_copies,
+           1 - one_copy * 2 * n_members / nullif(sum(dose) * (2 * n_members - sum(dose)), 0) AS het_deficit,
+           n_members * het_deficit ** 2 AS chi_square
+    FROM panel_doses JOIN ancestry_members USING (sample_key) GROUP BY word, super_population, n_members
+""")
+
+
 def informative_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty variants that best set each ancestry apart from the other four."""
     return _ancestry_counts(DataFolder(spark, data_dir)).informative_markers(per_group=50)
@@ -81,7 +95,7 @@ def principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored record on the training cohort's four main axes: the usual covariates for ancestry."""
     records = DataFolder(spark, data_dir).records()
     with marker_panel(records.where(F.col("cohort") == PANEL.name)) as panel:
-        axes = principal_axes(panel, panel.marker_means(), len(COMPONENTS))
+        axes = principal_axes(panel, len(COMPONENTS))
     placed = axes.project(with_presence(records), "coordinates")
     return placed.select("record_id", "cohort", "sample_name", *named_columns(F.col("coordinates"), COMPONENTS))
 

@@ -21,6 +21,10 @@ def _current_lines(data: DataFolder) -> DataFrame:
     return predictions.current_lines(_valid_lines(data))
 
 
+def _graded_panel_lines(data: DataFolder) -> DataFrame:
+    return predictions.graded(_current_lines(data), named_sample_labels(data.metadata(PANEL)))
+
+
 def load_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the valid lines to a typed table and the others to a quarantine; returns what became of each."""
     lines = DataFolder(spark, data_dir).table("prediction_lines")
@@ -56,9 +60,7 @@ EXAMINE_PREDICTIONS_JOB_SQL = over_views("""
 
 def precision_recall_at_1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scoring job's precision and recall against the panel's current labels, per class and overall."""
-    data = DataFolder(spark, data_dir)
-    graded = predictions.graded(_current_lines(data), named_sample_labels(data.metadata(PANEL)))
-    return metrics.precision_recall(graded, ANCESTRIES, by=["job_name"])
+    return metrics.precision_recall(_graded_panel_lines(DataFolder(spark, data_dir)), ANCESTRIES, by=["job_name"])
 
 
 PRECISION_RECALL_AT_1_SQL = over_views("""
@@ -72,6 +74,34 @@ PRECISION_RECALL_AT_1_SQL = over_views("""
 """)
 
 
+def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each scoring job is right about the panel as often as it claims, in ten bands of confidence."""
+    return metrics.calibration(_graded_panel_lines(DataFolder(spark, data_dir)), n_bands=10, by=["job_name"])
+
+
+PREDICTION_CALIBRATION_SQL = over_views("""
+    SELECT job_name, least(floor(list_max(probabilities) * 10), 9)::int AS confidence_band, count(*) AS n_samples,
+           count(*) FILTER (predicted = broad) AS n_correct, avg(list_max(probabilities)) AS mean_confidence,
+           n_correct / n_samples AS precision_at_1
+    FROM current_lines JOIN current_metadata ON sample_key = sample_name AND cohort = 'panel'
+    GROUP BY job_name, confidence_band
+""")
+
+
+def suspect_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel samples whose recorded ancestry two or more scoring jobs contradict unanimously: labels to check."""
+    return metrics.contradicted_labels(_graded_panel_lines(DataFolder(spark, data_dir)), ANCESTRIES, min_jobs=2)
+
+
+SUSPECT_LABELS_SQL = over_views("""
+    SELECT sample_name, broad AS recorded, any_value(predicted) AS predicted, count(*) AS n_jobs,
+           avg(list_max(probabilities)) AS mean_confidence
+    FROM current_lines lines JOIN current_metadata ON sample_key = sample_name AND cohort = 'panel'
+    WHERE broad IN (SELECT name FROM ancestries) GROUP BY sample_name, broad
+    HAVING n_jobs >= 2 AND count(DISTINCT lines.predicted) = 1 AND bool_and(lines.predicted <> broad)
+""")
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which ancestries each scoring job confuses on the relabelled validation cohort."""
     data = DataFolder(spark, data_dir)

@@ -17,8 +17,7 @@ from genofeat.streaming.records import ReviseLabels, ScoreRecords
 
 
 def _stream_calls(spark: SparkSession, data_dir: str, job: type[StreamJob]) -> DataFrame:
-    calls = DataFolder(spark, data_dir).table("variant_calls")
-    return backfill(job(spark, work_folder(spark, "stream")), calls, arrival_order="loaded_at")
+    return backfill(job(spark, work_folder(spark, "stream")), DataFolder(spark, data_dir).location("variant_calls"))
 
 
 def stream_encode_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +59,7 @@ def stream_revise_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     records = data.table("stored_examples").where(F.col("cohort") == PANEL.name)
     job = ReviseLabels(spark, work_folder(spark, "stream"), records, PANEL)
-    return backfill(job, data.table(PANEL.samples_table), arrival_order="row_id")
+    return backfill(job, data.location(PANEL.samples_table))
 
 
 STREAM_REVISE_LABELS_SQL = over_views("""
@@ -78,7 +77,7 @@ def stream_score_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the stored records with the saved network as their shards arrive, each exactly once."""
     data = DataFolder(spark, data_dir)
     job = ScoreRecords(spark, work_folder(spark, "stream"), saved_network(data))
-    return backfill(job, data.records(), arrival_order="shard")
+    return backfill(job, data.location("stored_examples"))
 
 
 STREAM_SCORE_EXAMPLES_SQL = over_views("""
@@ -91,7 +90,7 @@ def stream_prediction_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep bad lines and precision at 1 per scoring job and hour while result lines arrive."""
     data = DataFolder(spark, data_dir)
     job = PredictionMetrics(spark, work_folder(spark, "stream"), named_sample_labels(data.metadata(PANEL)))
-    return backfill(job, data.table("prediction_lines"), arrival_order="line_id")
+    return backfill(job, data.location("prediction_lines"))
 
 
 STREAM_PREDICTION_METRICS_SQL = over_views("""

@@ -15,6 +15,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MEMORY_BUDGET_SETTING = "spark.genofeat.maxBroadcastBytes"
 DEFAULT_MEMORY_BUDGET = 256 * 2**20
 MAX_PIECES_PER_SPLIT = 8
+MAX_CONCURRENT_ACTIONS = 16
 
 Result = TypeVar("Result")
 
@@ -57,7 +58,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def fits_in_memory(spark: SparkSession, n_bytes: int) -> bool:
+def fits_in_memory(spark: SparkSession, n_bytes: float) -> bool:
     """Whether this many bytes may be collected into one process and broadcast from it."""
     return n_bytes <= int(spark.conf.get(MEMORY_BUDGET_SETTING, str(DEFAULT_MEMORY_BUDGET)))
 
@@ -74,7 +75,7 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
 def run_concurrently(
     spark: SparkSession,
     actions: Iterable[Callable[[], Result]],
-    limit: int,
+    limit: int = MAX_CONCURRENT_ACTIONS,
     on_exit: Callable[[], None] = lambda: None,
 ) -> list[Result]:
     """Run independent Spark actions, ``limit`` at a time, under the caller's job group and tags.

@@ -7,6 +7,7 @@ from pyspark.sql.types import (
     ByteType,
     DataType,
     DoubleType,
+    FloatType,
     IntegerType,
     LongType,
     NullType,
@@ -17,7 +18,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-TEXT, INT, LONG, DOUBLE, TIME = StringType(), IntegerType(), LongType(), DoubleType(), TimestampType()
+TEXT, TIME = StringType(), TimestampType()
+INT, LONG, FLOAT, DOUBLE = IntegerType(), LongType(), FloatType(), DoubleType()
 INTEGERS_BY_WIDTH = (ByteType(), ShortType(), INT, LONG)
 
 
@@ -70,7 +72,8 @@ LABELS = struct_of(
 
 FEATURES = ArrayType(struct_of(feature=TEXT, word_ids=ArrayType(LONG)))
 RECORDS = struct_of(struct_of(sample_name=TEXT), LABELS, features=FEATURES)
-STORED_RECORDS = struct_of(struct_of(record_id=LONG, cohort=TEXT, shard=INT), RECORDS)
+STORAGE = struct_of(record_id=LONG, cohort=TEXT, shard=INT)
+STORED_RECORDS = struct_of(STORAGE, RECORDS)
 
 WEIGHTS = struct_of(layer=TEXT, feature=TEXT, row_num=INT, weights=ArrayType(DOUBLE))
 PREDICTIONS = struct_of(key=TEXT, probabilities=ArrayType(DOUBLE))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from genofeat import runtime, schemas
 from genofeat.cohorts import Cohort
-from genofeat.operators.extract import extract_calls
+from genofeat.operators.extract import extract_for_encoding
 from genofeat.operators.metadata import sample_labels
 from genofeat.operators.relational import union_all
 from genofeat.sources.tables import map_columns
@@ -20,13 +20,17 @@ class DataFolder:
     spark: SparkSession
     path: str
 
+    def location(self, name: str) -> str:
+        """Where a table is stored."""
+        return f"{self.path}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
         """A table as it is stored, checked against its schema."""
-        return schemas.checked(self.spark.read.parquet(f"{self.path}/{name}.parquet"), schemas.TABLES[name], name)
+        return schemas.checked(self.spark.read.parquet(self.location(name)), schemas.TABLES[name], name)
 
     def calls(self, cohort: Cohort) -> DataFrame:
-        """The cohort's trusted calls, flat."""
-        return extract_calls(self.table(cohort.variants_table), cohort)
+        """The cohort's trusted calls, flat and ready to be turned into words."""
+        return extract_for_encoding(self.table(cohort.variants_table), cohort)
 
     def calls_by_cohort(self, *cohorts: Cohort) -> DataFrame:
         """The trusted calls of several cohorts, with a ``cohort`` column."""

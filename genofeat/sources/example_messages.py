@@ -1,10 +1,11 @@
 """Encoded records as ``Example`` protocol-buffer messages, the form that other trainers read.
 
-An Example maps names to lists. Text is a one-element bytes list, a code a one-element int64 list
-and a bag an int64 list. Ids make up nearly all the bytes and are converted for a whole batch at
-once; only the few headers of each bag are handled one by one.
+An Example maps names to lists. A text, a code or a measurement is a one-element bytes, int64 or
+float list, and a bag an int64 list. Ids make up nearly all the bytes and are converted for a whole
+batch at once; only the few headers of each bag are handled one by one.
 """
 
+import struct
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
@@ -12,62 +13,81 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql.types import StructType
 
 from genofeat.functions.fingerprint import fingerprints
 from genofeat.functions.words import FEATURE_PREFIX
-from genofeat.schemas import LONG, RECORDS, TEXT
+from genofeat.schemas import FLOAT, LONG, RECORDS, TEXT
 
 # Protocol-buffer wire types, and the field numbers of an Example's parts.
 VARINT, FIXED_64, DELIMITED, FIXED_32 = 0, 1, 2, 5
 CONTENT = ENTRY_NAME = BYTES_LIST = 1
-ENTRY_VALUE = 2
+ENTRY_VALUE = FLOAT_LIST = 2
 INT64_LIST = 3
 MAX_VARINT_BYTES = 10
 
-TEXT_FIELDS = tuple(field.name for field in RECORDS if field.dataType == TEXT)
-CODE_FIELDS = tuple(field.name for field in RECORDS if field.dataType == LONG)
+LIST_KINDS = {TEXT: BYTES_LIST, FLOAT: FLOAT_LIST, LONG: INT64_LIST}
+ARROW_TYPES = {BYTES_LIST: pa.string(), FLOAT_LIST: pa.float32(), INT64_LIST: pa.int64()}
 
 
 def serialise(records: pa.RecordBatch) -> list[bytes]:
     """One message per record. Bags of one name are joined; nulls and empty bags are left out."""
-    singles = records.select(TEXT_FIELDS + CODE_FIELDS).to_pylist()
+    singles = records.drop_columns("features").to_pylist()
     messages = []
     for values, bags in zip(singles, _packed_bags(records["features"]), strict=True):
-        entries = [_entry(name, BYTES_LIST, values[name].encode()) for name in TEXT_FIELDS if values[name] is not None]
-        entries += [_entry(name, INT64_LIST, _varint(values[name])) for name in CODE_FIELDS if values[name] is not None]
+        entries = [_single_entry(name, value) for name, value in values.items() if value is not None]
         entries += [_entry(name, INT64_LIST, packed) for name, packed in bags.items()]
         messages.append(_delimited(CONTENT, b"".join(entries)))
     return messages
 
 
-def parse(messages: Sequence[bytes]) -> dict[str, pa.Array]:
-    """The record columns of the messages, bags in name order and ids in stored order.
+def parse(messages: Sequence[bytes], schema: StructType = RECORDS) -> dict[str, pa.Array]:
+    """The columns of ``schema`` from the messages, bags in name order and ids in stored order.
 
-    A bag of text words becomes the bag of their ids. Names that no record has are skipped.
+    A bag of text words becomes the bag of their ids. Other names than the schema's are skipped.
     """
-    singles = {name: [] for name in TEXT_FIELDS + CODE_FIELDS}
+    kinds = {field.name: LIST_KINDS[field.dataType] for field in schema if field.name != "features"}
+    singles = {name: [] for name in kinds}
     bag_names, packed_bags, bag_offsets = [], [], [0]
     for message in messages:
         lists = _named_lists(message)
         for name, column in singles.items():
             kind, values = lists.get(name, (None, []))
-            if name in TEXT_FIELDS:
-                column.append(values[0].decode() if kind == BYTES_LIST and values else None)
-            else:
-                column.append(_read_varint(b"".join(values), 0)[0] if kind == INT64_LIST and any(values) else None)
+            column.append(_single_value(kind, values) if kind == kinds[name] else None)
         for name, (kind, values) in sorted(lists.items()):
             if name.startswith(FEATURE_PREFIX) and kind in (INT64_LIST, BYTES_LIST):
-                is_text = kind == BYTES_LIST
                 bag_names.append(name)
-                packed_bags.append(_pack(fingerprints(pa.array(values, pa.binary())))[0] if is_text else b"".join(values))
+                packed_bags.append(_packed_words(values) if kind == BYTES_LIST else b"".join(values))
         bag_offsets.append(len(bag_names))
 
     bags = pa.StructArray.from_arrays([pa.array(bag_names, pa.string()), _unpack(packed_bags)], ["feature", "word_ids"])
-    columns = {name: pa.array(singles[name], pa.string()) for name in TEXT_FIELDS}
-    columns |= {name: pa.array(singles[name], pa.uint64()).view(pa.int64()) for name in CODE_FIELDS}
+    columns = {name: pa.array(singles[name], ARROW_TYPES[kind]) for name, kind in kinds.items()}
     return columns | {"features": pa.ListArray.from_arrays(pa.array(bag_offsets, pa.int32()), bags)}
 
 
+def _single_entry(name: str, value: str | float | int) -> bytes:
+    if isinstance(value, str):
+        return _entry(name, BYTES_LIST, value.encode())
+    if isinstance(value, float):
+        return _entry(name, FLOAT_LIST, struct.pack("<f", value))
+    return _entry(name, INT64_LIST, _varint(value))
+
+
+def _single_value(kind: int, values: list[bytes]) -> str | float | int | None:
+    """The first element of a list, or None if it is empty."""
+    if kind == BYTES_LIST:
+        return values[0].decode() if values else None
+    if not (packed := b"".join(values)):
+        return None
+    if kind == FLOAT_LIST:
+        return struct.unpack_from("<f", packed)[0]
+    return (_read_varint(packed, 0)[0] + 2**63) % 2**64 - 2**63
+
+
+def _packed_words(words: list[bytes]) -> bytes:
+    return _pack(fingerprints(pa.array(words, pa.binary())))[0]
+
+
 def _packed_bags(features: pa.Array) -> Iterator[dict[str, bytearray]]:
     """For each record, the varint bytes of its non-empty bags by name."""
     names, bags = (pc.struct_field(features.flatten(), field) for field in ("feature", "word_ids"))

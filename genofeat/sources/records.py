@@ -1,9 +1,11 @@
 """Encoded records on disk: compressed shards in a folder per run, as Parquet or as record files."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from genofeat import schemas
 from genofeat.sources import files, tfrecord
@@ -39,7 +41,7 @@ class RecordSink:
         if self.format == "parquet":
             return write_run(sharded, self.output, compression="gzip")
         folder = files.new_run_folder(rows.sparkSession, self.output)
-        tfrecord.write_record_files(schemas.checked(sharded, schemas.RECORDS, "record files"), folder)
+        tfrecord.write_record_files(sharded, folder)
         return Written(folder, tfrecord.read_record_files(rows.sparkSession, folder))
 
 
@@ -50,20 +52,23 @@ def write_run(rows: DataFrame, output: str, compression: str | None = None) -> W
     return Written(folder, rows.sparkSession.read.schema(rows.schema).parquet(folder))
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, needed: Mapping[str, DataType] | None = None) -> DataFrame:
     """The records in a folder or file pattern of either format, each with ``record_id`` and ``shard``.
 
     Where they are not stored, the id comes from the record's place in its file. The shard is the
     number of a record file; without one, or with too few files to split by, it is a hash of the name.
+    ``needed`` names fields that may go beyond the usual ones, such as a label of one's own.
     """
+    further = {name: kind for name, kind in (needed or {}).items() if name not in schemas.STORED_RECORDS.names}
+    schema = schemas.struct_of(schemas.RECORDS, **further)
     if tfrecord.list_record_files(spark, path).inputFiles():
-        records = tfrecord.read_record_files(spark, path)
+        records = tfrecord.read_record_files(spark, path, schema)
         derived = {"record_id": F.xxhash64("file_path", "file_position"), "shard": _shard_of_file()}
-        return records.withColumns(derived).select(*derived, *schemas.RECORDS.names)
+        return records.withColumns(derived).select(*derived, *schema.names)
     records = spark.read.parquet(path)
     derived = {"record_id": F.xxhash64("_metadata.file_path", "_metadata.row_index"), "shard": _shard_of_name()}
     completed = records.withColumns({name: value for name, value in derived.items() if name not in records.columns})
-    return schemas.checked(completed, schemas.RECORDS, "records")
+    return schemas.checked(completed, schema, "records")
 
 
 def _shard_of_name() -> Column:

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from genofeat import runtime, schemas
 from genofeat.sources import files
@@ -25,16 +26,13 @@ from genofeat.sources.example_messages import parse, serialise
 from genofeat.sources.files import task_file_system
 
 SHARD_PATTERN = "*.tfrecord*"
-FILE_RECORDS = schemas.struct_of(
-    schemas.RECORDS, message_bytes=schemas.LONG, file_path=schemas.TEXT, file_position=schemas.LONG
-)
+PLACE_IN_FILE = schemas.struct_of(message_bytes=schemas.LONG, file_path=schemas.TEXT, file_position=schemas.LONG)
 
 LENGTH_BYTES, CHECKSUM_BYTES = 8, 4
 HEADER_BYTES = LENGTH_BYTES + CHECKSUM_BYTES
 GZIP_MAGIC = b"\x1f\x8b\x08"
 GZIP_LEVEL = 4
 BATCH_BYTES = 16 * 2**20
-PARALLEL_RENAMES = 16
 
 
 class DamagedRecordFile(OSError):
@@ -44,22 +42,23 @@ class DamagedRecordFile(OSError):
 def write_record_files(records: DataFrame, folder: str, compress: bool = True) -> None:
     """Write each partition as ``folder/examples-NNNNN-of-NNNNN.tfrecord.gz``.
 
+    Every text and number column goes into the messages, but for those that describe storage.
     Tasks write drafts under names of their own. Only when all have succeeded do the drafts that
     Spark accepted get their final names, so retried and speculative tasks double nothing.
     """
-    spark = records.sparkSession
+    spark, content = records.sparkSession, _message_columns(schemas.checked(records, schemas.RECORDS, "record files"))
     if files.names_in(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
     drafts = files.OwnFolder(spark, folder, "_drafts")
     try:
         write = partial(_write_draft, files.qualified(spark, drafts.path), compress)
-        written = sorted(records.select(*schemas.RECORDS.names).mapInArrow(write, "task long, name string").collect())
+        written = sorted(content.mapInArrow(write, "task long, name string").collect())
         suffix = f"-of-{len(written):05d}.tfrecord{'.gz' if compress else ''}"
         renames = [
             partial(files.rename, spark, f"{drafts.path}/{draft.name}", f"{folder}/examples-{number:05d}{suffix}")
             for number, draft in enumerate(written)
         ]
-        runtime.run_concurrently(spark, renames, PARALLEL_RENAMES)
+        runtime.run_concurrently(spark, renames)
         files.write_text(spark, f"{folder}/_SUCCESS", "")
     finally:
         drafts.remove()
@@ -70,9 +69,17 @@ def list_record_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").option("pathGlobFilter", SHARD_PATTERN).load(path).select("path")
 
 
-def read_record_files(spark: SparkSession, path: str) -> DataFrame:
+def read_record_files(spark: SparkSession, path: str, schema: StructType = schemas.RECORDS) -> DataFrame:
     """The records in a folder or file pattern, gzip or plain, with their size and their place."""
-    return list_record_files(spark, path).mapInArrow(_read_files, FILE_RECORDS)
+    return list_record_files(spark, path).mapInArrow(
+        partial(_read_files, schema), schemas.struct_of(schema, PLACE_IN_FILE)
+    )
+
+
+def _message_columns(records: DataFrame) -> DataFrame:
+    single_types = (schemas.TEXT, schemas.FLOAT, schemas.DOUBLE, *schemas.INTEGERS_BY_WIDTH)
+    fields = records.drop(*schemas.STORAGE.names, *PLACE_IN_FILE.names).schema
+    return records.select(*(field.name for field in fields if field.dataType in single_types), "features")
 
 
 def _write_draft(location: str, compress: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,16 +107,16 @@ def _checksums(messages: list[bytes]) -> tuple[list[int], list[int]]:
     return sums[: len(messages)], sums[len(messages) :]
 
 
-def _read_files(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_files(schema: StructType, listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for listing in listings:
         for location in listing["path"].to_pylist():
             try:
-                yield from _read_file(location)
-            except (EOFError, gzip.BadGzipFile, zlib.error, ValueError, IndexError) as fault:
+                yield from _read_file(schema, location)
+            except (EOFError, gzip.BadGzipFile, zlib.error, struct.error, ValueError, IndexError) as fault:
                 raise DamagedRecordFile(f"{location}: {fault}") from fault
 
 
-def _read_file(location: str) -> Iterator[pa.RecordBatch]:
+def _read_file(schema: StructType, location: str) -> Iterator[pa.RecordBatch]:
     file_system, path = task_file_system(location)
     with file_system.open_input_file(path) as start:
         is_gzip = _is_gzip(start.read(HEADER_BYTES))
@@ -119,12 +126,12 @@ def _read_file(location: str) -> Iterator[pa.RecordBatch]:
     ):
         position = 0
         while messages := _read_messages(stream):
-            columns = parse(messages) | {
+            columns = parse(messages, schema) | {
                 "message_bytes": pa.array(map(len, messages), pa.int64()),
                 "file_path": pa.repeat(location, len(messages)),
                 "file_position": np.arange(position, position + len(messages)),
             }
-            yield pa.record_batch(columns).select(FILE_RECORDS.names)
+            yield pa.record_batch(columns).select(schema.names + PLACE_IN_FILE.names)
             position += len(messages)
 
 

@@ -6,6 +6,7 @@ writer at a time.
 """
 
 import json
+from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -28,6 +29,11 @@ class Version:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def parts(self) -> list[str]:
+        """The names of the earlier versions that this one only adds to, and its own."""
+        return [*self.details.get("adds_to", []), self.name]
+
 
 def read_version(spark: SparkSession, path: str) -> Version | None:
     """The version in ``path``, or None if the folder holds no complete one."""
@@ -38,13 +44,14 @@ def read_version(spark: SparkSession, path: str) -> Version | None:
 class VersionedFolder:
     """Numbered versions under ``root``.
 
-    Of the versions that this object adds, only the newest ``keep`` stay. Those of other runs are
-    never removed.
+    Of the versions that this object adds, only the newest ``keep`` stay, with the parts that they
+    consist of. Those of other runs are never removed.
     """
 
     def __init__(self, spark: SparkSession, root: str, keep: int = 5):
-        self.spark, self.root, self._keep = spark, root.rstrip("/"), keep
-        self._own: list[files.OwnFolder] = []
+        self.spark, self.root = spark, root.rstrip("/")
+        self._kept: deque[Version] = deque(maxlen=keep)
+        self._own: dict[str, files.OwnFolder] = {}
 
     def add(self, write: Callable[[str], None], details: dict) -> Version:
         """Let ``write`` fill a new folder, then declare it the newest version."""
@@ -52,10 +59,11 @@ class VersionedFolder:
         folder = files.OwnFolder(self.spark, self.root, f"{number:08d}")
         write(folder.path)
         files.write_text(self.spark, f"{folder.path}/{MARKER}", json.dumps(details))
-        self._own.append(folder)
-        if len(self._own) > self._keep:
-            self._own.pop(0).remove()
-        return Version(folder.path, details)
+        self._own[folder.name] = folder
+        self._kept.append(Version(folder.path, details))
+        for name in self._own.keys() - {part for version in self._kept for part in version.parts}:
+            self._own.pop(name).remove()
+        return self._kept[-1]
 
     def newest_first(self) -> Iterator[Version]:
         """The complete versions."""
@@ -108,16 +116,16 @@ class VersionedTable:
 
     @staticmethod
     def _parts(version: Version | None) -> list[str]:
-        return [*version.details.get("adds_to", []), version.name] if version else []
+        return version.parts if version else []
 
 
 class MergedTable(VersionedTable):
     """A table into which the batches of a stream are merged, each exactly once.
 
     ``combine`` reduces rows with the same key to one, and must give the same result in any order
-    and grouping. A merge writes only the batch's own combined rows, so its cost does not grow with
-    the table; readers combine the parts. When there are ``max_parts``, the next merge rewrites
-    them as one.
+    and grouping. A merge writes only the batch's own combined rows, and readers combine the parts.
+    Whenever ``fan_in`` parts cover equally many batches they become one, so both the number of parts
+    and how often a row is rewritten grow only with the logarithm of the number of batches.
     """
 
     def __init__(
@@ -126,10 +134,10 @@ class MergedTable(VersionedTable):
         root: str,
         schema: StructType,
         combine: Callable[[DataFrame], DataFrame],
-        max_parts: int = 16,
+        fan_in: int = 8,
     ):
-        super().__init__(spark, root, schema, keep=2 * max_parts)
-        self._combine, self._max_parts = combine, max_parts
+        super().__init__(spark, root, schema, keep=2 * fan_in)
+        self._combine, self._fan_in = combine, fan_in
 
     def read(self) -> DataFrame:
         parts = self._parts(self._folder.newest())
@@ -138,9 +146,10 @@ class MergedTable(VersionedTable):
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Merge a batch, unless a run that stopped before acknowledging it has already done so."""
         current = self._folder.newest()
-        if current and current.details.get("batch_id", -1) >= batch_id:
+        if current and current.details["batch_id"] >= batch_id:
             return
-        parts, rows = self._parts(current), changes.select(*self.schema.names)
-        if len(parts) >= self._max_parts:
-            parts, rows = [], rows.unionByName(self._scan(parts))
+        parts, rows, n_batches = self._parts(current), changes.select(*self.schema.names), batch_id + 1
+        while n_batches % self._fan_in == 0:
+            parts, folded = parts[: 1 - self._fan_in], parts[1 - self._fan_in :]
+            rows, n_batches = rows.unionByName(self._scan(folded)), n_batches // self._fan_in
         self._commit(self._combine(rows), {"batch_id": batch_id, "adds_to": parts})

@@ -1,33 +1,29 @@
 """Starting a streaming job from the history that is already in a table."""
 
+import math
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from genofeat.sources import files
-from genofeat.streaming.job import StreamJob
+from genofeat import schemas
+from genofeat.streaming.job import FILES_PER_BATCH, StreamJob
 
 
-def backfill(job: StreamJob, history: DataFrame, arrival_order: str, deliveries: int = 3) -> DataFrame:
-    """Feed ``history`` to ``job`` unchanged, as consecutive deliveries of files, and return the result.
+def backfill(job: StreamJob, history: str, min_batches: int = 3) -> DataFrame:
+    """Stream the whole Parquet table at ``history`` into ``job`` in several batches, and return the result.
 
-    The job first catches up on the older deliveries and stops. It then starts again from its
-    checkpoint for the newest one, as it will for each later delivery to ``job.folder/inbox``.
+    The files are streamed where they lie. A stream cannot cut a file, so only a table with too few
+    of them is first copied into more. The job stops after one batch and starts again from its
+    checkpoint, which shows at the outset that a long backfill can be interrupted.
     """
-    spark, inbox = job.spark, f"{job.folder}/inbox"
-    arrival = F.col(arrival_order).cast("double")
-    first, last = history.agg(F.min(arrival), F.max(arrival)).first()
-    delivery = F.width_bucket(arrival, F.lit(first or 0.0), F.lit((last or 0.0) + 1), F.lit(deliveries))
-
-    staging = files.OwnFolder(spark, job.folder, "_staging")
-    staged = f"{staging.path}/rows"
-    history.select(*job.schema.names, delivery.alias("delivery")).write.partitionBy("delivery").parquet(staged)
-    names = sorted(files.names_in(spark, staged), key=lambda name: (len(name), name))
-    files_per_delivery = max((len(files.names_in(spark, f"{staged}/{name}")) for name in names), default=1)
+    table = schemas.checked(job.spark.read.parquet(history), job.schema, history)
+    n_files = len(table.inputFiles())
+    if n_files < min_batches:
+        history = f"{job.folder}/history"
+        rows_per_file = math.ceil(table.count() / min_batches)
+        table.select(*job.schema.names).write.option("maxRecordsPerFile", rows_per_file).parquet(history)
+        n_files = len(job.spark.read.schema(job.schema).parquet(history).inputFiles())
 
-    files.make_folder(spark, inbox)
-    for arriving in filter(None, (names[:-1], names[-1:])):
-        for name in arriving:
-            files.rename(spark, f"{staged}/{name}", f"{inbox}/{name.replace('=', '-')}")
-        job.start(inbox, files_per_delivery).awaitTermination()
-    staging.remove()
+    files_per_batch = min(math.ceil(n_files / min_batches), FILES_PER_BATCH)
+    job.take_one_batch(history, files_per_batch)
+    job.start(history, files_per_batch).awaitTermination()
     return job.result()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from genofeat.functions import genotypes
 from genofeat.functions.numbers import exact_product, utc_hour
 from genofeat.operators.encode import WITH_ZYGOSITY, Encoding, carried_words, gather_bags, spell_calls
-from genofeat.operators.relational import latest_per_key, lookup_join
+from genofeat.operators.relational import latest_per_key
 from genofeat.schemas import DELIVERED_CALLS, LONG, TEXT, TIME, struct_of
 from genofeat.sources.versions import MergedTable
 from genofeat.streaming.job import StreamJob
@@ -76,10 +76,12 @@ class CallArrivals(StreamJob):
     """Figures on the calls made in each hour, which show when a period is complete enough to encode.
 
     Different samples cannot be added up across batches, so the counts are kept per hour and sample,
-    and the hours that a batch touches are summed anew into the table of hourly figures.
+    and the span of hours that a batch touches is summed anew into the table of hourly figures.
     """
 
-    schema = DELIVERED_CALLS
+    schema = struct_of(
+        sample_key=TEXT, alt_num=LONG, first_allele=LONG, second_allele=LONG, called_at=TIME, loaded_at=TIME
+    )
     counters = struct_of(n_rows=LONG, carried_rows=LONG, late_rows=LONG)
     per_sample = struct_of(struct_of(hour_start=TIME, sample_key=TEXT), counters, complete_at=TIME)
     per_hour = struct_of(struct_of(hour_start=TIME), counters, n_samples=LONG, complete_at=TIME, batch_id=LONG)
@@ -110,7 +112,9 @@ class CallArrivals(StreamJob):
             F.col("loaded_at").alias("complete_at"),
         )
         self._samples.merge(rows, batch_id)
-        touched = lookup_join(self._samples.read(), rows.select("hour_start").distinct(), ["hour_start"], "left_semi")
+        span = batch.agg(*(F.unix_micros(utc_hour(bound("called_at"))) for bound in (F.min, F.max))).first()
+        first, last = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in span)
+        touched = self._samples.read().where(F.col("hour_start").between(first, last))
         figures = touched.groupBy("hour_start").agg(*self._totals(), F.count("sample_key").alias("n_samples"))
         self._hours.merge(figures.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
 

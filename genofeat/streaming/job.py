@@ -12,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 FILES_PER_BATCH = 1_000
+NEVER_AGAIN = "36500 days"
+POLL_SECONDS = 0.02
 
 
 class StreamJob(ABC):
@@ -35,4 +37,14 @@ class StreamJob(ABC):
         options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.spark.readStream.schema(self.schema).options(**options).parquet(inbox).writeStream
-        return writer.foreachBatch(self.apply).trigger(**trigger).start(checkpointLocation=f"{self.folder}/_checkpoint")
+        writer = writer.foreachBatch(self.apply).trigger(**trigger)
+        return writer.start(checkpointLocation=f"{self.folder}/_checkpoint")
+
+    def take_one_batch(self, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> None:
+        """Store the next batch, if files are waiting, and stop."""
+        query = self.start(inbox, files_per_batch, interval=NEVER_AGAIN)
+        try:
+            while not (query.awaitTermination(POLL_SECONDS) or query.status["message"].startswith("Waiting")):
+                pass
+        finally:
+            query.stop()

@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from genofeat import schemas
 from genofeat.cohorts import Cohort
 from genofeat.functions.labels import label_columns
 from genofeat.functions.probabilities import class_name, top_class
 from genofeat.learning.network import Network, Scorer
-from genofeat.operators.metadata import LOAD_ORDER, current_rows
+from genofeat.operators.metadata import LOAD_ORDER
 from genofeat.operators.relational import latest_per_key, lookup_join
 from genofeat.schemas import LABELS, LONG, TEXT, struct_of
 from genofeat.sources import files
@@ -21,34 +20,40 @@ from genofeat.streaming.job import StreamJob
 class ReviseLabels(StreamJob):
     """The labels of a fixed set of records under a stream of a cohort's metadata rows.
 
-    Only labels are stored, so a correction never rewrites variants. The row that was loaded last
-    wins, in whichever batch it arrives.
+    The table holds each sample's labels, so a batch costs what its own rows cost and never touches
+    the records. The row that was loaded last wins, in whichever batch it arrives.
     """
 
-    stored = struct_of(struct_of(record_id=LONG, sample_name=TEXT), LABELS, source_row_id=LONG, changed=BooleanType())
+    stored = struct_of(struct_of(sample_name=TEXT), LABELS, source_row_id=LONG)
 
     def __init__(self, spark: SparkSession, folder: str, records: DataFrame, cohort: Cohort):
         super().__init__(spark, folder)
-        self.schema, self._cohort = schemas.TABLES[cohort.samples_table], cohort
-        self._originals = records.select("record_id", "sample_name", F.struct(*LABELS.names).alias("original"))
-        self._labels = MergedTable(
-            spark, f"{folder}/labels", self.stored, lambda rows: latest_per_key(rows, ["record_id"], ["source_row_id"])
-        )
-        if not self._labels.exists():
-            untouched = {"source_row_id": F.lit(None).cast("long"), "changed": F.lit(False)}
-            self._labels.replace(records.withColumns(untouched))
+        self.schema, self._cohort, self._records = schemas.TABLES[cohort.samples_table], cohort, records
+        self._labels = MergedTable(spark, f"{folder}/labels", self.stored, self._combine)
+
+    @staticmethod
+    def _combine(rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, ["sample_name"], ["source_row_id"])
 
     def apply(self, batch, batch_id):
         metadata = map_columns(batch, self._cohort.metadata_columns, schemas.METADATA, "metadata")
-        corrections = current_rows(metadata).select(
+        corrections = metadata.dropna(subset="sample_key").select(
             F.col("sample_key").alias("sample_name"), *label_columns(), F.col(LOAD_ORDER).alias("source_row_id")
         )
-        revised = lookup_join(self._originals, corrections, ["sample_name"])
-        self._labels.merge(revised.withColumn("changed", F.struct(*LABELS.names) != F.col("original")), batch_id)
+        self._labels.merge(corrections, batch_id)
 
     def result(self):
         """Every record's labels, the metadata row they came from, and whether they differ from the stored ones."""
-        return self._labels.read()
+        originals = self._records.select("record_id", "sample_name", F.struct(*LABELS.names).alias("original"))
+        revisions = self._labels.read().select("sample_name", F.struct(*LABELS.names).alias("revised"), "source_row_id")
+        labels = F.coalesce("revised", "original")
+        return lookup_join(originals, revisions, ["sample_name"], "left").select(
+            "record_id",
+            "sample_name",
+            *(labels[name].alias(name) for name in LABELS.names),
+            "source_row_id",
+            (labels != F.col("original")).alias("changed"),
+        )
 
 
 class ScoreRecords(StreamJob):

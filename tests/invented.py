@@ -13,9 +13,11 @@ from genofeat import schemas
 NAMES = [f"S{number}" for number in range(14)] + [None, "None", "", "s1", " S2", "Sé", "S\U0001d11e", "S￿"]
 CONTIGS = ["1", "chr1", "2", "chr2", "22", "X", "chrX", "Y", "chrY", "M", "MT", "chrM", "chrMT", "chr23", "", None]
 BASES = ["A", "C", "G", "T", "A", "G", "a", "N", "", None, "<DEL>", "A_C", "G_het", "ACGT" * 40]
-GENOTYPES = [[0, 1], [1, 1], [1, 0], [0, 1], [1, 1], [1, 2], [2, 2], [0, 0], [1], [-1, 1], [None, 1], [0, 0, 1], [], None]
+GENOTYPES = [[0, 1], [1, 1], [1, 0], [0, 1], [1, 1], [1, 2], [2, 2], [0, 0]]
+GENOTYPES += [[1], [-1, 1], [None, 1], [0, 0, 1], [], None]
 FEATURES = [f"variants_{name}" for name in (1, 1, 2, 10, 17, 20, 22, "X", "Y", "2_5")] + ["other", None]
 WORD_IDS = [0, 1, -1, 127, 128, 199, 200, 50_000, 50_001, 2**63 - 1, -(2**63), 123_456_789_012, None]
+COHORTS = ["panel", "panel", "diversity", "other"]
 EPOCH = datetime(2024, 3, 1, tzinfo=UTC)
 
 
@@ -162,7 +164,7 @@ class _Draw(random.Random):
             return {"feature": self.choice(FEATURES), "word_ids": ids} if self.random() > 0.05 else None
 
         rows = [
-            record(3 * number - 10, {}, self.randint(-1, 5), cohort=self.choice(["panel", "panel", "diversity", "other"]))
+            record(3 * number - 10, {}, self.randint(-1, 5), cohort=self.choice(COHORTS))
             | {"shard": self.choice([0, 7, 8, 9, 18, 80, -9]), "sample_name": self.choice(NAMES) or ""}
             | {"features": self.some(entry, 8) or []}
             for number in range(110)

@@ -5,12 +5,14 @@ import shlex
 import pytest
 
 from genofeat.cli import COMMANDS, main
-from genofeat.plans import cohort_checks, encoding, scoring, streams
+from genofeat.plans import cohort_checks, encoding, extraction, model_inputs, scoring, streams
+from genofeat.session import DEFAULTS, with_defaults
 from genofeat.sources.records import read_records
 from tests.compare import assert_same_rows, rows_of
 
 ANCESTRY = "--num-classes 5 --features all_not_x_y --target super_population"
 SMALL_NETWORK = f"{ANCESTRY} --num-buckets 500 --embedding-size 4"
+SPLITS = ("train", "eval")
 
 
 @pytest.fixture
@@ -21,7 +23,9 @@ def run(spark, capsys):
         main(shlex.split(line))
         return capsys.readouterr().out.strip()
 
-    return command
+    yield command
+    for name in DEFAULTS:
+        spark.conf.unset(name)
 
 
 @pytest.fixture
@@ -31,7 +35,8 @@ def imported_model(run, small_dir, tmp_path):
 
 
 def cohort_options(data_dir: str, cohort: str) -> str:
-    return f"--cohort {cohort} --input {data_dir}/{cohort}_variants.parquet --metadata {data_dir}/{cohort}_samples.parquet"
+    tables = f"{data_dir}/{cohort}"
+    return f"--cohort {cohort} --input {tables}_variants.parquet --metadata {tables}_samples.parquet"
 
 
 @pytest.mark.parametrize("command", [*COMMANDS, "plan"])
@@ -57,11 +62,17 @@ def test_from_variants_to_report_through_record_files(spark, run, small_dir, tmp
     samples = f"{small_dir}/diversity_samples.parquet"
     panel = run(f"{encode} {cohort_options(small_dir, 'panel')} --output {tmp_path}/panel")
     diversity = run(f"{encode} {cohort_options(small_dir, 'diversity')} --output {tmp_path}/diversity")
-    revised = run(f"revise --input {diversity} --metadata {samples} --cohort diversity --remap-regions --output {tmp_path}/r")
+    relabel = f"--metadata {samples} --cohort diversity --remap-regions"
+    revised = run(f"revise --input {diversity} {relabel} --output {tmp_path}/r")
     model = run(f"train --input {panel} --job-dir {tmp_path}/job {SMALL_NETWORK} --steps 8")
     metrics = run(f"evaluate --model {tmp_path}/job --input {revised} --batches 1 --batch-size 3 --output {tmp_path}/e")
     predictions = run(f"predict --model {model} --input '{diversity}/examples*' --output {tmp_path}/predictions")
-    report = spark.read.parquet(run(f"examine --predictions {predictions} --attributes {samples} --output {tmp_path}/x"))
+    examined = run(f"examine --predictions {predictions} --attributes {samples} --output {tmp_path}/x")
+    report = spark.read.parquet(examined)
+
+    loaded = run(f"load-predictions --raw --input {tmp_path}/predictions --output {tmp_path}/loaded")
+    jobs = spark.read.parquet(f"{loaded}/table=results").groupBy("job_name").count().collect()
+    assert jobs == [(predictions.rpartition("/")[2], read_records(spark, diversity).count())]
 
     expected = encoding.encode_panel_job(spark, small_dir)
     copied = read_records(spark, run(f"convert --input {panel} --output {tmp_path}/copy"))
@@ -78,10 +89,33 @@ def test_encode_options_match_the_plans(spark, run, small_dir, tmp_path):
     ):
         folder = run(f"encode {cohort_options(small_dir, cohort)} {extra} --output {tmp_path}/{cohort}")
         assert_same_rows(rows_of(spark.read.parquet(folder)), rows_of(plan(spark, small_dir)))
-    smoke = run(f"encode {cohort_options(small_dir, 'biobank')} --smoke --layout counts --no-zygosity-words --output {tmp_path}/s")
+    trial = "--smoke --layout counts --no-zygosity-words"
+    smoke = run(f"encode {cohort_options(small_dir, 'biobank')} {trial} --output {tmp_path}/s")
     assert spark.read.parquet(smoke).groupBy().sum("occurrences").first()[0] == 10
 
 
+def test_commands_that_prepare_data_match_the_plans(spark, run, small_dir, tmp_path):
+    records = f"--input {small_dir}/stored_examples.parquet"
+    for plan, command in (
+        (extraction.extract_biobank_calls, f"extract --cohort biobank --input {small_dir}/biobank_variants.parquet"),
+        (model_inputs.select_features_wide, f"features {records} --features variants_2,variants_17,variants_Y"),
+        (model_inputs.bucket_vectors, f"features {records} --features all_not_x_y --form vectors --num-buckets 50000"),
+    ):
+        folder = run(f"{command} --output {tmp_path}/{plan.__name__}")
+        assert_same_rows(rows_of(spark.read.parquet(folder)), rows_of(plan(spark, small_dir)))
+
+    folder = run(f"split {records} --output {tmp_path}/split")
+    digits = [{row.shard % 10 for row in read_records(spark, f"{folder}/split={name}").collect()} for name in SPLITS]
+    assert max(digits[0]) < 8 <= min(digits[1])
+
+
+@pytest.mark.usefixtures("run")
+def test_defaults_yield_to_chosen_settings(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1g")
+    found = {name: with_defaults(spark).conf.get(name) for name in DEFAULTS}
+    assert found == DEFAULTS | {"spark.sql.files.maxPartitionBytes": "1g"}
+
+
 def test_own_data_from_a_query_and_a_csv_file(spark, run, tmp_path):
     (tmp_path / "calls.sql").write_text(
         "SELECT 'me' AS who, 'chrX' AS contig, 5 AS start_pos, 6 AS end_pos, 'A' AS ref_bases, 'C' AS alt_bases,"
@@ -98,10 +132,12 @@ def test_own_data_from_a_query_and_a_csv_file(spark, run, tmp_path):
 
 def test_training_commands(spark, run, imported_model, small_dir, tmp_path):
     records = f"--input {small_dir}/stored_examples.parquet --steps 2 --batch-size 0"
-    assert run(f"resume --model {imported_model} {records} --job-dir {tmp_path}/resumed").startswith(f"{tmp_path}/resumed")
+    resumed = run(f"resume --model {imported_model} {records} --job-dir {tmp_path}/resumed")
+    assert resumed.startswith(f"{tmp_path}/resumed")
     assert spark.read.json(run(f"tune {records} {SMALL_NETWORK} --trials 2 --job-dir {tmp_path}/tuned")).count() == 2
     separate = f"--eval-input {small_dir}/stored_examples.parquet --model logistic"
-    assert run(f"train {records} {separate} {ANCESTRY} --job-dir {tmp_path}/logistic").startswith(f"{tmp_path}/logistic")
+    logistic = run(f"train {records} {separate} {ANCESTRY} --job-dir {tmp_path}/logistic")
+    assert logistic.startswith(f"{tmp_path}/logistic")
     (tmp_path / "STOP").touch()
     assert run(f"train-continuously {records} {SMALL_NETWORK} --workers 1 --job-dir {tmp_path}") == str(tmp_path)
 

@@ -14,12 +14,12 @@ from genofeat.jobs import upsert
 from genofeat.jobs.encode import encode
 from genofeat.jobs.revise import revise_records
 from genofeat.jobs.validate import validate
-from genofeat.operators.encode import PLAIN_WORDS
+from genofeat.operators.encode import PLAIN_WORDS, Encoding, encode_records
 from genofeat.operators.extract import extract_calls, repeat_per_match
-from genofeat.operators.metadata import remap_regions
+from genofeat.operators.metadata import remap_regions, sample_labels
 from genofeat.plans import encoding, extraction, model_inputs
 from genofeat.sources.data_folder import DataFolder
-from genofeat.sources.records import RecordSink
+from genofeat.sources.records import RecordSink, read_records
 from tests import brute_force
 from tests.compare import assert_same_rows, query_views, rows_of, table_rows
 from tests.invented import call, frame
@@ -69,6 +69,34 @@ def test_bags_of_flat_calls(spark, data_dir):
     assert_same_rows(rows_of(encoding.encode_flat_calls_job(spark, data_dir)), expected)
 
 
+def test_bags_that_are_packed_in_many_pieces_come_out_the_same(spark, awkward_dir, settings, monkeypatch):
+    monkeypatch.setattr("genofeat.operators.encode.BYTES_PER_PACKING", 1)
+    data = DataFolder(spark, awkward_dir)
+    with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        found = rows_of(encode_records(data.table("variant_calls"), data.labels(PANEL)))
+    assert_same_rows(found, flat_records(spark, awkward_dir))
+
+
+def test_words_features_and_labels_of_ones_own_reach_the_record_files(spark, tmp_path):
+    class ByChange(Encoding):
+        def feature(self, contig):
+            return F.lit("variants_all")
+
+        def words_by_kind(self):
+            return {"change": F.concat("ref_bases", F.lit(">"), "alt_bases")}
+
+    own = {"blood_group": F.lit(-3), "height": F.lit(1.75), "clinic": F.lit("Nord")}
+    labels = sample_labels(frame(spark, [{"sample_key": "a"}], schemas.METADATA)).withColumns(own)
+    records = encode_records(frame(spark, [call("a"), call("b")], schemas.CALLS), labels, ByChange())
+    folder = RecordSink(str(tmp_path), "tfrecord").write(records).folder
+    read = read_records(spark, folder, {"blood_group": schemas.LONG, "height": schemas.FLOAT, "clinic": schemas.TEXT})
+    features = [("variants_all", [brute_force.fingerprint(spark, "T>G")])]
+    assert sorted(read.select("sample_name", *own, "features").collect()) == [
+        ("a", -3, 1.75, "Nord", features),
+        ("b", -1, None, "NA", features),
+    ]
+
+
 def test_word_counts_expand_to_the_records(spark, data_dir):
     samples = defaultdict(lambda: defaultdict(list))
     for row in rows_of(encoding.encode_word_counts_job(spark, data_dir)):
@@ -161,8 +189,9 @@ def test_unfit_input_is_refused_before_anything_is_written(spark, tmp_path, dama
 
 
 def test_nested_fields_are_checked_too(spark, small_dir):
+    panel_sites = DataFolder(spark, small_dir).table("panel_variants")
     with pytest.raises(schemas.SchemaError, match="calls is array"):
-        schemas.checked(DataFolder(spark, small_dir).table("panel_variants"), schemas.TABLES["biobank_variants"], "sites")
+        schemas.checked(panel_sites, schemas.TABLES["biobank_variants"], "sites")
 
 
 def test_nested_calls_extract_to_the_carried_calls(spark, awkward_dir):
@@ -196,12 +225,16 @@ def test_revising_twice_changes_nothing(spark, awkward_dir, tmp_path):
 def test_upsert_report(spark, data_dir):
     stored = sorted(table_rows(data_dir, "stored_examples"), key=lambda record: record["record_id"])
     before = {record["sample_name"]: record for record in stored if record["cohort"] == "panel"}
-    newest = "SELECT * FROM flat_spellings WHERE sample_key <> '' QUALIFY run_id = max(run_id) OVER (PARTITION BY sample_key)"
-    encoded = brute_force.encode(spark, query_views(data_dir, newest), brute_force.labels_by_name(data_dir, "panel"), False)
+    newest = """
+        SELECT * FROM flat_spellings WHERE sample_key <> ''
+        QUALIFY run_id = max(run_id) OVER (PARTITION BY sample_key)"""
+    labels = brute_force.labels_by_name(data_dir, "panel")
+    encoded = brute_force.encode(spark, query_views(data_dir, newest), labels, zygosity=False)
     updates = {record["sample_name"]: record for record in encoded}
     expected = []
     for name, record in (before | updates).items():
-        ids = [word_id for entry in record["features"] if entry for word_id in entry["word_ids"] or [] if word_id is not None]
+        bags = [entry["word_ids"] or [] for entry in record["features"] if entry]
+        ids = [word_id for bag in bags for word_id in bag if word_id is not None]
         action = "kept" if name not in updates else "replaced" if name in before else "inserted"
         expected.append(
             {"sample_name": name, "action": action, "super_population": record["super_population"]}

@@ -4,10 +4,11 @@ from contextlib import nullcontext
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from genofeat import schemas
 from genofeat.functions.vectors import BUCKET_VECTOR
-from genofeat.linalg import sums
+from genofeat.linalg import blocks, sums
 from genofeat.linalg.batches import keyed_noise
 from genofeat.linalg.matrix import MATRIX_ROWS, BroadcastMatrix, PartitionedMatrix, load_matrix
 from tests.invented import frame
@@ -42,6 +43,20 @@ def dense(rows, order: str, column: str) -> np.ndarray:
     return np.array([row[column] for row in rows.orderBy(order).collect()])
 
 
+def packed(records, part=None):
+    vectors = records.withColumnRenamed("vector", "features").coalesce(2)
+    return blocks.pack(vectors, lambda features: features, [F.col("number")], part)
+
+
+def test_blocks_count_their_records_and_keys_and_keep_parts_apart(records):
+    with blocks.cached_blocks(packed(records, F.col("number") % 2), packed(records.limit(0))) as (table, empty):
+        holders = dict(table.common_keys(3).collect())
+        parts = table.frame.select("part", F.explode(F.col("inputs")[0])).collect()
+    assert holders == {key: count for key, count in enumerate((INPUTS != 0).sum(axis=0)) if count >= 3}
+    assert sorted(parts) == sorted((number % 2, number) for number in range(len(INPUTS)))
+    assert (table.n_records, empty.n_records) == (len(INPUTS), 0)
+
+
 def test_multiply(matrix, records):
     assert dense(matrix.multiply(records, "out", np.tanh), "number", "out") == pytest.approx(np.tanh(INPUTS @ WEIGHTS))
 
@@ -52,11 +67,15 @@ def test_multiply_by_segments(matrix, records):
     assert dense(products, "number", "out") == pytest.approx(expected)
 
 
-def test_feed_back(matrix, records):
+@pytest.mark.parametrize(("cells_per_block", "dense_share"), [(blocks.CELLS_PER_BLOCK, 0.3), (8, 0)])
+def test_feed_back(matrix, records, monkeypatch, cells_per_block, dense_share):
     def respond(products, numbers):
         return products[:, :2] * numbers[:, None], np.array([products.sum(), numbers.sum()])
 
-    fed_back, totals = matrix.feed_back(records, respond, 2, 2, ["number"])
+    monkeypatch.setattr(blocks, "CELLS_PER_BLOCK", cells_per_block)
+    monkeypatch.setattr("genofeat.linalg.batches.DENSE_SHARE", dense_share)
+    with blocks.cached_blocks(packed(records)) as (table,):
+        fed_back, totals = matrix.feed_back(table, respond, 2, 2)
     factors, expected_totals = respond(INPUTS @ WEIGHTS, np.arange(len(INPUTS)))
     assert dense(fed_back.frame(), "key", "row") == pytest.approx((INPUTS.T @ factors)[KEYS])
     assert totals == pytest.approx(expected_totals)

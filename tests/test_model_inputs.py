@@ -26,7 +26,8 @@ def stored_bags(data_dir: str) -> dict[tuple[str, str], list[list[int]]]:
 def test_batches_hold_every_training_record_once_in_an_unrelated_order(spark, data_dir):
     rows = rows_of(model_inputs.shuffled_training_batches(spark, data_dir).orderBy("record_id"))
     panel = [record for record in table_rows(data_dir, "stored_examples") if record["cohort"] == "panel"]
-    assert [row["record_id"] for row in rows] == sorted(row["record_id"] for row in panel if str(row["shard"])[-1] < "8")
+    training_ids = sorted(record["record_id"] for record in panel if str(record["shard"])[-1] < "8")
+    assert [row["record_id"] for row in rows] == training_ids
     places = [10 * row["batch_num"] + row["slot"] for row in rows]
     assert sorted(places) == list(range(len(rows)))
     assert abs(np.corrcoef(places, range(len(rows)))[0, 1]) < 4 / len(rows) ** 0.5

@@ -15,7 +15,12 @@ STATEMENTS = {
 }
 
 # Plans without SQL that list fixed rows even when there is no data.
-FIXED_ROWS = {"chromosome_ablation": 22, "resume_training_job": 11, "tune_learning_rate_job": 10, "continuous_train_and_eval": 3}
+FIXED_ROWS = {
+    "chromosome_ablation": 22,
+    "resume_training_job": 11,
+    "tune_learning_rate_job": 10,
+    "continuous_train_and_eval": 3,
+}
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

@@ -59,7 +59,9 @@ def test_components(spark, data_dir):
     check_components(spark, data_dir)
 
 
-@pytest.mark.parametrize("id_lists", [[[1, 2], [2, 3], [1, 2], [4]], [[1], [1]], [[], []]], ids=["two axes", "equal", "empty"])
+@pytest.mark.parametrize(
+    "id_lists", [[[1, 2], [2, 3], [1, 2], [4]], [[1], [1]], [[], []]], ids=["two axes", "equal", "empty"]
+)
 def test_axes_without_variance_give_zeros(spark, tmp_path, id_lists):
     check_components(spark, folder_of(tmp_path, id_lists))
 

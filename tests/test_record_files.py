@@ -32,7 +32,8 @@ def example_class():
     descriptors = pytest.importorskip("google.protobuf.descriptor_pb2")
     from google.protobuf import descriptor_pool, message_factory
 
-    field, declaration = descriptors.FieldDescriptorProto, descriptors.FileDescriptorProto(name="example", syntax="proto3")
+    field = descriptors.FieldDescriptorProto
+    declaration = descriptors.FileDescriptorProto(name="example", syntax="proto3")
     messages = {
         "Bytes": [("value", field.TYPE_BYTES, True)],
         "Floats": [("value", field.TYPE_FLOAT, True)],
@@ -135,7 +136,8 @@ def test_shard_names_and_framing(records, tmp_path):
 def test_plain_files_patterns_and_odd_folder_names(spark, records, tmp_path):
     folder = str(tmp_path / "größe 100%")
     tfrecord.write_record_files(records.repartition(2), folder, compress=False)
-    halves = [rows_of(read_records(spark, f"{folder}/examples*{number}-of-*").select(records.columns)) for number in (0, 1)]
+    patterns = (f"{folder}/examples*{number}-of-*" for number in (0, 1))
+    halves = [rows_of(read_records(spark, pattern).select(records.columns)) for pattern in patterns]
     assert all(halves)
     assert_same_rows(halves[0] + halves[1], rows_of(records))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from genofeat import runtime
 from genofeat.cohorts import DIVERSITY, PANEL
-from genofeat.operators.encode import encode_bags, encode_records
+from genofeat.operators.encode import PLAIN_WORDS, carried_words, encode_bags, encode_records, partial_bags
 from genofeat.operators.extract import extract_calls
 from genofeat.operators.predictions import valid_lines
 from genofeat.operators.relational import broadcast_if_small, latest_per_key, lookup_join
@@ -16,6 +16,7 @@ from genofeat.operators.revise import revise
 from genofeat.plans import cohort_checks, scoring
 from genofeat.sources.data_folder import DataFolder
 from tests.compare import executed_plan
+from tests.invented import call
 
 SMALL_SKEW_LIMITS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -33,7 +34,8 @@ def data(spark, small_dir):
 @pytest.fixture
 def skewed(spark):
     """Rows of which a third have the same key."""
-    return spark.range(90_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    return spark.range(90_000, numPartitions=8).withColumn("key", key)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
@@ -45,7 +47,8 @@ def test_a_frequent_key_is_split_even_between_aggregations(skewed, settings, how
 
 def test_only_a_table_within_the_budget_is_broadcast(skewed, settings, no_broadcasts):
     def plan() -> str:
-        return executed_plan(lookup_join(skewed, broadcast_if_small(skewed.groupBy("key").count()), ["key"]).groupBy().max())
+        joined = lookup_join(skewed, broadcast_if_small(skewed.groupBy("key").count()), ["key"])
+        return executed_plan(joined.groupBy().max())
 
     with settings(SMALL_SKEW_LIMITS):
         assert "Exchange hashpartitioning" not in plan()
@@ -67,19 +70,38 @@ def test_extraction_is_one_generated_stage_with_filters_at_the_scan(data):
 
 
 def test_records_take_one_shuffle_of_bags_that_each_task_has_packed(data):
-    plan = executed_plan(encode_records(data.table("variant_calls"), data.labels(PANEL))).split("BroadcastQueryStage")[0]
+    records = encode_records(data.table("variant_calls"), data.labels(PANEL))
+    plan = executed_plan(records).split("BroadcastQueryStage")[0]
     assert plan.count("Exchange") == plan.count("FileScan") == 1
     assert plan.index("collect_list") < plan.index("Exchange") < plan.index("MapInArrow")
     assert "run_id" not in plan
 
 
-def test_bags_scan_once_and_count_words_before_hashing_or_gathering(data):
-    plan = executed_plan(encode_bags(data.table("variant_calls"), data.labels(PANEL)))
-    assert plan.count("FileScan parquet [sample_key") == plan.count("ArrowEvalPython") == 1
-    assert plan.index("collect_list") < plan.index("ArrowEvalPython") < plan.index("partial_count")
+def test_bags_scan_once_and_are_gathered_by_feature_rather_than_by_sample(data, monkeypatch):
+    checkpointed = []
+
+    def noting_the_plan(frame, checkpoint=runtime.checkpoint):
+        checkpointed.append(executed_plan(frame))
+        return checkpoint(frame)
+
+    monkeypatch.setattr(runtime, "checkpoint", noting_the_plan)
+    plan = executed_plan(encode_bags(data.table("variant_calls"), data.labels(PANEL))) + "".join(checkpointed)
+    assert plan.count("FileScan parquet [sample_key") == plan.count("MapInArrow") == 1
+    assert re.search(r"partial_collect_list(.*\n){1,3}.*hashpartitioning\(sample_name#\d+, feature#", plan)
     assert "run_id" not in plan
 
 
+def test_copies_of_a_call_reach_the_shuffle_as_one_count_per_task(spark):
+    copies = spark.range(60_000, numPartitions=3).withColumns({name: F.lit(value) for name, value in call().items()})
+    parts = partial_bags(copies, PLAIN_WORDS).collect()
+    assert parts == [("sample1", "variants_9", [], [(-5153783975271321865, 20_000)])] * 3
+
+
+def test_a_variant_is_spelled_before_its_calls_are_unnested(data):
+    plan = executed_plan(carried_words(data.calls(PANEL)).select("sample_name", "word"))
+    assert plan.index("Generate explode(calls") < plan.index("concat_ws")
+
+
 def test_revising_with_small_metadata_does_not_shuffle_the_records(data):
     plan = executed_plan(revise(data.table("stored_examples"), data.labels(DIVERSITY)))
     assert plan.index("FileScan parquet [record_id") < plan.index("Exchange")

@@ -164,7 +164,11 @@ def test_neighbours_in_a_small_panel_are_exact(spark, data_dir):
     records, network = table_rows(data_dir, "stored_examples"), DenseNetwork(table_rows(data_dir, "model_weights"))
     vectors = network.embeddings(network.inputs(records)).reshape(len(records), -1)
     queries, candidates = (
-        {row["record_id"]: vector for row, vector in zip(records, vectors, strict=True) if row["cohort"] == cohort and vector.any()}
+        {
+            row["record_id"]: vector
+            for row, vector in zip(records, vectors, strict=True)
+            if row["cohort"] == cohort and vector.any()
+        }
         for cohort in ("diversity", "panel")
     )
     found = rows_of(scoring.nearest_panel_samples(spark, data_dir))

@@ -48,10 +48,13 @@ def test_bag_summaries(spark, data_dir):
     assert_same_rows(rows_of(streams.stream_encode_calls(spark, data_dir)), expected)
 
 
-def test_a_backfill_takes_several_batches_and_gives_the_batch_encoders_bags(spark, awkward_dir, tmp_path):
-    job = EncodeCalls(spark, str(tmp_path))
-    backfill(job, DataFolder(spark, awkward_dir).table("variant_calls"), "run_id", deliveries=4)
+@pytest.mark.parametrize("n_files", [1, 8])
+def test_a_backfill_takes_several_batches_and_gives_the_batch_encoders_bags(spark, awkward_dir, tmp_path, n_files):
+    job, history = EncodeCalls(spark, str(tmp_path)), str(tmp_path / "calls")
+    DataFolder(spark, awkward_dir).table("variant_calls").repartition(n_files).write.parquet(history)
+    backfill(job, history, min_batches=4)
     assert len(list((tmp_path / "_checkpoint" / "commits").glob("[0-9]*"))) == 4
+    assert (tmp_path / "history").exists() == (n_files == 1)
     expected = encoding.encode_flat_calls_job(spark, awkward_dir).where("n_words > 0").select(job.bags().columns)
     assert_same_rows(rows_of(job.bags()), rows_of(expected))
 
@@ -62,7 +65,8 @@ def test_crashes_and_arrival_order_change_nothing(spark, awkward_dir, tmp_path,
     data, inbox = DataFolder(spark, awkward_dir), tmp_path / "inbox"
     inbox.mkdir()
     for number in range(3):
-        invented.write_table(inbox / f"{number}.parquet", table_rows(awkward_dir, table)[number::3], schemas.TABLES[table])
+        delivery = table_rows(awkward_dir, table)[number::3]
+        invented.write_table(inbox / f"{number}.parquet", delivery, schemas.TABLES[table])
 
     class Crashing(job_type):
         """Stops after storing its second batch, before Spark notes that batch as done."""
@@ -83,12 +87,13 @@ def test_a_merged_table_folds_its_parts_and_drops_superseded_ones(spark, tmp_pat
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
-    table = MergedTable(spark, str(tmp_path), schemas.struct_of(id=schemas.LONG, n=schemas.LONG), add_up, max_parts=2)
-    for batch_id in (0, 1, 1, 2, 3, 4, 5):
+    table = MergedTable(spark, str(tmp_path), schemas.struct_of(id=schemas.LONG, n=schemas.LONG), add_up, fan_in=2)
+    for batch_id, n_parts in ((0, 1), (1, 1), (1, 1), (2, 2), (3, 1), (4, 2), (5, 2), (6, 3), (7, 1), (8, 2)):
         table.merge(spark.range(2).withColumn("n", F.lit(10**batch_id).cast("long")), batch_id)
-        assert len(table.folders()) <= 2
-    assert sorted(table.read().collect()) == [(0, 111_111), (1, 111_111)]
-    assert len(list(tmp_path.iterdir())) == 4
+        assert len(table.folders()) == n_parts
+    assert sorted(table.read().collect()) == [(0, 111_111_111), (1, 111_111_111)]
+    # The newest four versions stay, and the fourth, of which two of them still consist.
+    assert [int(path.name[:8]) for path in sorted(tmp_path.iterdir())] == [4, 6, 7, 8, 9]
 
 
 def test_versions_of_other_runs_are_never_removed(spark, tmp_path):

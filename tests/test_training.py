@@ -17,9 +17,10 @@ from genofeat.jobs.tune import tune
 from genofeat.jobs.workflow import Workflow
 from genofeat.learning import descent, tuning
 from genofeat.learning.examples import Schedule, prepared
-from genofeat.learning.exports import load_model, weights_table
-from genofeat.learning.network import Architecture, score
+from genofeat.learning.exports import load_model, network_from_weights, weights_table
+from genofeat.learning.network import Architecture, embed, score
 from genofeat.learning.runs import read_losses
+from genofeat.linalg.blocks import unpack
 from genofeat.operators.splits import split_by_shard
 from genofeat.plans import training
 from genofeat.sources.data_folder import DataFolder
@@ -61,7 +62,8 @@ def panel_sets(data_dir: str) -> tuple[list[dict], list[dict]]:
 def test_held_out_accuracy(spark, medium_dir, awkward_dir, plan, n_classes, least):
     for folder, bar in ((medium_dir, least), (awkward_dir, 0)):
         predictions = rows_of(plan(spark, folder))
-        assert sorted(row["record_id"] for row in predictions) == sorted(row["record_id"] for row in panel_sets(folder)[1])
+        held_out = panel_sets(folder)[1]
+        assert sorted(row["record_id"] for row in predictions) == sorted(row["record_id"] for row in held_out)
         assert accuracy(predictions, n_classes) >= bar
 
 
@@ -135,12 +137,45 @@ def test_a_regression_too_large_for_one_process_becomes_a_network(sets, tmp_path
         assert fit(sets[0], TINY, str(tmp_path))[0].architecture == TINY
 
 
+def test_descent_in_narrow_coordinates_equals_descent_on_all_components(sets):
+    architecture = replace(TINY, embedding_size=15)
+    with prepared(*sets, architecture, FULL_BATCH) as examples:
+        narrow = descent.random_network(architecture, examples)
+        full = network_from_weights(weights_table(narrow), architecture)
+        assert (narrow.embedding.width, full.embedding.width) == (6, 15)
+        runs = [list(descent.descend(descent.at_rest(start), examples, FULL_BATCH)) for start in (narrow, full)]
+    ends = [run[-1][0].network for run in runs]
+    assert_same_rows(*(rows_of(weights_table(end)) for end in ends))
+    assert_same_rows(*(rows_of(embed(sets[1], end)) for end in ends))
+    assert all((ends[1].dense[layer] != full.dense[layer]).any() for layer in full.dense)
+    assert (ends[1].embedding.rows != full.embedding.rows).all()
+
+
+def test_a_run_in_narrow_coordinates_resumes_in_them_and_exports_all_components(spark, sets, tmp_path):
+    architecture, schedule = replace(TINY, embedding_size=15), replace(FULL_BATCH, checkpoint_every=2)
+    expected = fit(sets[0], architecture, str(tmp_path / "whole"), FULL_BATCH)[0]
+    fit(sets[0], architecture, str(tmp_path), replace(schedule, steps=2))
+    assert fit(sets[0], architecture, str(tmp_path), schedule)[0].embedding.width == 6
+    exported = load_model(spark, str(tmp_path))
+    assert exported.embedding.width == 15
+    assert_same_rows(rows_of(weights_table(exported)), rows_of(weights_table(expected)))
+
+
+def vectors_in(table) -> list[tuple]:
+    """The indices of each record in a table of blocks."""
+    return [
+        tuple(indices)
+        for block in unpack(table.frame.toArrow())
+        for indices in np.split(block.keys[block.key_numbers], np.cumsum(block.lengths)[:-1])
+    ]
+
+
 @pytest.mark.parametrize(("steps", "sizes"), [(100, {10: 4, 8: 1}), (2, {24: 2})])
 def test_every_training_record_takes_part_once_per_pass(sets, steps, sizes):
     with prepared(*sets, TINY, Schedule(steps=steps, batch_size=10)) as examples:
-        batches = [rows_of(examples.for_step(step)) for step in range(examples.n_batches)]
+        batches = [vectors_in(examples.for_step(step)) for step in range(examples.n_batches)]
     assert Counter(map(len, batches)) == sizes
-    assert len({str(row["vector"]) for batch in batches for row in batch}) == sets[0].count()
+    assert len({vector for batch in batches for vector in batch}) == sets[0].count()
 
 
 @pytest.mark.parametrize("schedule", [None, replace(FULL_BATCH, steps=12)], ids=["logistic", "network"])
@@ -165,7 +200,8 @@ def test_held_out_and_unlabelled_records_teach_nothing(spark, sets, tmp_path, sc
 
 @pytest.mark.parametrize("seen", [[0, 2], [1]])
 def test_classes_that_training_lacks_keep_their_place(sets, tmp_path, seen):
-    predictions = rows_of(train(sets[0].where(F.col("super_population").isin(seen)), sets[1], TINY, str(tmp_path)).predictions)
+    some_classes = sets[0].where(F.col("super_population").isin(seen))
+    predictions = rows_of(train(some_classes, sets[1], TINY, str(tmp_path)).predictions)
     assert {row["predicted"] for row in predictions} == set(seen)
     assert accuracy([row for row in predictions if row["label"] in seen], 3) == 1
 
@@ -235,7 +271,8 @@ def test_the_workflow_predicts_the_regions(spark, medium_dir):
     names = query_views(medium_dir, "SELECT DISTINCT sample_name FROM cohort_spellings WHERE cohort = 'diversity'")
     assert_same_rows([{"sample_name": row["sample_name"]} for row in report], names)
     truths = {"Africa": "AFR", "America": "AMR", "EastAsia": "EAS", "WestEurasia": "EUR", "SouthAsia": "SAS"}
-    assert np.mean([row["predicted"] == truths[row["geo_region"]] for row in report if row["geo_region"] in truths]) >= 0.75
+    hits = [row["predicted"] == truths[row["geo_region"]] for row in report if row["geo_region"] in truths]
+    assert np.mean(hits) >= 0.75
 
 
 def test_the_workflow_repeats_only_what_it_must(spark, awkward_dir, tmp_path):
