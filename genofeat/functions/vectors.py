@@ -6,7 +6,6 @@ by element and take several times as long.
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +20,7 @@ from genofeat.functions.words import AUTOSOME_FEATURES
 ALL_AUTOSOMES = "all_not_x_y"
 DEFAULT_BUCKETS = 100_000
 MAX_DIMENSION = 2**31 - 1
+MLLIB_SPARSE_TAG = 0
 
 BUCKET_VECTOR = schemas.struct_of(indices=ArrayType(schemas.INT), weights=ArrayType(schemas.DOUBLE))
 PRESENCE_VECTOR = schemas.struct_of(indices=ArrayType(schemas.LONG), weights=ArrayType(schemas.DOUBLE))
@@ -87,6 +87,12 @@ def vectorise_presence(records: pa.Array) -> pa.StructArray:
     return _vectors(len(records), record, distinct[rank], np.ones(len(rank)))
 
 
+def as_mllib(indices: pa.Array, weights: pa.Array, dimension: int) -> pa.StructArray:
+    """A batch of sparse vectors in the form that a column of MLlib vectors has in Arrow."""
+    tags, sizes = np.full(len(indices), MLLIB_SPARSE_TAG, np.int8), np.full(len(indices), dimension, np.int32)
+    return pa.StructArray.from_arrays([tags, sizes, indices, weights], ["type", "size", "indices", "values"])
+
+
 def _flat_ids(records: pa.Array, names: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For every non-null id in a named feature: its record, its feature's position and the id."""
     feature_names, bags = (pc.struct_field(records.flatten(), name) for name in ("feature", "word_ids"))

@@ -15,6 +15,9 @@ AUTOSOME_FEATURES = tuple(FEATURE_PREFIX + contig for contig in AUTOSOMES)
 PREFIXED_CONTIGS = tuple("chr" + contig for contig in (*AUTOSOMES, "X", "Y"))
 MITOCHONDRIAL_CONTIGS = ("chrM", "chrMT", "M")
 
+# The working columns in which a variant carries its normal contig and its plain word.
+SPELLING = CONTIG, WORD = "_contig", "_word"
+
 
 def spelled(name: str) -> Column:
     """The named column as text that is never null."""
@@ -40,10 +43,10 @@ def plain_word(contig: Column) -> Column:
 
 
 def with_variant_spelling(variants: DataFrame) -> DataFrame:
-    """Add ``_contig`` and ``_word``, the normal contig and the plain word, unless a site already has."""
-    if "_word" in variants.columns:
+    """Add the :data:`SPELLING` columns, unless the rows already got them from their site."""
+    if WORD in variants.columns:
         return variants
-    return variants.withColumn("_contig", normal_contig()).withColumn("_word", plain_word(F.col("_contig")))
+    return variants.withColumn(CONTIG, normal_contig()).withColumn(WORD, plain_word(F.col(CONTIG)))
 
 
 def zygosity_word(word: Column, homozygous: Column) -> Column:

@@ -3,10 +3,11 @@
 from argparse import ArgumentParser, Namespace
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genofeat import runtime, schemas
+from genofeat import schemas
 from genofeat.jobs import options
 from genofeat.operators.encode import WITH_ZYGOSITY, Encoding, encode_bags, encode_counts, encode_records, spell_calls
 from genofeat.operators.metadata import sample_labels
@@ -38,16 +39,18 @@ def encode(
 
 def try_out(calls: DataFrame, metadata: DataFrame, sink: RecordSink, n_calls: int = SMOKE_CALLS) -> DataFrame:
     """Run the whole encoder on any ``n_calls`` calls, and show what each of them became."""
-    chosen = any_rows(schemas.checked(calls, schemas.CALLS, "calls"), n_calls)
+    chosen = any_calls(calls, n_calls)
     records = encode(chosen, metadata, sink).rows.select("sample_name", "super_population_string")
     word_ids = F.when(F.col("copies") > 0, F.sort_array(WITH_ZYGOSITY.word_ids())).otherwise(F.array())
     traced = spell_calls(chosen).withColumn("word_ids", word_ids).join(records, "sample_name")
     return traced.select(*schemas.CALLS.names, "feature", "word_ids", "super_population_string")
 
 
-def any_rows(rows: DataFrame, count: int) -> DataFrame:
-    """A fixed choice of a few rows, for which only as many partitions are read as it takes to find them."""
-    return runtime.checkpoint(rows.sparkSession.createDataFrame(rows.take(count), rows.schema)).coalesce(1)
+def any_calls(calls: DataFrame, count: int) -> DataFrame:
+    """A fixed choice of a few calls, for which only as many partitions are read as it takes to find them."""
+    rows = schemas.checked(calls, schemas.CALLS, "calls").select(*schemas.CALLS.names).take(count)
+    columns = {name: [row[name] for row in rows] for name in schemas.CALLS.names}
+    return calls.sparkSession.createDataFrame(pa.table(columns), schemas.CALLS).coalesce(1)
 
 
 def add_arguments(parser: ArgumentParser) -> None:
@@ -62,5 +65,5 @@ def add_arguments(parser: ArgumentParser) -> None:
 def run(spark: SparkSession, args: Namespace) -> str:
     encoding, calls = options.encoding_from(args), options.calls_from(spark, args)
     if args.smoke:
-        calls = any_rows(calls, SMOKE_CALLS)
+        calls = any_calls(calls, SMOKE_CALLS)
     return encode(calls, options.metadata_from(spark, args), options.sink_from(args), encoding, args.layout).folder

@@ -5,7 +5,7 @@ from argparse import ArgumentParser, Namespace
 from pyspark.sql import SparkSession
 
 from genofeat.jobs import options
-from genofeat.operators.features import select_wide, sparse_vectors
+from genofeat.operators.features import mllib_vectors, select_wide, sparse_vectors
 from genofeat.schemas import LONG, TEXT
 from genofeat.sources.records import read_records, write_run
 
@@ -13,13 +13,17 @@ from genofeat.sources.records import read_records, write_run
 def add_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("--input", required=True, help=options.RECORD_SOURCE)
     parser.add_argument("--output", required=True, help=options.OUTPUT)
-    parser.add_argument("--form", choices=("wide", "vectors"), default="wide")
-    parser.add_argument("--target", default="super_population", help="the label that the wide form keeps")
+    parser.add_argument("--form", choices=("wide", "vectors", "mllib"), default="wide")
+    parser.add_argument("--target", default="super_population", help="the label of the wide and the MLlib form")
     options.add_layout(parser)
 
 
 def run(spark: SparkSession, args: Namespace) -> str:
     records = read_records(spark, args.input, {args.target: LONG, f"{args.target}_string": TEXT})
     if args.form == "wide":
-        return write_run(select_wide(records, args.features, args.target), args.output).folder
-    return write_run(sparse_vectors(records, options.layout_from(args)), args.output).folder
+        inputs = select_wide(records, args.features, args.target)
+    elif args.form == "vectors":
+        inputs = sparse_vectors(records, options.layout_from(args))
+    else:
+        inputs = mllib_vectors(records, options.layout_from(args), args.target)
+    return write_run(inputs, args.output).folder

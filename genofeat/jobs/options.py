@@ -37,6 +37,7 @@ def add_calls(parser: ArgumentParser) -> None:
     parser.add_argument("--snps-only", action="store_true", help="keep only single-base substitutions")
     parser.add_argument("--known-sites", help="keep only the variants that this nested table lists")
     parser.add_argument("--contig-prefix", default="chr", help="what the input puts before that table's contig names")
+    parser.add_argument("--normal-contigs", action="store_true", help="match that table by normal contig names instead")
     parser.add_argument("--repeat-matches", action="store_true", help="repeat a call as often as that table lists it")
 
 
@@ -50,7 +51,8 @@ def calls_from(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.snps_only:
         calls = calls.where(genotypes.is_single_base())
     if args.known_sites:
-        calls = restrict_to_known_sites(calls, read_source(spark, args.known_sites), args.contig_prefix)
+        prefix = None if args.normal_contigs else args.contig_prefix
+        calls = restrict_to_known_sites(calls, read_source(spark, args.known_sites), prefix)
         calls = repeat_per_match(calls) if args.repeat_matches else calls
     return calls
 

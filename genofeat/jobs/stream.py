@@ -20,7 +20,7 @@ def add_arguments(parser: ArgumentParser) -> None:
 
     def add_kind(name: str, job: type[StreamJob]) -> ArgumentParser:
         kind = kinds.add_parser(name, help=job.__doc__.splitlines()[0])
-        kind.add_argument("--inbox", required=True, help="folder in which the files arrive")
+        kind.add_argument("--inbox", required=True, help="folder, or pattern of folders, in which the files arrive")
         kind.add_argument("--job-dir", required=True, help="folder for the tables and the checkpoint")
         kind.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
         kind.add_argument("--interval", help="such as '5 minutes'; without it the job ends when the inbox is used up")

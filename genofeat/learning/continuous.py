@@ -2,7 +2,7 @@
 
 A worker is a thread that keeps submitting Spark jobs. Each job computes one batch's gradient at
 the weights as they were when it began, and the step is applied to the weights as they are when it
-ends. A slow batch therefore delays nobody else. An evaluator watches the checkpoint folder.
+ends. A slow batch therefore delays nobody else. An evaluator loads each newest checkpoint.
 
 With momentum, gradients that are several steps old make the weights oscillate. So the workers share
 the learning rate among them, and each takes its gradient where the velocity will have carried the
@@ -90,10 +90,12 @@ class ContinuousTraining:
         while not (should_stop(evaluations) or files.exists(self._spark, f"{self._run.job_dir}/STOP")):
             if self._stopped.wait(POLL_SECONDS):
                 return
-            version = self._run.checkpoints.newest()
-            if version and version.details["step"] > last_step:
-                last_step = version.details["step"]
-                result = measure(exports.load_network(self._spark, version, "weights"), self._examples.evaluation)
+            if self._saved_step > last_step:
+                # Saving removes old checkpoints, so it waits until this one is loaded.
+                with self._saving:
+                    last_step, version = self._saved_step, self._run.checkpoints.newest()
+                    network = exports.load_network(self._spark, version, "weights")
+                result = measure(network, self._examples.evaluation)
                 figures = (last_step, result.eval_records, result.eval_correct, result.eval_loss)
                 evaluations.append(dict(zip(EVALUATIONS.names, figures, strict=True)))
                 path = f"{self._run.job_dir}/evaluations/step-{last_step:08d}.json"

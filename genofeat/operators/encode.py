@@ -76,9 +76,9 @@ def spell_calls(calls: DataFrame, encoding: Encoding = WITH_ZYGOSITY) -> DataFra
     return words.with_variant_spelling(calls).withColumns(
         {
             "sample_name": words.spelled("sample_key"),
-            "normal_contig": F.col("_contig"),
-            "feature": encoding.feature(F.col("_contig")),
-            "word": F.col("_word"),
+            "normal_contig": F.col(words.CONTIG),
+            "feature": encoding.feature(F.col(words.CONTIG)),
+            "word": F.col(words.WORD),
             "copies": genotypes.copies(),
             "homozygous": genotypes.is_homozygous(),
         }

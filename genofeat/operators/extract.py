@@ -9,8 +9,6 @@ from genofeat.functions import genotypes, words
 from genofeat.functions.bags import repeated
 from genofeat.operators.relational import broadcast_if_small, lookup_join
 
-VARIANT_KEY = ("contig", "start_pos", "end_pos", "ref_bases", "alt_bases")
-
 
 def extract_calls(sites: DataFrame, cohort: Cohort) -> DataFrame:
     """One flat call per trusted call of the cohort and alternate that its genotype names."""
@@ -20,7 +18,8 @@ def extract_calls(sites: DataFrame, cohort: Cohort) -> DataFrame:
 def extract_for_encoding(sites: DataFrame, cohort: Cohort) -> DataFrame:
     """:func:`extract_calls`, with each variant already spelled: once for its site, not for every call."""
     kept = _names_alternate() & _is_complete(cohort) & _has_quality(cohort)
-    return _with_calls(words.with_variant_spelling(_variants(sites))).where(kept).drop("call")
+    pairs = _with_calls(words.with_variant_spelling(_variants(sites)))
+    return pairs.where(kept).select(*schemas.CALLS.names, *words.SPELLING)
 
 
 def extraction_outcomes(sites: DataFrame, cohort: Cohort) -> DataFrame:
@@ -35,15 +34,22 @@ def extraction_outcomes(sites: DataFrame, cohort: Cohort) -> DataFrame:
     return _with_calls(_variants(sites)).select(F.lit(cohort.name).alias("cohort"), outcome.alias("outcome"))
 
 
-def restrict_to_known_sites(calls: DataFrame, panel_sites: DataFrame, contig_prefix: str = "chr") -> DataFrame:
+def restrict_to_known_sites(calls: DataFrame, panel_sites: DataFrame, contig_prefix: str | None = "chr") -> DataFrame:
     """Keep the calls of variants that the panel lists, adding how often it does as ``panel_matches``.
 
-    ``contig_prefix`` is what the calls put before the panel's contig names. The panel repeats a
-    common site for every batch of people, so it is counted down to one row per variant first.
+    ``contig_prefix`` is what the calls put before the panel's contig names; None compares the normal
+    contigs of both instead. The panel repeats a common site for every batch of people, so it is
+    counted down to one row per variant first.
     """
-    listed = _variants(panel_sites).withColumn("contig", F.concat(F.lit(contig_prefix), "contig"))
-    known = listed.groupBy(*VARIANT_KEY).agg(F.count("*").alias("panel_matches"))
-    return lookup_join(calls, broadcast_if_small(known), VARIANT_KEY).select(*calls.columns, "panel_matches")
+    if contig_prefix is None:
+        own_contig = panel_contig = F.when(F.col("contig").isNotNull(), words.normal_contig())
+    else:
+        own_contig, panel_contig = F.col("contig"), F.concat(F.lit(contig_prefix), "contig")
+    variant = ("shared_contig", "start_pos", "end_pos", "ref_bases", "alt_bases")
+    listed = _variants(panel_sites).withColumn("shared_contig", panel_contig)
+    known = broadcast_if_small(listed.groupBy(*variant).agg(F.count("*").alias("panel_matches")))
+    matched = lookup_join(calls.withColumn("shared_contig", own_contig), known, variant)
+    return matched.select(*calls.columns, "panel_matches")
 
 
 def repeat_per_match(known_calls: DataFrame) -> DataFrame:
@@ -83,17 +89,14 @@ def nest_by_site(calls: DataFrame) -> DataFrame:
 
 
 def _variants(sites: DataFrame) -> DataFrame:
-    """A row per alternate of each site, named as in a flat call, with the site's ``calls`` if it has any."""
-    alternates = sites.select("*", F.posexplode("alternate_bases").alias("alt_offset", "alternate"))
-    return alternates.select(
-        F.col("reference_name").alias("contig"),
-        "start_pos",
-        "end_pos",
-        F.col("reference_bases").alias("ref_bases"),
-        F.col("alternate").alias("alt_bases"),
-        (F.col("alt_offset") + 1).cast("long").alias("alt_num"),
-        *({"calls"} & set(sites.columns)),
-    )
+    """A row per alternate of each site, with the variant's fields named as in a flat call."""
+    fields = {
+        "contig": F.col("reference_name"),
+        "ref_bases": F.col("reference_bases"),
+        "alt_bases": F.col("alternate"),
+        "alt_num": (F.col("alt_offset") + 1).cast("long"),
+    }
+    return sites.select("*", F.posexplode("alternate_bases").alias("alt_offset", "alternate")).withColumns(fields)
 
 
 def _with_calls(variants: DataFrame) -> DataFrame:

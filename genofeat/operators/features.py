@@ -1,13 +1,16 @@
 """Model inputs in the shapes that other tools ask for: wide columns, sparse vectors, bucket rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from genofeat import schemas
 from genofeat.functions import bags
 from genofeat.functions.numbers import unsigned_remainder
-from genofeat.functions.vectors import FeatureLayout
+from genofeat.functions.vectors import FeatureLayout, as_mllib
 from genofeat.operators.encode import WITH_ZYGOSITY, Encoding, carried_words, partial_bags, partial_ids
 
 
@@ -27,6 +30,18 @@ def sparse_vectors(records: DataFrame, layout: FeatureLayout) -> DataFrame:
     return records.withColumn("vector", layout.vector()).select("record_id", "sample_name", "vector.*")
 
 
+def mllib_vectors(records: DataFrame, layout: FeatureLayout, target: str) -> DataFrame:
+    """Each record's ``label`` and input vector, ``features``, as any MLlib estimator takes them."""
+    labelled = records.select("record_id", "sample_name", F.col(target).alias("label"), "features")
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = as_mllib(*layout.vectorise(batch["features"]).flatten(), layout.dimension)
+            yield batch.drop_columns("features").append_column("features", vectors)
+
+    return labelled.mapInArrow(convert, schemas.struct_of(labelled.drop("features").schema, features=VectorUDT()))
+
+
 def with_word_count(records: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add ``n_words``: how many ids the record has in these features."""
     return records.withColumn("n_words", F.size(bags.word_ids(lambda name: name.isin(*features))).cast("long"))

@@ -6,7 +6,7 @@ wrong. Everything is first counted into a confusion table, whose size only the c
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genofeat.functions.labels import UNKNOWN_CODE
@@ -99,17 +99,15 @@ def contradicted_labels(graded: DataFrame, classes: Sequence[str], min_jobs: int
     )
 
 
-def running_precision(graded: DataFrame) -> DataFrame:
-    """Precision at 1 after each of a fixed, small number of batches."""
-    batches = graded.groupBy("batch_num").agg(
-        F.count("*").alias("records"), F.count_if(F.col("predicted") == F.col("label")).alias("correct")
-    )
-    so_far = Window.orderBy("batch_num")
-    running = batches.select(
-        "batch_num",
-        F.sum("records").over(so_far).alias("records_so_far"),
-        F.sum("correct").over(so_far).alias("correct_so_far"),
+def running_precision(graded: DataFrame, n_batches: int) -> DataFrame:
+    """Precision at 1 after each of the first few batches, which ``batch_num`` numbers from 1."""
+    so_far = graded.withColumn("up_to", F.explode(F.sequence("batch_num", F.lit(n_batches)))).groupBy("up_to")
+    counted = so_far.agg(
+        F.max("batch_num").alias("batch_num"),
+        F.count("*").alias("records_so_far"),
+        F.count_if(F.col("predicted") == F.col("label")).alias("correct_so_far"),
     )
+    running = counted.where(F.col("batch_num") == F.col("up_to")).drop("up_to")
     return running.withColumn("precision_at_1", F.col("correct_so_far") / F.col("records_so_far"))
 
 

@@ -4,14 +4,16 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from genofeat import runtime
 
 # monotonically_increasing_id keeps the partition number above this many bits of row number.
 ROW_NUMBER_BITS = 33
-HASH_TABLE_BYTES_PER_ROW = 64
+
+# What a broadcast row takes in memory besides its text.
+BYTES_PER_FIELD, HASH_TABLE_BYTES_PER_ROW = 16, 64
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -47,17 +49,17 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Compute and measure a table; mark it for broadcast if it fits the memory budget, else for a merge join.
+    """Compute and measure a flat table; mark it for broadcast if it fits the memory budget, else for a merge join.
 
     Spark learns the size of an aggregated table only after it has begun to shuffle the other side
     of the join. Where that side holds all calls or records, measuring first saves that shuffle. It
     also keeps Spark from broadcasting that side because its compressed files look small.
     """
-    size = Observation()
-    row_bytes = F.octet_length(F.to_json(F.struct(*table.columns))) + HASH_TABLE_BYTES_PER_ROW
-    settled = runtime.checkpoint(table.observe(size, F.sum(row_bytes).alias("n_bytes")))
-    is_small = runtime.fits_in_memory(table.sparkSession, size.get.get("n_bytes") or 0)
-    return settled.hint("broadcast" if is_small else "merge")
+    settled = runtime.checkpoint(table)
+    texts = F.concat_ws("", *(name for name, kind in table.dtypes if kind == "string"))
+    row_bytes = F.octet_length(texts) + BYTES_PER_FIELD * len(table.columns) + HASH_TABLE_BYTES_PER_ROW
+    (n_bytes,) = settled.agg(F.sum(row_bytes)).first()
+    return settled.hint("broadcast" if runtime.fits_in_memory(table.sparkSession, n_bytes or 0) else "merge")
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 0) -> DataFrame:

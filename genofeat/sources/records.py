@@ -14,6 +14,9 @@ FORMATS = ("parquet", "tfrecord")
 MIN_SHARDS_TO_SPLIT = 10
 HASHED_SHARDS = 100
 
+# Parquet first looks at the size of a row group after 100 rows, which for whole genomes is gigabytes.
+PARQUET_OPTIONS = {"parquet.page.size.row.check.min": "1"}
+
 
 @dataclass(frozen=True)
 class Written:
@@ -48,7 +51,7 @@ class RecordSink:
 def write_run(rows: DataFrame, output: str, compression: str | None = None) -> Written:
     """Write Parquet to a new folder ``output/YYYYmmdd-HHMMSS``, leaving earlier runs as they are."""
     folder = files.new_run_folder(rows.sparkSession, output)
-    rows.write.parquet(folder, compression=compression)
+    rows.write.options(**PARQUET_OPTIONS).parquet(folder, compression=compression)
     return Written(folder, rows.sparkSession.read.schema(rows.schema).parquet(folder))
 
 

@@ -34,10 +34,9 @@ class StreamJob(ABC):
 
     def start(self, inbox: str, files_per_batch: int = FILES_PER_BATCH, interval: str | None = None) -> StreamingQuery:
         """Carry on from the checkpoint: every ``interval``, or without one until the inbox is used up."""
-        options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
+        arrivals = self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.spark.readStream.schema(self.schema).options(**options).parquet(inbox).writeStream
-        writer = writer.foreachBatch(self.apply).trigger(**trigger)
+        writer = arrivals.parquet(inbox).writeStream.foreachBatch(self.apply).trigger(**trigger)
         return writer.start(checkpointLocation=f"{self.folder}/_checkpoint")
 
     def take_one_batch(self, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> None:

@@ -15,7 +15,7 @@ from genofeat.jobs.encode import encode
 from genofeat.jobs.revise import revise_records
 from genofeat.jobs.validate import validate
 from genofeat.operators.encode import PLAIN_WORDS, Encoding, encode_records
-from genofeat.operators.extract import extract_calls, repeat_per_match
+from genofeat.operators.extract import extract_calls, repeat_per_match, restrict_to_known_sites
 from genofeat.operators.metadata import remap_regions, sample_labels
 from genofeat.plans import encoding, extraction, model_inputs
 from genofeat.sources.data_folder import DataFolder
@@ -206,6 +206,14 @@ def test_known_calls_can_be_repeated_as_an_inner_join_would(spark, awkward_dir):
     assert repeat_per_match(known).count() == known.agg(F.sum("panel_matches")).first()[0] > known.count()
 
 
+@pytest.mark.parametrize(("prefix", "matching"), [("chr", {"chrMT"}), ("", {"MT"}), (None, {"chrM", "chrMT", "MT"})])
+def test_known_sites_bridge_the_contig_spellings_as_asked(spark, prefix, matching):
+    site = {"start_pos": 5, "end_pos": 6, "reference_bases": "T", "alternate_bases": ["G"]}
+    panel = frame(spark, [site | {"reference_name": name} for name in ("MT", None)], schemas.sites_with())
+    calls = frame(spark, [call(contig=name, start_pos=5) for name in ("chrM", "chrMT", "MT", None)], schemas.CALLS)
+    assert {row.contig for row in restrict_to_known_sites(calls, panel, prefix).collect()} == matching
+
+
 def test_validation_keeps_every_row_in_one_of_two_tables(spark, awkward_dir, tmp_path):
     calls = DataFolder(spark, awkward_dir).table("variant_calls")
     folder = validate(calls, str(tmp_path)).folder

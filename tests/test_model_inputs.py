@@ -6,11 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from genofeat.functions.vectors import FeatureLayout
+from genofeat.operators.features import mllib_vectors
 from genofeat.operators.profiling import common_words
 from genofeat.operators.splits import shuffled_batches
 from genofeat.plans import model_inputs
+from genofeat.sources.data_folder import DataFolder
 from tests.brute_force import bags_of
-from tests.compare import query_views, rows_of, table_rows
+from tests.compare import assert_same_rows, query_views, rows_of, run_sql, table_rows
 from tests.invented import call
 
 
@@ -41,6 +44,18 @@ def test_the_order_depends_on_the_seed_and_not_on_the_partitioning(spark, settin
     assert sorted(shuffled_batches(records, 7, seed=1).collect()) != expected
 
 
+def test_mllib_vectors_hold_the_bucket_vectors(spark, awkward_dir):
+    records = DataFolder(spark, awkward_dir).records()
+    rows = mllib_vectors(records, FeatureLayout(num_buckets=50_000), "gender").collect()
+    found = [
+        {"record_id": row.record_id, "sample_name": row.sample_name}
+        | {"indices": row.features.indices.tolist(), "weights": row.features.values.tolist()}
+        for row in rows
+    ]
+    assert_same_rows(found, run_sql(awkward_dir, model_inputs.BUCKET_VECTORS_SQL))
+    assert {row.features.size for row in rows} == {1_100_000}
+
+
 def test_vocabulary_estimates(spark, data_dir):
     bags = stored_bags(data_dir)
     for row in rows_of(model_inputs.approx_vocabulary_size(spark, data_dir)):

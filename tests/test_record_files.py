@@ -7,6 +7,9 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from genofeat import schemas
@@ -16,6 +19,8 @@ from genofeat.sources.records import RecordSink, read_records
 from tests import brute_force, invented
 from tests.compare import assert_same_rows, rows_of, table_rows
 
+ANY_ID = st.integers(-(2**63), 2**63 - 1)
+
 
 def bitwise_crc(message: bytes) -> int:
     register = 0xFFFFFFFF
@@ -101,6 +106,17 @@ def test_the_protobuf_library_reads_the_messages(awkward_dir, example_class):
         assert sorted(found.features.feature, key=str) == sorted(wanted.features.feature, key=str)
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(st.text(), ANY_ID, st.dictionaries(st.text().map("variants_".__add__), st.lists(ANY_ID)))))
+def test_any_names_codes_and_ids_survive_a_message(contents):
+    rows = [invented.record(0, bags, code, sample_name=name) for name, code, bags in contents]
+    messages = example_messages.serialise(pa.RecordBatch.from_pylist(rows, to_arrow_schema(schemas.RECORDS)))
+    found = pa.table(example_messages.parse(messages)).to_pylist()
+    assert [(row["sample_name"], row["gender"], brute_force.bags_of(row)) for row in found] == [
+        (row["sample_name"], row["gender"], written_bags(row)) for row in rows
+    ]
+
+
 def test_messages_of_other_writers_are_understood(spark, example_class):
     example = example_class()
     example.features.feature.add(key="sample_name").value.bytes_list.value.append(b"someone")
@@ -133,6 +149,18 @@ def test_shard_names_and_framing(records, tmp_path):
         tfrecord.write_record_files(records, str(tmp_path))
 
 
+def test_tasks_that_fail_halfway_and_run_again_double_nothing(spark, records, tmp_path, monkeypatch):
+    def failing_at_first(*arguments, write=tfrecord._write_draft):
+        yield from write(*arguments)
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    monkeypatch.setattr(tfrecord, "_write_draft", failing_at_first)
+    tfrecord.write_record_files(records.repartition(2), str(tmp_path))
+    assert len([path for path in tmp_path.iterdir() if not path.name.startswith(".")]) == 3
+    assert_same_rows(rows_of(read_records(spark, str(tmp_path)).select(records.columns)), rows_of(records))
+
+
 def test_plain_files_patterns_and_odd_folder_names(spark, records, tmp_path):
     folder = str(tmp_path / "größe 100%")
     tfrecord.write_record_files(records.repartition(2), folder, compress=False)

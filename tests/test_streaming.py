@@ -18,7 +18,7 @@ from genofeat.streaming.calls import CallArrivals, EncodeCalls, LatestGenotypes
 from genofeat.streaming.predictions import PredictionMetrics
 from genofeat.streaming.records import ReviseLabels, ScoreRecords
 from tests import brute_force, invented
-from tests.compare import assert_same_rows, query_views, rows_of, table_rows
+from tests.compare import assert_same_rows, query_views, rows_of, run_sql, table_rows
 
 JOBS = {
     streams.stream_encode_calls: ("variant_calls", EncodeCalls, lambda data: ()),
@@ -59,6 +59,13 @@ def test_a_backfill_takes_several_batches_and_gives_the_batch_encoders_bags(spar
     assert_same_rows(rows_of(job.bags()), rows_of(expected))
 
 
+def test_a_backfill_keeps_the_columns_that_a_table_is_partitioned_by(spark, awkward_dir, tmp_path):
+    history = str(tmp_path / "calls")
+    DataFolder(spark, awkward_dir).table("variant_calls").write.partitionBy("run_id").parquet(history)
+    found = backfill(LatestGenotypes(spark, str(tmp_path)), history)
+    assert_same_rows(rows_of(found), run_sql(awkward_dir, streams.STREAM_LATEST_GENOTYPES_SQL))
+
+
 @pytest.mark.parametrize("plan", JOBS)
 def test_crashes_and_arrival_order_change_nothing(spark, awkward_dir, tmp_path, plan):
     table, job_type, arguments = JOBS[plan]
