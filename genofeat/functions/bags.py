@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 def repeated(runs: Column) -> Column:
     """Expand an array of ``(value, occurrences)`` into the sorted values, each as often as it occurs."""
-    return F.flatten(
-        F.transform(F.sort_array(runs), lambda run: F.array_repeat(run["value"], run["occurrences"].cast("int")))
-    )
+    copies = F.transform(F.sort_array(runs), lambda run: F.array_repeat(run["value"], run["occurrences"].cast("int")))
+    return F.when(F.array_max(runs["occurrences"]) > 1, F.flatten(copies)).otherwise(F.sort_array(runs["value"]))
 
 
 def without_nulls(ids: Column) -> Column:

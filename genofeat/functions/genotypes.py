@@ -1,6 +1,6 @@
 """Rules on genotypes.
 
-The quality rules judge one element of a nested table's ``calls``. The other functions read the
+The quality rules apply to one element of a nested table's ``calls``. The other functions read the
 columns of a flat call row, :data:`genofeat.schemas.CALLS`.
 """
 

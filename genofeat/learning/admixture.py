@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from genofeat.functions.labels import UNKNOWN_CODE
 from genofeat.learning.markers import marker_panel, with_presence
 from genofeat.linalg.batches import as_lists, matching_cells
-from genofeat.linalg.matrix import NUMBERS, BlockReader
+from genofeat.linalg.matrix import NUMBERS, PieceReader
 
 # Markers and records are taken in tiles of this size, whatever the size of genome and batch.
-MARKERS_PER_BLOCK = 2**16
+MARKERS_PER_PIECE = 2**16
 CELLS_PER_TILE = 2**16
 
 
@@ -26,7 +26,7 @@ def admixture(records: DataFrame, training_records: DataFrame, n_classes: int, i
     with marker_panel(training_records, [F.coalesce("super_population", F.lit(UNKNOWN_CODE))]) as panel:
         holders, sizes = panel.means.feed_back(panel.blocks, partial(_memberships, n_classes), n_classes, n_classes)
     frequencies = holders.map(lambda _, counts: (1 + counts) / (2 + sizes), n_classes)
-    estimate = partial(_shares, frequencies.block_reader(MARKERS_PER_BLOCK), n_classes, iterations)
+    estimate = partial(_shares, frequencies.piece_reader(MARKERS_PER_PIECE), n_classes, iterations)
     shares = F.arrow_udf(lambda vectors: estimate(vectors), NUMBERS)("vector")
     return with_presence(records).withColumn("shares", shares).drop("vector")
 
@@ -36,12 +36,12 @@ def _memberships(n_classes: int, _, labels: np.ndarray) -> tuple[np.ndarray, np.
     return membership, membership.sum(axis=0)
 
 
-def _shares(blocks: BlockReader, n_classes: int, iterations: int, vectors: pa.StructArray) -> pa.Array:
-    held_bits = [_held_bits(vectors, keys) for keys, _ in blocks()]
+def _shares(pieces: PieceReader, n_classes: int, iterations: int, vectors: pa.StructArray) -> pa.Array:
+    held_bits = [_held_bits(vectors, keys) for keys, _ in pieces()]
     shares = np.full((len(vectors), n_classes), 1 / n_classes)
     for _ in range(iterations if held_bits else 0):
         credit = np.zeros_like(shares)
-        for bits, (keys, frequencies) in zip(held_bits, blocks(), strict=True):
+        for bits, (keys, frequencies) in zip(held_bits, pieces(), strict=True):
             tile = max(CELLS_PER_TILE // len(keys), 1)
             for rows in (slice(start, start + tile) for start in range(0, len(shares), tile)):
                 credit[rows] += _credit(shares[rows], np.unpackbits(bits[rows], axis=1, count=len(keys)), frequencies)

@@ -25,7 +25,7 @@ from genofeat import runtime, schemas
 from genofeat.linalg.batches import Response, as_lists, as_matrix, matching_cells, there_and_back, weighted_sums
 from genofeat.linalg.blocks import Blocks, unpack
 from genofeat.linalg.sums import as_terms, sum_batches, sum_rows
-from genofeat.operators.relational import lookup_join
+from genofeat.operators.relational import lookup_join, union_all
 from genofeat.sources.files import qualified, task_file_system
 
 NUMBERS = ArrayType(schemas.DOUBLE)
@@ -33,7 +33,7 @@ MATRIX_ROWS = schemas.struct_of(key=schemas.LONG, row=NUMBERS)
 ROWS_PER_PIECE = 20_000
 
 RowFunction = Callable[..., np.ndarray]
-BlockReader = Callable[[], Iterator[tuple[np.ndarray, np.ndarray]]]
+PieceReader = Callable[[], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 
 class KeyedMatrix(ABC):
@@ -52,7 +52,7 @@ class KeyedMatrix(ABC):
 
     @abstractmethod
     def total(self, function: RowFunction, size: int, *others: "KeyedMatrix") -> np.ndarray:
-        """The flat sum of ``function(keys, rows, *rows_of_others)`` over any division into blocks."""
+        """The flat sum of ``function(keys, rows, *rows_of_others)`` over any division into pieces."""
 
     @abstractmethod
     def multiply(
@@ -75,8 +75,8 @@ class KeyedMatrix(ABC):
         """
 
     @abstractmethod
-    def block_reader(self, block_rows: int) -> BlockReader:
-        """A function with which a task goes through all keys and rows, in the same blocks every time."""
+    def piece_reader(self, piece_rows: int) -> PieceReader:
+        """A function with which a task goes through all keys and rows, in the same pieces every time."""
 
     def split(self, count: int) -> list["KeyedMatrix"]:
         """The columns, as ``count`` matrices of equal width."""
@@ -162,6 +162,8 @@ class BroadcastMatrix(KeyedMatrix):
         return records.withColumn(name, F.arrow_udf(product, NUMBERS)("vector")).drop("vector")
 
     def feed_back(self, blocks, respond, width, n_totals):
+        if not _fits(self.spark, self.n_rows, width):
+            return self._partitioned().feed_back(blocks, respond, width, n_totals)
         # The totals travel as further rows below the sums.
         shared, n_rows, n_further = self._broadcast(), self.n_rows, math.ceil(n_totals / width)
 
@@ -176,15 +178,15 @@ class BroadcastMatrix(KeyedMatrix):
         shared.destroy()
         return BroadcastMatrix(self.spark, self.keys, summed[:n_rows]), summed[n_rows:].ravel()[:n_totals]
 
-    def block_reader(self, block_rows):
+    def piece_reader(self, piece_rows):
         shared = self._broadcast()
 
-        def blocks():
+        def pieces():
             keys, rows = shared.value
-            for start in range(0, len(keys), block_rows):
-                yield keys[start : start + block_rows], rows[start : start + block_rows]
+            for start in range(0, len(keys), piece_rows):
+                yield keys[start : start + piece_rows], rows[start : start + piece_rows]
 
-        return blocks
+        return pieces
 
     def _broadcast(self, order: str = "C"):
         return self.spark.sparkContext.broadcast((self.keys, np.asarray(self.rows, order=order)))
@@ -214,9 +216,9 @@ class PartitionedMatrix(KeyedMatrix):
         return PartitionedMatrix(runtime.checkpoint(mapped), self.n_rows, width)
 
     def total(self, function, size, *others):
-        joined, apply = self._beside(others, function)
-        with runtime.cached(joined):
-            return sum_batches(joined, lambda batch: apply(*batch.columns).ravel(), size)
+        beside, apply = self._beside(others, function)
+        with runtime.cached(beside):
+            return sum_batches(beside, lambda batch: apply(*batch.columns).ravel(), size)
 
     def multiply(self, records, name, finish, segments=1, segment_size=0):
         width = segments * self.width
@@ -237,49 +239,56 @@ class PartitionedMatrix(KeyedMatrix):
 
         # Each block is sent the rows of its own keys, once each however many of its records have them.
         wanted = blocks.numbered.select(F.col("block").alias("for_block"), F.explode("keys").alias("key"))
-        sent = lookup_join(wanted, self._rows, ["key"]).groupBy("for_block")
+        sent = self._looked_up(wanted).groupBy("for_block")
         with runtime.cached(blocks.numbered.groupBy("block").cogroup(sent).applyInArrow(visit, MATRIX_ROWS)) as parts:
             terms = parts.where(F.col("key").isNull()).select(F.posexplode("row")).where(F.col("col") != 0)
             totals = np.zeros(n_totals)
             for place, total in terms.groupBy("pos").sum("col").collect():
                 totals[place] = total
-            sums = parts.dropna(subset="key").groupBy("key").agg(_column_sums(width).alias("row"))
-            aligned = self._rows.select("key").join(sums, "key", "left")
-            rows = runtime.checkpoint(aligned.select("key", F.coalesce("row", zeros(width)).alias("row")))
+            every_key = parts.dropna(subset="key").union(self._rows.withColumn("row", zeros(width)))
+            rows = runtime.checkpoint(every_key.groupBy("key").agg(_column_sums(width).alias("row")))
         return PartitionedMatrix(rows, self.n_rows, width), totals
 
-    def block_reader(self, block_rows):
+    def piece_reader(self, piece_rows):
         folder, width = runtime.work_folder(self.spark, "matrix"), self.width
         self._rows.write.parquet(folder)
         location = qualified(self.spark, folder)
 
-        def blocks():
+        def pieces():
             file_system, path = task_file_system(location)
-            for batch in pyarrow.dataset.dataset(path, filesystem=file_system).to_batches(batch_size=block_rows):
+            for batch in pyarrow.dataset.dataset(path, filesystem=file_system).to_batches(batch_size=piece_rows):
                 if len(batch):
                     yield batch["key"].to_numpy(), as_matrix(batch["row"], width)
 
-        return blocks
+        return pieces
 
     def _mapped(self, function: RowFunction, others: Sequence[KeyedMatrix] = ()) -> DataFrame:
-        joined, apply = self._beside(others, function)
-        row = F.arrow_udf(lambda *columns: as_lists(apply(*columns)), NUMBERS)(*joined.columns)
-        return joined.select("key", row.alias("row"))
+        beside, apply = self._beside(others, function)
+        row = F.arrow_udf(lambda *columns: as_lists(apply(*columns)), NUMBERS)(*beside.columns)
+        return beside.select("key", row.alias("row"))
 
     def _beside(self, others: Sequence[KeyedMatrix], function: RowFunction) -> tuple[DataFrame, RowFunction]:
-        """The rows of all the matrices side by side, and ``function`` adapted to those Arrow columns."""
-        joined, widths = self._rows, [matrix.width for matrix in (self, *others)]
-        for number, other in enumerate(others):
-            joined = joined.join(other.frame().toDF("key", f"row_{number}"), "key")
-        ordered = joined.sortWithinPartitions("key")
+        """The rows of all the matrices side by side, and ``function`` adapted to those Arrow columns.
+
+        They are grouped, not joined. Spark estimates a join's size as the product of its sides and
+        keeps estimates across checkpoints, so after a dozen iterations it would compute little else.
+        """
+        matrices = {f"row_{number}": matrix for number, matrix in enumerate((self, *others))}
+        stacked = union_all((matrix.frame().toDF("key", name) for name, matrix in matrices.items()), fill=True)
+        grouped = stacked.groupBy("key").agg(*(F.first(name, ignorenulls=True).alias(name) for name in matrices))
+        ordered, widths = grouped.sortWithinPartitions("key"), [matrix.width for matrix in matrices.values()]
         return ordered, lambda keys, *rows: function(keys.to_numpy(), *map(as_matrix, rows, widths))
 
+    def _looked_up(self, keys: DataFrame) -> DataFrame:
+        """Give each ``key`` its row. The matrix is known to be too large to broadcast, whatever Spark estimates."""
+        return lookup_join(keys, self._rows.hint("merge"), ["key"])
+
     def _with_products(self, records: DataFrame, segments: int, segment_size: int) -> DataFrame:
         numbered = runtime.checkpoint(records.withColumn("_record", F.monotonically_increasing_id()))
         segment = F.floor(F.col("key") / segment_size) if segment_size else F.lit(0)
         cell = F.arrays_zip(F.col("vector.indices").cast("array<bigint>"), "vector.weights")
         sums = (
-            lookup_join(numbered.select("_record", F.inline(cell).alias("key", "weight")), self._rows, ["key"])
+            self._looked_up(numbered.select("_record", F.inline(cell).alias("key", "weight")))
             .withColumn("segment", segment.cast("int"))
             .groupBy("_record", "segment")
             .agg(_column_sums(self.width, F.col("weight")).alias("sum"))
@@ -290,7 +299,7 @@ class PartitionedMatrix(KeyedMatrix):
             F.sequence(F.lit(0), F.lit(segments - 1)),
             lambda number: F.coalesce(F.try_element_at("_sums", number), zeros(self.width)),
         )
-        joined = numbered.join(sums, "_record", "left")
+        joined = numbered.join(sums.hint("merge"), "_record", "left")
         return joined.withColumn("_product", F.flatten(products)).drop("_record", "_sums")
 
 

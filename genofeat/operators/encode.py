@@ -6,34 +6,18 @@ finished row. The three layouts differ in how much of a sample such a row must h
 feature, or one word.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
-from genofeat import runtime, schemas
+from genofeat import runtime
 from genofeat.functions import genotypes, words
 from genofeat.functions.bags import repeated
-from genofeat.functions.fingerprint import fingerprints, word_id
+from genofeat.functions.fingerprint import word_id
 from genofeat.functions.numbers import floor_divide
 from genofeat.operators.metadata import attach_labels, label_names
-
-BAG_KEY = ["sample_name", "feature"]
-
-# Spark sorts and copies arrays that cannot hold nulls as plain numbers, several times faster.
-RUN = StructType().add("value", schemas.LONG, nullable=False).add("occurrences", schemas.LONG, nullable=False)
-PARTIAL_BAGS = schemas.struct_of(
-    sample_name=schemas.TEXT,
-    feature=schemas.TEXT,
-    single_ids=ArrayType(schemas.LONG, containsNull=False),
-    repeated_ids=ArrayType(RUN, containsNull=False),
-)
-BYTES_PER_PACKING = 64 * 2**20
+from genofeat.operators.partial_bags import BAG_KEY, pack_words, whole_bags
 
 
 @dataclass(frozen=True)
@@ -115,18 +99,12 @@ def partial_bags(calls: DataFrame, encoding: Encoding) -> DataFrame:
     """
     words_or_nulls = [_if_carried(word).alias(kind) for kind, word in encoding.words_by_kind().items()]
     spelled = spell_calls(calls, encoding).withColumn("feature", _if_carried(F.col("feature")))
-    return spelled.select(*BAG_KEY, *words_or_nulls).mapInArrow(_pack_partition, PARTIAL_BAGS)
-
-
-def partial_ids() -> Column:
-    """The ids in a row of :func:`partial_bags`, each as often as it occurs."""
-    with_repeats = F.concat("single_ids", repeated(F.col("repeated_ids")))
-    return F.when(F.size("repeated_ids") > 0, with_repeats).otherwise(F.col("single_ids"))
+    return pack_words(spelled.select(*BAG_KEY, *words_or_nulls))
 
 
 def encode_records(calls: DataFrame, labels: DataFrame, encoding: Encoding = WITH_ZYGOSITY) -> DataFrame:
     """One labelled record per sample with calls, even if none of them gives a word, in a single shuffle."""
-    bags = _whole_bags(partial_bags(calls, encoding).repartition("sample_name"))
+    bags = whole_bags(partial_bags(calls, encoding).repartition("sample_name"))
     entry = F.when(F.col("feature").isNotNull(), F.struct("feature", "word_ids"))
     samples = bags.groupBy("sample_name").agg(F.sort_array(F.collect_list(entry)).alias("features"))
     return attach_labels(samples, labels, one_row_each=True).select("sample_name", *label_names(labels), "features")
@@ -138,7 +116,7 @@ def encode_bags(calls: DataFrame, labels: DataFrame, encoding: Encoding = WITH_Z
     A sample without any word has a single row, with no feature and an empty bag.
     """
     parts = runtime.checkpoint(partial_bags(calls, encoding))
-    filled = _whole_bags(parts.where(F.col("feature").isNotNull()).repartition(*BAG_KEY))
+    filled = whole_bags(parts.where(F.col("feature").isNotNull()).repartition(*BAG_KEY))
     wordless = (
         parts.groupBy("sample_name")
         .agg(F.count("feature").alias("n_parts"))
@@ -169,53 +147,6 @@ def _if_carried(value: Column) -> Column:
     return F.when(F.col("copies") > 0, value)
 
 
-def _whole_bags(parts: DataFrame) -> DataFrame:
-    return parts.groupBy(*BAG_KEY).agg(F.sort_array(F.flatten(F.collect_list(partial_ids()))).alias("word_ids"))
-
-
-def _pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pending, n_bytes = [], 0
-    for batch in batches:
-        pending.append(batch)
-        n_bytes += batch.nbytes
-        if n_bytes >= BYTES_PER_PACKING:
-            yield _pack(pa.concat_batches(pending))
-            pending, n_bytes = [], 0
-    if pending:
-        yield _pack(pa.concat_batches(pending))
-
-
-def _pack(calls: pa.RecordBatch) -> pa.RecordBatch:
-    """Count the pairs of a bag and an id. They come out in order, which leaves later sorts only runs to merge."""
-    (samples, sample), (features, feature) = (_ranked(calls[name]) for name in BAG_KEY)
-    bags, bag = _ranked(pa.array(sample * len(features) + feature))
-    kinds = calls.drop_columns(BAG_KEY).columns
-    texts = pc.dictionary_encode(pa.concat_arrays(kinds))
-    distinct_ids, id_of_text = _ranked(fingerprints(texts.dictionary))
-
-    bag_of_word = np.tile(bag, len(kinds))[texts.is_valid().to_numpy(zero_copy_only=False)]
-    pairs = bag_of_word * len(distinct_ids) + id_of_text[texts.indices.drop_null().to_numpy()]
-    pairs, counts = np.unique(pairs, return_counts=True)
-    bag, id_number = np.divmod(pairs, max(len(distinct_ids), 1))
-    ids = distinct_ids.take(id_number)
-
-    def per_bag(values: pa.Array, chosen: np.ndarray) -> pa.Array:
-        offsets = np.searchsorted(bag[chosen], np.arange(len(bags) + 1)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, values.filter(chosen))
-
-    sample, feature = np.divmod(bags.to_numpy(), len(features))
-    runs = pa.StructArray.from_arrays([ids, counts], RUN.names)
-    columns = [samples.take(sample), features.take(feature), per_bag(ids, counts == 1), per_bag(runs, counts > 1)]
-    return pa.record_batch(columns, PARTIAL_BAGS.names)
-
-
-def _ranked(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The different values in ascending order, null first, and the place of each element's value there."""
-    encoded = pc.dictionary_encode(values, null_encoding="encode")
-    order = pc.array_sort_indices(encoded.dictionary, null_placement="at_start").to_numpy()
-    return encoded.dictionary.take(order), np.argsort(order)[encoded.indices.to_numpy()]
-
-
 def _count_words(calls: DataFrame, encoding: Encoding) -> DataFrame:
     """How often each sample has each word. The word is part of the key, which spreads a huge sample."""
     spelling = ["feature", "word", *(["homozygous"] if encoding.zygosity_words else [])]

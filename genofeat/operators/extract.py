@@ -60,8 +60,8 @@ def repeat_per_match(known_calls: DataFrame) -> DataFrame:
 def nest_by_site(calls: DataFrame) -> DataFrame:
     """Gather the carried calls of each sequencing run into nested sites with one alternate each.
 
-    Equal calls are counted before any shuffle and only repeated in the task that finishes their
-    site, so a row that was delivered very often travels like one that came once.
+    Equal calls are counted before any shuffle and only repeated in the finished row, so a call
+    that was delivered very often travels and is sorted like one that came once.
     """
     site = ("run_id", "reference_name", "start_pos", "end_pos", "reference_bases", "alt_bases")
     counted = (
@@ -78,13 +78,9 @@ def nest_by_site(calls: DataFrame) -> DataFrame:
     first, second = F.col("first_allele"), F.col("second_allele")
     has_one_copy = first.isNull() | second.isNull()
     genotype = F.when(has_one_copy, F.array(F.coalesce(first, second))).otherwise(F.array(first, second))
-    copies = F.array_repeat(F.struct("call_set_name", genotype.alias("genotype")), F.col("occurrences").cast("int"))
-    nested = (
-        counted.repartition(*site)
-        .withColumn("call", F.explode(copies))
-        .groupBy(*site)
-        .agg(F.sort_array(F.collect_list("call")).alias("calls"))
-    )
+    run = F.struct(F.struct("call_set_name", genotype.alias("genotype")).alias("value"), "occurrences")
+    # Counting has scattered each site's calls, so gathering them before the shuffle would shrink nothing.
+    nested = counted.repartition(*site).groupBy(*site).agg(repeated(F.collect_list(run)).alias("calls"))
     return nested.select(*site[:-1], F.array("alt_bases").alias("alternate_bases"), "calls")
 
 

@@ -11,7 +11,8 @@ from genofeat import schemas
 from genofeat.functions import bags
 from genofeat.functions.numbers import unsigned_remainder
 from genofeat.functions.vectors import FeatureLayout, as_mllib
-from genofeat.operators.encode import WITH_ZYGOSITY, Encoding, carried_words, partial_bags, partial_ids
+from genofeat.operators.encode import WITH_ZYGOSITY, Encoding, carried_words, partial_bags
+from genofeat.operators.partial_bags import partial_ids
 
 
 def select_wide(records: DataFrame, features: Sequence[str], target: str) -> DataFrame:
@@ -57,7 +58,8 @@ def bucket_rows(calls: DataFrame, layout: FeatureLayout, encoding: Encoding = WI
     wanted = carried_words(calls, encoding).where(F.col("feature").isin(*layout.features))
     counted = (
         partial_bags(wanted, encoding)
-        .select("sample_name", "feature", F.explode(partial_ids()).alias("word_id"))
+        .withColumn("word_ids", partial_ids())
+        .select("sample_name", "feature", F.explode_outer("word_ids").alias("word_id"))
         .groupBy("sample_name", "feature", bucket.cast("int").alias("bucket"))
         .agg(F.count("*").alias("n_words"))
     )

@@ -4,6 +4,7 @@ Only the autosomes are used, because everybody has two copies of those.
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,42 +19,21 @@ from genofeat.operators.encode import spell_calls
 from genofeat.operators.relational import broadcast_if_small, lookup_join
 
 
+@dataclass(frozen=True)
 class AlleleCounts:
-    """Carriers and allele copies of every variant in each group of a label, from one pass over the calls.
-
-    ``groups`` names the codes of the label column ``target`` that count. A group's members are its
-    samples with any call. A member's dose of a variant is the most copies that any of its rows has.
-    """
+    """``(word, group, carriers, allele_count)`` rows, and the name and size of each group of the label ``target``."""
 
-    def __init__(self, calls: DataFrame, labels: DataFrame, target: str, groups: Sequence[str]):
-        self._target, self._groups = target, tuple(groups)
-        members = labels.select("sample_name", F.col(target).cast("int").alias("group")).where(
-            F.col("group").between(0, len(groups) - 1)
-        )
-        # Every member also carries the null word, whose rows thereby hold the groups' sizes.
-        counts_as_word = (F.col("copies") > 0) & F.col("normal_contig").isin(*AUTOSOMES)
-        words = F.when(counts_as_word, F.array("word", F.lit(None))).otherwise(F.array(F.lit(None)))
-        doses = (
-            spell_calls(calls.where(F.col("sample_key").isNotNull()))
-            .select("sample_name", "copies", F.explode(words).alias("word"))
-            .groupBy("sample_name", "word")
-            .agg(F.max("copies").alias("dose"))
-        )
-        counts = runtime.checkpoint(
-            lookup_join(doses, broadcast_if_small(members), ["sample_name"])
-            .groupBy("word", "group")
-            .agg(F.count("*").alias("carriers"), F.sum("dose").alias("allele_count"))
-        )
-        sizes = dict(counts.where(F.col("word").isNull()).select("group", "carriers").collect())
-        self._sizes = [sizes.get(code, 0) for code in range(len(groups))]
-        self._counts = counts.where(F.col("word").isNotNull())
+    counts: DataFrame
+    target: str
+    groups: tuple[str, ...]
+    sizes: list[int]
 
     def frequencies(self) -> DataFrame:
         """A row per variant and group in which it occurs."""
         n_members = self._size_of("group")
-        return self._counts.select(
+        return self.counts.select(
             "word",
-            self._name_of("group").alias(self._target),
+            self._name_of("group").alias(self.target),
             n_members.alias("n_members"),
             "carriers",
             "allele_count",
@@ -71,7 +51,7 @@ class AlleleCounts:
         deficit = 1 - F.try_divide(heterozygous, expected)
         return self.frequencies().select(
             "word",
-            self._target,
+            self.target,
             (members - carriers).alias("no_copy"),
             heterozygous.alias("one_copy"),
             (alleles - carriers).alias("two_copies"),
@@ -84,7 +64,7 @@ class AlleleCounts:
         outside = self.frequencies().withColumns(
             {
                 "other_alleles": F.sum("allele_count").over(Window.partitionBy("word")) - F.col("allele_count"),
-                "other_members": F.greatest(sum(self._sizes) - F.col("n_members"), F.lit(1)),
+                "other_members": F.greatest(sum(self.sizes) - F.col("n_members"), F.lit(1)),
             }
         )
         # Within a group the differences share a denominator, so their numerators order them exactly.
@@ -92,8 +72,8 @@ class AlleleCounts:
             F.col("other_alleles"), F.col("n_members")
         )
         ranked = outside.select(
-            self._target,
-            F.row_number().over(Window.partitionBy(self._target).orderBy(excess.desc(), "word")).alias("marker_rank"),
+            self.target,
+            F.row_number().over(Window.partitionBy(self.target).orderBy(excess.desc(), "word")).alias("marker_rank"),
             "word",
             F.col("frequency").alias("frequency_inside"),
             (F.col("other_alleles") / (2 * F.col("other_members"))).alias("frequency_outside"),
@@ -106,10 +86,10 @@ class AlleleCounts:
         The sums for all pairs are products of the variants-by-groups frequency matrix with itself,
         which each task takes over its own variants.
         """
-        sizes = np.array(self._sizes)
+        sizes = np.array(self.sizes)
         group, count = F.col("group"), F.col("allele_count")
         alleles = (F.sum(F.when(group == code, count).otherwise(0)) for code in range(len(sizes)))
-        per_variant = self._counts.groupBy("word").agg(F.array(*alleles).alias("alleles")).select("alleles")
+        per_variant = self.counts.groupBy("word").agg(F.array(*alleles).alias("alleles")).select("alleles")
         no_variant = per_variant.sparkSession.range(1, numPartitions=1).select(F.lit([0] * len(sizes)).alias("alleles"))
         partial_sums = per_variant.union(no_variant).mapInArrow(
             lambda batches: _pair_sums(batches, sizes), "a long, b long, n long, between double, total double"
@@ -118,17 +98,45 @@ class AlleleCounts:
             F.sum("n").alias("n_variants"), F.try_divide(F.sum("between"), F.sum("total")).alias("fst")
         )
         return summed.select(
-            *(self._name_of(side).alias(f"{self._target}_{side}") for side in "ab"),
+            *(self._name_of(side).alias(f"{self.target}_{side}") for side in "ab"),
             *(self._size_of(side).alias(f"members_{side}") for side in "ab"),
             "n_variants",
             "fst",
         )
 
     def _name_of(self, code: str) -> Column:
-        return F.lit(list(self._groups))[F.col(code)]
+        return F.lit(list(self.groups))[F.col(code)]
 
     def _size_of(self, code: str) -> Column:
-        return F.lit(self._sizes)[F.col(code)].cast("long")
+        return F.lit(self.sizes)[F.col(code)].cast("long")
+
+
+def count_alleles(calls: DataFrame, labels: DataFrame, target: str, groups: Sequence[str]) -> AlleleCounts:
+    """Carriers and allele copies of every variant in each group of a label, from one pass over the calls.
+
+    ``groups`` names the codes of the label column ``target`` that count. A group's members are its
+    samples with any call. A member's dose of a variant is the most copies that any of its rows has.
+    """
+    members = labels.select("sample_name", F.col(target).cast("int").alias("group")).where(
+        F.col("group").between(0, len(groups) - 1)
+    )
+    # Every member also carries the null word, whose rows thereby hold the groups' sizes.
+    counts_as_word = (F.col("copies") > 0) & F.col("normal_contig").isin(*AUTOSOMES)
+    words = F.when(counts_as_word, F.array("word", F.lit(None))).otherwise(F.array(F.lit(None)))
+    doses = (
+        spell_calls(calls.where(F.col("sample_key").isNotNull()))
+        .select("sample_name", "copies", F.explode(words).alias("word"))
+        .groupBy("sample_name", "word")
+        .agg(F.max("copies").alias("dose"))
+    )
+    counts = runtime.checkpoint(
+        lookup_join(doses, broadcast_if_small(members), ["sample_name"])
+        .groupBy("word", "group")
+        .agg(F.count("*").alias("carriers"), F.sum("dose").alias("allele_count"))
+    )
+    found = dict(counts.where(F.col("word").isNull()).select("group", "carriers").collect())
+    sizes = [found.get(code, 0) for code in range(len(groups))]
+    return AlleleCounts(counts.where(F.col("word").isNotNull()), target, tuple(groups), sizes)
 
 
 def _pair_sums(batches: Iterator[pa.RecordBatch], members: np.ndarray) -> Iterator[pa.RecordBatch]:

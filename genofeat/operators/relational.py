@@ -16,9 +16,9 @@ ROW_NUMBER_BITS = 33
 BYTES_PER_FIELD, HASH_TABLE_BYTES_PER_ROW = 16, 64
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of frames that have the same columns."""
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], fill: bool = False) -> DataFrame:
+    """All rows of frames that have the same columns; with ``fill``, those that a frame lacks are null."""
+    return reduce(lambda stacked, frame: stacked.unionByName(frame, allowMissingColumns=fill), frames)
 
 
 def constant_rows(spark: SparkSession, name: str, values: Sequence) -> DataFrame:

@@ -10,7 +10,7 @@ from genofeat.learning.admixture import admixture
 from genofeat.learning.clusters import cluster_records
 from genofeat.learning.components import principal_axes
 from genofeat.learning.markers import marker_panel, with_presence
-from genofeat.operators.frequencies import AlleleCounts
+from genofeat.operators.frequencies import AlleleCounts, count_alleles
 from genofeat.operators.metadata import named_sample_labels
 from genofeat.plans.sql_views import over_views
 from genofeat.sources.data_folder import DataFolder
@@ -19,7 +19,7 @@ COMPONENTS = ("pc1", "pc2", "pc3", "pc4")
 
 
 def _ancestry_counts(data: DataFolder) -> AlleleCounts:
-    return AlleleCounts(data.calls(PANEL), named_sample_labels(data.metadata(PANEL)), "super_population", ANCESTRIES)
+    return count_alleles(data.calls(PANEL), named_sample_labels(data.metadata(PANEL)), "super_population", ANCESTRIES)
 
 
 def allele_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ INFORMATIVE_MARKERS_SQL = over_views("""
 def population_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genetic distance between every two populations, which shows what a classifier can separate."""
     data = DataFolder(spark, data_dir)
-    return AlleleCounts(data.calls(PANEL), data.labels(PANEL), "population", POPULATIONS).distances()
+    return count_alleles(data.calls(PANEL), data.labels(PANEL), "population", POPULATIONS).distances()
 
 
 POPULATION_DISTANCES_SQL = over_views("""

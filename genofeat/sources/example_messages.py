@@ -8,6 +8,7 @@ batch at once; only the few headers of each bag are handled one by one.
 import struct
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -33,10 +34,11 @@ ARROW_TYPES = {BYTES_LIST: pa.string(), FLOAT_LIST: pa.float32(), INT64_LIST: pa
 def serialise(records: pa.RecordBatch) -> list[bytes]:
     """One message per record. Bags of one name are joined; nulls and empty bags are left out."""
     singles = records.drop_columns("features").to_pylist()
-    messages = []
+    messages, header = [], cache(_entry_header)
     for values, bags in zip(singles, _packed_bags(records["features"]), strict=True):
-        entries = [_single_entry(name, value) for name, value in values.items() if value is not None]
-        entries += [_entry(name, INT64_LIST, packed) for name, packed in bags.items()]
+        lists = [(name, *_single_list(value)) for name, value in values.items() if value is not None]
+        lists += [(name, INT64_LIST, packed) for name, packed in bags.items()]
+        entries = (header(name, kind, len(content)) + content for name, kind, content in lists)
         messages.append(_delimited(CONTENT, b"".join(entries)))
     return messages
 
@@ -65,12 +67,13 @@ def parse(messages: Sequence[bytes], schema: StructType = RECORDS) -> dict[str,
     return columns | {"features": pa.ListArray.from_arrays(pa.array(bag_offsets, pa.int32()), bags)}
 
 
-def _single_entry(name: str, value: str | float | int) -> bytes:
+def _single_list(value: str | float | int) -> tuple[int, bytes]:
+    """The kind and the content of the list that holds only this value."""
     if isinstance(value, str):
-        return _entry(name, BYTES_LIST, value.encode())
+        return BYTES_LIST, value.encode()
     if isinstance(value, float):
-        return _entry(name, FLOAT_LIST, struct.pack("<f", value))
-    return _entry(name, INT64_LIST, _varint(value))
+        return FLOAT_LIST, struct.pack("<f", value)
+    return INT64_LIST, _varint(value)
 
 
 def _single_value(kind: int, values: list[bytes]) -> str | float | int | None:
@@ -149,13 +152,21 @@ def _read_varint(data: bytes, place: int) -> tuple[int, int]:
     return (number | data[place] << shift) % 2**64, place + 1
 
 
+def _field_header(field: int, length: int) -> bytes:
+    return bytes([field << 3 | DELIMITED]) + _varint(length)
+
+
 def _delimited(field: int, content: bytes) -> bytes:
-    return bytes([field << 3 | DELIMITED]) + _varint(len(content)) + content
+    return _field_header(field, len(content)) + content
 
 
-def _entry(name: str, kind: int, content: bytes) -> bytes:
-    value = _delimited(kind, _delimited(CONTENT, content))
-    return _delimited(CONTENT, _delimited(ENTRY_NAME, name.encode()) + _delimited(ENTRY_VALUE, value))
+def _entry_header(name: str, kind: int, length: int) -> bytes:
+    """All of an entry that comes before the ``length`` bytes of its list's content."""
+    header = b""
+    for field in (CONTENT, kind, ENTRY_VALUE):
+        header = _field_header(field, len(header) + length) + header
+    header = _delimited(ENTRY_NAME, name.encode()) + header
+    return _field_header(CONTENT, len(header) + length) + header
 
 
 def _fields(message: bytes) -> list[tuple[int, bytes]]:

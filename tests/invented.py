@@ -51,7 +51,7 @@ def record(record_id: int, bags: dict[str, list[int]], label: int = 0, **others)
     } | others
 
 
-def separable_records(count: int, n_classes: int = 3) -> list[dict]:
+def separable_records(count: int, n_classes: int = 3, features=("variants_1", "variants_2")) -> list[dict]:
     """Records whose class shows in which range most of their ids lie."""
     choose = random.Random(7)
     return [
@@ -59,7 +59,7 @@ def separable_records(count: int, n_classes: int = 3) -> list[dict]:
             number,
             {
                 feature: [20 * (number % n_classes) + word for word in choose.sample(range(24), 12)]
-                for feature in ("variants_1", "variants_2")
+                for feature in features
             },
             number % n_classes,
         )
@@ -67,6 +67,22 @@ def separable_records(count: int, n_classes: int = 3) -> list[dict]:
     ]
 
 
+def learnable_tables() -> dict[str, list[dict]]:
+    """Two cohorts of two classes that are easy to tell apart, among odd records of no class."""
+    records = separable_records(80, n_classes=2, features=("variants_1", "variants_X"))
+    panel, validation = records[:60], [row | {"cohort": "diversity"} for row in records[60:]]
+    odd = [
+        record(1_000 + number, {}, -1, features=row["features"])
+        for number, row in enumerate(awkward_tables()["stored_examples"][:20])
+    ]
+    samples = [
+        {"row_id": row["record_id"], "id_from_vcf": row["sample_name"]}
+        | {"geo_region": ("Africa", "America")[row["super_population"]]}
+        for row in validation
+    ]
+    return {"stored_examples": panel + validation + odd, "diversity_samples": samples}
+
+
 def frame(spark, rows: list[dict], schema):
     """The rows as a DataFrame; fields that the schema lacks are left out."""
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)

@@ -70,7 +70,7 @@ def test_bags_of_flat_calls(spark, data_dir):
 
 
 def test_bags_that_are_packed_in_many_pieces_come_out_the_same(spark, awkward_dir, settings, monkeypatch):
-    monkeypatch.setattr("genofeat.operators.encode.BYTES_PER_PACKING", 1)
+    monkeypatch.setattr("genofeat.operators.partial_bags.BYTES_PER_PACKING", 1)
     data = DataFolder(spark, awkward_dir)
     with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
         found = rows_of(encode_records(data.table("variant_calls"), data.labels(PANEL)))

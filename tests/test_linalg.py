@@ -11,6 +11,7 @@ from genofeat.functions.vectors import BUCKET_VECTOR
 from genofeat.linalg import blocks, sums
 from genofeat.linalg.batches import keyed_noise
 from genofeat.linalg.matrix import MATRIX_ROWS, BroadcastMatrix, PartitionedMatrix, load_matrix
+from tests.compare import executed_plan
 from tests.invented import frame
 
 GENERATOR = np.random.default_rng(0)
@@ -61,6 +62,10 @@ def test_multiply(matrix, records):
     assert dense(matrix.multiply(records, "out", np.tanh), "number", "out") == pytest.approx(np.tanh(INPUTS @ WEIGHTS))
 
 
+def test_a_matrix_is_never_broadcast_by_a_join(matrix, records):
+    assert "BroadcastHashJoin" not in executed_plan(matrix.multiply(records, "out", np.asarray))
+
+
 def test_multiply_by_segments(matrix, records):
     expected = np.hstack([INPUTS[:, start : start + 4] @ WEIGHTS[start : start + 4] for start in (0, 4, 8)])
     products = matrix.multiply(records, "out", np.asarray, segments=3, segment_size=4)
@@ -87,6 +92,13 @@ def test_map_and_total(matrix):
     assert total == pytest.approx(WEIGHTS[KEYS].T @ (WEIGHTS[KEYS, 0] + KEYS))
 
 
+def test_size_estimates_do_not_run_away_over_many_iterations(matrix):
+    for _ in range(6):
+        matrix = matrix.map(lambda _, rows, same: (rows + same) / 2, 3, matrix)
+    assert int(str(matrix.frame()._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 10**12
+    assert dense(matrix.frame(), "key", "row") == pytest.approx(WEIGHTS[KEYS])
+
+
 def test_a_result_takes_the_form_that_its_own_size_allows(spark, settings):
     with settings({"spark.genofeat.maxBroadcastBytes": "200"}):
         small = BroadcastMatrix(spark, KEYS, WEIGHTS[KEYS])

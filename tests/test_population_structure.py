@@ -96,8 +96,8 @@ def test_more_markers_than_can_be_broadcast(spark, tmp_path, no_broadcasts):
         check_clusters(spark, folder)
 
 
-@pytest.mark.parametrize("in_blocks", [False, True])
-def test_admixture(spark, data_dir, no_broadcasts, monkeypatch, in_blocks):
+@pytest.mark.parametrize("in_pieces", [False, True])
+def test_admixture(spark, data_dir, no_broadcasts, monkeypatch, in_pieces):
     records, held, in_panel = stored(data_dir)
     labels = np.array([record["super_population"] for record in records])
     classes = [held[in_panel & (labels == code)] for code in range(5)]
@@ -108,8 +108,8 @@ def test_admixture(spark, data_dir, no_broadcasts, monkeypatch, in_blocks):
         joint = shares[:, None] * likelihoods
         shares = (joint / joint.sum(axis=2, keepdims=True)).mean(axis=1)
 
-    if in_blocks:
-        monkeypatch.setattr(admixture, "MARKERS_PER_BLOCK", held.shape[1] // 3)
-    with no_broadcasts() if in_blocks else nullcontext():
+    if in_pieces:
+        monkeypatch.setattr(admixture, "MARKERS_PER_PIECE", held.shape[1] // 3)
+    with no_broadcasts() if in_pieces else nullcontext():
         found = columns_of(populations.admixture_proportions(spark, data_dir), "afr", "amr", "eas", "eur", "sas")
     assert found == pytest.approx(shares, rel=1e-9)

@@ -37,6 +37,11 @@ def sets(spark):
     return split_by_shard(invented.frame(spark, invented.separable_records(60), schemas.STORED_RECORDS).coalesce(2))
 
 
+@pytest.fixture(scope="module")
+def learnable_dir(tmp_path_factory):
+    return invented.write_folder(tmp_path_factory.mktemp("learnable"), invented.learnable_tables())
+
+
 def accuracy(predictions: list[dict], n_classes: int) -> float:
     for row in predictions:
         assert len(row["probabilities"]) == n_classes
@@ -59,8 +64,8 @@ def panel_sets(data_dir: str) -> tuple[list[dict], list[dict]]:
         (training.train_embedding_network, 5, 0.8),
     ],
 )
-def test_held_out_accuracy(spark, medium_dir, awkward_dir, plan, n_classes, least):
-    for folder, bar in ((medium_dir, least), (awkward_dir, 0)):
+def test_held_out_accuracy(spark, medium_dir, awkward_dir, learnable_dir, plan, n_classes, least):
+    for folder, bar in ((medium_dir, least), (awkward_dir, 0), (learnable_dir, 1)):
         predictions = rows_of(plan(spark, folder))
         held_out = panel_sets(folder)[1]
         assert sorted(row["record_id"] for row in predictions) == sorted(row["record_id"] for row in held_out)
@@ -77,6 +82,24 @@ def test_the_model_carries_over_to_the_validation_cohort(spark, medium_dir):
     assert accuracy(predictions, 5) >= 0.8
 
 
+def test_easy_classes_carry_over_and_are_tuned_for_despite_odd_records(spark, learnable_dir):
+    predictions = rows_of(training.train_separate_eval_job(spark, learnable_dir))
+    assert (len(predictions), accuracy(predictions, 5)) == (20, 1)
+    best = training.tune_learning_rate_job(spark, learnable_dir).where("is_best").first()
+    assert (best.eval_records, best.correct) == (16, 12)
+
+
+def test_the_same_rate_suits_bags_that_are_mostly_shared_and_far_larger(spark):
+    records = invented.separable_records(30)
+    for entry in (entry for record in records for entry in record["features"]):
+        entry["word_ids"] = 10 * entry["word_ids"] + 40 * list(range(100))
+    schedule = replace(FULL_BATCH, steps=10)
+    with prepared(invented.frame(spark, records, schemas.STORED_RECORDS), None, TINY, schedule) as examples:
+        start = descent.at_rest(descent.random_network(TINY, examples))
+        losses = [measurement.train_loss for _, measurement in descent.descend(start, examples, schedule)]
+    assert losses == sorted(losses, reverse=True)
+
+
 def test_resumed_losses_equal_an_uninterrupted_dense_descent(spark, data_dir):
     network = DenseNetwork(table_rows(data_dir, "model_weights"))
     learn, held_out = (
