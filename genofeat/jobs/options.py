@@ -1,4 +1,7 @@
-"""Command-line options that several jobs share."""
+"""Command-line options that several jobs share.
+
+Each ``add_X`` declares a group of options, and ``X_from`` builds what the parsed values describe.
+"""
 
 from argparse import ArgumentParser, ArgumentTypeError, BooleanOptionalAction, Namespace
 

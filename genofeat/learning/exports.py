@@ -5,8 +5,10 @@ row per feature and bucket, ``hidden`` per feature and component, ``logits`` per
 the two biases one each. Absent rows and absent or null numbers are zeros.
 """
 
+import logging
 from dataclasses import asdict, replace
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,8 @@ from genofeat.sources.versions import Version, VersionedFolder, read_version
 
 EXPORTS_TO_KEEP = 5
 
+log = logging.getLogger(__name__)
+
 
 def network_from_weights(weights: DataFrame, architecture: Architecture) -> Network:
     """The network in a weights table. Rows that have no place in the architecture are ignored."""
@@ -68,8 +72,14 @@ def export_folder(spark: SparkSession, job_dir: str) -> VersionedFolder:
 
 
 def export_model(network: Network, exports: VersionedFolder, **details) -> str:
-    """Save the network with its architecture and any further ``details``; returns the new folder."""
-    return _save(exports, {"weights": weights_table(network)}, network.architecture, details).path
+    """Save the network with its architecture and any further ``details``; returns the new folder.
+
+    Exports beyond the newest five are removed if this run made them, and otherwise named in the log.
+    """
+    version = _save(exports, {"weights": weights_table(network)}, network.architecture, details)
+    for surplus in islice(exports.newest_first(), EXPORTS_TO_KEEP, None):
+        log.warning("%s is no longer among the newest exports and can be deleted", surplus.path)
+    return version.path
 
 
 def load_model(spark: SparkSession, path: str) -> Network:

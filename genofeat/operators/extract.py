@@ -31,7 +31,7 @@ def extraction_outcomes(sites: DataFrame, cohort: Cohort) -> DataFrame:
         .when(~genotypes.is_carried(), "no_word")
         .otherwise("encoded")
     )
-    return _with_calls(_variants(sites)).select(F.lit(cohort.name).alias("cohort"), outcome.alias("outcome"))
+    return _with_calls(_variants(sites)).select(outcome.alias("outcome"))
 
 
 def restrict_to_known_sites(calls: DataFrame, panel_sites: DataFrame, contig_prefix: str | None = "chr") -> DataFrame:

@@ -9,7 +9,7 @@ from genofeat import schemas
 from genofeat.cohorts import Cohort
 from genofeat.functions.labels import NO_METADATA, REGION_ANCESTRIES, UNKNOWN_CODE, label_columns, translated
 from genofeat.functions.words import spelled
-from genofeat.operators.relational import latest_per_key, lookup_join
+from genofeat.operators.relational import latest_per_key, lookup_join, union_all
 
 LOAD_ORDER = "row_id"
 
@@ -60,14 +60,14 @@ def attach_labels(rows: DataFrame, labels: DataFrame, one_row_each: bool = False
 
 def coverage(sites: DataFrame, samples: DataFrame, cohort: Cohort) -> DataFrame:
     """For each name in either of a cohort's tables, how much each holds on it and whether that is sound."""
-    called = (
-        sites.select(F.explode("calls.call_set_name").alias("name"))
-        .groupBy(spelled("name").alias("sample_name"))
-        .agg(F.count("*").alias("n_calls"))
-    )
+    called = sites.select(F.explode("calls.call_set_name").alias("name"))
     versions = samples.groupBy(*samples.drop(LOAD_ORDER).columns).agg(F.count("*").alias("_rows"))
-    listed = versions.groupBy(spelled(cohort.metadata_columns["sample_key"]).alias("sample_name")).agg(
-        F.sum("_rows").alias("metadata_rows"), F.count("*").alias("metadata_versions")
+    listed = versions.select(F.col(cohort.metadata_columns["sample_key"]).alias("name"), "_rows")
+    by_name = union_all([called, listed], fill=True).groupBy(spelled("name").alias("sample_name"))
+    counted = by_name.agg(
+        F.count_if(F.col("_rows").isNull()).alias("n_calls"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("metadata_rows"),
+        F.count("_rows").alias("metadata_versions"),
     )
     status = (
         F.when(F.col("metadata_rows") == 0, "no_metadata")
@@ -75,5 +75,4 @@ def coverage(sites: DataFrame, samples: DataFrame, cohort: Cohort) -> DataFrame:
         .when(F.col("metadata_versions") > 1, "conflicting")
         .otherwise("ok")
     )
-    both = called.join(listed, "sample_name", "full").fillna(0)
-    return both.select(F.lit(cohort.name).alias("cohort"), *both.columns, status.alias("status"))
+    return counted.withColumn("status", status)

@@ -7,7 +7,6 @@ from genofeat.functions.words import AUTOSOME_FEATURES
 from genofeat.jobs.validate import validate
 from genofeat.operators import call_quality, cohort_comparison, metadata
 from genofeat.operators.extract import extraction_outcomes
-from genofeat.operators.relational import union_all
 from genofeat.plans.sql_views import over_views
 from genofeat.runtime import work_folder
 from genofeat.sources.data_folder import DataFolder
@@ -37,8 +36,8 @@ VALIDATE_FLAT_CALLS_SQL = """
 def call_filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pairs of a call and an alternate each extraction rule removes in each cohort."""
     data = DataFolder(spark, data_dir)
-    outcomes = (extraction_outcomes(data.table(cohort.variants_table), cohort) for cohort in COHORTS.values())
-    return cohort_comparison.filter_funnel(union_all(outcomes))
+    outcomes = data.by_cohort(lambda cohort: extraction_outcomes(data.table(cohort.variants_table), cohort))
+    return cohort_comparison.filter_funnel(outcomes)
 
 
 CALL_FILTER_FUNNEL_SQL = over_views("""
@@ -54,9 +53,8 @@ CALL_FILTER_FUNNEL_SQL = over_views("""
 def metadata_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample name, with whether it lacks metadata, lacks calls or has conflicting metadata."""
     data = DataFolder(spark, data_dir)
-    return union_all(
-        metadata.coverage(data.table(cohort.variants_table), data.table(cohort.samples_table), cohort)
-        for cohort in COHORTS.values()
+    return data.by_cohort(
+        lambda cohort: metadata.coverage(data.table(cohort.variants_table), data.table(cohort.samples_table), cohort)
     )
 
 
@@ -128,7 +126,8 @@ REPORTED_SEX_CHECK_SQL = over_views("""
 
 def cohort_variant_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of variants in each combination of the four cohorts."""
-    calls = DataFolder(spark, data_dir).calls_by_cohort(*COHORTS.values())
+    data = DataFolder(spark, data_dir)
+    calls = data.by_cohort(data.calls)
     return cohort_comparison.variant_overlap(calls, list(COHORTS))
 
 
@@ -142,7 +141,7 @@ COHORT_VARIANT_OVERLAP_SQL = over_views("""
 def training_site_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each sample to be scored, how much of its autosomal variation the training cohort has shown."""
     data = DataFolder(spark, data_dir)
-    calls = data.calls_by_cohort(*SCORED_COHORTS)
+    calls = data.by_cohort(data.calls, SCORED_COHORTS)
     return cohort_comparison.training_coverage(calls, data.calls(PANEL), AUTOSOME_FEATURES)
 
 
@@ -156,7 +155,8 @@ TRAINING_SITE_COVERAGE_SQL = over_views("""
 
 def batch_effect_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variants common in a cohort but nearly absent from the training cohort, or the reverse."""
-    calls = DataFolder(spark, data_dir).calls_by_cohort(*COHORTS.values())
+    data = DataFolder(spark, data_dir)
+    calls = data.by_cohort(data.calls)
     return cohort_comparison.batch_effects(calls, PANEL.name, [cohort.name for cohort in SCORED_COHORTS])
 
 

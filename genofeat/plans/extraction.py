@@ -1,14 +1,12 @@
 """Bringing the cohorts' variants and metadata into one flat shape."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from genofeat.cohorts import BIOBANK, COHORTS, DIVERSITY, PANEL, VOLUNTEER, Cohort
+from genofeat.cohorts import BIOBANK, DIVERSITY, PANEL, VOLUNTEER, Cohort
 from genofeat.functions import genotypes
 from genofeat.jobs.nest import nest
 from genofeat.operators.extract import extract_calls, restrict_to_known_sites
 from genofeat.operators.metadata import named_sample_labels, remap_regions
-from genofeat.operators.relational import union_all
 from genofeat.plans.sql_views import over_views
 from genofeat.runtime import work_folder
 from genofeat.sources.data_folder import DataFolder
@@ -95,7 +93,7 @@ NEST_CALLS_BY_SITE_SQL = over_views("""
 def sample_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current labels of every sample of the four cohorts, as codes and as text."""
     data = DataFolder(spark, data_dir)
-    return union_all(data.labels(cohort).select(F.lit(name).alias("cohort"), "*") for name, cohort in COHORTS.items())
+    return data.by_cohort(data.labels)
 
 
 SAMPLE_METADATA_SQL = over_views("SELECT * FROM sample_labels")

@@ -1,12 +1,14 @@
 """A folder with the cohorts' tables, each stored as ``NAME.parquet``; see :data:`genofeat.schemas.TABLES`."""
 
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genofeat import runtime, schemas
-from genofeat.cohorts import Cohort
+from genofeat.cohorts import COHORTS, Cohort
 from genofeat.operators.extract import extract_for_encoding
 from genofeat.operators.metadata import sample_labels
 from genofeat.operators.relational import union_all
@@ -32,9 +34,14 @@ class DataFolder:
         """The cohort's trusted calls, flat and ready to be turned into words."""
         return extract_for_encoding(self.table(cohort.variants_table), cohort)
 
-    def calls_by_cohort(self, *cohorts: Cohort) -> DataFrame:
-        """The trusted calls of several cohorts, with a ``cohort`` column."""
-        return union_all(self.calls(cohort).withColumn("cohort", F.lit(cohort.name)) for cohort in cohorts)
+    def by_cohort(self, rows_of: Callable[[Cohort], DataFrame], cohorts: Iterable[Cohort] | None = None) -> DataFrame:
+        """The rows of some or all cohorts together, after a ``cohort`` column. Their tables are opened at once."""
+
+        def marked(cohort: Cohort) -> DataFrame:
+            return rows_of(cohort).select(F.lit(cohort.name).alias("cohort"), "*")
+
+        openings = [partial(marked, cohort) for cohort in cohorts or COHORTS.values()]
+        return union_all(runtime.run_concurrently(self.spark, openings))
 
     def metadata(self, cohort: Cohort) -> DataFrame:
         """The cohort's sample table with the four metadata fields."""

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from genofeat import schemas
 from genofeat.streaming.job import FILES_PER_BATCH, StreamJob
 
+MIN_ROWS_PER_TASK = 50_000
+
 
 def backfill(job: StreamJob, history: str, min_batches: int = 3) -> DataFrame:
     """Stream the whole Parquet table at ``history`` into ``job`` in several batches, and return the result.
@@ -19,11 +21,17 @@ def backfill(job: StreamJob, history: str, min_batches: int = 3) -> DataFrame:
     n_files = len(table.inputFiles())
     if n_files < min_batches:
         history = f"{job.folder}/history"
-        rows_per_file = math.ceil(table.count() / min_batches)
-        table.select(*job.schema.names).write.option("maxRecordsPerFile", rows_per_file).parquet(history)
-        n_files = len(job.spark.read.schema(job.schema).parquet(history).inputFiles())
+        n_files = _copy_in_pieces(table.select(*job.schema.names), history, min_batches)
 
     files_per_batch = min(math.ceil(n_files / min_batches), FILES_PER_BATCH)
     job.take_one_batch(history, files_per_batch)
     job.start(history, files_per_batch).awaitTermination()
     return job.result()
+
+
+def _copy_in_pieces(table: DataFrame, folder: str, n_batches: int) -> int:
+    """Copy the rows unchanged into enough files for the batches and their tasks; returns how many."""
+    spark, rows_per_batch = table.sparkSession, table.count() / n_batches
+    tasks = min(max(rows_per_batch // MIN_ROWS_PER_TASK, 1), spark.sparkContext.defaultParallelism)
+    table.write.option("maxRecordsPerFile", math.ceil(rows_per_batch / tasks)).parquet(folder)
+    return len(spark.read.schema(table.schema).parquet(folder).inputFiles())

@@ -229,9 +229,12 @@ def test_classes_that_training_lacks_keep_their_place(sets, tmp_path, seen):
     assert accuracy([row for row in predictions if row["label"] in seen], 3) == 1
 
 
-def test_a_run_keeps_its_five_newest_exports(sets, tmp_path):
+def test_a_run_keeps_its_five_newest_exports_and_names_the_surplus_of_others(sets, tmp_path, caplog):
     fit(sets[0], TINY, str(tmp_path), replace(FULL_BATCH, steps=7, checkpoint_every=1))
     assert [int(path.name[:8]) for path in sorted((tmp_path / "export").iterdir())] == [3, 4, 5, 6, 7]
+    fit(sets[0], TINY, str(tmp_path))
+    (warning,) = (message for message in caplog.messages if "can be deleted" in message)
+    assert str(min((tmp_path / "export").iterdir())) in warning
 
 
 def test_loading_needs_a_complete_export(spark, tmp_path):
