@@ -1,8 +1,10 @@
 """DataFrame helpers that the corpus operators share."""
 
+import pickle
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +43,11 @@ def unstow(rows: DataFrame, *results: str) -> DataFrame:
     return rows.select(*(F.col("row")[name].alias(name) for name in own), *results)
 
 
+def share(spark: SparkSession, value) -> Broadcast:
+    """Broadcast an object of bounded size together with its classes, so that executors need no copy of this package."""
+    return spark.sparkContext.broadcast(_ByValue(value))
+
+
 def settle(frame: DataFrame) -> DataFrame:
     """Checkpoint ``frame`` in the shared folder and free the shuffle files that led to it."""
     with _freeing_shuffles(frame.sparkSession):
@@ -80,6 +87,14 @@ class Scratch:
         next(folder for written, folder in self._tables if written is table).remove()
 
 
+class _ByValue:
+    def __init__(self, value):
+        self._value = value
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)

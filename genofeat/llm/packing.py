@@ -54,7 +54,7 @@ def pack_documents(
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be positive")
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer))
+    encoder = frames.share(docs.sparkSession, Encoder(tokenizer))
     pools = _deal_into_pools(docs, F.lit(0) if phase is None else phase, pool_bytes)
     pack = partial(_pack_pools, encoder, end_id, sequence_length)
     return pools.sortWithinPartitions("pool", "doc_id", "text").mapInArrow(pack, PIECE_FIELDS)

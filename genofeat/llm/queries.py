@@ -1,25 +1,30 @@
 """Each corpus operator applied to a whole table of a data folder, with a compact report as its result."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genofeat import runtime
 from genofeat.llm import frames
 from genofeat.llm.curriculum import annealed_schedule, plan_curriculum, training_order
+from genofeat.llm.embedding_dedup import near_duplicate_vectors
+from genofeat.llm.language_model import score_documents, train_language_model
+from genofeat.llm.minhash import near_duplicates
+from genofeat.llm.neighbour_search import nearest_neighbours
 from genofeat.llm.packing import pack_documents
+from genofeat.llm.quality import fit_quality_model, score_quality
+from genofeat.llm.repeats import remove_repeats
+from genofeat.llm.tables import read_documents, read_table
 from genofeat.llm.token_counts import count_tokens
 from genofeat.llm.token_store import read_token_store, write_token_store
 from genofeat.llm.tokenizing import tokenizer_file
-from genofeat.sources import files
 
 TOKENIZER = "word_bpe_49k.json"
 CONTEXT_LIMIT = 2048
-MIN_BYTES_PER_TASK, MAX_BYTES_PER_TASK = 2**20, 2**24
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is too long for a context of 2,048 tokens."""
-    counted = count_tokens(_documents(spark, data_dir), tokenizer_file(TOKENIZER))
+    counted = count_tokens(read_documents(spark, data_dir), tokenizer_file(TOKENIZER))
     n_bytes = F.octet_length(frames.text()).cast("long").alias("n_bytes")
     return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > CONTEXT_LIMIT).alias("over_limit"))
 
@@ -27,13 +32,21 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as a token store, each ended by id 1; report each one's place and checksum as read back."""
     store = runtime.work_folder(spark, "tokens")
-    write_token_store(_table(spark, data_dir, "documents"), store, tokenizer_file(TOKENIZER), end_id=1)
+    write_token_store(read_table(spark, data_dir, "documents"), store, tokenizer_file(TOKENIZER), end_id=1)
     return read_token_store(spark, store).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and predicted label; the labels of a third are held out of training."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(1, of=3)
+    model = fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a curriculum with mean source weights 1, 2, 3, ... takes of each document, and when first."""
-    docs = _documents(spark, data_dir)
+    docs = read_documents(spark, data_dir)
     plan = plan_curriculum(docs, annealed_schedule(docs))
     plan = frames.settle(plan.select(frames.identity(), "doc_id", "size", "source_size", "target", "positions"))
     mix = frames.settle(training_order(plan.select("doc", "doc_id", "size", "positions")))
@@ -42,23 +55,50 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("doc_id", "size", "source_size", "target", "taken", "first_position")
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, by a Jaccard similarity of 0.8 on pairs of words."""
+    return near_duplicates(read_documents(spark, data_dir), shingle_words=2, threshold=0.8)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products with other rows, for every embedding whose id is divisible by 20."""
+    return nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under the recurrent and a unigram model; a seventh is held out of training."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(2, of=7)
+    model = train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.lexicon.n_tokens).cast("long").alias("train_tokens")
+    return score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's number of links and its group, by a cosine of 0.95."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.95)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in strings of 200 bytes that occur twice, and a digest of the rest."""
+    n_bytes = F.octet_length(frames.text()).cast("long")
+    return remove_repeats(read_documents(spark, data_dir).select("doc_id", "text"), min_bytes=200).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document, ended by id 2, lies in sequences of 4,096 tokens, with its checksum."""
-    pieces = pack_documents(_table(spark, data_dir, "documents"), tokenizer_file(TOKENIZER), end_id=2)
+    pieces = pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file(TOKENIZER), end_id=2)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
-def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents. A small table in very few files, which would leave most cores idle, is dealt out to them."""
-    docs, cores = _table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
-    if 2 * len(docs.inputFiles()) > cores:
-        return docs
-    n_bytes = files.size_of(spark, f"{data_dir}/documents.parquet")
-    if not 2 * MIN_BYTES_PER_TASK <= n_bytes <= cores * MAX_BYTES_PER_TASK:
-        return docs
-    return docs.repartition(min(cores, n_bytes // MIN_BYTES_PER_TASK), "doc_id")
+def _in_fold(remainder: int, of: int) -> Column:
+    """Whether the checksum of ``doc_id`` as text leaves this remainder; never for a null id."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(remainder)

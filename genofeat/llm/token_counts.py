@@ -30,9 +30,9 @@ def count_tokens(docs: DataFrame, tokenizer: str, table_size: int = 2**16, sampl
     Every row is counted on its own, repeated or not. A null or empty text has no tokens. Other
     columns pass unchanged, except that one named ``n_tokens`` is replaced.
     """
-    context = docs.sparkSession.sparkContext
-    encoder = context.broadcast(Encoder(tokenizer))
-    frequent = context.broadcast(frequent_lengths(docs, encoder, table_size, sample_docs))
+    spark = docs.sparkSession
+    encoder = frames.share(spark, Encoder(tokenizer))
+    frequent = frames.share(spark, frequent_lengths(docs, encoder, table_size, sample_docs))
 
     @F.arrow_udf("long")
     def n_tokens(column: pa.Array) -> pa.Array:

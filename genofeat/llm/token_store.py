@@ -42,7 +42,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int, s
     if files.exists(spark, path):
         raise FileExistsError(path)
     files.make_folder(spark, f"{path}/data")
-    encoder = spark.sparkContext.broadcast(Encoder(tokenizer))
+    encoder = frames.share(spark, Encoder(tokenizer))
     write = partial(_write_part, files.qualified(spark, f"{path}/data"), encoder, end_id, segment_tokens)
 
     ordered = docs.select(frames.doc_id(), frames.text()).repartitionByRange("doc_id")
