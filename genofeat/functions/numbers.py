@@ -22,10 +22,11 @@ def exact_product(value: Column, count: Column) -> Column:
     return value.cast("decimal(19,0)") * count.cast("decimal(18,0)")
 
 
-def exact_sum(value: Column) -> Column:
-    """The sum of up to 2**31 64-bit values, 0 for none. Their halves are added as integers, not as slow decimals."""
-    high, low = (F.sum(half).cast("decimal(19,0)") for half in (F.shiftright(value, 32), value.bitwiseAND(2**32 - 1)))
-    return F.coalesce(high * 2**32 + low, F.lit(0)).cast("decimal(38,0)")
+def exact_sum(values: Column) -> Column:
+    """The sum of an array of 64-bit values. Their halves are added as integers, not as slow decimals."""
+    high = F.aggregate(values, F.lit(0).cast("long"), lambda total, value: total + F.shiftright(value, 32))
+    low = F.aggregate(values, F.lit(0).cast("long"), lambda total, value: total + value.bitwiseAND(2**32 - 1))
+    return (high.cast("decimal(19,0)") * 2**32 + low.cast("decimal(19,0)")).cast("decimal(38,0)")
 
 
 def utc_hour(time: Column) -> Column:

@@ -4,6 +4,7 @@ Each ``add_X`` declares a group of options, and ``X_from`` builds what the parse
 """
 
 from argparse import ArgumentParser, ArgumentTypeError, BooleanOptionalAction, Namespace
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,7 @@ from genofeat.learning.network import Architecture
 from genofeat.operators.encode import Encoding
 from genofeat.operators.extract import extract_for_encoding, repeat_per_match, restrict_to_known_sites
 from genofeat.operators.splits import split_by_shard
-from genofeat.sources.records import FORMATS, RecordSink, read_records
+from genofeat.sources.records import FORMATS, SHARD_RULES, Reading, RecordSink, read_records
 from genofeat.sources.tables import map_columns, read_source
 
 SOURCE = "a Parquet path, csv:PATH, json:PATH, orc:PATH, table:NAME or a .sql file"
@@ -119,17 +120,33 @@ def architecture_from(args: Namespace) -> Architecture:
     return Architecture(layout_from(args), args.embedding_size, args.hidden_units, classes, args.target)
 
 
-def add_training(parser: ArgumentParser) -> None:
+def add_records(parser: ArgumentParser) -> None:
     parser.add_argument("--input", required=True, help=RECORD_SOURCE)
+    parser.add_argument("--id-field", default=Reading.id_field, help="the field that names a record's sample")
+    parser.add_argument("--gzip", action=BooleanOptionalAction, help="for record files; without it, each file tells")
+    parser.add_argument(
+        "--shard-by", choices=SHARD_RULES, default=Reading.shard_by, help="what numbers shards that are not stored"
+    )
+
+
+def records_from(
+    spark: SparkSession, args: Namespace, features: Sequence[str], target: str | None = None, path: str | None = None
+) -> DataFrame:
+    reading = Reading(args.id_field, target, tuple(features), args.gzip, args.shard_by)
+    return runtime.spread(read_records(spark, path or args.input, reading=reading), "record_id")
+
+
+def add_training(parser: ArgumentParser) -> None:
+    add_records(parser)
     parser.add_argument("--eval-input", help="evaluation records; without them, shards ending in 8 or 9 are held out")
     parser.add_argument("--job-dir", required=True, help="folder for exports, metrics, losses and checkpoints")
     parser.add_argument("--learning-rate", type=float, default=Schedule.learning_rate)
     parser.add_argument("--momentum", type=float, default=Schedule.momentum)
     parser.add_argument("--steps", type=int, default=Schedule.steps, help="the step at which training ends")
+    parser.add_argument("--epochs", type=int, help="instead, end after this many passes over the training records")
     parser.add_argument("--batch-size", type=int, default=Schedule.batch_size, help="0 for all records in every step")
     parser.add_argument("--evaluate-every", type=int, default=Schedule.evaluate_every)
     parser.add_argument("--checkpoint-every", type=int, default=Schedule.checkpoint_every, help="0 for no checkpoints")
-    parser.add_argument("--min-bucket-share", type=float, default=0, help="learn no buckets rarer than this")
     parser.add_argument("--seed", type=int, default=Schedule.seed)
 
 
@@ -141,13 +158,13 @@ def schedule_from(args: Namespace) -> Schedule:
         batch_size=args.batch_size or None,
         evaluate_every=args.evaluate_every,
         checkpoint_every=args.checkpoint_every or None,
-        min_bucket_share=args.min_bucket_share,
+        epochs=args.epochs,
         seed=args.seed,
     )
 
 
-def training_sets_from(spark: SparkSession, args: Namespace, target: str) -> tuple[DataFrame, DataFrame]:
+def training_sets_from(spark: SparkSession, args: Namespace, architecture: Architecture) -> tuple[DataFrame, DataFrame]:
     def records(path: str) -> DataFrame:
-        return runtime.spread(read_records(spark, path, {target: schemas.LONG}), "record_id")
+        return records_from(spark, args, architecture.layout.features, architecture.target, path)
 
     return (records(args.input), records(args.eval_input)) if args.eval_input else split_by_shard(records(args.input))

@@ -10,28 +10,27 @@ from genofeat.jobs import options
 from genofeat.learning.exports import load_model
 from genofeat.learning.network import Network, score
 from genofeat.sources import files
-from genofeat.sources.records import Written, read_records
+from genofeat.sources.records import Written
 
 
-def predict(records: DataFrame, network: Network, output: str, id_field: str = "sample_name") -> Written:
+def predict(records: DataFrame, network: Network, output: str) -> Written:
     """Write a line with ``key`` and ``probabilities`` per record to a new run folder.
 
     The returned rows have the scores in place of ``features``, beside the records' other columns.
     """
-    scored = score(schemas.checked(records, schemas.RECORDS, "records"), network)
+    scored = score(schemas.checked(records, schemas.BAGS, "records"), network)
     scored = runtime.checkpoint(scored.drop("log_probabilities"))
     folder = files.new_run_folder(records.sparkSession, output)
-    scored.select(F.col(id_field).cast("string").alias("key"), "probabilities").write.json(folder)
+    scored.select(F.col("sample_name").alias("key"), "probabilities").write.json(folder)
     return Written(folder, scored)
 
 
 def add_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("--model", required=True, help="an export, or a job folder for its newest export")
-    parser.add_argument("--input", required=True, help=options.RECORD_SOURCE)
+    options.add_records(parser)
     parser.add_argument("--output", required=True, help=options.OUTPUT)
-    parser.add_argument("--id-field", default="sample_name", help="the column that becomes each line's key")
 
 
 def run(spark: SparkSession, args: Namespace) -> str:
-    records = runtime.spread(read_records(spark, args.input, {args.id_field: schemas.TEXT}), "record_id")
-    return predict(records, load_model(spark, args.model), args.output, args.id_field).folder
+    network = load_model(spark, args.model)
+    return predict(options.records_from(spark, args, network.architecture.layout.features), network, args.output).folder

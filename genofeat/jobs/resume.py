@@ -4,8 +4,8 @@ from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from genofeat import schemas
 from genofeat.jobs import options
+from genofeat.jobs.train import checked_records
 from genofeat.learning import descent
 from genofeat.learning.examples import Schedule, prepared
 from genofeat.learning.exports import load_model
@@ -21,12 +21,11 @@ def resume_training(
     The start is the newest complete checkpoint in ``job_dir``, or ``saved`` if there is none.
     Records whose label is no class add no loss, but count towards the size of their batch.
     """
-    training = schemas.checked(training, schemas.RECORDS, "training records")
-    evaluation = schemas.checked(evaluation, schemas.RECORDS, "evaluation records")
     architecture, training_run = saved.architecture, TrainingRun(training.sparkSession, job_dir)
-    with prepared(training, evaluation, architecture, schedule) as examples:
-        start = training_run.resume(architecture, lambda: descent.with_buckets(saved, examples.training_buckets()))
-        return training_run.train(start, examples, schedule)[1]
+    sets = (checked_records(records, architecture) for records in (training, evaluation))
+    with prepared(*sets, architecture, schedule) as examples:
+        start = training_run.resume(architecture, lambda: descent.with_buckets(saved, examples.training.used_keys()))
+        return training_run.train(start, examples)[1]
 
 
 def add_arguments(parser: ArgumentParser) -> None:
@@ -36,5 +35,5 @@ def add_arguments(parser: ArgumentParser) -> None:
 
 def run(spark: SparkSession, args: Namespace) -> str:
     schedule, saved = options.schedule_from(args), load_model(spark, args.model)
-    sets = options.training_sets_from(spark, args, saved.architecture.target)
+    sets = options.training_sets_from(spark, args, saved.architecture)
     return resume_training(*sets, saved, args.job_dir, schedule)

@@ -1,17 +1,23 @@
 """Train without a step limit, evaluating checkpoints as they appear, until JOB_DIR/STOP exists."""
 
 from argparse import ArgumentParser, Namespace
+from collections.abc import Callable
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from genofeat import runtime
 from genofeat.jobs import options
-from genofeat.jobs.train import labelled
-from genofeat.learning import descent
-from genofeat.learning.continuous import ContinuousTraining, StopRule, read_evaluations
-from genofeat.learning.examples import Schedule, prepared
+from genofeat.jobs.train import checked_records, labelled
+from genofeat.learning import descent, exports
+from genofeat.learning.continuous import steps_per_round, train_one_round
+from genofeat.learning.examples import Schedule, vectorised
 from genofeat.learning.network import Architecture
-from genofeat.learning.runs import TrainingRun
-from genofeat.schemas import RECORDS, checked
+from genofeat.learning.runs import TrainingRun, read_evaluations
+from genofeat.operators.metrics import ALL_CLASSES
+from genofeat.sources import files
 
 DEFAULT_WORKERS = 5
 
@@ -23,27 +29,44 @@ def train_continuously(
     job_dir: str,
     schedule: Schedule,
     workers: int = DEFAULT_WORKERS,
-    should_stop: StopRule = lambda evaluations: False,
+    should_stop: Callable[[list[descent.Measurement]], bool] = lambda evaluations: False,
 ) -> DataFrame:
-    """Train from the newest checkpoint in ``job_dir``, or from scratch; returns the evaluations."""
-    if workers < 1 or not schedule.checkpoint_every:
-        raise ValueError("continuous training needs at least one worker, and checkpoints to evaluate")
-    spark, evaluation = training.sparkSession, checked(evaluation, RECORDS, "evaluation records")
+    """Train from the newest checkpoint in ``job_dir``, or from scratch; returns the overall evaluations.
+
+    The records are dealt out to at least ``workers`` workers. Each round ends in a checkpoint and its
+    evaluation, after which ``should_stop`` is asked with this attempt's evaluations so far.
+    """
+    if workers < 1:
+        raise ValueError("continuous training needs at least one worker")
+    spark, evaluations = training.sparkSession, []
     training_run = TrainingRun(spark, job_dir)
-    with prepared(labelled(training, architecture), evaluation, architecture, schedule) as examples:
+    shares = labelled(training, architecture).repartition(workers, "record_id").sortWithinPartitions("record_id")
+    with vectorised(shares, checked_records(evaluation, architecture), architecture, schedule) as examples:
         start = training_run.resume(architecture, lambda: descent.random_network(architecture, examples))
-        ContinuousTraining(training_run, examples, schedule, workers, start).train(should_stop)
-    return read_evaluations(spark, job_dir)
+        step, network = start.step, start.network
+        while not (should_stop(evaluations) or files.exists(spark, f"{job_dir}/STOP")):
+            network, loss = train_one_round(network, examples, step)
+            step += steps_per_round(examples)
+            save = partial(training_run.save, descent.at_rest(network, step))
+            _, result = runtime.run_concurrently(spark, [save, partial(descent.measure, network, examples.evaluation)])
+            evaluations.append(replace(result, train_loss=loss))
+            training_run.note_losses(step, evaluations[-1])
+            training_run.write_evaluation(step, evaluations[-1], architecture.classes)
+    exports.export_model(network, training_run.exports, step=step)
+
+    overall = read_evaluations(spark, job_dir).where(F.col("label") == ALL_CLASSES)
+    names = {"n_actual": "eval_records", "n_correct": "correct", "mean_loss": "eval_loss"}
+    return overall.withColumnsRenamed(names).select("step", *names.values(), "precision_at_1")
 
 
 def add_arguments(parser: ArgumentParser) -> None:
-    parser.add_argument("--workers", type=int, default=DEFAULT_WORKERS, help="batches in flight at a time")
+    parser.add_argument("--workers", type=int, default=DEFAULT_WORKERS, help="shares of the training records")
     options.add_training(parser)
     options.add_architecture(parser)
 
 
 def run(spark: SparkSession, args: Namespace) -> str:
     architecture, schedule = options.architecture_from(args), options.schedule_from(args)
-    sets = options.training_sets_from(spark, args, architecture.target)
+    sets = options.training_sets_from(spark, args, architecture)
     train_continuously(*sets, architecture, args.job_dir, schedule, args.workers)
     return args.job_dir

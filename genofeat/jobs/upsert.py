@@ -3,47 +3,64 @@
 from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from genofeat import runtime, schemas
 from genofeat.jobs import options
 from genofeat.operators.encode import Encoding, encode_records
 from genofeat.operators.metadata import sample_labels
-from genofeat.operators.revise import newest_records, newest_run_calls, upsert, upsert_report
+from genofeat.operators.revise import newest_records, newest_run_calls, upsert, upsert_report, with_digest
 from genofeat.sources.records import read_records
 from genofeat.sources.tables import read_source
-from genofeat.sources.versions import VersionedTable
+from genofeat.sources.versions import BucketedTable, VersionedFolder
 
+STORED = schemas.struct_of(schemas.RECORDS, n_words=schemas.LONG, id_sum=DecimalType(38, 0))
+DEFAULT_BUCKETS = 16
 
-def create_table(records: DataFrame, folder: str) -> VersionedTable:
-    """Start a table of full records with the newest stored record of each sample."""
-    table = VersionedTable(records.sparkSession, folder, schemas.RECORDS)
-    table.replace(newest_records(schemas.checked(records, schemas.RECORDS, "records")))
+
+def open_table(spark: SparkSession, folder: str, n_buckets: int = DEFAULT_BUCKETS) -> BucketedTable:
+    """The table of full records in ``folder``, bucketed by a hash of the name. An existing one keeps its buckets."""
+    versions = VersionedFolder(spark, folder)
+    current = versions.newest() or versions.add(lambda _: None, {"n_buckets": n_buckets})
+    return BucketedTable(spark, folder, STORED, F.pmod(F.xxhash64("sample_name"), F.lit(current.details["n_buckets"])))
+
+
+def create_table(records: DataFrame, folder: str, n_buckets: int = DEFAULT_BUCKETS) -> BucketedTable:
+    """Start that table with the newest stored record of each sample."""
+    table = open_table(records.sparkSession, folder, n_buckets)
+    table.replace(with_digest(newest_records(schemas.checked(records, schemas.RECORDS, "records"))))
     return table
 
 
-def merge_calls(table: VersionedTable, calls: DataFrame, metadata: DataFrame, encoding: Encoding) -> DataFrame:
+def merge_calls(table: BucketedTable, calls: DataFrame, metadata: DataFrame, encoding: Encoding) -> DataFrame:
     """Encode each sample's newest run, merge the records into the table, and report from the merged table.
 
-    The table changes all at once, and merging the same calls again leaves it as it is.
+    Only the buckets of the new records are rewritten. The table changes all at once, and merging the
+    same calls again leaves it as it is.
     """
     calls = newest_run_calls(schemas.checked(calls, schemas.RUN_CALLS, "calls"))
     labels = sample_labels(schemas.checked(metadata, schemas.METADATA, "metadata"))
-    before, updates = table.read(), runtime.checkpoint(encode_records(calls, labels, encoding))
-    table.replace(upsert(before, updates))
+    updates = runtime.checkpoint(with_digest(encode_records(calls, labels, encoding)))
+    touched = table.buckets_of(updates)
+    before = table.read(touched)
+    table.replace(upsert(before, updates), touched)
     return upsert_report(table.read(), before, updates)
 
 
 def add_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("--table", required=True, help="folder of the table to merge into")
     parser.add_argument("--start-from", help=f"records for a table that does not exist yet: {options.RECORD_SOURCE}")
+    parser.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="of a new table; about one per gigabyte")
     parser.add_argument("--input", required=True, help=f"flat calls with run_id: {options.SOURCE}")
     options.add_metadata(parser)
     options.add_encoding(parser)
+    parser.set_defaults(zygosity_words=False)
 
 
 def run(spark: SparkSession, args: Namespace) -> str:
-    table = VersionedTable(spark, args.table, schemas.RECORDS)
-    if args.start_from and not table.exists():
+    table = open_table(spark, args.table, args.buckets)
+    if args.start_from and "buckets" not in table.details():
         table = create_table(read_records(spark, args.start_from), args.table)
     merge_calls(table, read_source(spark, args.input), options.metadata_from(spark, args), options.encoding_from(args))
-    return table.folders()[0]
+    return args.table

@@ -5,6 +5,7 @@ are therefore found on the leading principal axes, where the populations lie wel
 refined by Lloyd's iterations on the full vectors.
 """
 
+import logging
 from functools import partial
 
 import numpy as np
@@ -25,6 +26,8 @@ GRID_AXES, GRID_REACH, CELLS_PER_DEVIATION = 4, 8, 2
 GRID_CELLS = (2 * GRID_REACH) ** GRID_AXES
 SEEDING_RESTARTS, SEEDING_ITERATIONS = 20, 20
 
+log = logging.getLogger(__name__)
+
 
 def cluster_records(records: DataFrame, k: int) -> DataFrame:
     """Replace ``features`` by ``cluster_num`` and the ``squared_distance`` to the cluster's mean.
@@ -61,6 +64,8 @@ def _refine(panel: MarkerPanel, centres: KeyedMatrix) -> KeyedMatrix:
         previous, centres = centres, centres.map(partial(_means, sizes), k, sums)
         if farthest is not None:
             previous, centres = None, centres.map(partial(_moved_to, farthest, int(sizes.argmin())), k)
+    else:
+        log.warning("the clusters have not settled after %d passes", MAX_PASSES)
     return both
 
 

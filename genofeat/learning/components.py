@@ -4,6 +4,7 @@ A genome has millions of markers, so their covariance matrix is never formed. Ea
 a thin basis by it instead, as Xᵀ(X·basis), until the leading axes have settled.
 """
 
+import logging
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,6 +20,8 @@ MAX_PASSES = 100
 RESIDUAL_TOLERANCE = 0.01
 NEGLIGIBLE = 1e-12
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Axes:
@@ -50,6 +53,8 @@ def principal_axes(panel: MarkerPanel, count: int) -> Axes:
         residuals = np.diag(rotation.T @ image_gram @ rotation) - variances**2
         if np.all(residuals <= (RESIDUAL_TOLERANCE * variances) ** 2 + NEGLIGIBLE):
             break
+    else:
+        log.warning("the principal axes have not settled after %d passes", MAX_PASSES)
     varies = variances > NEGLIGIBLE * max(variances[0], 1)
     directions = _times(basis, rotation * varies)
     return Axes(directions, _inner_products(means, directions), variances * varies)

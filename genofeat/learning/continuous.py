@@ -1,109 +1,74 @@
-"""Training without a step limit, by workers that do not wait for each other.
+"""Training by workers that take their steps without waiting for each other.
 
-A worker is a thread that keeps submitting Spark jobs. Each job computes one batch's gradient at
-the weights as they were when it began, and the step is applied to the weights as they are when it
-ends. A slow batch therefore delays nobody else. An evaluator loads each newest checkpoint.
-
-With momentum, gradients that are several steps old make the weights oscillate. So the workers share
-the learning rate among them, and each takes its gradient where the velocity will have carried the
-weights by the time it is done.
+A worker is a task with a block of training records that is its alone. In a *round* it gets the weights
+that its records use and descends through all of them, batch by batch. The workers' changes are then
+averaged by key, weighted by their records. A whole pass thus costs one Spark job, however small the batches.
 """
 
-import itertools
-import json
-import threading
-from collections.abc import Callable
-from dataclasses import replace
+import math
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import numpy as np
 
-from genofeat import runtime, schemas
-from genofeat.learning import exports
-from genofeat.learning.descent import Progress, advance, measure, moved
+from genofeat.learning.descent import block_gradient, unflattened
 from genofeat.learning.examples import Examples, Schedule
-from genofeat.learning.runs import TrainingRun
-from genofeat.sources import files
-
-POLL_SECONDS = 0.1
-EVALUATIONS = schemas.struct_of(
-    step=schemas.INT, eval_records=schemas.LONG, correct=schemas.LONG, eval_loss=schemas.DOUBLE
-)
-
-StopRule = Callable[[list[dict]], bool]
-
-
-class ContinuousTraining:
-    """Trains until a file named STOP appears in the run's folder, or until the caller's rule says so."""
-
-    def __init__(self, run: TrainingRun, examples: Examples, schedule: Schedule, workers: int, start: Progress):
-        self._spark, self._run, self._examples, self._workers = run.spark, run, examples, workers
-        self._schedule = replace(schedule, learning_rate=schedule.learning_rate / workers)
-        self._progress, self._saved_step, self._batches = start, start.step, itertools.count(start.step)
-        self._stopped, self._stepping, self._saving = threading.Event(), threading.Lock(), threading.Lock()
-
-    def train(self, should_stop: StopRule) -> None:
-        """Run until stopped, then save and export the last weights.
-
-        ``should_stop`` is asked again and again, with this attempt's evaluations so far.
-        """
-        loops = [partial(self._evaluate_checkpoints, self._saved_step, should_stop)] + [self._work] * self._workers
-        runtime.run_concurrently(self._spark, map(self._stopping_all, loops), len(loops), on_exit=self._stopped.set)
-        self._save(self._progress)
-        exports.export_model(self._progress.network, self._run.exports, step=self._progress.step)
-
-    def _stopping_all(self, loop: Callable[[], None]) -> Callable[[], None]:
-        """Whether a loop ends by choice or by an error, the others end too."""
-
-        def guarded() -> None:
-            try:
-                loop()
-            finally:
-                self._stopped.set()
-
-        return guarded
-
-    def _work(self) -> None:
-        schedule = self._schedule
-        look_ahead = schedule.learning_rate * sum(schedule.momentum**age for age in range(1, self._workers + 1))
-        while not self._stopped.is_set():
-            seen, batch = self._progress, self._examples.for_step(next(self._batches))
-            measurement = measure(moved(seen.network, seen.velocity, look_ahead), batch)
-            with self._stepping:
-                progress = self._progress = advance(self._progress, measurement, schedule)
-                self._run.note_losses(progress.step - 1, measurement)
-            if progress.step % schedule.checkpoint_every == 0 and not self._stopped.is_set():
-                self._save(progress)
-
-    def _save(self, progress: Progress) -> None:
-        with self._saving:
-            if progress.step > self._saved_step:
-                with self._stepping:
-                    self._run.write_losses()
-                self._run.save(progress)
-                self._saved_step = progress.step
-
-    def _evaluate_checkpoints(self, last_step: int, should_stop: StopRule) -> None:
-        """Evaluate the newest checkpoint whenever there is a new one."""
-        evaluations = []
-        while not (should_stop(evaluations) or files.exists(self._spark, f"{self._run.job_dir}/STOP")):
-            if self._stopped.wait(POLL_SECONDS):
-                return
-            if self._saved_step > last_step:
-                # Saving removes old checkpoints, so it waits until this one is loaded.
-                with self._saving:
-                    last_step, version = self._saved_step, self._run.checkpoints.newest()
-                    network = exports.load_network(self._spark, version, "weights")
-                result = measure(network, self._examples.evaluation)
-                figures = (last_step, result.eval_records, result.eval_correct, result.eval_loss)
-                evaluations.append(dict(zip(EVALUATIONS.names, figures, strict=True)))
-                path = f"{self._run.job_dir}/evaluations/step-{last_step:08d}.json"
-                files.write_text(self._spark, path, json.dumps(evaluations[-1]) + "\n")
-
-
-def read_evaluations(spark: SparkSession, job_dir: str) -> DataFrame:
-    """The loss and precision at 1 of every evaluated checkpoint."""
-    files.make_folder(spark, f"{job_dir}/evaluations")
-    evaluations = spark.read.schema(EVALUATIONS).json(f"{job_dir}/evaluations")
-    return evaluations.withColumn("precision_at_1", F.try_divide("correct", "eval_records"))
+from genofeat.learning.network import Layers, Network
+from genofeat.linalg.blocks import Block
+
+
+def steps_per_round(examples: Examples) -> int:
+    """How many steps an average worker takes in a round."""
+    share = examples.training.n_records / max(examples.training.n_blocks, 1)
+    return max(math.ceil(share / (examples.schedule.batch_size or math.inf)), 1)
+
+
+def train_one_round(network: Network, examples: Examples, step: int) -> tuple[Network, float | None]:
+    """The network after the round that begins at ``step``, and the mean loss of its batches."""
+    blocks, width, num_buckets = examples.training, network.embedding.width, network.architecture.layout.num_buckets
+    work = partial(_descend_alone, network.dense, num_buckets, examples.schedule, step, blocks.n_records)
+    n_totals = 1 + sum(matrix.size for matrix in network.dense.values())
+    changes, totals = network.embedding.visit(blocks, work, width, n_totals)
+
+    embedding = network.embedding.map(lambda _, rows, change: rows + change, width, changes)
+    dense = {layer: network.dense[layer] + change for layer, change in unflattened(totals[1:], network.dense).items()}
+    return Network(network.architecture, embedding, dense), float(totals[0]) if blocks.n_records else None
+
+
+def _descend_alone(
+    start: Layers,
+    num_buckets: int,
+    schedule: Schedule,
+    first_step: int,
+    n_records: int,
+    block: Block,
+    keys: np.ndarray,
+    rows: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A worker's share of the change of its rows; and of the loss and the change of the other layers.
+
+    A row that a batch does not use only coasts. So each row is held as the place where it would come to
+    rest and its velocity when last used, and a step touches only its own rows.
+    """
+    rate, momentum, positions = schedule.learning_rate, schedule.momentum, block.positions_in(keys)
+    coasting, is_known = rate * momentum / (1 - momentum), positions >= 0
+    resting, velocities = np.zeros((2, len(positions), rows.shape[1]))
+    resting[is_known], last_used = rows[positions[is_known]], np.zeros(len(positions))
+    dense, dense_velocity = dict(start), dict.fromkeys(start, 0.0)
+
+    order, total_loss = np.random.default_rng([schedule.seed, first_step]).permutation(len(block.lengths)), 0.0
+    size = schedule.batch_size or len(order)
+    for step, chosen in enumerate(np.split(order, range(size, len(order), size))):
+        batch, used = block.take(chosen)
+        moving = velocities[used] * momentum ** (step - last_used[used, None])
+        loss, slopes, gradient = block_gradient(batch, resting[used] + coasting * moving, dense, num_buckets)
+        resting[used] -= (rate + coasting) * slopes / len(chosen)
+        velocities[used], last_used[used] = momentum * moving + slopes / len(chosen), step + 1
+        for layer in dense:
+            dense_velocity[layer] = momentum * dense_velocity[layer] + gradient[layer] / len(chosen)
+            dense[layer] = dense[layer] - rate * dense_velocity[layer]
+        total_loss += loss
+
+    share = len(order) / n_records
+    changes = (share * (dense[layer] - coasting * dense_velocity[layer] - start[layer]).ravel() for layer in start)
+    row_changes = share * (resting[is_known] - rows[positions[is_known]])
+    return positions[is_known], row_changes, np.concatenate([[total_loss / n_records], *changes])

@@ -6,7 +6,7 @@ the two biases one each. Absent rows and absent or null numbers are zeros.
 """
 
 import logging
-from dataclasses import asdict, replace
+from dataclasses import asdict
 from functools import partial
 from itertools import islice
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from genofeat import runtime, schemas
 from genofeat.functions.labels import code_in
 from genofeat.functions.vectors import FeatureLayout
-from genofeat.learning.network import Architecture, Layers, Network, times_own_feature
+from genofeat.learning.network import Architecture, Layers, Network
 from genofeat.linalg.matrix import load_matrix
 from genofeat.sources.versions import Version, VersionedFolder, read_version
 
@@ -43,13 +43,9 @@ def network_from_weights(weights: DataFrame, architecture: Architecture) -> Netw
 
 
 def weights_table(network: Network) -> DataFrame:
-    """The network as a weights table, with all the components of its architecture."""
-    layout, basis, hidden = network.architecture.layout, network.basis(), network.dense["hidden"]
-    if basis is None:
-        rows = network.embedding.frame()
-    else:
-        rows, hidden = network.embedding.frame(partial(times_own_feature, basis, layout.num_buckets)), basis.mT @ hidden
-    embedding = rows.select(
+    """The network as a weights table."""
+    layout, hidden = network.architecture.layout, network.dense["hidden"]
+    embedding = network.embedding.frame().select(
         F.lit("embedding").alias("layer"),
         F.get(F.lit(list(layout.features)), (F.col("key") / layout.num_buckets).cast("int")).alias("feature"),
         (F.col("key") % layout.num_buckets).cast("int").alias("row_num"),
@@ -91,11 +87,9 @@ def load_model(spark: SparkSession, path: str) -> Network:
 
 
 def save_networks(folder: VersionedFolder, networks: dict[str, Network], details: dict) -> Version:
-    """Add a version with one table per name, in the coordinates that the networks share."""
-    architecture, width = networks["weights"].architecture, networks["weights"].embedding.width
-    as_held = replace(architecture, embedding_size=width)
-    tables = {name: weights_table(replace(network, architecture=as_held)) for name, network in networks.items()}
-    return _save(folder, tables, architecture, {"coordinates": width, **details})
+    """Add a version with one table per name."""
+    tables = {name: weights_table(network) for name, network in networks.items()}
+    return _save(folder, tables, networks["weights"].architecture, details)
 
 
 def load_network(spark: SparkSession, version: Version, name: str) -> Network:
@@ -104,9 +98,7 @@ def load_network(spark: SparkSession, version: Version, name: str) -> Network:
     architecture = Architecture(
         **{**saved, "layout": FeatureLayout(**saved["layout"]), "classes": tuple(saved["classes"])}
     )
-    as_held = replace(architecture, embedding_size=version.details.get("coordinates", architecture.embedding_size))
-    network = network_from_weights(spark.read.schema(schemas.WEIGHTS).parquet(f"{version.path}/{name}"), as_held)
-    return replace(network, architecture=architecture)
+    return network_from_weights(spark.read.schema(schemas.WEIGHTS).parquet(f"{version.path}/{name}"), architecture)
 
 
 def _save(folder: VersionedFolder, tables: dict[str, DataFrame], architecture: Architecture, details: dict) -> Version:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from genofeat.functions.labels import ANCESTRIES
 from genofeat.functions.probabilities import top_class
 from genofeat.functions.vectors import FeatureLayout
-from genofeat.linalg.matrix import KeyedMatrix
+from genofeat.linalg.blocks import Blocks
+from genofeat.linalg.matrix import KeyedMatrix, RowFunction
 
 HEAD_LAYERS = ("hidden_bias", "logits", "logits_bias")
 
@@ -49,11 +50,7 @@ class Architecture:
 
 @dataclass(frozen=True)
 class Network:
-    """Weights for an architecture. The embedding is keyed by the index of a bucket in the layout.
-
-    An embedding narrower than the architecture's holds coordinates in :meth:`basis`, and so does
-    the hidden layer then. Scores and descent are the same in any orthonormal coordinates.
-    """
+    """Weights for an architecture. The embedding is keyed by the index of a bucket in the layout."""
 
     architecture: Architecture
     embedding: KeyedMatrix
@@ -64,21 +61,21 @@ class Network:
         """The layers that follow :meth:`folded`."""
         return {name: self.dense[name] for name in HEAD_LAYERS}
 
-    def basis(self) -> np.ndarray | None:
-        """For each feature, the orthonormal rows that turn coordinates into components; None if they are these."""
-        n_features, size = len(self.architecture.layout.features), self.architecture.embedding_size
-        if self.embedding.width == size:
-            return None
-        return np.linalg.qr(np.random.default_rng(0).normal(size=(n_features, size, self.embedding.width))).Q.mT
-
     def folded(self) -> KeyedMatrix:
         """What each bucket adds to the hidden units.
 
         Nothing non-linear lies between embedding and hidden layer, so tasks need only their
         product: a fifth of the embedding's size with the default architecture.
         """
-        fold = partial(times_own_feature, self.dense["hidden"], self.architecture.layout.num_buckets)
-        return self.embedding.map(fold, self.architecture.hidden_units)
+        return self.embedding.map(self._fold, self.architecture.hidden_units)
+
+    def folded_for(self, blocks: Blocks) -> KeyedMatrix:
+        """As much of :meth:`folded` as one pass over these blocks needs."""
+        return self.embedding.used_by(blocks).view(self._fold, self.architecture.hidden_units)
+
+    @property
+    def _fold(self) -> RowFunction:
+        return partial(times_own_feature, self.dense["hidden"], self.architecture.layout.num_buckets)
 
 
 class Scorer:
@@ -125,13 +122,9 @@ def score(records: DataFrame, network: Network) -> DataFrame:
 
 def embed(records: DataFrame, network: Network) -> DataFrame:
     """Replace ``features`` by the genome vector, ``embedding``, in the layout's feature order."""
-    layout, basis = network.architecture.layout, network.basis()
+    layout = network.architecture.layout
     return network.embedding.multiply(
-        _vectorised(records, layout),
-        "embedding",
-        np.asarray if basis is None else partial(_as_components, basis),
-        segments=len(layout.features),
-        segment_size=layout.num_buckets,
+        _vectorised(records, layout), "embedding", np.asarray, len(layout.features), segment_size=layout.num_buckets
     )
 
 
@@ -163,10 +156,6 @@ def log_probabilities(head: Layers, hidden_inputs: np.ndarray) -> np.ndarray:
     return shifted - np.log(np.exp(shifted).sum(axis=-1, keepdims=True))
 
 
-def _as_components(basis: np.ndarray, coordinates: np.ndarray) -> np.ndarray:
-    return np.hstack([own @ rows for own, rows in zip(np.hsplit(coordinates, len(basis)), basis, strict=True)])
-
-
 def _ablated_classes(head: Layers, n_features: int, products: np.ndarray) -> np.ndarray:
     alone = products.reshape(len(products), n_features, products.shape[1] // n_features)
     together = alone.sum(axis=1, keepdims=True)

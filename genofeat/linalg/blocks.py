@@ -60,6 +60,14 @@ class Block(NamedTuple):
         """The record of every cell."""
         return np.repeat(np.arange(len(self.lengths)), self.lengths)
 
+    def take(self, records: np.ndarray) -> tuple["Block", np.ndarray]:
+        """The block of some of the records, and the places of its keys among this block's."""
+        lengths = self.lengths[records]
+        cells = np.repeat(np.cumsum(self.lengths)[records] - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
+        used, key_numbers, holders = np.unique(self.key_numbers[cells], return_inverse=True, return_counts=True)
+        inputs = [column[records] for column in self.inputs]
+        return Block(self.keys[used], holders, lengths, inputs, key_numbers, self.weights[cells]), used
+
     def positions_in(self, sorted_keys: np.ndarray) -> np.ndarray:
         """Where each of the block's keys is among other keys, or -1."""
         positions = np.searchsorted(sorted_keys, self.keys)
@@ -90,6 +98,15 @@ class Blocks:
             self.n_listed_keys + other.n_listed_keys,
         )
 
+    def used_keys(self) -> DataFrame:
+        """Every ``key`` that any record has."""
+        return self.frame.select(F.explode("keys").alias("key")).distinct()
+
+    @cached_property
+    def keys(self) -> np.ndarray:
+        """Those keys, ascending, for a caller who has checked that ``n_listed_keys`` fit in memory."""
+        return np.unique(self.frame.select(F.explode("keys")).toArrow()[0].to_numpy())
+
     def common_keys(self, min_holders: float) -> DataFrame:
         """Every ``key`` that at least so many of the records have, with that number as ``holders``."""
         listed = self.frame.select(F.inline(F.arrays_zip("keys", "holders")).alias("key", "holders"))
@@ -97,8 +114,12 @@ class Blocks:
 
     @cached_property
     def numbered(self) -> DataFrame:
-        """The blocks with a ``block`` number, checkpointed because recomputed ones could be cut elsewhere."""
-        return runtime.checkpoint(self.frame.withColumn("block", F.monotonically_increasing_id()))
+        """The blocks, partitioned once and for all by a ``block`` number.
+
+        They are checkpointed before that shuffle too, because recomputed ones could be cut elsewhere.
+        """
+        numbered = runtime.checkpoint(self.frame.withColumn("block", F.monotonically_increasing_id()))
+        return runtime.checkpoint_by(numbered, "block")
 
 
 def pack(
@@ -135,7 +156,7 @@ def unpack(batch: pa.RecordBatch | pa.Table) -> Iterator[Block]:
 
 
 @contextmanager
-def cached_blocks(*tables: DataFrame, cells_per_task: int = MIN_CELLS_PER_TASK) -> Iterator[list[Blocks]]:
+def cached_blocks(*tables: DataFrame) -> Iterator[list[Blocks]]:
     """Keep tables of blocks on the executors. Each is read in no more tasks than its cells keep busy."""
     with ExitStack() as stack:
         for table in tables:
@@ -146,7 +167,7 @@ def cached_blocks(*tables: DataFrame, cells_per_task: int = MIN_CELLS_PER_TASK)
 
         def measured(place: int) -> Blocks:
             n_cells, *counts = totals.get(place, (0, 0, 0, 0))
-            return Blocks(tables[place].coalesce(max(math.ceil(n_cells / cells_per_task), 1)), *counts)
+            return Blocks(tables[place].coalesce(max(math.ceil(n_cells / MIN_CELLS_PER_TASK), 1)), *counts)
 
         yield [measured(place) for place in range(len(tables))]
 

@@ -19,20 +19,32 @@ import pyarrow as pa
 import pyarrow.dataset
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import DataType
 
-from genofeat import runtime, schemas
+from genofeat import runtime
 from genofeat.linalg.batches import Response, as_lists, as_matrix, matching_cells, there_and_back, weighted_sums
-from genofeat.linalg.blocks import Blocks, unpack
-from genofeat.linalg.sums import as_terms, sum_batches, sum_rows
+from genofeat.linalg.blocks import Block, Blocks, unpack
+from genofeat.linalg.sums import (
+    MATRIX_ROWS,
+    NUMBERS,
+    ROWS_PER_PIECE,
+    as_terms,
+    column_sums,
+    sum_arrays,
+    sum_batches,
+    sum_by_key,
+    sum_rows,
+)
 from genofeat.operators.relational import lookup_join, union_all
+from genofeat.schemas import struct_of
 from genofeat.sources.files import qualified, task_file_system
 
-NUMBERS = ArrayType(schemas.DOUBLE)
-MATRIX_ROWS = schemas.struct_of(key=schemas.LONG, row=NUMBERS)
-ROWS_PER_PIECE = 20_000
+# An update works through the rows in pieces that stay in the processor's cache.
+NUMBERS_PER_UPDATE = 2**17
 
 RowFunction = Callable[..., np.ndarray]
+RowUpdate = Callable[..., tuple[np.ndarray, np.ndarray]]
+BlockWork = Callable[[Block, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 PieceReader = Callable[[], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 
@@ -43,12 +55,24 @@ class KeyedMatrix(ABC):
         self.spark, self.n_rows, self.width = spark, n_rows, width
 
     @abstractmethod
-    def frame(self, function: RowFunction | None = None) -> DataFrame:
-        """The matrix as ``(key, row)``. With a ``function(keys, rows)``, tasks compute the rows from it."""
+    def frame(self) -> DataFrame:
+        """The matrix as ``(key, row)``."""
 
     @abstractmethod
     def map(self, function: RowFunction, width: int, *others: "KeyedMatrix") -> "KeyedMatrix":
-        """New rows from ``function(keys, rows, *rows_of_others)``. The others must have the same keys."""
+        """New rows from ``function(keys, rows, *rows_of_others)``. The others must have no further keys."""
+
+    @abstractmethod
+    def view(self, function: RowFunction, width: int) -> "KeyedMatrix":
+        """Like :meth:`map`, for a result that is read once or twice and so is not worth storing."""
+
+    @abstractmethod
+    def update(self, function: RowUpdate, n_totals: int, other: "KeyedMatrix") -> tuple["KeyedMatrix", np.ndarray]:
+        """:meth:`map` to rows of the same width and :meth:`total` in one pass; ``function`` returns both."""
+
+    def used_by(self, blocks: Blocks) -> "KeyedMatrix":
+        """A matrix with at least the rows that these blocks use."""
+        return self
 
     @abstractmethod
     def total(self, function: RowFunction, size: int, *others: "KeyedMatrix") -> np.ndarray:
@@ -64,6 +88,13 @@ class KeyedMatrix(ABC):
         """
 
     @abstractmethod
+    def visit(self, blocks: Blocks, work: BlockWork, width: int, n_totals: int) -> tuple["KeyedMatrix", np.ndarray]:
+        """Bring every block together with its rows.
+
+        ``work(block, keys, rows)`` gives positions in ``keys``, a row of ``width`` numbers for each, and
+        ``n_totals`` numbers. Returned are the sums of those rows by key, and of those numbers.
+        """
+
     def feed_back(
         self, blocks: Blocks, respond: Response, width: int, n_totals: int
     ) -> tuple["KeyedMatrix", np.ndarray]:
@@ -73,6 +104,8 @@ class KeyedMatrix(ABC):
         block. Returned are, for each key, the sum of weight times factors over the records that
         have it, and the sums of those numbers.
         """
+        sums, totals = self.visit(blocks, partial(there_and_back, respond=respond), width, n_totals)
+        return self.map(lambda _, __, rows: rows, width, sums), totals
 
     @abstractmethod
     def piece_reader(self, piece_rows: int) -> PieceReader:
@@ -83,7 +116,11 @@ class KeyedMatrix(ABC):
         if count == 1:
             return [self]
         width = self.width // count
-        return [self.map(partial(_columns, start, start + width), width) for start in range(0, self.width, width)]
+        return [self._columns(start, width) for start in range(0, self.width, width)]
+
+    @abstractmethod
+    def _columns(self, start: int, width: int) -> "KeyedMatrix":
+        """Some neighbouring columns, without a copy."""
 
 
 def load_matrix(rows: DataFrame, width: int, max_rows: int | None = None) -> KeyedMatrix:
@@ -93,7 +130,7 @@ def load_matrix(rows: DataFrame, width: int, max_rows: int | None = None) -> Key
     """
     spark = rows.sparkSession
     if max_rows is None or not _fits(spark, max_rows, width):
-        rows = runtime.checkpoint(rows)
+        rows = runtime.checkpoint(rows.select("key", "row"))
         n_rows = rows.count()
         if not _fits(spark, n_rows, width):
             return PartitionedMatrix(rows, n_rows, width)
@@ -113,10 +150,6 @@ def zeros(width: int) -> Column:
     return F.array_repeat(F.lit(0.0), width)
 
 
-def _columns(start: int, end: int, _, rows: np.ndarray) -> np.ndarray:
-    return rows[:, start:end]
-
-
 def _fits(spark: SparkSession, n_rows: int, width: int) -> bool:
     return runtime.fits_in_memory(spark, n_rows * (width + 1) * 8)
 
@@ -128,26 +161,44 @@ class BroadcastMatrix(KeyedMatrix):
         super().__init__(spark, *rows.shape)
         self.keys, self.rows = keys, rows
 
-    def frame(self, function=None):
+    def frame(self):
         shared, n_pieces = self._broadcast(), max(math.ceil(self.n_rows / ROWS_PER_PIECE), 1)
 
         def pieces(batches):
             for number in (number for batch in batches for number in batch["id"].to_pylist()):
                 keys, rows = (part[number * ROWS_PER_PIECE :][:ROWS_PER_PIECE] for part in shared.value)
-                yield pa.record_batch({"key": keys, "row": as_lists(function(keys, rows) if function else rows)})
+                yield pa.record_batch({"key": keys, "row": as_lists(rows)})
 
         return self.spark.range(n_pieces, numPartitions=n_pieces).mapInArrow(pieces, MATRIX_ROWS)
 
     def map(self, function, width, *others):
         if not (_fits(self.spark, self.n_rows, width) and self._all_in_memory(others)):
             return self._partitioned().map(function, width, *others)
-        rows = function(self.keys, self.rows, *(other.rows for other in others))
-        return BroadcastMatrix(self.spark, self.keys, rows)
+        return BroadcastMatrix(self.spark, self.keys, function(self.keys, self.rows, *map(self._aligned, others)))
+
+    def view(self, function, width):
+        return self.map(function, width)
+
+    def update(self, function, n_totals, other):
+        if not self._all_in_memory([other]):
+            return self._partitioned().update(function, n_totals, other)
+        inputs, step = (self.keys, self.rows, self._aligned(other)), max(NUMBERS_PER_UPDATE // self.width, 1)
+        rows, totals = np.empty_like(self.rows), np.zeros(n_totals)
+        for piece in (slice(start, start + step) for start in range(0, self.n_rows, step)):
+            rows[piece], own_totals = function(*(values[piece] for values in inputs))
+            totals += own_totals.ravel()
+        return BroadcastMatrix(self.spark, self.keys, rows), totals
+
+    def used_by(self, blocks):
+        if 2 * blocks.n_listed_keys > self.n_rows:
+            return self
+        is_used = np.isin(self.keys, blocks.keys)
+        return BroadcastMatrix(self.spark, self.keys[is_used], self.rows[is_used])
 
     def total(self, function, size, *others):
         if not self._all_in_memory(others):
             return self._partitioned().total(function, size, *others)
-        return function(self.keys, self.rows, *(other.rows for other in others)).ravel()
+        return function(self.keys, self.rows, *map(self._aligned, others)).ravel()
 
     def multiply(self, records, name, finish, segments=1, segment_size=0):
         shared = self._broadcast(order="F")
@@ -161,15 +212,15 @@ class BroadcastMatrix(KeyedMatrix):
 
         return records.withColumn(name, F.arrow_udf(product, NUMBERS)("vector")).drop("vector")
 
-    def feed_back(self, blocks, respond, width, n_totals):
+    def visit(self, blocks, work, width, n_totals):
         if not _fits(self.spark, self.n_rows, width):
-            return self._partitioned().feed_back(blocks, respond, width, n_totals)
+            return self._partitioned().visit(blocks, work, width, n_totals)
         # The totals travel as further rows below the sums.
         shared, n_rows, n_further = self._broadcast(), self.n_rows, math.ceil(n_totals / width)
 
         def terms(batch):
             for block in unpack(batch):
-                positions, sums, totals = there_and_back(block, *shared.value, respond)
+                positions, sums, totals = work(block, *shared.value)
                 yield positions, sums
                 yield as_terms(totals, width, first_row=n_rows)
 
@@ -188,6 +239,17 @@ class BroadcastMatrix(KeyedMatrix):
 
         return pieces
 
+    def _columns(self, start, width):
+        return BroadcastMatrix(self.spark, self.keys, self.rows[:, start : start + width])
+
+    def _aligned(self, other: "BroadcastMatrix") -> np.ndarray:
+        """The other matrix's rows in the places of this one's."""
+        if other.n_rows == self.n_rows:
+            return other.rows
+        rows = np.zeros((self.n_rows, other.width))
+        rows[np.searchsorted(self.keys, other.keys)] = other.rows
+        return rows
+
     def _broadcast(self, order: str = "C"):
         return self.spark.sparkContext.broadcast((self.keys, np.asarray(self.rows, order=order)))
 
@@ -200,25 +262,41 @@ class BroadcastMatrix(KeyedMatrix):
 
 
 class PartitionedMatrix(KeyedMatrix):
-    """A matrix of any size, held as a DataFrame."""
+    """A matrix of any size, held as a DataFrame of at most ``n_rows`` rows."""
 
     def __init__(self, rows: DataFrame, n_rows: int, width: int):
         super().__init__(rows.sparkSession, n_rows, width)
         self._rows = rows
 
-    def frame(self, function=None):
-        return self._mapped(function) if function else self._rows
+    def frame(self):
+        return self._rows
 
     def map(self, function, width, *others):
-        mapped = self._mapped(function, others)
+        mapped = self._applied(lambda *inputs: as_lists(function(*inputs)), NUMBERS, others)
         if _fits(self.spark, self.n_rows, width):
             return load_matrix(mapped, width, self.n_rows)
         return PartitionedMatrix(runtime.checkpoint(mapped), self.n_rows, width)
 
+    def view(self, function, width):
+        own_width = self.width
+        row = F.arrow_udf(lambda keys, rows: as_lists(function(keys.to_numpy(), as_matrix(rows, own_width))), NUMBERS)
+        return PartitionedMatrix(self._rows.withColumn("row", row("key", "row")), self.n_rows, width)
+
+    def update(self, function, n_totals, other):
+        def both(*inputs: np.ndarray) -> pa.Array:
+            """The new rows, of which the first carries the totals of its batch."""
+            rows, totals = function(*inputs)
+            carried = pa.concat_arrays([as_lists(totals.reshape(1, -1)), as_lists(rows[1:, :0])])
+            return pa.StructArray.from_arrays([as_lists(rows), carried], ["row", "totals"])
+
+        updated = self._applied(both, struct_of(row=NUMBERS, totals=NUMBERS), [other]).select("key", "row.*")
+        updated = runtime.checkpoint(updated)
+        matrix = PartitionedMatrix(updated.drop("totals"), self.n_rows, self.width)
+        return matrix, sum_arrays(updated, "totals", n_totals)
+
     def total(self, function, size, *others):
         beside, apply = self._beside(others, function)
-        with runtime.cached(beside):
-            return sum_batches(beside, lambda batch: apply(*batch.columns).ravel(), size)
+        return sum_batches(beside, lambda batch: apply(*batch.columns).ravel(), size)
 
     def multiply(self, records, name, finish, segments=1, segment_size=0):
         width = segments * self.width
@@ -226,27 +304,23 @@ class PartitionedMatrix(KeyedMatrix):
         with_products = self._with_products(records, segments, segment_size)
         return with_products.withColumn(name, finished("_product")).drop("vector", "_product")
 
-    def feed_back(self, blocks, respond, width, n_totals):
+    def visit(self, blocks, work, width, n_totals):
         own_width = self.width
 
-        def visit(block_row: pa.Table, rows: pa.Table) -> pa.Table:
+        def meet(block_row: pa.Table, rows: pa.Table) -> pa.Table:
             """A block's sums by key, and its totals under the null key."""
             (block,), rows = unpack(block_row), rows.sort_by("key")
             keys, matrix = rows["key"].to_numpy(), as_matrix(rows["row"].combine_chunks(), own_width)
-            positions, sums, totals = there_and_back(block, keys, matrix, respond)
+            positions, sums, totals = work(block, keys, matrix)
             by_key = pa.table({"key": keys[positions], "row": as_lists(sums)})
             return pa.concat_tables([by_key, pa.table({"key": pa.nulls(1, pa.int64()), "row": as_lists(totals[None])})])
 
         # Each block is sent the rows of its own keys, once each however many of its records have them.
         wanted = blocks.numbered.select(F.col("block").alias("for_block"), F.explode("keys").alias("key"))
         sent = self._looked_up(wanted).groupBy("for_block")
-        with runtime.cached(blocks.numbered.groupBy("block").cogroup(sent).applyInArrow(visit, MATRIX_ROWS)) as parts:
-            terms = parts.where(F.col("key").isNull()).select(F.posexplode("row")).where(F.col("col") != 0)
-            totals = np.zeros(n_totals)
-            for place, total in terms.groupBy("pos").sum("col").collect():
-                totals[place] = total
-            every_key = parts.dropna(subset="key").union(self._rows.withColumn("row", zeros(width)))
-            rows = runtime.checkpoint(every_key.groupBy("key").agg(_column_sums(width).alias("row")))
+        with runtime.cached(blocks.numbered.groupBy("block").cogroup(sent).applyInArrow(meet, MATRIX_ROWS)) as parts:
+            totals = sum_arrays(parts.where(F.col("key").isNull()), "row", n_totals)
+            rows = runtime.checkpoint(sum_by_key(parts.dropna(subset="key"), width))
         return PartitionedMatrix(rows, self.n_rows, width), totals
 
     def piece_reader(self, piece_rows):
@@ -262,10 +336,13 @@ class PartitionedMatrix(KeyedMatrix):
 
         return pieces
 
-    def _mapped(self, function: RowFunction, others: Sequence[KeyedMatrix] = ()) -> DataFrame:
+    def _columns(self, start, width):
+        rows = self._rows.withColumn("row", F.slice("row", start + 1, width))
+        return PartitionedMatrix(rows, self.n_rows, width)
+
+    def _applied(self, function: Callable[..., pa.Array], kind: DataType, others: Sequence[KeyedMatrix]) -> DataFrame:
         beside, apply = self._beside(others, function)
-        row = F.arrow_udf(lambda *columns: as_lists(apply(*columns)), NUMBERS)(*beside.columns)
-        return beside.select("key", row.alias("row"))
+        return beside.select("key", F.arrow_udf(lambda *columns: apply(*columns), kind)(*beside.columns).alias("row"))
 
     def _beside(self, others: Sequence[KeyedMatrix], function: RowFunction) -> tuple[DataFrame, RowFunction]:
         """The rows of all the matrices side by side, and ``function`` adapted to those Arrow columns.
@@ -275,8 +352,10 @@ class PartitionedMatrix(KeyedMatrix):
         """
         matrices = {f"row_{number}": matrix for number, matrix in enumerate((self, *others))}
         stacked = union_all((matrix.frame().toDF("key", name) for name, matrix in matrices.items()), fill=True)
-        grouped = stacked.groupBy("key").agg(*(F.first(name, ignorenulls=True).alias(name) for name in matrices))
-        ordered, widths = grouped.sortWithinPartitions("key"), [matrix.width for matrix in matrices.values()]
+        widths = [matrix.width for matrix in matrices.values()]
+        firsts = (F.first(name, ignorenulls=True) for name in matrices)
+        grouped = stacked.groupBy("key").agg(*map(F.coalesce, firsts, map(zeros, widths))).toDF("key", *matrices)
+        ordered = grouped.sortWithinPartitions("key")
         return ordered, lambda keys, *rows: function(keys.to_numpy(), *map(as_matrix, rows, widths))
 
     def _looked_up(self, keys: DataFrame) -> DataFrame:
@@ -291,7 +370,7 @@ class PartitionedMatrix(KeyedMatrix):
             self._looked_up(numbered.select("_record", F.inline(cell).alias("key", "weight")))
             .withColumn("segment", segment.cast("int"))
             .groupBy("_record", "segment")
-            .agg(_column_sums(self.width, F.col("weight")).alias("sum"))
+            .agg(column_sums(self.width, "weight").alias("sum"))
             .groupBy("_record")
             .agg(F.map_from_entries(F.collect_list(F.struct("segment", "sum"))).alias("_sums"))
         )
@@ -301,7 +380,3 @@ class PartitionedMatrix(KeyedMatrix):
         )
         joined = numbered.join(sums.hint("merge"), "_record", "left")
         return joined.withColumn("_product", F.flatten(products)).drop("_record", "_sums")
-
-
-def _column_sums(width: int, weight: Column | float = 1.0) -> Column:
-    return F.array(*(F.sum(F.col("row")[place] * weight) for place in range(width)))

@@ -1,19 +1,23 @@
-"""Adding up what the batches of a DataFrame contribute to an array of fixed size, as a tree."""
+"""Adding up what the batches of a DataFrame contribute to an array of fixed size."""
 
 import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from genofeat import runtime
+from genofeat import runtime, schemas
+from genofeat.linalg.batches import as_lists, as_matrix
 
-CHUNK_SIZE = 2**18
-FAN_IN = 32
-PARTIAL_SUMS = "source long, first_row long, places binary, terms binary"
+NUMBERS = ArrayType(schemas.DOUBLE)
+MATRIX_ROWS = schemas.struct_of(key=schemas.LONG, row=NUMBERS)
+ROWS_PER_PIECE = 20_000
+
+# Partial sums that together take less than this share of the memory budget are not worth a shuffle.
+SHARE_WITHOUT_SHUFFLE = 1 / 4
 
 # Different row numbers, and what is added to those rows.
 Terms = tuple[np.ndarray, np.ndarray]
@@ -38,53 +42,43 @@ def sum_rows(
     width: int,
     max_terms: float = math.inf,
 ) -> np.ndarray:
-    """The matrix to which all batches of ``frame``, which should be cached or a scan, have added their rows.
+    """The matrix to which all batches of ``frame`` have added their rows.
 
-    Each task sends the rows that it touched, in chunks. While all of these together might not fit
-    in memory, groups of them are added up on the executors; ``max_terms`` is a bound on their
-    number if the caller knows one. Sums are always taken in the order of the partitions, so that
-    a repeated run gives the same bits.
+    Each task emits the rows that it touched, and those are summed by key on the executors, unless
+    ``max_terms``, a bound on their number, shows that they are few.
     """
-    chunk_rows = max(CHUNK_SIZE // width, 1)
-
-    def fit(n_terms: float) -> bool:
-        return runtime.fits_in_memory(frame.sparkSession, n_terms * (4 + 8 * width))
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, touched = _added((terms for batch in batches for terms in terms_of(batch)), n_rows, width)
-        for first_row in range(0, n_rows, chunk_rows):
-            chunk = slice(first_row, first_row + chunk_rows)
-            yield _packed(TaskContext.get().partitionId(), first_row, total[chunk], touched[chunk])
-
-    def sum_group(partials: pa.Table) -> pa.Table:
-        source, first_row = partials["group"][0].as_py(), partials["first_row"][0].as_py()
-        total, touched = _added(_unpacked(partials, first_row, width), chunk_rows, width)
-        return pa.Table.from_batches([_packed(source, first_row, total, touched)])
-
-    partials = frame.mapInArrow(sum_partition, PARTIAL_SUMS)
-    sources = 1 if fit(max_terms) else frame.rdd.getNumPartitions()
-    while sources > 1 and not fit(sources * n_rows):
-        grouped = partials.withColumn("group", F.floor(F.col("source") / FAN_IN)).groupBy("group", "first_row")
-        partials, sources = grouped.applyInArrow(sum_group, PARTIAL_SUMS), math.ceil(sources / FAN_IN)
-    return _added(_unpacked(partials.toArrow(), 0, width), n_rows, width)[0]
-
-
-def _added(terms: Iterable[Terms], n_rows: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-    total, touched = np.zeros((n_rows, width)), np.zeros(n_rows, bool)
-    for places, rows in terms:
-        total[places] += rows
-        touched[places] = True
-    return total, touched
-
-
-def _packed(source: int, first_row: int, rows: np.ndarray, touched: np.ndarray) -> pa.RecordBatch:
-    places = np.flatnonzero(touched).astype(np.int32)
-    return pa.record_batch(
-        {"source": [source], "first_row": [first_row], "places": [places.tobytes()], "terms": [rows[places].tobytes()]}
-    )
-
-
-def _unpacked(partials: pa.Table, first_row: int, width: int) -> Iterator[Terms]:
-    for partial in sorted(partials.to_struct_array(), key=lambda partial: partial["source"].as_py()):
-        places = np.frombuffer(partial["places"].as_buffer(), np.int32) + (partial["first_row"].as_py() - first_row)
-        yield places, np.frombuffer(partial["terms"].as_buffer()).reshape(-1, width)
+        total, touched = np.zeros((n_rows, width)), np.zeros(n_rows, bool)
+        for places, rows in (terms for batch in batches for terms in terms_of(batch)):
+            total[places] += rows
+            touched[places] = True
+        for places in np.array_split(np.flatnonzero(touched), touched.sum() // ROWS_PER_PIECE + 1):
+            yield pa.record_batch({"key": places, "row": as_lists(total[places])})
+
+    partials = frame.mapInArrow(sum_partition, MATRIX_ROWS)
+    if not runtime.fits_in_memory(frame.sparkSession, max_terms * (width + 1) * 8 / SHARE_WITHOUT_SHUFFLE):
+        partials = sum_by_key(partials, width)
+    total = np.zeros(n_rows * width)
+    for batch in partials.toArrow().to_batches():
+        cells = batch["key"].to_numpy()[:, None] * width + np.arange(width)
+        np.add.at(total, cells.ravel(), as_matrix(batch["row"], width).ravel())
+    return total.reshape(n_rows, width)
+
+
+def sum_by_key(rows: DataFrame, width: int) -> DataFrame:
+    """One ``(key, row)`` per key, the sum of its rows."""
+    return rows.groupBy("key").agg(column_sums(width).alias("row"))
+
+
+def column_sums(width: int, weight: str = "1") -> Column:
+    """The aggregate of the arrays in ``row``, each times the column ``weight``."""
+    return F.expr(f"array({', '.join(f'sum(row[{place}] * {weight})' for place in range(width))})")
+
+
+def sum_arrays(rows: DataFrame, column: str, size: int) -> np.ndarray:
+    """The sum of a column of arrays of ``size`` numbers; null adds nothing."""
+    terms, total = rows.select(F.posexplode(column)).where(F.col("col") != 0), np.zeros(size)
+    places, sums = terms.groupBy("pos").sum("col").toArrow().columns
+    total[places.to_numpy()] = sums.to_numpy()
+    return total

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from genofeat.functions import bags
 from genofeat.functions.numbers import exact_sum
 from genofeat.operators.metadata import label_names
 from genofeat.operators.relational import broadcast_if_small, lookup_join
@@ -33,21 +34,15 @@ def upsert(target: DataFrame, updates: DataFrame) -> DataFrame:
     return target.join(updated, "sample_name", "left_anti").unionByName(updates)
 
 
-def upsert_report(merged: DataFrame, before: DataFrame, updates: DataFrame) -> DataFrame:
-    """What an upsert did to each record, with the number and the exact sum of its ids as a check."""
-
-    def names_in(records: DataFrame, flag: str) -> DataFrame:
-        return records.select("sample_name", F.lit(True).alias(flag))
-
-    bags = merged.select("sample_name", "super_population", F.explode_outer("features.word_ids").alias("bag"))
-    digests = (
-        bags.withColumn("word_id", F.explode_outer("bag"))
-        .groupBy("sample_name", "super_population")
-        .agg(F.count("word_id").alias("n_words"), exact_sum(F.col("word_id")).alias("id_sum"))
-    )
-    action = F.when(F.col("updated").isNull(), "kept").when(F.col("existed"), "replaced").otherwise("inserted")
-    return (
-        digests.join(names_in(before, "existed"), "sample_name", "left")
-        .join(names_in(updates, "updated"), "sample_name", "left")
-        .select("sample_name", action.alias("action"), "super_population", "n_words", "id_sum")
-    )
+def with_digest(records: DataFrame) -> DataFrame:
+    """Add the number of a record's ids, ``n_words``, and their exact ``id_sum``, by which it can be checked."""
+    listed = records.withColumn("_ids", bags.word_ids())
+    return listed.withColumns({"n_words": F.size("_ids").cast("long"), "id_sum": exact_sum(F.col("_ids"))}).drop("_ids")
+
+
+def upsert_report(merged: DataFrame, replaceable: DataFrame, updates: DataFrame) -> DataFrame:
+    """What an upsert did to each record, with its stored digest. No bag is read."""
+    existing = replaceable.select("sample_name", F.lit("replaced").alias("action"))
+    changes = updates.select("sample_name").join(existing, "sample_name", "left").fillna({"action": "inserted"})
+    report = merged.join(changes, "sample_name", "left").fillna({"action": "kept"})
+    return report.select("sample_name", "action", "super_population", "n_words", "id_sum")

@@ -16,6 +16,7 @@ MEMORY_BUDGET_SETTING = "spark.genofeat.maxBroadcastBytes"
 DEFAULT_MEMORY_BUDGET = 256 * 2**20
 MAX_PIECES_PER_SPLIT = 8
 MAX_CONCURRENT_ACTIONS = 16
+ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 
 Result = TypeVar("Result")
 
@@ -48,6 +49,29 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def checkpoint_by(frame: DataFrame, key: str) -> DataFrame:
+    """A checkpoint that is partitioned and sorted by ``key``, so that later plans need not shuffle it again.
+
+    An adaptive plan does not tell how it is partitioned, so this one action runs without.
+    """
+    with setting(frame.sparkSession, ADAPTIVE_SETTING, "false"):
+        return checkpoint(frame.repartition(key).sortWithinPartitions(key))
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting that affects no result for a while. Among concurrent callers, only the first restores it."""
+    before = spark.conf.get(name)
+    if before == value:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors for several passes; lost blocks are recomputed."""

@@ -71,6 +71,7 @@ LABELS = struct_of(
 )
 
 FEATURES = ArrayType(struct_of(feature=TEXT, word_ids=ArrayType(LONG)))
+BAGS = struct_of(sample_name=TEXT, features=FEATURES)
 RECORDS = struct_of(struct_of(sample_name=TEXT), LABELS, features=FEATURES)
 STORAGE = struct_of(record_id=LONG, cohort=TEXT, shard=INT)
 STORED_RECORDS = struct_of(STORAGE, RECORDS)
@@ -96,6 +97,7 @@ TABLES = {
     "stored_examples": STORED_RECORDS,
     "prediction_lines": PREDICTION_LINES,
     "model_weights": WEIGHTS,
+    "vcf_lines": struct_of(line_id=LONG, file_id=LONG, vcf_line=TEXT),
 }
 
 

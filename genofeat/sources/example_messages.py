@@ -7,7 +7,7 @@ batch at once; only the few headers of each bag are handled one by one.
 
 import struct
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from functools import cache
 from itertools import pairwise
 
@@ -31,11 +31,11 @@ LIST_KINDS = {TEXT: BYTES_LIST, FLOAT: FLOAT_LIST, LONG: INT64_LIST}
 ARROW_TYPES = {BYTES_LIST: pa.string(), FLOAT_LIST: pa.float32(), INT64_LIST: pa.int64()}
 
 
-def serialise(records: pa.RecordBatch) -> list[bytes]:
-    """One message per record. Bags of one name are joined; nulls and empty bags are left out."""
+def serialise(records: pa.RecordBatch, bag_prefix: str = FEATURE_PREFIX) -> list[bytes]:
+    """One message per record, with the bags named ``bag_prefix...``, joined by name; without nulls or empty bags."""
     singles = records.drop_columns("features").to_pylist()
     messages, header = [], cache(_entry_header)
-    for values, bags in zip(singles, _packed_bags(records["features"]), strict=True):
+    for values, bags in zip(singles, _packed_bags(records["features"], bag_prefix), strict=True):
         lists = [(name, *_single_list(value)) for name, value in values.items() if value is not None]
         lists += [(name, INT64_LIST, packed) for name, packed in bags.items()]
         entries = (header(name, kind, len(content)) + content for name, kind, content in lists)
@@ -43,10 +43,16 @@ def serialise(records: pa.RecordBatch) -> list[bytes]:
     return messages
 
 
-def parse(messages: Sequence[bytes], schema: StructType = RECORDS) -> dict[str, pa.Array]:
+def parse(
+    messages: Sequence[bytes],
+    schema: StructType = RECORDS,
+    features: Collection[str] | None = None,
+    required: Collection[str] = (),
+) -> dict[str, pa.Array]:
     """The columns of ``schema`` from the messages, bags in name order and ids in stored order.
 
-    A bag of text words becomes the bag of their ids. Other names than the schema's are skipped.
+    The bags are the lists named in ``features``, or else all lists of ids or words that are no field of
+    the schema. Words become their ids. Every message must have the ``required`` fields.
     """
     kinds = {field.name: LIST_KINDS[field.dataType] for field in schema if field.name != "features"}
     singles = {name: [] for name in kinds}
@@ -57,10 +63,12 @@ def parse(messages: Sequence[bytes], schema: StructType = RECORDS) -> dict[str,
             kind, values = lists.get(name, (None, []))
             column.append(_single_value(kind, values) if kind == kinds[name] else None)
         for name, (kind, values) in sorted(lists.items()):
-            if name.startswith(FEATURE_PREFIX) and kind in (INT64_LIST, BYTES_LIST):
+            if (name not in kinds if features is None else name in features) and kind in (INT64_LIST, BYTES_LIST):
                 bag_names.append(name)
                 packed_bags.append(_packed_words(values) if kind == BYTES_LIST else b"".join(values))
         bag_offsets.append(len(bag_names))
+    if lacking := [name for name in required if None in singles[name]]:
+        raise ValueError(f"a message lacks {' and '.join(lacking)}")
 
     bags = pa.StructArray.from_arrays([pa.array(bag_names, pa.string()), _unpack(packed_bags)], ["feature", "word_ids"])
     columns = {name: pa.array(singles[name], ARROW_TYPES[kind]) for name, kind in kinds.items()}
@@ -91,7 +99,7 @@ def _packed_words(words: list[bytes]) -> bytes:
     return _pack(fingerprints(pa.array(words, pa.binary())))[0]
 
 
-def _packed_bags(features: pa.Array) -> Iterator[dict[str, bytearray]]:
+def _packed_bags(features: pa.Array, prefix: str) -> Iterator[dict[str, bytearray]]:
     """For each record, the varint bytes of its non-empty bags by name."""
     names, bags = (pc.struct_field(features.flatten(), field) for field in ("feature", "word_ids"))
     packed, id_ends = _pack(bags.flatten())
@@ -99,7 +107,7 @@ def _packed_bags(features: pa.Array) -> Iterator[dict[str, bytearray]]:
     for first, last in pairwise(_offsets(features).tolist()):
         by_name = defaultdict(bytearray)
         for entry in range(first, last):
-            if borders[entry] < borders[entry + 1] and (names[entry] or "").startswith(FEATURE_PREFIX):
+            if borders[entry] < borders[entry + 1] and (names[entry] or "").startswith(prefix):
                 by_name[names[entry]] += packed[borders[entry] : borders[entry + 1]]
         yield by_name
 

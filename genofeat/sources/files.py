@@ -63,6 +63,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """How a file begins."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readNBytes(count))
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see either whole or not at all."""
     draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"

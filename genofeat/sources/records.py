@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,11 @@ from pyspark.sql.types import DataType
 
 from genofeat import schemas
 from genofeat.sources import files, tfrecord
+from genofeat.sources.versions import bucket_folders
 
 FORMATS = ("parquet", "tfrecord")
-MIN_SHARDS_TO_SPLIT = 10
+PARQUET_MAGIC = b"PAR1"
+SHARD_RULES = ("sample", "file")
 HASHED_SHARDS = 100
 
 # Parquet first looks at the size of a row group after 100 rows, which for whole genomes is gigabytes.
@@ -44,10 +47,31 @@ class RecordSink:
         if self.format == "parquet":
             return write_run(sharded, self.output, compression="gzip")
         folder = files.new_run_folder(rows.sparkSession, self.output)
-        tfrecord.write_record_files(sharded, folder)
+        tfrecord.write_record_files(schemas.checked(sharded, schemas.RECORDS, "record files"), folder)
         return Written(folder, tfrecord.read_record_files(rows.sparkSession, folder))
 
 
+@dataclass(frozen=True)
+class Reading:
+    """What a set of records calls its fields, and how it is to be read.
+
+    ``id_field`` becomes ``sample_name``. Each message of a record file must have it, and ``target`` if one
+    is given; of its bags those in ``features`` are read, by default all. ``is_gzip`` None lets each file
+    tell. Where no shard is stored, ``shard_by`` makes it a hash of the 'sample' name, which no resharding
+    changes, or the number in the 'file' name.
+    """
+
+    id_field: str = "sample_name"
+    target: str | None = None
+    features: tuple[str, ...] | None = None
+    is_gzip: bool | None = None
+    shard_by: str = "sample"
+
+    def __post_init__(self):
+        if self.shard_by not in SHARD_RULES:
+            raise ValueError(f"shards go by {' or '.join(SHARD_RULES)}, not by {self.shard_by}")
+
+
 def write_run(rows: DataFrame, output: str, compression: str | None = None) -> Written:
     """Write Parquet to a new folder ``output/YYYYmmdd-HHMMSS``, leaving earlier runs as they are."""
     folder = files.new_run_folder(rows.sparkSession, output)
@@ -55,29 +79,40 @@ def write_run(rows: DataFrame, output: str, compression: str | None = None) -> W
     return Written(folder, rows.sparkSession.read.schema(rows.schema).parquet(folder))
 
 
-def read_records(spark: SparkSession, path: str, needed: Mapping[str, DataType] | None = None) -> DataFrame:
-    """The records in a folder or file pattern of either format, each with ``record_id`` and ``shard``.
+def read_records(
+    spark: SparkSession, path: str, needed: Mapping[str, DataType] | None = None, reading: Reading = Reading()
+) -> DataFrame:
+    """The records in a folder, file pattern or upserted table, each with ``record_id`` and ``shard``.
 
-    Where they are not stored, the id comes from the record's place in its file. The shard is the
-    number of a record file; without one, or with too few files to split by, it is a hash of the name.
-    ``needed`` names fields that may go beyond the usual ones, such as a label of one's own.
+    The first file's content tells the format; names do not matter. Where no id is stored, it comes from
+    the record's place in its file. ``needed`` names further fields, such as labels of one's own.
     """
-    further = {name: kind for name, kind in (needed or {}).items() if name not in schemas.STORED_RECORDS.names}
-    schema = schemas.struct_of(schemas.RECORDS, **further)
-    if tfrecord.list_record_files(spark, path).inputFiles():
-        records = tfrecord.read_record_files(spark, path, schema)
-        derived = {"record_id": F.xxhash64("file_path", "file_position"), "shard": _shard_of_file()}
-        return records.withColumns(derived).select(*derived, *schema.names)
-    records = spark.read.parquet(path)
-    derived = {"record_id": F.xxhash64("_metadata.file_path", "_metadata.row_index"), "shard": _shard_of_name()}
-    completed = records.withColumns({name: value for name, value in derived.items() if name not in records.columns})
-    return schemas.checked(completed, schema, "records")
-
-
-def _shard_of_name() -> Column:
-    return F.pmod(F.xxhash64("sample_name"), F.lit(HASHED_SHARDS)).cast("int")
-
-
-def _shard_of_file() -> Column:
-    number, count = (F.regexp_extract("file_path", r"(\d+)-of-(\d+)[^/]*$", group).try_cast("int") for group in (1, 2))
-    return F.when(count >= MIN_SHARDS_TO_SPLIT, number).otherwise(_shard_of_name())
+    required = {reading.id_field: schemas.TEXT} | ({reading.target: schemas.LONG} if reading.target else {})
+    further = {name: kind for name, kind in {**(needed or {}), **required}.items() if name not in schemas.RECORDS.names}
+    table_folders = bucket_folders(spark, path)
+    if table_folders or _holds_parquet(spark, path):
+        records = spark.read.parquet(*(table_folders or [path]))
+        file_path, position = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    else:
+        schema = schemas.struct_of(schemas.RECORDS, **further)
+        records = tfrecord.read_record_files(spark, path, schema, reading.features, list(required), reading.is_gzip)
+        file_path, position = F.col("file_path"), F.col("file_position")
+
+    name = F.col(f"`{reading.id_field}`").cast("string")
+    shard = _number_in(file_path) if reading.shard_by == "file" else F.pmod(F.xxhash64(name), F.lit(HASHED_SHARDS))
+    derived = {"record_id": F.xxhash64(file_path, position), "shard": shard.cast("int")}
+    derived = {column: value for column, value in derived.items() if column not in records.columns}
+    completed = records.withColumns(derived | {"sample_name": name}).drop(*tfrecord.PLACE_IN_FILE.names)
+    further.pop(reading.id_field, None)
+    return schemas.checked(completed, schemas.struct_of(schemas.BAGS, **further), "records")
+
+
+def _holds_parquet(spark: SparkSession, path: str) -> bool:
+    first_file = unquote(min(tfrecord.list_files(spark, path).inputFiles()))
+    return files.first_bytes(spark, first_file, len(PARQUET_MAGIC)) == PARQUET_MAGIC
+
+
+def _number_in(file_path: Column) -> Column:
+    """The first number in a file's name, such as 7 in ``examples-00007-of-00010.gz``."""
+    number = F.regexp_extract(file_path, r"/[^/0-9]*([0-9]+)[^/]*$", 1).try_cast("int")
+    return F.coalesce(number, F.raise_error(F.concat(F.lit("no shard number in the name of "), file_path)))

@@ -8,7 +8,7 @@ import gzip
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import nullcontext
 from functools import partial
 from typing import BinaryIO
@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from genofeat import runtime, schemas
+from genofeat.functions.words import FEATURE_PREFIX
 from genofeat.sources import files
 from genofeat.sources.crc32c import masked_checksums
 from genofeat.sources.example_messages import parse, serialise
 from genofeat.sources.files import task_file_system
 
-SHARD_PATTERN = "*.tfrecord*"
 PLACE_IN_FILE = schemas.struct_of(message_bytes=schemas.LONG, file_path=schemas.TEXT, file_position=schemas.LONG)
 
 LENGTH_BYTES, CHECKSUM_BYTES = 8, 4
@@ -34,24 +34,31 @@ GZIP_MAGIC = b"\x1f\x8b\x08"
 GZIP_LEVEL = 4
 BATCH_BYTES = 16 * 2**20
 
+Parser = Callable[[list[bytes]], dict[str, pa.Array]]
+
 
 class DamagedRecordFile(OSError):
-    """A record file is cut off or fails a checksum."""
+    """A record file is cut off, fails a checksum or lacks a required field."""
 
 
-def write_record_files(records: DataFrame, folder: str, compress: bool = True) -> None:
+def write_record_files(
+    records: DataFrame, folder: str, compress: bool = True, bag_prefix: str = FEATURE_PREFIX
+) -> None:
     """Write each partition as ``folder/examples-NNNNN-of-NNNNN.tfrecord.gz``.
 
-    Every text and number column goes into the messages, but for those that describe storage.
+    Every text and number column goes into the messages, but for those that describe storage, and
+    so do the bags whose names begin with ``bag_prefix``.
+
     Tasks write drafts under names of their own. Only when all have succeeded do the drafts that
     Spark accepted get their final names, so retried and speculative tasks double nothing.
     """
-    spark, content = records.sparkSession, _message_columns(schemas.checked(records, schemas.RECORDS, "record files"))
+    records = schemas.checked(records, schemas.struct_of(features=schemas.FEATURES), "record files")
+    spark, content = records.sparkSession, _message_columns(records)
     if files.names_in(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
     drafts = files.OwnFolder(spark, folder, "_drafts")
     try:
-        write = partial(_write_draft, files.qualified(spark, drafts.path), compress)
+        write = partial(_write_draft, files.qualified(spark, drafts.path), compress, bag_prefix)
         written = sorted(content.mapInArrow(write, "task long, name string").collect())
         suffix = f"-of-{len(written):05d}.tfrecord{'.gz' if compress else ''}"
         renames = [
@@ -64,16 +71,30 @@ def write_record_files(records: DataFrame, folder: str, compress: bool = True) -
         drafts.remove()
 
 
-def list_record_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``path`` of every record file in a folder or matching a pattern."""
-    return spark.read.format("binaryFile").option("pathGlobFilter", SHARD_PATTERN).load(path).select("path")
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path`` of every file in a folder or matching a pattern, but for hidden ones. There must be one."""
+    listing = spark.read.format("binaryFile").load(path).select("path")
+    if not listing.inputFiles():
+        raise FileNotFoundError(f"no file matches {path}")
+    return listing
 
 
-def read_record_files(spark: SparkSession, path: str, schema: StructType = schemas.RECORDS) -> DataFrame:
-    """The records in a folder or file pattern, gzip or plain, with their size and their place."""
-    return list_record_files(spark, path).mapInArrow(
-        partial(_read_files, schema), schemas.struct_of(schema, PLACE_IN_FILE)
-    )
+def read_record_files(
+    spark: SparkSession,
+    path: str,
+    schema: StructType = schemas.RECORDS,
+    features: Collection[str] | None = None,
+    required: Collection[str] = (),
+    is_gzip: bool | None = None,
+) -> DataFrame:
+    """The records in all those files, whatever their names, with their size and their place.
+
+    Unless ``is_gzip`` says, each file's first bytes tell whether it is compressed. For the other options
+    see :func:`genofeat.sources.example_messages.parse`.
+    """
+    columns_of = partial(parse, schema=schema, features=features and frozenset(features), required=required)
+    result = schemas.struct_of(schema, PLACE_IN_FILE)
+    return list_files(spark, path).mapInArrow(partial(_read_files, columns_of, result.names, is_gzip), result)
 
 
 def _message_columns(records: DataFrame) -> DataFrame:
@@ -82,7 +103,9 @@ def _message_columns(records: DataFrame) -> DataFrame:
     return records.select(*(field.name for field in fields if field.dataType in single_types), "features")
 
 
-def _write_draft(location: str, compress: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_draft(
+    location: str, compress: bool, bag_prefix: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     file_system, folder = task_file_system(location)
     name = uuid.uuid4().hex
     with (
@@ -90,7 +113,7 @@ def _write_draft(location: str, compress: bool, batches: Iterator[pa.RecordBatch
         gzip.GzipFile("", "wb", GZIP_LEVEL, raw, mtime=0) if compress else nullcontext(raw) as stream,
     ):
         for batch in batches:
-            stream.write(_framed(serialise(batch)))
+            stream.write(_framed(serialise(batch, bag_prefix)))
     yield pa.record_batch({"task": [TaskContext.get().partitionId()], "name": [name]})
 
 
@@ -107,31 +130,34 @@ def _checksums(messages: list[bytes]) -> tuple[list[int], list[int]]:
     return sums[: len(messages)], sums[len(messages) :]
 
 
-def _read_files(schema: StructType, listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_files(
+    columns_of: Parser, names: list[str], is_gzip: bool | None, listings: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for listing in listings:
         for location in listing["path"].to_pylist():
             try:
-                yield from _read_file(schema, location)
+                yield from (batch.select(names) for batch in _read_file(columns_of, is_gzip, location))
             except (EOFError, gzip.BadGzipFile, zlib.error, struct.error, ValueError, IndexError) as fault:
                 raise DamagedRecordFile(f"{location}: {fault}") from fault
 
 
-def _read_file(schema: StructType, location: str) -> Iterator[pa.RecordBatch]:
+def _read_file(columns_of: Parser, is_gzip: bool | None, location: str) -> Iterator[pa.RecordBatch]:
     file_system, path = task_file_system(location)
-    with file_system.open_input_file(path) as start:
-        is_gzip = _is_gzip(start.read(HEADER_BYTES))
+    if is_gzip is None:
+        with file_system.open_input_file(path) as start:
+            is_gzip = _is_gzip(start.read(HEADER_BYTES))
     with (
         file_system.open_input_stream(path, compression=None, buffer_size=2**20) as raw,
         gzip.GzipFile(fileobj=raw, mode="rb") if is_gzip else nullcontext(raw) as stream,
     ):
         position = 0
         while messages := _read_messages(stream):
-            columns = parse(messages, schema) | {
+            columns = columns_of(messages) | {
                 "message_bytes": pa.array(map(len, messages), pa.int64()),
                 "file_path": pa.repeat(location, len(messages)),
                 "file_position": np.arange(position, position + len(messages)),
             }
-            yield pa.record_batch(columns).select(schema.names + PLACE_IN_FILE.names)
+            yield pa.record_batch(columns)
             position += len(messages)
 
 

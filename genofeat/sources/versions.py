@@ -7,10 +7,10 @@ writer at a time.
 
 import json
 from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from genofeat.sources import files
@@ -53,11 +53,11 @@ class VersionedFolder:
         self._kept: deque[Version] = deque(maxlen=keep)
         self._own: dict[str, files.OwnFolder] = {}
 
-    def add(self, write: Callable[[str], None], details: dict) -> Version:
-        """Let ``write`` fill a new folder, then declare it the newest version."""
+    def add(self, write: Callable[[str], dict | None], details: dict) -> Version:
+        """Let ``write`` fill a new folder and return any further details, then declare it the newest version."""
         number = 1 + max(self._numbered().values(), default=0)
         folder = files.OwnFolder(self.spark, self.root, f"{number:08d}")
-        write(folder.path)
+        details = details | (write(folder.path) or {})
         files.write_text(self.spark, f"{folder.path}/{MARKER}", json.dumps(details))
         self._own[folder.name] = folder
         self._kept.append(Version(folder.path, details))
@@ -80,47 +80,8 @@ class VersionedFolder:
         return {name: int(number) for name, number in numbers.items() if number.isdecimal()}
 
 
-class VersionedTable:
-    """A Parquet table that readers see change all at once."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, keep: int = 5):
-        self.spark, self.schema = spark, schema
-        self._folder = VersionedFolder(spark, root, keep)
-
-    def exists(self) -> bool:
-        """Whether anything has been written yet."""
-        return self._folder.newest() is not None
-
-    def read(self) -> DataFrame:
-        """The table as it is now; later writes do not change the returned frame."""
-        return self._scan(self._parts(self._folder.newest()))
-
-    def folders(self) -> list[str]:
-        """Where the table's Parquet files are now, for tools that read them directly."""
-        return self._paths(self._parts(self._folder.newest()))
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._commit(rows, {})
-
-    def _commit(self, rows: DataFrame, details: dict) -> None:
-        self._folder.add(lambda path: rows.select(*self.schema.names).write.parquet(f"{path}/rows"), details)
-
-    def _scan(self, parts: list[str]) -> DataFrame:
-        if not parts:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*self._paths(parts))
-
-    def _paths(self, parts: list[str]) -> list[str]:
-        return [f"{self._folder.root}/{part}/rows" for part in parts]
-
-    @staticmethod
-    def _parts(version: Version | None) -> list[str]:
-        return version.parts if version else []
-
-
-class MergedTable(VersionedTable):
-    """A table into which the batches of a stream are merged, each exactly once.
+class MergedTable:
+    """A Parquet table into which the batches of a stream are merged, each exactly once and all at once.
 
     ``combine`` reduces rows with the same key to one, and must give the same result in any order
     and grouping. A merge writes only the batch's own combined rows, and readers combine the parts.
@@ -136,13 +97,18 @@ class MergedTable(VersionedTable):
         combine: Callable[[DataFrame], DataFrame],
         fan_in: int = 8,
     ):
-        super().__init__(spark, root, schema, keep=2 * fan_in)
-        self._combine, self._fan_in = combine, fan_in
+        self.spark, self.schema = spark, schema
+        self._folder, self._combine, self._fan_in = VersionedFolder(spark, root, keep=2 * fan_in), combine, fan_in
 
     def read(self) -> DataFrame:
+        """The table as it is now; later writes do not change the returned frame."""
         parts = self._parts(self._folder.newest())
         return self._combine(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
 
+    def folders(self) -> list[str]:
+        """Where the table's Parquet files are now. A key can be in several of them until :meth:`compact`."""
+        return self._paths(self._parts(self._folder.newest()))
+
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Merge a batch, unless a run that stopped before acknowledging it has already done so."""
         current = self._folder.newest()
@@ -153,3 +119,82 @@ class MergedTable(VersionedTable):
             parts, folded = parts[: 1 - self._fan_in], parts[1 - self._fan_in :]
             rows, n_batches = rows.unionByName(self._scan(folded)), n_batches // self._fan_in
         self._commit(self._combine(rows), {"batch_id": batch_id, "adds_to": parts})
+
+    def compact(self) -> None:
+        """Combine all parts into one, so that tools which read :meth:`folders` directly find each key once."""
+        current = self._folder.newest()
+        if len(self._parts(current)) > 1:
+            self._commit(self.read(), {"batch_id": current.details["batch_id"]})
+
+    def _commit(self, rows: DataFrame, details: dict) -> None:
+        self._folder.add(lambda path: rows.select(*self.schema.names).write.parquet(f"{path}/rows"), details)
+
+    def _scan(self, parts: list[str]) -> DataFrame:
+        return _scan(self.spark, self.schema, self._paths(parts))
+
+    def _paths(self, parts: list[str]) -> list[str]:
+        return [f"{self._folder.root}/{part}/rows" for part in parts]
+
+    @staticmethod
+    def _parts(version: Version | None) -> list[str]:
+        return version.parts if version else []
+
+
+class BucketedTable:
+    """A Parquet table that changes all at once, but rewrites only the buckets that a change touches.
+
+    ``bucket`` gives each row a whole number. The marker lists the versions that hold each bucket's
+    files, so there should be no more buckets than a table would have files.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, bucket: Column, max_parts: int = 8):
+        self.spark, self.schema, self.root = spark, schema, root.rstrip("/")
+        self._folder, self._bucket, self._max_parts = VersionedFolder(spark, root), bucket.cast("long"), max_parts
+
+    def details(self) -> dict:
+        """What the last writer noted; empty if nothing has been written yet."""
+        current = self._folder.newest()
+        return current.details if current else {}
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets that these rows belong in."""
+        return [bucket for (bucket,) in rows.select(self._bucket).distinct().collect()]
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The table as it is now, or only the files of some buckets."""
+        return _scan(self.spark, self.schema, bucket_folders(self.spark, self.root, buckets))
+
+    def replace(self, rows: DataFrame, buckets: Collection[int] | None = None, **details) -> None:
+        """Add ``rows``, and drop what the given buckets held before; without any given, what all held."""
+        before = _parts_by_bucket(self._folder.newest())
+        parts = {} if buckets is None else {bucket: before[bucket] for bucket in before.keys() - buckets}
+
+        def write(path: str) -> dict:
+            placed = rows.select(*self.schema.names).withColumn("bucket", self._bucket).hint("rebalance", "bucket")
+            placed.write.partitionBy("bucket").parquet(f"{path}/rows")
+            for name in files.names_in(self.spark, f"{path}/rows"):
+                parts.setdefault(int(name.partition("=")[2]), []).append(path.rpartition("/")[2])
+            return {"buckets": parts, "adds_to": sorted({name for names in parts.values() for name in names})}
+
+        self._folder.add(write, self.details() | details)
+
+    def append(self, rows: DataFrame, **details) -> None:
+        """Add ``rows`` in files of their own. A bucket that has gathered too many parts is rewritten as one."""
+        parts = _parts_by_bucket(self._folder.newest())
+        crowded = {bucket for bucket, names in parts.items() if len(names) >= self._max_parts}
+        self.replace(rows.select(*self.schema.names).union(self.read(crowded)), crowded, **details)
+
+
+def bucket_folders(spark: SparkSession, root: str, buckets: Collection[int] | None = None) -> list[str]:
+    """Where the Parquet files of the :class:`BucketedTable` in ``root`` are now; none if there is no such table."""
+    parts = _parts_by_bucket(VersionedFolder(spark, root).newest())
+    wanted = parts if buckets is None else buckets
+    return [f"{root}/{name}/rows/bucket={bucket}" for bucket in wanted for name in parts.get(bucket, [])]
+
+
+def _scan(spark: SparkSession, schema: StructType, folders: list[str]) -> DataFrame:
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema).limit(0)
+
+
+def _parts_by_bucket(version: Version | None) -> dict[int, list[str]]:
+    return {int(bucket): names for bucket, names in (version.details.get("buckets", {}) if version else {}).items()}

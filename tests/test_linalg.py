@@ -1,15 +1,16 @@
 """Both forms of a keyed matrix give what dense numpy gives."""
 
 from contextlib import nullcontext
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from genofeat import schemas
+from genofeat import runtime, schemas
 from genofeat.functions.vectors import BUCKET_VECTOR
 from genofeat.linalg import blocks, sums
-from genofeat.linalg.batches import keyed_noise
+from genofeat.linalg.batches import keyed_noise, there_and_back
 from genofeat.linalg.matrix import MATRIX_ROWS, BroadcastMatrix, PartitionedMatrix, load_matrix
 from tests.compare import executed_plan
 from tests.invented import frame
@@ -108,17 +109,35 @@ def test_a_result_takes_the_form_that_its_own_size_allows(spark, settings):
     assert not narrow.rows.any()
 
 
-def test_sums_are_the_same_through_a_tree(spark, no_broadcasts):
-    size = sums.CHUNK_SIZE + 5
-    numbers = spark.range(200, numPartitions=sums.FAN_IN + 3)
-
+@pytest.mark.parametrize("max_terms", [200, np.inf])
+def test_sums_are_the_same_with_and_without_a_shuffle(spark, max_terms):
     def histogram(batch):
-        return np.bincount(size - 1 - batch["id"].to_numpy() % 10, minlength=size).astype(float)
+        yield sums.as_terms(np.bincount(49 - batch["id"].to_numpy() % 10).astype(float), 2)
+
+    summed = sums.sum_rows(spark.range(200, numPartitions=5), histogram, 25, 2, max_terms)
+    assert summed.ravel().tolist() == [0] * 40 + [20] * 10
+
+
+def test_a_partitioned_step_leaves_the_blocks_in_place_and_updates_once(spark, records, no_broadcasts, monkeypatch):
+    plans = []
+
+    def noting_the_plan(rows, checkpoint=runtime.checkpoint):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(rows)
+
+    def step(matrix):
+        work = partial(there_and_back, respond=lambda products, _: (products, np.zeros(1)))
+        gradient, _ = matrix.visit(table, work, 3, 1)
+        return matrix.update(lambda _, rows, more: (rows + more, more.sum(axis=0)), 3, gradient)
 
-    expected = np.concatenate([np.zeros(size - 10), np.full(10, 20)])
-    assert np.array_equal(sums.sum_batches(numbers, histogram, size), expected)
-    with no_broadcasts():
-        assert np.array_equal(sums.sum_batches(numbers, histogram, size), expected)
+    with no_broadcasts(), blocks.cached_blocks(packed(records)) as (table,):
+        first, totals = step(BroadcastMatrix(spark, KEYS, WEIGHTS[KEYS]))
+        monkeypatch.setattr(runtime, "checkpoint", noting_the_plan)
+        step(first)
+    assert totals == pytest.approx((INPUTS.T @ INPUTS @ WEIGHTS)[KEYS].sum(axis=0))
+    of_gradient, of_update = plans
+    assert "hashpartitioning(for_block" in of_gradient and "Exchange hashpartitioning(block" not in of_gradient
+    assert of_update.count("Exchange") == of_update.count("ArrowEvalPython") == 1
 
 
 def test_noise_depends_on_key_and_seed_but_not_on_the_block():

@@ -18,6 +18,7 @@ STATEMENTS = {
 FIXED_ROWS = {
     "chromosome_ablation": 22,
     "resume_training_job": 11,
+    "monitor_training_job": 18,
     "tune_learning_rate_job": 10,
     "continuous_train_and_eval": 3,
 }

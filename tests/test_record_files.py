@@ -13,9 +13,10 @@ from pyspark import TaskContext
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from genofeat import schemas
+from genofeat.operators.splits import split_by_shard
 from genofeat.plans.encoding import example_record_files
 from genofeat.sources import crc32c, example_messages, tfrecord
-from genofeat.sources.records import RecordSink, read_records
+from genofeat.sources.records import Reading, RecordSink, read_records
 from tests import brute_force, invented
 from tests.compare import assert_same_rows, rows_of, table_rows
 
@@ -177,6 +178,41 @@ def test_records_get_ids_and_shards(spark, records, tmp_path, file_format):
     assert {row.shard % 10 for row in read} == set(range(10))
 
 
+def test_every_matching_file_is_read_whatever_its_name(spark, records, tmp_path):
+    tfrecord.write_record_files(records.repartition(3), str(tmp_path))
+    for shard, name in zip(tmp_path.glob("examples-*"), ["examples-1-of-3.gz", "examples.parquet"], strict=False):
+        shard.rename(tmp_path / name)
+    (tmp_path / "notes.txt").write_text("not records")
+    assert_same_rows(rows_of(read_records(spark, f"{tmp_path}/examples*").select(records.columns)), rows_of(records))
+    assert read_records(spark, f"{tmp_path}/examples.parquet").count() > 0
+
+
+def test_a_pattern_or_folder_without_files_is_an_error(spark, tmp_path):
+    with pytest.raises(Exception, match="Path does not exist"):
+        read_records(spark, f"{tmp_path}/nothing*")
+    with pytest.raises(FileNotFoundError):
+        read_records(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("reading", [Reading(id_field="donor"), Reading(target="ancestry")])
+def test_a_message_without_its_id_or_target_fails_the_job(spark, records, tmp_path, reading):
+    tfrecord.write_record_files(records, str(tmp_path))
+    with pytest.raises(Exception, match="a message lacks (donor|ancestry)"):
+        read_records(spark, str(tmp_path), reading=reading).count()
+
+
+def test_one_rule_splits_nine_files_and_ten(spark, records, tmp_path):
+    def held_out(path: str, shard_by: str) -> set[str]:
+        evaluation = split_by_shard(read_records(spark, path, reading=Reading(shard_by=shard_by)))[1]
+        return {row.sample_name for row in evaluation.collect()}
+
+    nine, ten = (RecordSink(f"{tmp_path}/{count}", "tfrecord", count).write(records).folder for count in (9, 10))
+    assert held_out(nine, "sample") == held_out(ten, "sample") != set()
+    for folder in (nine, ten):
+        last_files = read_records(spark, f"{folder}/examples-0000[89]*")
+        assert held_out(folder, "file") == {row.sample_name for row in last_files.collect()}
+
+
 # Each of these damages a sound file on purpose.
 @pytest.mark.parametrize(
     ("compress", "damage", "complaint"),

@@ -10,17 +10,20 @@ from pyspark.sql import functions as F
 
 from genofeat import schemas
 from genofeat.functions.vectors import FeatureLayout
-from genofeat.jobs import train as train_job
+from genofeat.jobs.evaluate import graded_records
 from genofeat.jobs.train import fit, train
 from genofeat.jobs.train_continuously import train_continuously
 from genofeat.jobs.tune import tune
 from genofeat.jobs.workflow import Workflow
 from genofeat.learning import descent, tuning
-from genofeat.learning.examples import Schedule, prepared
-from genofeat.learning.exports import load_model, network_from_weights, weights_table
-from genofeat.learning.network import Architecture, embed, score
-from genofeat.learning.runs import read_losses
+from genofeat.learning.continuous import train_one_round
+from genofeat.learning.examples import Schedule, prepared, vectorised
+from genofeat.learning.exports import load_model, weights_table
+from genofeat.learning.network import Architecture, score
+from genofeat.learning.runs import read_evaluations, read_losses
 from genofeat.linalg.blocks import unpack
+from genofeat.linalg.matrix import BroadcastMatrix
+from genofeat.operators.metrics import precision_recall
 from genofeat.operators.splits import split_by_shard
 from genofeat.plans import training
 from genofeat.sources.data_folder import DataFolder
@@ -96,7 +99,7 @@ def test_the_same_rate_suits_bags_that_are_mostly_shared_and_far_larger(spark):
     schedule = replace(FULL_BATCH, steps=10)
     with prepared(invented.frame(spark, records, schemas.STORED_RECORDS), None, TINY, schedule) as examples:
         start = descent.at_rest(descent.random_network(TINY, examples))
-        losses = [measurement.train_loss for _, measurement in descent.descend(start, examples, schedule)]
+        losses = [measurement.train_loss for _, measurement in descent.descend(start, examples)]
     assert losses == sorted(losses, reverse=True)
 
 
@@ -148,40 +151,87 @@ def test_a_crashed_run_goes_on_from_its_last_complete_checkpoint(spark, sets, tm
         fit(sets[0], replace(TINY, hidden_units=7), broken, schedule)
 
 
-def test_a_network_too_large_to_broadcast_learns_the_same(sets, tmp_path, no_broadcasts):
-    expected = rows_of(train(*sets, TINY, str(tmp_path / "small"), FULL_BATCH).predictions)
+@pytest.mark.parametrize("schedule", [None, replace(FULL_BATCH, batch_size=20)], ids=["logistic", "network"])
+def test_a_model_too_large_to_broadcast_learns_the_same(sets, tmp_path, no_broadcasts, schedule):
+    def probabilities(folder: str) -> np.ndarray:
+        predictions = train(*sets, TINY, str(tmp_path / folder), schedule).predictions.orderBy("record_id")
+        return np.array([row["probabilities"] for row in rows_of(predictions)])
+
+    expected = probabilities("small")
     with no_broadcasts():
-        assert_same_rows(rows_of(train(*sets, TINY, str(tmp_path / "large"), FULL_BATCH).predictions), expected)
+        assert probabilities("large") == pytest.approx(expected, rel=1e-9, abs=1e-10)
 
 
-def test_a_regression_too_large_for_one_process_becomes_a_network(sets, tmp_path, no_broadcasts, monkeypatch):
-    monkeypatch.setattr(train_job, "FULL_BATCH_SCHEDULE", replace(FULL_BATCH, steps=1))
-    with no_broadcasts():
-        assert fit(sets[0], TINY, str(tmp_path))[0].architecture == TINY
+def test_classes_of_under_one_percent_are_learnt(spark, tmp_path):
+    labels = [1] * 9 + [2] * 9 + [0] * 982
+    rows = [
+        invented.record(number, {"variants_1": [30 * label + number % 3, 30 * label + 5]}, label)
+        for number, label in enumerate(labels)
+    ]
+    records = invented.frame(spark, rows, schemas.STORED_RECORDS)
+    assert accuracy(rows_of(train(records, records, TINY, str(tmp_path)).predictions), 3) == 1
 
 
-def test_descent_in_narrow_coordinates_equals_descent_on_all_components(sets):
-    architecture = replace(TINY, embedding_size=15)
+def test_all_components_start_at_random_and_learn(spark, sets, tmp_path):
+    architecture = replace(TINY, embedding_size=100, hidden_units=20)
     with prepared(*sets, architecture, FULL_BATCH) as examples:
-        narrow = descent.random_network(architecture, examples)
-        full = network_from_weights(weights_table(narrow), architecture)
-        assert (narrow.embedding.width, full.embedding.width) == (6, 15)
-        runs = [list(descent.descend(descent.at_rest(start), examples, FULL_BATCH)) for start in (narrow, full)]
-    ends = [run[-1][0].network for run in runs]
-    assert_same_rows(*(rows_of(weights_table(end)) for end in ends))
-    assert_same_rows(*(rows_of(embed(sets[1], end)) for end in ends))
-    assert all((ends[1].dense[layer] != full.dense[layer]).any() for layer in full.dense)
-    assert (ends[1].embedding.rows != full.embedding.rows).all()
-
-
-def test_a_run_in_narrow_coordinates_resumes_in_them_and_exports_all_components(spark, sets, tmp_path):
-    architecture, schedule = replace(TINY, embedding_size=15), replace(FULL_BATCH, checkpoint_every=2)
-    expected = fit(sets[0], architecture, str(tmp_path / "whole"), FULL_BATCH)[0]
-    fit(sets[0], architecture, str(tmp_path), replace(schedule, steps=2))
-    assert fit(sets[0], architecture, str(tmp_path), schedule)[0].embedding.width == 6
-    exported = load_model(spark, str(tmp_path))
-    assert exported.embedding.width == 15
-    assert_same_rows(rows_of(weights_table(exported)), rows_of(weights_table(expected)))
+        start = descent.random_network(architecture, examples)
+    exported = load_model(spark, fit(sets[0], architecture, str(tmp_path), FULL_BATCH)[1])
+    first_feature = exported.embedding.rows[exported.embedding.keys < 100]
+    assert np.linalg.matrix_rank(first_feature) == len(first_feature) > 60
+    assert (exported.embedding.rows != start.embedding.rows).all()
+    assert all((exported.dense[layer] != start.dense[layer]).any() for layer in start.dense)
+
+
+def test_a_small_batch_is_sent_only_its_own_rows_and_takes_the_same_steps(spark, tmp_path, monkeypatch):
+    rows = [invented.record(number, {"variants_1": [number % 3, 10 + number]}, number % 3) for number in range(16)]
+    records, sent = invented.frame(spark, rows, schemas.STORED_RECORDS), []
+
+    def noting_the_rows(matrix, *arguments, visit=BroadcastMatrix.visit):
+        sent.append(matrix.n_rows)
+        return visit(matrix, *arguments)
+
+    with prepared(records, None, TINY, Schedule(epochs=1, batch_size=4)) as examples:
+        start = descent.at_rest(descent.random_network(TINY, examples))
+        monkeypatch.setattr(BroadcastMatrix, "visit", noting_the_rows)
+        *_, (sparing, _) = descent.descend(start, examples)
+        assert len(sent) == 5 and max(sent) <= 7 < start.rows.n_rows
+        monkeypatch.setattr(BroadcastMatrix, "used_by", lambda matrix, _: matrix)
+        *_, (whole, _) = descent.descend(start, examples)
+    assert sparing.rows.rows == pytest.approx(whole.rows.rows)
+
+
+def test_a_worker_takes_ordinary_momentum_steps_and_lets_them_run_out(sets):
+    schedule = Schedule(batch_size=5)
+    with vectorised(sets[0].coalesce(1), None, TINY, schedule) as examples:
+        start = descent.random_network(TINY, examples)
+        (block,), (found, _) = unpack(examples.training.frame.toArrow()), train_one_round(start, examples, 0)
+    weights = {"embedding": start.embedding.rows, **start.dense}
+    velocity = {layer: np.zeros_like(matrix) for layer, matrix in weights.items()}
+    for chosen in np.split(np.random.default_rng([0, 0]).permutation(48), range(5, 48, 5)):
+        batch, used = block.take(chosen)
+        dense = {layer: weights[layer] for layer in start.dense}
+        _, slopes, gradient = descent.block_gradient(batch, weights["embedding"][used], dense, 100)
+        gradient["embedding"] = np.eye(len(block.keys))[:, used] @ slopes
+        velocity = {layer: 0.9 * velocity[layer] + gradient[layer] / len(chosen) for layer in weights}
+        weights = {layer: weights[layer] - 0.001 * velocity[layer] for layer in weights}
+    for layer, matrix in {"embedding": found.embedding.rows, **found.dense}.items():
+        assert matrix == pytest.approx(weights[layer] - 0.009 * velocity[layer])
+
+
+def test_every_evaluation_is_written_and_the_last_is_that_of_the_export(spark, awkward_dir, tmp_path):
+    learn, held_out = split_by_shard(DataFolder(spark, awkward_dir).records())
+    fit(learn, TINY, str(tmp_path), replace(FULL_BATCH, evaluate_every=2), monitored=held_out)
+    evaluations = read_evaluations(spark, str(tmp_path))
+    assert Counter(row.step for row in evaluations.collect()) == {0: 4, 2: 4, 3: 4}
+    expected = precision_recall(graded_records(held_out, load_model(spark, str(tmp_path))), TINY.classes)
+    assert_same_rows(rows_of(evaluations.where("step = 3").drop("step")), rows_of(expected))
+
+
+def test_monitoring_shows_the_loss_fall_and_precision_rise(spark, medium_dir):
+    first, _, last = rows_of(training.monitor_training_job(spark, medium_dir).where("label = 'all'").orderBy("step"))
+    n_labelled = sum(0 <= record["super_population"] < 5 for record in panel_sets(medium_dir)[1])
+    assert last["mean_loss"] < first["mean_loss"] and last["n_correct"] >= 0.8 * n_labelled
 
 
 def vectors_in(table) -> list[tuple]:
@@ -193,14 +243,23 @@ def vectors_in(table) -> list[tuple]:
     ]
 
 
-@pytest.mark.parametrize(("steps", "sizes"), [(100, {10: 4, 8: 1}), (2, {24: 2})])
-def test_every_training_record_takes_part_once_per_pass(sets, steps, sizes):
-    with prepared(*sets, TINY, Schedule(steps=steps, batch_size=10)) as examples:
+def test_every_training_record_takes_part_once_per_epoch_in_batches_of_the_asked_size(sets):
+    with prepared(*sets, TINY, Schedule(steps=2, epochs=3, batch_size=10)) as examples:
         batches = [vectors_in(examples.for_step(step)) for step in range(examples.n_batches)]
-    assert Counter(map(len, batches)) == sizes
+    assert Counter(map(len, batches)) == {10: 4, 8: 1} and examples.schedule.steps == 15
     assert len({vector for batch in batches for vector in batch}) == sets[0].count()
 
 
+def test_a_schedule_that_would_leave_records_out_is_refused(sets, tmp_path):
+    with pytest.raises(ValueError, match="at least 5 steps"):
+        fit(sets[0], TINY, str(tmp_path), Schedule(steps=2, batch_size=10))
+
+
+def test_an_empty_evaluation_set_is_reported(sets, caplog):
+    with prepared(sets[0], sets[1].limit(0), TINY, FULL_BATCH):
+        assert "no evaluation records" in caplog.text
+
+
 @pytest.mark.parametrize("schedule", [None, replace(FULL_BATCH, steps=12)], ids=["logistic", "network"])
 def test_the_export_scores_like_the_job_and_metrics_are_written(spark, sets, tmp_path, schedule):
     trained = train(*sets, TINY, str(tmp_path), schedule)
