@@ -48,4 +48,5 @@ def run(spark: SparkSession, args: Namespace) -> str:
         "metrics": lambda: PredictionMetrics(spark, folder, named_sample_labels(options.metadata_from(spark, args))),
     }[args.kind]()
     job.start(args.inbox, args.files_per_batch, args.interval).awaitTermination()
+    job.compact()
     return write_run(job.result(), args.output).folder if args.output else folder

@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genofeat import runtime
 from genofeat.functions import genotypes, words
 from genofeat.functions.bags import repeated
 from genofeat.functions.fingerprint import word_id
@@ -115,12 +114,11 @@ def encode_bags(calls: DataFrame, labels: DataFrame, encoding: Encoding = WITH_Z
 
     A sample without any word has a single row, with no feature and an empty bag.
     """
-    parts = runtime.checkpoint(partial_bags(calls, encoding))
-    filled = whole_bags(parts.where(F.col("feature").isNotNull()).repartition(*BAG_KEY))
+    filled = whole_bags(partial_bags(calls.where(genotypes.is_carried()), encoding).repartition(*BAG_KEY))
     wordless = (
-        parts.groupBy("sample_name")
-        .agg(F.count("feature").alias("n_parts"))
-        .where(F.col("n_parts") == 0)
+        calls.groupBy(words.spelled("sample_key").alias("sample_name"))
+        .agg(F.bool_or(genotypes.is_carried()).alias("has_words"))
+        .where(~F.col("has_words"))
         .select("sample_name", F.array().cast("array<bigint>").alias("word_ids"))
     )
     bags = attach_labels(filled.unionByName(wordless, allowMissingColumns=True), labels)
@@ -130,12 +128,24 @@ def encode_bags(calls: DataFrame, labels: DataFrame, encoding: Encoding = WITH_Z
 def encode_counts(calls: DataFrame, labels: DataFrame, encoding: Encoding = WITH_ZYGOSITY) -> DataFrame:
     """Labelled ``(feature, word_id, occurrences)`` rows, for bags too large to be a single value.
 
-    The occurrences of an id add up over its rows. Calls without a word are counted under a null id.
+    Each word of a sample has one row. The sample's calls without a word are counted under a null id.
     """
-    counts = _hash_words(_count_words(calls, encoding), encoding)
+    counts = count_words(calls, encoding)
     return attach_labels(counts, labels).select(*BAG_KEY, *label_names(labels), "word_id", "occurrences")
 
 
+def count_words(calls: DataFrame, encoding: Encoding, *further: Column) -> DataFrame:
+    """The ``word_id``, ``occurrences`` and any ``further`` aggregates of each word of each sample and feature.
+
+    The word is part of the key, which spreads a huge sample, and is hashed only once it has been counted.
+    """
+    own_words = F.explode_outer(_if_carried(F.array(*encoding.words_by_kind().values())))
+    listed = spell_calls(calls, encoding).withColumn("feature", _if_carried(F.col("feature")))
+    counted = listed.withColumn("word", own_words).groupBy(*BAG_KEY, "word")
+    counted = counted.agg(F.count("*").alias("occurrences"), *further)
+    return counted.withColumn("word_id", word_id(F.col("word"))).drop("word")
+
+
 def gather_bags(counts: DataFrame) -> DataFrame:
     """From ``(word_id, occurrences)`` rows to the sorted ``word_ids`` of each sample and feature."""
     run = F.when(F.col("word_id").isNotNull(), F.struct(F.col("word_id").alias("value"), "occurrences"))
@@ -145,17 +155,3 @@ def gather_bags(counts: DataFrame) -> DataFrame:
 def _if_carried(value: Column) -> Column:
     """Null for a call without a word, which is kept so that its sample stays present."""
     return F.when(F.col("copies") > 0, value)
-
-
-def _count_words(calls: DataFrame, encoding: Encoding) -> DataFrame:
-    """How often each sample has each word. The word is part of the key, which spreads a huge sample."""
-    spelling = ["feature", "word", *(["homozygous"] if encoding.zygosity_words else [])]
-    return (
-        spell_calls(calls, encoding)
-        .groupBy("sample_name", *(_if_carried(F.col(name)).alias(name) for name in spelling))
-        .agg(F.count("*").alias("occurrences"))
-    )
-
-
-def _hash_words(counts: DataFrame, encoding: Encoding) -> DataFrame:
-    return counts.select(*BAG_KEY, F.explode(encoding.word_ids()).alias("word_id"), "occurrences")

@@ -12,7 +12,7 @@ from genofeat.functions import bags
 from genofeat.functions.numbers import unsigned_remainder
 from genofeat.functions.vectors import FeatureLayout, as_mllib
 from genofeat.operators.encode import WITH_ZYGOSITY, Encoding, carried_words, partial_bags
-from genofeat.operators.partial_bags import partial_ids
+from genofeat.operators.partial_bags import counted_ids
 
 
 def select_wide(records: DataFrame, features: Sequence[str], target: str) -> DataFrame:
@@ -26,6 +26,15 @@ def select_wide(records: DataFrame, features: Sequence[str], target: str) -> Dat
     )
 
 
+def select_bags(records: DataFrame, features: Sequence[str], target: str) -> DataFrame:
+    """``sample_name``, the target as ``label``, and exactly one sorted bag per feature, in name order."""
+    entries = F.transform(
+        F.lit(sorted(set(features))),
+        lambda name: F.struct(name.alias("feature"), F.sort_array(bags.bag(name)).alias("word_ids")),
+    )
+    return records.select("sample_name", F.col(f"`{target}`").alias("label"), entries.alias("features"))
+
+
 def sparse_vectors(records: DataFrame, layout: FeatureLayout) -> DataFrame:
     """Each record's input vector as ``indices`` and ``weights``."""
     return records.withColumn("vector", layout.vector()).select("record_id", "sample_name", "vector.*")
@@ -57,11 +66,9 @@ def bucket_rows(calls: DataFrame, layout: FeatureLayout, encoding: Encoding = WI
     bucket = unsigned_remainder(word_id, size) if layout.text_words else F.pmod(word_id, F.lit(size))
     wanted = carried_words(calls, encoding).where(F.col("feature").isin(*layout.features))
     counted = (
-        partial_bags(wanted, encoding)
-        .withColumn("word_ids", partial_ids())
-        .select("sample_name", "feature", F.explode_outer("word_ids").alias("word_id"))
+        counted_ids(partial_bags(wanted, encoding))
         .groupBy("sample_name", "feature", bucket.cast("int").alias("bucket"))
-        .agg(F.count("*").alias("n_words"))
+        .agg(F.sum("occurrences").alias("n_words"))
     )
     bag_size = F.sum("n_words").over(Window.partitionBy("sample_name", "feature"))
     return counted.withColumn("weight", F.col("n_words") / F.sqrt(bag_size))

@@ -35,6 +35,13 @@ def pack_words(words: DataFrame) -> DataFrame:
     return words.mapInArrow(_pack_partition, PARTIAL_BAGS)
 
 
+def counted_ids(parts: DataFrame) -> DataFrame:
+    """A row with ``word_id`` and ``occurrences`` for each id in each partial bag."""
+    ids = F.posexplode(F.concat("repeated_ids.value", "single_ids")).alias("place", "word_id")
+    listed = parts.withColumn("counts", F.col("repeated_ids.occurrences")).select(*BAG_KEY, "counts", ids)
+    return listed.select(*BAG_KEY, "word_id", F.coalesce(F.get("counts", "place"), F.lit(1)).alias("occurrences"))
+
+
 def partial_ids() -> Column:
     """The ids in a partial bag, each as often as it occurs."""
     with_repeats = F.concat("single_ids", repeated(F.col("repeated_ids")))

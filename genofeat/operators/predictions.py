@@ -92,7 +92,7 @@ def job_agreement(current: DataFrame) -> DataFrame:
     prediction = F.struct("job_name", "predicted", "probabilities")
     a, b = (current.select("sample_name", prediction.alias(side)) for side in "ab")
     gaps = (F.abs(F.col("a.probabilities")[code] - F.col("b.probabilities")[code]) for code in range(len(ANCESTRIES)))
-    pairs = lookup_join(a, b, ["sample_name"]).where(F.col("a.job_name") < F.col("b.job_name"))
+    pairs = a.join(b, "sample_name").where(F.col("a.job_name") < F.col("b.job_name"))
     distance = sum(gaps) / 2
     return pairs.groupBy(F.col("a.job_name").alias("job_a"), F.col("b.job_name").alias("job_b")).agg(
         F.count("*").alias("shared_samples"),

@@ -26,6 +26,7 @@ def backfill(job: StreamJob, history: str, min_batches: int = 3) -> DataFrame:
     files_per_batch = min(math.ceil(n_files / min_batches), FILES_PER_BATCH)
     job.take_one_batch(history, files_per_batch)
     job.start(history, files_per_batch).awaitTermination()
+    job.compact()
     return job.result()
 
 

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from genofeat import runtime
 from genofeat.functions import genotypes
-from genofeat.functions.numbers import exact_product, utc_hour
-from genofeat.operators.encode import WITH_ZYGOSITY, Encoding, carried_words, gather_bags, spell_calls
+from genofeat.functions.numbers import MICROS_PER_HOUR, exact_product, floor_divide, utc_hour
+from genofeat.operators.encode import WITH_ZYGOSITY, Encoding, count_words, gather_bags, spell_calls
 from genofeat.operators.relational import latest_per_key
 from genofeat.schemas import DELIVERED_CALLS, LONG, TEXT, TIME, struct_of
-from genofeat.sources.versions import MergedTable
+from genofeat.sources.versions import BucketedTable
 from genofeat.streaming.job import StreamJob
 
 
@@ -21,7 +22,7 @@ class EncodeCalls(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, encoding: Encoding = WITH_ZYGOSITY):
         super().__init__(spark, folder)
         self._encoding = encoding
-        self._ids = MergedTable(spark, f"{folder}/word_ids", self.stored, self._combine)
+        self._ids = self.table("word_ids", self.stored, self._combine)
 
     @staticmethod
     def _combine(rows: DataFrame) -> DataFrame:
@@ -29,8 +30,8 @@ class EncodeCalls(StreamJob):
         return by_id.agg(F.sum("occurrences").alias("occurrences"), F.max("loaded_at").alias("loaded_at"))
 
     def apply(self, batch, batch_id):
-        ids = carried_words(batch, self._encoding).withColumn("word_id", F.explode(self._encoding.word_ids()))
-        self._ids.merge(ids.withColumn("occurrences", F.lit(1).cast("long")), batch_id)
+        carried = batch.where(genotypes.is_carried())
+        self._ids.merge(count_words(carried, self._encoding, F.max("loaded_at").alias("loaded_at")), batch_id)
 
     def bags(self) -> DataFrame:
         """The bags as the batch encoder writes them: ``word_ids`` per sample and feature."""
@@ -56,9 +57,8 @@ class LatestGenotypes(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._genotypes = MergedTable(
-            spark,
-            f"{folder}/genotypes",
+        self._genotypes = self.table(
+            "genotypes",
             struct_of(self.key, self.precedence),
             lambda rows: latest_per_key(rows, self.key.names, self.precedence.names),
         )
@@ -75,49 +75,46 @@ class LatestGenotypes(StreamJob):
 class CallArrivals(StreamJob):
     """Figures on the calls made in each hour, which show when a period is complete enough to encode.
 
-    Different samples cannot be added up across batches, so the counts are kept per hour and sample,
-    and the span of hours that a batch touches is summed anew into the table of hourly figures.
+    Each batch adds its own counts to the hourly table. A sample counts for an hour when it is first seen
+    there, and those seen so far are kept by day, so a batch reads only the days that it has calls for.
     """
 
     schema = struct_of(
         sample_key=TEXT, alt_num=LONG, first_allele=LONG, second_allele=LONG, called_at=TIME, loaded_at=TIME
     )
-    counters = struct_of(n_rows=LONG, carried_rows=LONG, late_rows=LONG)
-    per_sample = struct_of(struct_of(hour_start=TIME, sample_key=TEXT), counters, complete_at=TIME)
-    per_hour = struct_of(struct_of(hour_start=TIME), counters, n_samples=LONG, complete_at=TIME, batch_id=LONG)
+    counters = struct_of(n_rows=LONG, carried_rows=LONG, late_rows=LONG, n_samples=LONG)
+    per_hour = struct_of(struct_of(hour_start=TIME), counters, complete_at=TIME)
+    sighting = struct_of(hour_start=TIME, sample_key=TEXT)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._samples = MergedTable(
-            spark,
-            f"{folder}/samples_by_hour",
-            self.per_sample,
-            lambda rows: rows.groupBy("hour_start", "sample_key").agg(*self._totals()),
-        )
-        self._hours = MergedTable(
-            spark, f"{folder}/hours", self.per_hour, lambda rows: latest_per_key(rows, ["hour_start"], ["batch_id"])
-        )
+        day = floor_divide(F.unix_micros("hour_start"), 24 * MICROS_PER_HOUR)
+        self._seen = BucketedTable(spark, f"{folder}/samples_by_day", self.sighting, day)
+        self._hours = self.table("hours", self.per_hour, self._combine)
 
-    def _totals(self):
-        return [*(F.sum(name).alias(name) for name in self.counters.names), F.max("complete_at").alias("complete_at")]
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        totals = (F.sum(name).alias(name) for name in self.counters.names)
+        return rows.groupBy("hour_start").agg(*totals, F.max("complete_at").alias("complete_at"))
 
     def apply(self, batch, batch_id):
-        is_late = F.col("loaded_at") > F.col("called_at") + F.expr("INTERVAL 1 HOUR")
-        rows = batch.where(F.col("called_at").isNotNull()).select(
-            utc_hour(F.col("called_at")).alias("hour_start"),
-            "sample_key",
-            F.lit(1).cast("long").alias("n_rows"),
-            genotypes.is_carried().cast("long").alias("carried_rows"),
-            is_late.cast("long").alias("late_rows"),
-            F.col("loaded_at").alias("complete_at"),
+        # The sightings are stored last, so a batch that is repeated before then finds the same ones new.
+        if self._seen.details().get("batch_id", -1) >= batch_id:
+            return
+        timed = batch.where(F.col("called_at").isNotNull()).withColumn("hour_start", utc_hour(F.col("called_at")))
+        counts = runtime.checkpoint(
+            timed.groupBy(*self.sighting.names).agg(
+                F.count("*").alias("n_rows"),
+                F.count_if(genotypes.is_carried()).alias("carried_rows"),
+                F.count_if(F.col("loaded_at") > F.col("called_at") + F.expr("INTERVAL 1 HOUR")).alias("late_rows"),
+                F.max("loaded_at").alias("complete_at"),
+            )
         )
-        self._samples.merge(rows, batch_id)
-        span = batch.agg(*(F.unix_micros(utc_hour(bound("called_at"))) for bound in (F.min, F.max))).first()
-        first, last = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in span)
-        touched = self._samples.read().where(F.col("hour_start").between(first, last))
-        figures = touched.groupBy("hour_start").agg(*self._totals(), F.count("sample_key").alias("n_samples"))
-        self._hours.merge(figures.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+        seen = self._seen.read(self._seen.buckets_of(counts)).withColumn("is_seen", F.lit(True))
+        is_new = F.col("is_seen").isNull() & F.col("sample_key").isNotNull()
+        changes = counts.join(seen, self.sighting.names, "left").withColumn("n_samples", is_new.cast("long"))
+        self._hours.merge(changes, batch_id)
+        self._seen.append(changes.where(is_new), batch_id=batch_id)
 
     def result(self):
         """The hourly figures."""
-        return self._hours.read().drop("batch_id")
+        return self._hours.read()

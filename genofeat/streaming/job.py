@@ -6,11 +6,14 @@ jobs can read it. Each micro-batch is an ordinary batch query, with adaptive exe
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from genofeat.sources.versions import MergedTable
+
 FILES_PER_BATCH = 1_000
 NEVER_AGAIN = "36500 days"
 POLL_SECONDS = 0.02
@@ -23,6 +26,17 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
+        self._tables: list[MergedTable] = []
+
+    def table(self, name: str, schema: StructType, combine: Callable[[DataFrame], DataFrame]) -> MergedTable:
+        """A table that the job keeps in its folder."""
+        self._tables.append(MergedTable(self.spark, f"{self.folder}/{name}", schema, combine))
+        return self._tables[-1]
+
+    def compact(self) -> None:
+        """Leave each key in the job's tables once, for direct readers. The job must not be running."""
+        for table in self._tables:
+            table.compact()
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -43,7 +57,7 @@ class StreamJob(ABC):
         """Store the next batch, if files are waiting, and stop."""
         query = self.start(inbox, files_per_batch, interval=NEVER_AGAIN)
         try:
-            while not (query.awaitTermination(POLL_SECONDS) or query.status["message"].startswith("Waiting")):
+            while not (query.awaitTermination(POLL_SECONDS) or query.lastProgress):
                 pass
         finally:
             query.stop()

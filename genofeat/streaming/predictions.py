@@ -7,7 +7,6 @@ from genofeat import runtime
 from genofeat.functions.numbers import utc_hour
 from genofeat.operators.predictions import graded, parse_lines
 from genofeat.schemas import LONG, PREDICTION_LINES, TEXT, TIME, struct_of
-from genofeat.sources.versions import MergedTable
 from genofeat.streaming.job import StreamJob
 
 
@@ -21,7 +20,7 @@ class PredictionMetrics(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, labels: DataFrame):
         super().__init__(spark, folder)
         self._labels = runtime.checkpoint(labels.select("sample_name", "super_population"))
-        self._hours = MergedTable(spark, f"{folder}/hours", struct_of(self.key, self.counters), self._combine)
+        self._hours = self.table("hours", struct_of(self.key, self.counters), self._combine)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.key.names).agg(*(F.sum(name).alias(name) for name in self.counters.names))

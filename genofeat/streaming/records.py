@@ -13,7 +13,6 @@ from genofeat.operators.relational import latest_per_key, lookup_join
 from genofeat.schemas import LABELS, LONG, TEXT, struct_of
 from genofeat.sources import files
 from genofeat.sources.tables import map_columns
-from genofeat.sources.versions import MergedTable
 from genofeat.streaming.job import StreamJob
 
 
@@ -29,7 +28,7 @@ class ReviseLabels(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, records: DataFrame, cohort: Cohort):
         super().__init__(spark, folder)
         self.schema, self._cohort, self._records = schemas.TABLES[cohort.samples_table], cohort, records
-        self._labels = MergedTable(spark, f"{folder}/labels", self.stored, self._combine)
+        self._labels = self.table("labels", self.stored, self._combine)
 
     @staticmethod
     def _combine(rows: DataFrame) -> DataFrame:

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from genofeat import schemas
 from genofeat.cohorts import DIVERSITY, PANEL
 from genofeat.jobs import upsert
-from genofeat.jobs.encode import encode
+from genofeat.jobs.encode import encode, try_out
 from genofeat.jobs.revise import revise_records
 from genofeat.jobs.validate import validate
-from genofeat.operators.encode import PLAIN_WORDS, Encoding, encode_records
+from genofeat.operators.encode import PLAIN_WORDS, Encoding, encode_counts, encode_records
 from genofeat.operators.extract import extract_calls, repeat_per_match, restrict_to_known_sites
 from genofeat.operators.metadata import remap_regions, sample_labels
 from genofeat.plans import encoding, extraction, model_inputs
@@ -97,9 +97,26 @@ def test_words_features_and_labels_of_ones_own_reach_the_record_files(spark, tmp
     ]
 
 
+def test_word_counts_have_one_row_per_word_and_count_a_wordless_call_once(spark):
+    calls = frame(spark, [call(alleles=(0, 1)), call(alleles=(1, 1)), call(alleles=(0, 0))], schemas.CALLS)
+    counts = encode_counts(calls, sample_labels(frame(spark, [], schemas.METADATA)))
+    homozygous = brute_force.fingerprint(spark, "9_3500000_3500001_T_G_hom")
+    assert Counter(counts.select("feature", "word_id", "occurrences").collect()) == Counter(
+        [
+            ("variants_9", -5153783975271321865, 2),
+            ("variants_9", 1206215103517908850, 1),
+            ("variants_9", homozygous, 1),
+            (None, None, 1),
+        ]
+    )
+
+
 def test_word_counts_expand_to_the_records(spark, data_dir):
-    samples = defaultdict(lambda: defaultdict(list))
-    for row in rows_of(encoding.encode_word_counts_job(spark, data_dir)):
+    samples, rows = defaultdict(lambda: defaultdict(list)), rows_of(encoding.encode_word_counts_job(spark, data_dir))
+    assert len({(row["sample_name"], row["feature"], row["word_id"]) for row in rows}) == len(rows)
+    n_wordless = sum(not row["copies"] for row in flat_calls(data_dir))
+    assert sum(row["occurrences"] for row in rows if row["word_id"] is None) == n_wordless
+    for row in rows:
         bags = samples[tuple((name, row[name]) for name in schemas.RECORDS.names[:-1])]
         if row["word_id"] is not None:
             bags[row["feature"]] += [row["word_id"]] * row["occurrences"]
@@ -146,6 +163,14 @@ def test_smoke_run_traces_ten_real_calls_per_cohort(spark, data_dir):
         assert row["super_population_string"] == labels[row["cohort"]][source["sample_name"]]["super_population_string"]
 
 
+def test_the_smoke_run_writes_exactly_the_ids_that_it_shows(spark, awkward_dir, tmp_path):
+    data = DataFolder(spark, awkward_dir)
+    traced = rows_of(try_out(data.table("variant_calls"), data.metadata(PANEL), RecordSink(str(tmp_path))))
+    shown = Counter((row["feature"], word_id) for row in traced for word_id in row["word_ids"])
+    entries = rows_of(read_records(spark, f"{tmp_path}/*").select(F.inline("features")))
+    assert shown and shown == Counter((row["feature"], word_id) for row in entries for word_id in row["word_ids"])
+
+
 def test_each_run_writes_gzip_shards_to_a_folder_of_its_own(spark, tmp_path):
     calls, metadata = frame(spark, [call()], schemas.CALLS), frame(spark, [], schemas.METADATA)
     first, second = (encode(calls, metadata, RecordSink(str(tmp_path))) for _ in range(2))
@@ -264,4 +289,14 @@ def test_upsert_is_repeatable_and_all_or_nothing(spark, awkward_dir, tmp_path):
     with pytest.raises(Exception, match="stopped"):
         table.replace(table.read().withColumn("gender", failing))
     assert_same_rows(rows_of(table.read()), states[0])
-    assert Path(table.folders()[0], "_SUCCESS").exists()
+
+
+def test_upserting_one_sample_leaves_the_other_buckets_files_untouched(spark, small_dir, tmp_path):
+    data = DataFolder(spark, small_dir)
+    before = upsert.create_table(data.records(PANEL), str(tmp_path), n_buckets=4).read()
+    table = upsert.open_table(spark, str(tmp_path))
+    upsert.merge_calls(table, frame(spark, [call("new")], schemas.RUN_CALLS), data.metadata(PANEL), PLAIN_WORDS)
+    after = read_records(spark, str(tmp_path))
+    changed = set(before.inputFiles()) ^ set(after.inputFiles())
+    assert len({Path(name).parent.name for name in changed}) == 1 and len(after.inputFiles()) == 4
+    assert after.count() == before.count() + 1

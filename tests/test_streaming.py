@@ -1,6 +1,8 @@
 """The streaming jobs lose and double nothing, in any order of arrival and through crashes."""
 
 from collections import defaultdict
+from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,7 +14,7 @@ from genofeat.operators.metadata import named_sample_labels
 from genofeat.plans import encoding, streams
 from genofeat.plans.saved_model import saved_network
 from genofeat.sources.data_folder import DataFolder
-from genofeat.sources.versions import MergedTable, VersionedFolder
+from genofeat.sources.versions import BucketedTable, MergedTable, VersionedFolder
 from genofeat.streaming.backfill import backfill
 from genofeat.streaming.calls import CallArrivals, EncodeCalls, LatestGenotypes
 from genofeat.streaming.predictions import PredictionMetrics
@@ -90,6 +92,39 @@ def test_crashes_and_arrival_order_change_nothing(spark, awkward_dir, tmp_path,
     assert_same_rows(rows_of(restarted.result()), rows_of(plan(spark, awkward_dir)))
 
 
+def test_a_finished_backfill_stores_each_key_once_and_can_be_repeated(spark, awkward_dir, tmp_path):
+    history = str(tmp_path / "calls")
+    DataFolder(spark, awkward_dir).table("variant_calls").repartition(3).write.parquet(history)
+    counts = [backfill(LatestGenotypes(spark, str(tmp_path)), history).count() for _ in range(2)]
+    newest = VersionedFolder(spark, str(tmp_path / "genotypes")).newest()
+    assert len(newest.parts) == 1 and counts == [spark.read.parquet(f"{newest.path}/rows").count()] * 2
+
+
+def test_a_late_row_reads_only_the_state_of_its_own_day(spark, tmp_path, monkeypatch):
+    def calls(*made: tuple[str, int]):
+        rows = [invented.call(name, called_at=invented.EPOCH + timedelta(day)) for name, day in made]
+        return invented.frame(spark, rows, CallArrivals.schema)
+
+    def noting_the_files(table, buckets, read=BucketedTable.read):
+        opened.update(read(table, buckets).inputFiles())
+        return read(table, buckets)
+
+    job, opened = CallArrivals(spark, str(tmp_path)), set()
+    job.apply(calls(*(("a", day) for day in range(5))), 0)
+    monkeypatch.setattr(BucketedTable, "read", noting_the_files)
+    job.apply(calls(("a", 0), ("b", 0), ("a", 5)), 1)
+    assert {Path(name).parent.name for name in opened} == {f"bucket={int(invented.EPOCH.timestamp()) // 86_400}"}
+    assert job.result().orderBy("hour_start").select("n_rows", "n_samples").collect() == [(3, 2), *[(1, 1)] * 5]
+
+
+def test_a_bucket_that_is_appended_to_keeps_few_parts(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path), schemas.struct_of(id=schemas.LONG), F.col("id") % 2, max_parts=2)
+    for number in (1, 0, 2, 4, 6, 8, 10):
+        table.append(spark.range(number, number + 1))
+        assert len(table.read([0]).inputFiles()) <= 2
+    assert sorted(row.id for row in table.read().collect()) == [0, 1, 2, 4, 6, 8, 10]
+
+
 def test_a_merged_table_folds_its_parts_and_drops_superseded_ones(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
