@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from genofeat import schemas
 from genofeat.jobs import options
 from genofeat.operators.predictions import parse_lines, with_currency
+from genofeat.operators.relational import number_rows
 from genofeat.sources import files
 from genofeat.sources.records import Written
-from genofeat.sources.tables import read_source, write_apart
+from genofeat.sources.tables import read_lines, read_source, write_apart
 
 
 def load_predictions(lines: DataFrame, output: str) -> Written:
@@ -25,12 +26,12 @@ def load_predictions(lines: DataFrame, output: str) -> Written:
 
 
 def read_result_files(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the files that scoring jobs wrote. Each file's folder names its job."""
-    return spark.read.text(path, recursiveFileLookup=True).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.url_decode(F.regexp_extract("_metadata.file_path", r"([^/]*)/[^/]*$", 1)).alias("job_name"),
-        F.col("_metadata.file_modification_time").alias("written_at"),
-        F.col("value").alias("json_line"),
+    """The lines that scoring jobs wrote, numbered by file time, path and position. A file's folder names its job."""
+    return number_rows(read_lines(spark, path), ["written_at", "file_path", "position"], "line_id").select(
+        "line_id",
+        F.url_decode(F.regexp_extract("file_path", r"([^/]*)/[^/]*$", 1)).alias("job_name"),
+        "written_at",
+        F.col("line").alias("json_line"),
     )
 
 

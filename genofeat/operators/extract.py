@@ -18,8 +18,12 @@ def extract_calls(sites: DataFrame, cohort: Cohort) -> DataFrame:
 def extract_for_encoding(sites: DataFrame, cohort: Cohort) -> DataFrame:
     """:func:`extract_calls`, with each variant already spelled: once for its site, not for every call."""
     kept = _names_alternate() & _is_complete(cohort) & _has_quality(cohort)
-    pairs = _with_calls(words.with_variant_spelling(_variants(sites)))
-    return pairs.where(kept).select(*schemas.CALLS.names, *words.SPELLING)
+    return all_calls(sites).where(kept).select(*schemas.CALLS.names, *words.SPELLING)
+
+
+def all_calls(sites: DataFrame) -> DataFrame:
+    """A spelled flat call, beside its nested ``call``, for every call and alternate, carried or not."""
+    return _with_calls(words.with_variant_spelling(_variants(sites)))
 
 
 def extraction_outcomes(sites: DataFrame, cohort: Cohort) -> DataFrame:

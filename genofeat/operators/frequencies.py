@@ -40,25 +40,6 @@ class AlleleCounts:
             (F.col("allele_count") / (2 * n_members)).alias("frequency"),
         )
 
-    def equilibrium(self) -> DataFrame:
-        """How far each variant's genotypes in a group are from Hardy-Weinberg proportions.
-
-        ``het_deficit`` is the share of the expected heterozygotes that are missing, negative for an
-        excess. ``chi_square`` has one degree of freedom. Both are null if everybody has two copies.
-        """
-        members, carriers, alleles = F.col("n_members"), F.col("carriers"), F.col("allele_count")
-        heterozygous, expected = 2 * carriers - alleles, alleles * (1 - F.col("frequency"))
-        deficit = 1 - F.try_divide(heterozygous, expected)
-        return self.frequencies().select(
-            "word",
-            self.target,
-            (members - carriers).alias("no_copy"),
-            heterozygous.alias("one_copy"),
-            (alleles - carriers).alias("two_copies"),
-            deficit.alias("het_deficit"),
-            (members * deficit * deficit).alias("chi_square"),
-        )
-
     def informative_markers(self, per_group: int) -> DataFrame:
         """The variants whose frequency in a group most exceeds that in all other groups together."""
         outside = self.frequencies().withColumns(

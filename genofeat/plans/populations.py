@@ -10,6 +10,7 @@ from genofeat.learning.admixture import admixture
 from genofeat.learning.clusters import cluster_records
 from genofeat.learning.components import principal_axes
 from genofeat.learning.markers import marker_panel, with_presence
+from genofeat.operators.equilibrium import equilibrium
 from genofeat.operators.frequencies import AlleleCounts, count_alleles
 from genofeat.operators.metadata import named_sample_labels
 from genofeat.plans.sql_views import over_views
@@ -31,16 +32,34 @@ ALLELE_FREQUENCIES_SQL = over_views("SELECT * FROM ancestry_frequencies")
 
 
 def hardy_weinberg_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each variant's genotypes against Hardy-Weinberg proportions per ancestry; a large gap suggests miscalls."""
-    return _ancestry_counts(DataFolder(spark, data_dir)).equilibrium()
+    """An exact test of each variant's genotypes against Hardy-Weinberg proportions; a tiny p suggests miscalls."""
+    data = DataFolder(spark, data_dir)
+    labels = named_sample_labels(data.metadata(PANEL))
+    return equilibrium(data.table(PANEL.variants_table), labels, "super_population", ANCESTRIES)
 
 
 HARDY_WEINBERG_CHECK_SQL = over_views("""
-    SELECT word, super_population, n_members - count(*) AS no_copy, count(*) FILTER (dose = 1) AS one_copy,
-           count(*) FILTER (dose = 2) AS two_copies,
-           1 - one_copy * 2 * n_members / nullif(sum(dose) * (2 * n_members - sum(dose)), 0) AS het_deficit,
-           n_members * het_deficit ** 2 AS chi_square
-    FROM panel_doses JOIN ancestry_members USING (sample_key) GROUP BY word, super_population, n_members
+    WITH doses AS (
+            SELECT sample_key, broad AS super_population, word, autosomal, max(copies) FILTER (diploid) AS dose
+            FROM panel_pairs JOIN current_metadata USING (cohort, sample_key)
+            WHERE broad IN (SELECT name FROM ancestries) GROUP BY ALL),
+        sizes AS (SELECT super_population, count(DISTINCT sample_key) AS n_members FROM doses GROUP BY ALL),
+        counts AS (
+            SELECT word, super_population, n_members - count(*) AS no_copy, count(*) FILTER (dose = 1) AS one_copy,
+                   count(*) FILTER (dose = 2) AS two_copies, count(*) FILTER (dose IS NULL) AS uncalled,
+                   one_copy + 2 * no_copy AS a, one_copy + 2 * two_copies AS b
+            FROM doses JOIN sizes USING (super_population)
+            WHERE autosomal AND dose IS DISTINCT FROM 0 GROUP BY word, super_population, n_members),
+        chances AS (
+            SELECT *, list_transform(range(a % 2, least(a, b) + 1, 2), lambda h:
+                          h * ln(2) - lgamma(h + 1) - lgamma((a - h) / 2 + 1) - lgamma((b - h) / 2 + 1)) AS logs,
+                   list_max(logs) AS top, logs[one_copy // 2 + 1] AS own
+            FROM counts)
+    SELECT word, super_population, no_copy, one_copy, two_copies, uncalled,
+           1 - one_copy * (a + b) / nullif(a * b, 0) AS het_deficit,
+           list_sum(list_transform(logs, lambda l: if(l <= own + 1e-7, exp(l - top), 0)))
+               / list_sum(list_transform(logs, lambda l: exp(l - top))) AS p_value
+    FROM chances
 """)
 
 

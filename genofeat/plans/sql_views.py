@@ -26,6 +26,7 @@ def _pairs(cohort: str) -> str:
                reference_bases AS ref_bases, alternate_bases[alt_num] AS alt_bases, alt_num,
                c.genotype[1] AS first_allele, c.genotype[2] AS second_allele,
                coalesce(list_contains(c.genotype, alt_num), false) AS named,
+               coalesce(len(c.genotype) = 2 AND c.genotype[1] >= 0 AND c.genotype[2] >= 0, false) AS diploid,
                {complete} AS complete, coalesce({trusted}, false) AS trusted
         FROM (SELECT *, generate_subscripts(alternate_bases, 1) AS alt_num
               FROM (SELECT * EXCLUDE (calls), unnest(calls) AS c FROM {cohort}_variants))"""
@@ -53,6 +54,7 @@ VIEWS = {
         SELECT 'variants_' || n AS feature, row_number() OVER (ORDER BY n::varchar) - 1 AS place
         FROM range(1, 23) AS numbers(n)""",
     "call_pairs": " UNION ALL ".join(map(_pairs, _COMPLETE_AND_TRUSTED)),
+    "panel_pairs": _spelled("call_pairs WHERE cohort = 'panel'"),
     "cohort_calls": f"SELECT cohort, {_CALL_COLUMNS} FROM call_pairs WHERE named AND complete AND trusted",
     "cohort_spellings": _spelled("cohort_calls"),
     "cohort_words": "SELECT * FROM cohort_spellings WHERE copies > 0",

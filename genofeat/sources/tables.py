@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from genofeat import schemas
+from genofeat.operators.relational import ROW_NUMBER_BITS
 from genofeat.sources import files
 
 FORMAT_OPTIONS = {
@@ -53,3 +54,17 @@ def write_apart(rows: DataFrame, is_sound: Column, folder: str, sound: str, faul
     for name in (sound, faulty):
         files.make_folder(spark, f"{folder}/table={name}")
     return spark.read.schema(rows.schema).parquet(f"{folder}/table={sound}", f"{folder}/table={faulty}")
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file_path``, ``written_at``, ``position`` and ``line`` for the text files in a folder or pattern.
+
+    Files ending in ``.gz`` are unpacked. Positions ascend within a file, with gaps: they count on from the
+    byte at which the line's split begins, and no line is shorter than a byte.
+    """
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        "_metadata.file_path",
+        F.col("_metadata.file_modification_time").alias("written_at"),
+        (F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % 2**ROW_NUMBER_BITS).alias("position"),
+        F.col("value").alias("line"),
+    )

@@ -1,6 +1,7 @@
 """Scoring, ablation, neighbours and the parsing of result lines."""
 
 import json
+import os
 from collections import defaultdict
 from pathlib import Path
 
@@ -10,9 +11,10 @@ import pytest
 from genofeat import schemas
 from genofeat.functions.vectors import FeatureLayout
 from genofeat.jobs.examine import examine
-from genofeat.jobs.load_predictions import load_predictions
+from genofeat.jobs.load_predictions import load_predictions, read_result_files
 from genofeat.jobs.predict import predict
 from genofeat.learning import neighbours
+from genofeat.learning.network import embed
 from genofeat.operators.features import sparse_vectors
 from genofeat.operators.predictions import parse_lines
 from genofeat.plans import encoding, scoring
@@ -177,6 +179,30 @@ def test_neighbours_in_a_small_panel_are_exact(spark, data_dir):
     assert all(row["neighbour_label"] == labels[row["neighbour_id"]] for row in found)
 
 
+def test_neighbours_among_thousands_of_real_embeddings_in_many_buckets(spark, large_dir):
+    data = DataFolder(spark, large_dir)
+    embedded = embed(data.records().withColumnRenamed("super_population", "label"), saved_network(data))
+    sides = embedded.where("cohort = 'diversity' and record_id % 8 = 0"), embedded.where("cohort = 'panel'")
+    queries, candidates = (
+        {row["record_id"]: np.array(row["embedding"]) for row in rows_of(side) if any(row["embedding"])}
+        for side in sides
+    )
+    found = rows_of(neighbours.nearest_neighbours(*sides, 352, 5, probes=8, bucket_size=128))
+    assert len(candidates) > 4_096
+    assert share_among_the_nearest(found, queries, candidates, depth=len(candidates) // 100) >= 0.8
+
+
+def test_a_crowd_of_near_copies_is_cut_into_small_buckets(spark):
+    generator = np.random.default_rng(0)
+    vectors = generator.normal(size=(3_000, 40))
+    vectors[::3] = vectors[0] + 1e-4 * vectors[1::3]
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "record_id long, embedding array<double>")
+    units = neighbours._directed(rows, 40)
+    _, homes = neighbours._routes(units.limit(1), units, neighbours._principal_directions(units, 40), 2, 100)
+    sizes = [row["count"] for row in homes.groupBy("bucket").count().collect()]
+    assert sum(sizes) == 3_000 and max(sizes) <= 100
+
+
 def search(spark, queries: np.ndarray, candidates: np.ndarray) -> list[dict]:
     sides = (
         spark.createDataFrame(
@@ -201,3 +227,15 @@ def test_neighbours_among_many_candidates_with_a_crowd_of_copies(spark, monkeypa
 
 def test_fewer_candidates_than_wanted_are_all_returned(spark):
     assert len(search(spark, np.eye(3)[:2], np.array([[1.0, 1, 0], [0, 0, 0], [-1, 0, 0]]))) == 4
+
+
+def test_the_current_raw_line_is_the_last_of_the_newest_file(spark, tmp_path):
+    def line(predicted: int) -> str:
+        return json.dumps({"key": "a", "probabilities": np.eye(5)[predicted].tolist()}) + "\n"
+
+    (tmp_path / "job").mkdir()
+    for name, seconds, text in (("a.json", 2_000, line(1) * 50 + line(2)), ("b.json", 1_000, line(3))):
+        (tmp_path / "job" / name).write_text(text)
+        os.utime(tmp_path / "job" / name, (seconds, seconds))
+    loaded = load_predictions(read_result_files(spark, f"{tmp_path}/job"), f"{tmp_path}/out").rows
+    assert [row.predicted for row in loaded.where("is_current").collect()] == ["EAS"]
