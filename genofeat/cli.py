@@ -7,13 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from genofeat.jobs import (
+    associate,
     convert,
     encode,
     evaluate,
     examine,
+    explain,
     extract,
     features,
     import_model,
+    import_vcf,
     load_predictions,
     nest,
     predict,
@@ -33,6 +36,7 @@ from genofeat.session import with_defaults
 from genofeat.sources.records import write_run
 
 COMMANDS = {
+    "import-vcf": import_vcf,
     "validate": validate,
     "nest": nest,
     "extract": extract,
@@ -51,6 +55,8 @@ COMMANDS = {
     "predict": predict,
     "load-predictions": load_predictions,
     "examine": examine,
+    "explain": explain,
+    "associate": associate,
     "workflow": workflow,
     "stream": stream,
 }

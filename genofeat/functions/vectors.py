@@ -61,12 +61,15 @@ class FeatureLayout:
         """The vector of a record's ``features``."""
         return F.arrow_udf(lambda features: self.vectorise(features), BUCKET_VECTOR)("features")
 
+    def buckets(self, ids: np.ndarray) -> np.ndarray:
+        """The bucket of each id within its feature."""
+        return ((ids.view(np.uint64) if self.text_words else ids) % self.num_buckets).astype(np.int64)
+
     def vectorise(self, records: pa.Array) -> pa.StructArray:
         """For a batch of ``features``, each bucket's number of ids over the square root of its bag's size."""
-        record, feature, ids = _flat_ids(records, self.features)
-        buckets = ((ids.view(np.uint64) if self.text_words else ids) % self.num_buckets).astype(np.int64)
+        record, feature, ids = flat_ids(records, self.features)
         bags = record * len(self.features) + feature
-        cells, counts = np.unique(bags * self.num_buckets + buckets, return_counts=True)
+        cells, counts = np.unique(bags * self.num_buckets + self.buckets(ids), return_counts=True)
         weights = counts / np.sqrt(np.bincount(bags))[cells // self.num_buckets]
         record, indices = np.divmod(cells, self.dimension)
         return _vectors(len(records), record, indices.astype(np.int32), weights)
@@ -79,7 +82,7 @@ def presence_vector() -> Column:
 
 def vectorise_presence(records: pa.Array) -> pa.StructArray:
     """For a batch of ``features``, weight 1 for each different word id that a record holds on the autosomes."""
-    record, _, ids = _flat_ids(records, AUTOSOME_FEATURES)
+    record, _, ids = flat_ids(records, AUTOSOME_FEATURES)
     encoded = pc.dictionary_encode(ids)
     distinct, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
     cells = np.sort(record * len(distinct) + ranks[encoded.indices.to_numpy()])
@@ -93,7 +96,7 @@ def as_mllib(indices: pa.Array, weights: pa.Array, dimension: int) -> pa.StructA
     return pa.StructArray.from_arrays([tags, sizes, indices, weights], ["type", "size", "indices", "values"])
 
 
-def _flat_ids(records: pa.Array, names: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def flat_ids(records: pa.Array, names: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For every non-null id in a named feature: its record, its feature's position and the id."""
     feature_names, bags = (pc.struct_field(records.flatten(), name) for name in ("feature", "word_ids"))
     positions = pc.fill_null(pc.index_in(feature_names, pa.array(names, feature_names.type)), -1).to_numpy()

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from genofeat.cohorts import BIOBANK, COHORTS, DIVERSITY, PANEL, VOLUNTEER
+from genofeat.cohorts import BIOBANK, BIOBANK, COHORTS, DIVERSITY, PANEL, VOLUNTEER
 from genofeat.functions.words import AUTOSOME_FEATURES
 from genofeat.jobs.validate import validate
 from genofeat.operators import call_quality, cohort_comparison, metadata
+from genofeat.operators.call_rates import call_rates
 from genofeat.operators.extract import extraction_outcomes
 from genofeat.plans.sql_views import over_views
 from genofeat.runtime import work_folder
@@ -174,3 +175,34 @@ BATCH_EFFECT_VARIANTS_SQL = over_views("""
     WHERE (5 * own >= own_size AND own * panel_size >= 10 * panel * own_size)
        OR (5 * panel >= panel_size AND panel * own_size >= 10 * own * panel_size)
 """)
+
+
+def site_call_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At each training position, how many biobank samples vary, match the reference, failed or were never called."""
+    data = DataFolder(spark, data_dir)
+    return call_rates(data.table(PANEL.variants_table), data.table(BIOBANK.variants_table))
+
+
+SITE_CALL_RATES_SQL = r"""
+    WITH sites AS (
+            SELECT *, if(reference_name IN ('chrM', 'chrMT', 'M'), 'MT',
+                         regexp_replace(reference_name, '^chr([1-9]|1[0-9]|2[0-2]|X|Y)$', '\1')) AS contig
+            FROM (SELECT *, true AS in_panel FROM panel_variants UNION ALL BY NAME SELECT * FROM biobank_variants)
+            WHERE reference_name IS NOT NULL),
+        positions AS (SELECT DISTINCT contig, start_pos FROM sites WHERE in_panel),
+        calls AS (
+            SELECT contig, start_pos, end_pos, c.call_set_name AS name,
+                   CASE WHEN len(list_filter(c.filters, lambda f: f NOT IN ('PASS', '.'))) > 0 THEN 1
+                        WHEN len(list_filter(c.genotype, lambda g: g >= 0)) = nullif(len(c.genotype), 0)
+                            THEN if(list_max(c.genotype) > 0, 3, 2)
+                        ELSE 1 END AS state
+            FROM (SELECT *, unnest(calls) AS c FROM sites WHERE in_panel IS NULL) WHERE name IS NOT NULL),
+        states AS (
+            SELECT p.contig, p.start_pos, name, max(state) AS state FROM positions p LEFT JOIN calls c
+                ON c.contig = p.contig AND c.start_pos <= p.start_pos AND p.start_pos < c.end_pos GROUP BY ALL)
+    SELECT contig, start_pos, count(*) FILTER (state = 3) AS n_variant, count(*) FILTER (state = 2) AS n_reference,
+           count(*) FILTER (state = 1) AS n_failed, n_samples - count(state) AS n_uncovered,
+           (n_variant + n_reference) / nullif(n_samples, 0) AS call_rate
+    FROM (SELECT *, (SELECT count(DISTINCT name) FROM calls) AS n_samples FROM states)
+    GROUP BY contig, start_pos, n_samples
+"""

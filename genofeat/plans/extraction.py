@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from genofeat.cohorts import BIOBANK, DIVERSITY, PANEL, VOLUNTEER, Cohort
 from genofeat.functions import genotypes
+from genofeat.jobs.import_vcf import import_vcf
 from genofeat.jobs.nest import nest
 from genofeat.operators.extract import extract_calls, restrict_to_known_sites
 from genofeat.operators.metadata import named_sample_labels, remap_regions
 from genofeat.plans.sql_views import over_views
-from genofeat.runtime import work_folder
+from genofeat.runtime import spread, work_folder
 from genofeat.sources.data_folder import DataFolder
 
 
@@ -105,3 +106,33 @@ def remap_diversity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REMAP_DIVERSITY_LABELS_SQL = over_views("SELECT * FROM remapped_labels")
+
+
+def import_vcf_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sound lines of the VCF files in the nested site layout; the bad ones are written to a quarantine."""
+    lines = spread(DataFolder(spark, data_dir).table("vcf_lines"), "line_id")
+    return import_vcf(lines, work_folder(spark, "vcf")).rows
+
+
+IMPORT_VCF_SITES_SQL = """
+    WITH lines AS (
+            SELECT line_id, file_id, if(ends_with(vcf_line, chr(13)), vcf_line[:-2], vcf_line) AS line,
+                   string_split(line, chr(9)) AS f FROM vcf_lines),
+        headers AS (SELECT file_id, arg_min(f, line_id) AS h FROM lines WHERE starts_with(line, '#CHROM') GROUP BY ALL),
+        parsed AS (
+            SELECT *, list_filter(string_split(f[8], ';'), lambda e: starts_with(e, 'END='))[1][5:] AS stated_end,
+                   list_transform(f[10:], lambda s: coalesce(string_split_regex(
+                       string_split(s, ':')[list_position(string_split(f[9], ':'), 'GT')], '[/|]'), [])) AS genotypes
+            FROM lines JOIN headers USING (file_id)
+            WHERE NOT starts_with(line, '#') AND len(f) >= 8 AND len(f) = len(h))
+    SELECT line_id, file_id, f[1] AS reference_name, try_cast(f[2] AS bigint) - 1 AS start_pos,
+           coalesce(try_cast(stated_end AS bigint), start_pos + length(f[4])) AS end_pos, f[4] AS reference_bases,
+           if(f[5] = '.', [], string_split(f[5], ',')) AS alternate_bases,
+           list_transform(genotypes, lambda g, n: {
+               'call_set_name': h[9 + n],
+               'genotype': list_transform(g, lambda a: if(a = '.', -1, try_cast(a AS bigint))),
+               'filters': string_split(f[7], ';')}) AS calls
+    FROM parsed
+    WHERE len(list_filter([f[2], stated_end] || list_filter(flatten(genotypes), lambda a: a <> '.'),
+                          lambda n: NOT regexp_full_match(n, '[0-9]{1,18}'))) = 0
+"""

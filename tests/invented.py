@@ -109,6 +109,11 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "stored_examples": draw.records(),
         "prediction_lines": draw.lines(),
         "model_weights": draw.weights(),
+        "vcf_lines": draw.vcf_lines(),
+        "diversity_samples": [
+            row | {"dna_source": draw.choice(["blood", "blood", "saliva", "cell line", "Blood", None])}
+            for row in tables["diversity_samples"]
+        ],
     }
 
 
@@ -203,6 +208,33 @@ class _Draw(random.Random):
             for line_id in self.sample(range(1_000), 250)
         ]
 
+    def vcf_lines(self) -> list[dict]:
+        """Files with two samples, with none, with headers that disagree and with no header."""
+        fixed = "#CHROM POS ID REF ALT QUAL FILTER INFO".split()
+        headers = {0: [*fixed, "FORMAT", "Sé", " s1"], 1: fixed, 2: [*fixed, "FORMAT"], 3: None}
+        choices = [
+            ["1", "chrX", ""],
+            ["7"] * 9 + ["0", "007", "-1", "+1", "٣", "9" * 18, "9" * 19],
+            ["."],
+            ["A", "acgt", "", "é"],
+            ["G", "G,<DEL>", ".", ".,T", ""],
+            ["50"],
+            ["PASS", ".", "q10;LowDP", ""],
+            [".", "DP=3", "END=90", "CIEND=-5,5;END=12;END=x", "DP=1;END=", "END=1e3", "END"],
+            ["GT", "GT:DP", "DP:GT", "DP"],
+            *[["0/1", "1|1:30", "./.", "3:0/1/2", "1", ".:.|2", "0/0", "0/", "x:1", "1" * 19]] * 2,
+        ]
+        rows = []
+        for line_id in self.sample(range(5_000), 600):
+            file_id = self.choice([0, 0, 0, 1, 2, 3])
+            header = headers[file_id]
+            fields = [self.choice(values) for values in choices[: len(header or fixed)]]
+            odd = [[""], ["##note"], fields[:-1], [*fields, "more"], [" ".join(fields)]]
+            odd += [header, header, header, [*header[:-1], "other"]] if header else []
+            line = "\t".join(fields if self.random() < 0.7 else self.choice(odd))
+            rows.append({"line_id": line_id, "file_id": file_id, "vcf_line": line + self.choice(["", "", "\r"])})
+        return rows
+
     def weights(self) -> list[dict]:
         """A saved network with some rows absent, some numbers null and some rows too short."""
         shapes = [("hidden_bias", "", 1, 20), ("logits", "", 20, 5), ("logits_bias", "", 1, 5)]

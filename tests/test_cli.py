@@ -1,13 +1,17 @@
 """The commands, chained as a user would chain them."""
 
+import gzip
 import shlex
 
 import pytest
 
+from genofeat import schemas
 from genofeat.cli import COMMANDS, main
 from genofeat.plans import cohort_checks, encoding, extraction, model_inputs, scoring, streams
 from genofeat.session import DEFAULTS, with_defaults
 from genofeat.sources.records import read_records
+from genofeat.sources.tfrecord import write_record_files
+from tests import invented
 from tests.compare import assert_same_rows, rows_of
 
 ANCESTRY = "--num-classes 5 --features all_not_x_y --target super_population"
@@ -163,3 +167,44 @@ def test_stream_and_plan_commands(spark, run, imported_model, small_dir, tmp_pat
     assert_same_rows(rows_of(spark.read.parquet(streamed)), rows_of(streams.stream_score_examples(spark, small_dir)))
     planned = run(f"plan quick_eval_sample --data {small_dir} --output {tmp_path}/plan")
     assert_same_rows(rows_of(spark.read.parquet(planned)), rows_of(scoring.quick_eval_sample(spark, small_dir)))
+
+
+def test_training_and_scoring_on_another_tools_names(spark, run, tmp_path):
+    records = invented.frame(spark, invented.separable_records(60, features=("genes",)), schemas.RECORDS)
+    foreign = records.select("sample_name", "super_population", "features").toDF("donor", "kind", "features")
+    write_record_files(foreign, f"{tmp_path}/files", compress=False, bag_prefix="")
+    source = f"--input '{tmp_path}/files/ex*' --id-field donor --no-gzip"
+    task = "--features genes --target kind --num-classes 3"
+    model = run(f"train {source} {task} --model logistic --job-dir {tmp_path}/job")
+    lines = spark.read.json(run(f"predict {source} --model {model} --output {tmp_path}/p")).collect()
+    predicted = {line.key: line.probabilities.index(max(line.probabilities)) for line in lines}
+    assert predicted == {f"S{number}": number % 3 for number in range(60)}
+
+
+def test_vcf_files_become_sites_that_extraction_reads(spark, run, tmp_path):
+    # The people and the damaged line are made up for the test.
+    def vcf(name: str, *lines: str) -> bytes:
+        header = f"#CHROM POS ID REF ALT QUAL FILTER INFO FORMAT {name}"
+        return "\r\n".join(["##fileformat=VCFv4.2", header, *lines, ""]).replace(" ", "\t").encode()
+
+    (tmp_path / "a.vcf").write_bytes(vcf("ann", "chr1 6 . A C,G 9 PASS . GT 0|2", "chr1 x . A C 9 PASS . GT 1/1"))
+    (tmp_path / "b.vcf.gz").write_bytes(gzip.compress(vcf("bob", "2 11 . T <DEL> 9 . CIEND=0,1;END=40 DP:GT 7:1")))
+    folder = run(f"import-vcf --input '{tmp_path}/*.vcf*' --output {tmp_path}/out")
+    calls = run(f"extract --cohort biobank --input {folder}/table=sites --output {tmp_path}/calls")
+    assert sorted(spark.read.parquet(calls).collect()) == [
+        ("ann", "chr1", 5, 6, "A", "G", 2, 0, 2),
+        ("bob", "2", 10, 40, "T", "<DEL>", 1, 1, None),
+    ]
+    (bad,) = spark.read.parquet(f"{folder}/table=quarantine").collect()
+    assert bad.vcf_line == "chr1 x . A C 9 PASS . GT 1/1\r".replace(" ", "\t")
+
+
+def test_explain_and_associate_match_the_plans(spark, run, imported_model, small_dir, tmp_path):
+    spark.read.parquet(f"{small_dir}/stored_examples.parquet").where("cohort = 'diversity'").write.save(f"{tmp_path}/d")
+    trait = f"--samples {small_dir}/diversity_samples.parquet --trait dna_source --cases 'cell line' saliva"
+    for plan, command in (
+        (scoring.decisive_variants, f"explain --input {small_dir}/stored_examples.parquet"),
+        (scoring.ancestry_adjusted_association, f"associate --input {tmp_path}/d {trait} --controls blood"),
+    ):
+        folder = run(f"{command} --model {imported_model} --output {tmp_path}/{plan.__name__}")
+        assert_same_rows(rows_of(spark.read.parquet(folder)), rows_of(plan(spark, small_dir)))
