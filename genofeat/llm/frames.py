@@ -1,8 +1,7 @@
 """DataFrame helpers that the corpus operators share."""
 
 import pickle
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +11,7 @@ from genofeat import runtime
 from genofeat.sources.files import OwnFolder
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+IDENTITY_TYPE = "struct<doc_id: long, text_hash: long>"
 
 
 def doc_id() -> Column:
@@ -29,9 +29,6 @@ def identity() -> Column:
     return F.struct(doc_id(), F.xxhash64(text()).alias("text_hash")).alias("doc")
 
 
-IDENTITY_TYPE = "struct<doc_id: long, text_hash: long>"
-
-
 def stow(rows: DataFrame, *working: Column | str) -> DataFrame:
     """Put the caller's columns into the struct ``row``, where no name can clash with the ``working`` ones."""
     return rows.select(F.struct("*").alias("row"), *working)
@@ -95,11 +92,5 @@ class _ByValue:
         return pickle.loads, (cloudpickle.dumps(self._value),)
 
 
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+def _freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    return runtime.setting(spark, SHUFFLE_CLEANUP_SETTING, "true")

@@ -60,6 +60,27 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read_documents(spark, data_dir), shingle_words=2, threshold=0.8)
 
 
+NEAR_DUPLICATE_DOCUMENTS_SQL = r"""
+    WITH RECURSIVE words AS (
+            SELECT doc_id, regexp_extract_all(
+                translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                '[^\x20\x09-\x0D]+') AS w
+            FROM documents),
+        shingles AS (
+            SELECT DISTINCT doc_id, concat_ws(' ', one, other) AS shingle
+            FROM (SELECT doc_id, unnest(w[:greatest(len(w) - 1, 1)]) AS one, unnest(w[2:]) AS other FROM words)),
+        sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS n FROM shingles),
+        links AS (
+            SELECT a.doc_id, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
+            GROUP BY a.doc_id, b.doc_id, a.n, b.n HAVING 100 * count(*) >= 80 * (a.n + b.n - count(*))),
+        reached AS (
+            SELECT doc_id, doc_id AS other FROM documents
+            UNION SELECT reached.doc_id, links.other FROM reached JOIN links ON links.doc_id = reached.other)
+    SELECT doc_id, coalesce(n, 0) AS n_shingles, min(other) AS component_id, doc_id = component_id AS kept
+    FROM reached LEFT JOIN (SELECT DISTINCT doc_id, n FROM sized) USING (doc_id) GROUP BY doc_id, n
+"""
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 largest inner products with other rows, for every embedding whose id is divisible by 20."""
     return nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
@@ -80,6 +101,22 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.95)
 
 
+NEAR_DUPLICATE_EMBEDDINGS_SQL = """
+    WITH RECURSIVE usable AS MATERIALIZED (
+            SELECT vec_id, embedding::double[] AS v FROM embeddings
+            WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+              AND len(list_filter(embedding, lambda x: x <> 0)) > 0),
+        links AS (
+            SELECT a.vec_id, b.vec_id AS other FROM usable a
+            JOIN usable b ON a.vec_id <> b.vec_id AND list_cosine_similarity(a.v, b.v) >= 0.95),
+        reached AS (
+            SELECT vec_id, vec_id AS other FROM embeddings
+            UNION SELECT reached.vec_id, links.other FROM reached JOIN links ON links.vec_id = reached.other)
+    SELECT vec_id, coalesce(n, 0) AS n_links, min(other) AS component_id, vec_id = component_id AS kept
+    FROM reached LEFT JOIN (SELECT vec_id, count(*) AS n FROM links GROUP BY ALL) USING (vec_id) GROUP BY vec_id, n
+"""
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in strings of 200 bytes that occur twice, and a digest of the rest."""
     n_bytes = F.octet_length(frames.text()).cast("long")
@@ -92,6 +129,22 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+REPEATED_PASSAGES_SQL = """
+    WITH texts AS (SELECT doc_id, encode(coalesce(text, '')) AS bytes, octet_length(bytes) AS n_bytes FROM documents),
+        repeated AS (
+            SELECT doc_id, place FROM (SELECT *, unnest(range(n_bytes - 199)) AS place FROM texts)
+            QUALIFY count(*) OVER (PARTITION BY md5_number(bytes[place + 1:place + 200])) > 1),
+        gaps AS (
+            SELECT *, lag(place + 200) OVER (PARTITION BY doc_id ORDER BY place) AS covered_until
+            FROM (SELECT * FROM repeated UNION ALL SELECT doc_id, n_bytes FROM texts)
+            QUALIFY covered_until IS NULL OR covered_until < place)
+    SELECT doc_id, n_bytes, n_bytes - sum(place - coalesce(covered_until, 0))::bigint AS n_removed,
+           count(*) FILTER (place < n_bytes) AS n_spans,
+           sha256(unhex(string_agg(hex(bytes[coalesce(covered_until, 0) + 1:place]), '' ORDER BY place))) AS kept_sha256
+    FROM gaps JOIN texts USING (doc_id) GROUP BY doc_id, n_bytes
+"""
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document, ended by id 2, lies in sequences of 4,096 tokens, with its checksum."""
     pieces = pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file(TOKENIZER), end_id=2)

@@ -32,7 +32,7 @@ def hard_cases() -> list[Doc]:
         *(edited(original, 2 + n % 14, f"copy {n}") for n in range(150)),
         *chain,
         *(f"{boilerplate} {prose(5 + n, n)}" for n in range(60)),
-        *(counting(name, n) for name, sizes in {"a": (5, 6), "b": (801, 1001), "c": (800, 1001)}.items() for n in sizes),
+        *map(counting, "aabbcc", (5, 6, 801, 1001, 800, 1001)),
     ]
     return [Doc(doc_id, text) for doc_id, text in zip(random.Random(0).sample(range(10**6), len(texts)), texts)]
 

@@ -59,7 +59,8 @@ def test_the_length_is_exact_and_matches_never_cross_documents(spark):
 
     short, exact, halves, inner = letters(199, 1), letters(200, 2), letters(300, 3), letters(210, 4)
     texts = [f"A{short}B", f"C{short}D", f"E{exact}F", exact, halves, halves[:150], halves[150:], f"{inner}-{inner}"]
-    rows = [Doc(n, text) for n, text in enumerate([*texts, "x" * 200, "y" * 201, letters(90, 5) * 3 + letters(90, 5)[:25]])]
+    overlapping = ["x" * 200, "y" * 201, (letters(90, 5) * 4)[:295]]
+    rows = [Doc(n, text) for n, text in enumerate(texts + overlapping)]
     assert_matches_brute_force(documents(spark, rows, 1), rows, 200)
 
 
