@@ -131,9 +131,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REPEATED_PASSAGES_SQL = """
     WITH texts AS (SELECT doc_id, encode(coalesce(text, '')) AS bytes, octet_length(bytes) AS n_bytes FROM documents),
-        repeated AS (
-            SELECT doc_id, place FROM (SELECT *, unnest(range(n_bytes - 199)) AS place FROM texts)
-            QUALIFY count(*) OVER (PARTITION BY md5_number(bytes[place + 1:place + 200])) > 1),
+        chunks AS MATERIALIZED (
+            SELECT doc_id, origin, bytes[origin + 1:origin + 399] AS chunk
+            FROM (SELECT *, unnest(range(0, n_bytes - 199, 200)) AS origin FROM texts)),
+        windows AS MATERIALIZED (
+            SELECT doc_id, origin + step AS place, md5_number(chunk[step + 1:step + 200]) AS digest
+            FROM (SELECT *, unnest(range(octet_length(chunk) - 199)) AS step FROM chunks)),
+        repeated AS (SELECT doc_id, place FROM windows QUALIFY count(*) OVER (PARTITION BY digest) > 1),
         gaps AS (
             SELECT *, lag(place + 200) OVER (PARTITION BY doc_id ORDER BY place) AS covered_until
             FROM (SELECT * FROM repeated UNION ALL SELECT doc_id, n_bytes FROM texts)

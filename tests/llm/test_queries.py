@@ -62,7 +62,7 @@ def fold_of(doc_id: int, n_folds: int) -> int:
     ids=["documents", "embeddings", "passages"],
 )
 def test_duplicates_match_their_sql(spark, folder, query, statement):
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"temp_directory": "", "memory_limit": "4GB"}) as connection:
         for name in TABLES:
             connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         expected = connection.sql(statement).to_arrow_table().to_pylist()
