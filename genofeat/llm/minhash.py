@@ -3,8 +3,8 @@
 1. One hash function gives each document a sketch: the k smallest hashes of its shingles. Documents
    with the same set of shingles become one *node*.
 2. Inverted lists of the retained values tell which nodes overlap. Near duplicates share so many values
-   that they must meet in the lists of their rarest ones, so a node joins only those. Shingles that are
-   merely common thus make no long lists.
+   that they must meet in the lists of their rarest ones, so a node joins only those, and only beside
+   sets of about its size. Shingles that are merely common thus make no long lists.
 3. Each list is led by its most typical node, and the lists of one leader form a *group*. All members
    are compared with the leader first, which joins a crowd of near copies in linear time. Then all
    members that are still in different components are compared with each other.
@@ -12,6 +12,7 @@
    out, computes it exactly from both whole texts.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -28,7 +29,7 @@ from genofeat.llm.sketches import PADDING, Similarity, shingle_sets
 from genofeat.llm.tiles import Tiles, into_tiles, map_tiles
 from genofeat.operators.relational import broadcast_if_small, latest_per_key, lookup_join
 
-SKETCH_FIELDS = f"doc {frames.IDENTITY_TYPE}, n_shingles long, digest binary, sketch array<long>"
+SKETCH_FIELDS = f"doc {frames.IDENTITY_TYPE}, n_shingles long, digest binary, sketch array<long>, rounded binary"
 CANDIDATE_FIELDS = f"tile long, node long, component long, doc {frames.IDENTITY_TYPE}, partners array<int>"
 
 # One side of a tile holds about a thousand short documents, or half a million shingles.
@@ -70,14 +71,16 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select(frames.identity(), frames.text())
     with frames.Scratch(docs.sparkSession) as scratch:
         sketched = scratch.table(texts.mapInArrow(partial(_sketch, similarity), SKETCH_FIELDS))
-        nodes = scratch.table(_distinct_sets(sketched))
-        members = scratch.table(_groups(scratch.table(_rarest_values(nodes, similarity))))
+        nodes, rows = scratch.table(_distinct_sets(sketched)), scratch.table(sketched.drop("sketch", "rounded"))
+        scratch.drop(sketched)
+        entries = scratch.table(_rarest_values(_shared_values(scratch, nodes), nodes, similarity))
+        members = scratch.table(_groups(entries, similarity))
         compare = partial(_links, scratch, texts, nodes, similarity)
 
         stars = connected_components(compare(_against_leaders(members)))
-        links = compare(_across_components(members, stars)).union(stars)
+        links = compare(scratch.table(_across_components(members, stars))).union(stars)
         named = with_component_ids(nodes.select("node", "digest", F.col("doc.doc_id").alias("first_id")), links)
-        rows = lookup_join(sketched, named, ["digest"], "left")
+        rows = lookup_join(rows, named, ["digest"], "left")
         component_id = F.coalesce("component_id", "doc.doc_id").alias("component_id")
         return frames.settle(rows.select("doc", "n_shingles", component_id))
 
@@ -89,13 +92,17 @@ def _distinct_sets(sketched: DataFrame) -> DataFrame:
     return firsts.where("place = 1").drop("place").withColumn("node", F.monotonically_increasing_id())
 
 
-def _rarest_values(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row per node and value whose list it joins: all shared ones but the commonest, which are too few for a link."""
+def _shared_values(scratch: frames.Scratch, nodes: DataFrame) -> DataFrame:
+    """The inverted lists that have two nodes or more, as rows of ``value``, ``node`` and the list's ``length``."""
     postings = nodes.select("node", F.explode("sketch").alias("value"))
-    lists = postings.groupBy("value").agg(F.count("*").alias("length")).where("length > 1")
-    rarest_first = F.sort_array(F.collect_list(F.struct("length", "value")))["value"]
-    overlaps = lookup_join(postings, lists, ["value"]).groupBy("node").agg(rarest_first.alias("values"))
+    lists = scratch.table(postings.groupBy("value").agg(F.count("*").alias("length")).where("length > 1"))
+    return scratch.table(lookup_join(postings, lists, ["value"]))
 
+
+def _rarest_values(shared: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """A row per node and value whose list it joins: all shared ones but the commonest, which are too few for a link."""
+    rarest_first = F.sort_array(F.collect_list(F.struct("length", "value")))["value"]
+    overlaps = shared.groupBy("node").agg(rarest_first.alias("values"))
     ratio = similarity.threshold
     needed = F.least(F.ceil(F.col("n_shingles") * ratio.numerator / ratio.denominator), F.lit(similarity.min_shared))
     joined = F.slice("values", 1, F.greatest(F.size("values") - needed + 1, F.lit(0)).cast("int"))
@@ -104,11 +111,17 @@ def _rarest_values(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _groups(entries: DataFrame) -> DataFrame:
-    """``group``, ``node`` and ``n_shingles``. A list's leader is the node with the most values that others share."""
+def _groups(entries: DataFrame, similarity: Similarity) -> DataFrame:
+    """``group``, ``node`` and ``n_shingles``. A list's leader is the node with the most values that others share.
+
+    Lists are divided by bands of size. A node is in its own band and in that of its largest possible partner.
+    """
+    reach = 1e-9 - math.log(similarity.threshold)
+    bands = F.sequence(*(F.floor((F.log("n_shingles") + beyond) / (2 * reach)) for beyond in (0, reach)))
+    entries = entries.withColumn("band", F.explode(bands)).withColumn("list", F.xxhash64("value", "band"))
     leader = F.max(F.struct("n_shared", "node"))["node"].alias("group")
-    leaders = entries.groupBy("value").agg(leader, F.count("*").alias("length")).where("length > 1")
-    return lookup_join(entries, leaders, ["value"]).select("group", "node", "n_shingles").distinct()
+    leaders = entries.groupBy("list").agg(leader, F.count("*").alias("length")).where("length > 1")
+    return lookup_join(entries, leaders, ["list"]).select("group", "node", "n_shingles").distinct()
 
 
 def _against_leaders(members: DataFrame) -> DataFrame:
@@ -131,8 +144,8 @@ def _links(
     scratch: frames.Scratch, texts: DataFrame, nodes: DataFrame, similarity: Similarity, members: DataFrame
 ) -> DataFrame:
     """Links between the components of left and right members. A text travels once per tile, not once per pair."""
-    tiled = into_tiles(scratch.table(members), F.col("n_shingles") + WEIGHT_PER_DOCUMENT, BLOCK_WEIGHT)
-    sketched = tiled.drop("group").join(nodes.select("node", "doc", "sketch"), "node")
+    tiled = into_tiles(members, F.col("n_shingles") + WEIGHT_PER_DOCUMENT, BLOCK_WEIGHT)
+    sketched = tiled.drop("group").join(nodes.select("node", "doc", "rounded"), "node")
     candidates = scratch.table(map_tiles(sketched, partial(_estimate, similarity), CANDIDATE_FIELDS))
 
     wanted = broadcast_if_small(candidates.select("doc.text_hash").distinct())
@@ -143,12 +156,14 @@ def _links(
 def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, texts in text_portions(batches):
         sets = shingle_sets(texts, similarity.shingle_words)
+        sketches = sets.bottom(similarity.sketch_size)
         yield pa.record_batch(
             {
                 "doc": rows["doc"],
                 "n_shingles": sets.sizes,
                 "digest": binary_column(sets.digests().ravel(), 2 * np.arange(len(rows) + 1)),
-                "sketch": list_column(*sets.bottom(similarity.sketch_size)),
+                "sketch": list_column(*sketches),
+                "rounded": binary_column(sketches.rounded(), sketches.offsets),
             }
         )
 
@@ -158,7 +173,7 @@ def _estimate(similarity: Similarity, tiles: Tiles) -> Iterator[pa.RecordBatch]:
     rows = tiles.rows
     components, sizes, is_left = (numbers(rows[name]) for name in ("component", "n_shingles", "is_left"))
     sketches = np.full((len(rows), similarity.sketch_size), PADDING)
-    sketches[np.arange(similarity.sketch_size) < sizes[:, None]] = numbers(rows["sketch"].flatten())
+    sketches[np.arange(similarity.sketch_size) < sizes[:, None]] = Texts.of(rows["rounded"]).data.view(PADDING.dtype)
 
     plausible = [np.zeros((2, 0), np.int32)]
     for left, right in tiles.pairs():

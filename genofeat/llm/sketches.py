@@ -11,7 +11,8 @@ from genofeat.llm.arrays import GOLDEN_RATIO, mix, offsets_of, ranges, row_sums
 from genofeat.llm.batches import Texts
 from genofeat.llm.words import lower_case_words
 
-PADDING = np.iinfo(np.int64).max
+PADDING = np.uint16(0xFFFF)
+CODES_PER_DOUBLING = 1023
 
 
 class Sets(NamedTuple):
@@ -30,6 +31,12 @@ class Sets(NamedTuple):
         sizes = np.minimum(self.sizes, k)
         return Sets(self.values[ranges(self.offsets[:-1], sizes)], offsets_of(sizes))
 
+    def rounded(self) -> np.ndarray:
+        """The values in 16 bits, on a logarithmic scale that keeps their order. This can only raise an estimate."""
+        heights = (self.values.view(np.uint64) ^ np.uint64(2**63)).astype(np.float64)
+        fractions, doublings = np.frexp(heights + 1)
+        return ((doublings + 2 * fractions - 2) * CODES_PER_DOUBLING).astype(PADDING.dtype)
+
     def digests(self) -> np.ndarray:
         """Two 64-bit sums per set, which only equal sets share."""
         values = self.values.view(np.uint64)
@@ -85,8 +92,8 @@ class Similarity(NamedTuple):
         return n_shared * self.threshold.denominator >= n_either * self.threshold.numerator
 
     def is_plausible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Estimate from pairs of padded sketches: how many values of the union's sketch are in both."""
-        merged = np.concatenate([left, right], axis=1)
+        """Estimate from pairs of rounded, padded sketches: how many values of the union's sketch are in both."""
+        merged = np.concatenate([left, right], axis=1, dtype=np.int32)
         merged.sort(axis=1)
         is_value = merged != PADDING
         is_repeat = (merged[:, 1:] == merged[:, :-1]) & is_value[:, 1:]

@@ -66,7 +66,7 @@ def test_the_sketch_of_the_union_keeps_near_pairs_and_rules_out_far_ones():
 
     def sketches(n_edits):
         texts = Texts.of(pa.array([edited(text, n_edits, text) for text in originals]))
-        return shingle_sets(texts, 2).bottom(64).values.reshape(-1, 64)
+        return shingle_sets(texts, 2).bottom(64).rounded().reshape(-1, 64)
 
     assert similarity.is_plausible(sketches(0), sketches(28)).all()
     assert not similarity.is_plausible(sketches(0), sketches(200)).any()
