@@ -55,7 +55,11 @@ def pack_documents(
     if sequence_length < 1:
         raise ValueError("sequence_length must be positive")
     encoder = frames.share(docs.sparkSession, Encoder(tokenizer))
-    pools = _deal_into_pools(docs, F.lit(0) if phase is None else phase, pool_bytes)
+    placed, n_bytes = _on_one_line(docs) if phase is None else _by_phase(docs, phase)
+    n_pools = math.ceil(n_bytes / pool_bytes)
+    n_tasks = min(n_pools, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    pools = placed.select(F.floor(F.col("point") / n_bytes * n_pools).alias("pool"), "doc_id", "text")
+    pools = pools.repartitionById(n_tasks, (F.col("pool") % n_tasks).cast("int"))
     pack = partial(_pack_pools, encoder, end_id, sequence_length)
     return pools.sortWithinPartitions("pool", "doc_id", "text").mapInArrow(pack, PIECE_FIELDS)
 
@@ -74,18 +78,28 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 40
     return sequences.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("offsets"), ids.alias("ids"))
 
 
-def _deal_into_pools(docs: DataFrame, phase: Column, pool_bytes: int) -> DataFrame:
-    """Lay the phases end to end by size, drop each document on a point of its phase, and cut evenly."""
+def _on_one_line(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Give each document a random ``point`` on a line as long as all texts; returns that length too."""
+    rows = docs.select(frames.doc_id(), frames.text())
+    n_bytes = rows.agg(_total_bytes()).first()[0] or 1
+    return rows.withColumn("point", _random_below(F.lit(n_bytes))), n_bytes
+
+
+def _by_phase(docs: DataFrame, phase: Column) -> tuple[DataFrame, int]:
+    """The same, with the phases laid end to end on the line and each document within its own."""
     rows = docs.select(frames.doc_id(), frames.text(), F.struct(phase.alias("value")).alias("phase"))
-    phases = rows.groupBy("phase").agg(F.sum(F.octet_length("text") + 1).alias("n_bytes"))
+    phases = rows.groupBy("phase").agg(_total_bytes().alias("n_bytes"))
     phases = broadcast_if_small(phases.withColumn("end", F.sum("n_bytes").over(Window.orderBy("phase"))))
-    total = phases.agg(F.max("end")).first()[0] or 1
-    n_pools = math.ceil(total / pool_bytes)
+    point = F.col("end") - 1 - _random_below(F.col("n_bytes"))
+    return rows.join(phases, "phase").withColumn("point", point), phases.agg(F.max("end")).first()[0] or 1
 
-    point = F.col("end") - 1 - F.pmod(F.xxhash64("doc_id", "text"), F.col("n_bytes"))
-    pools = rows.join(phases, "phase").select(F.floor(point / total * n_pools).alias("pool"), "doc_id", "text")
-    n_tasks = min(n_pools, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return pools.repartitionById(n_tasks, (F.col("pool") % n_tasks).cast("int"))
+
+def _total_bytes() -> Column:
+    return F.sum(F.octet_length("text") + 1)
+
+
+def _random_below(limit: Column) -> Column:
+    return F.pmod(F.xxhash64("doc_id", "text"), limit)
 
 
 def _pack_pools(
