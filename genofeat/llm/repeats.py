@@ -16,7 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from genofeat.llm import frames
@@ -76,7 +76,7 @@ def _repeated_spans(texts: DataFrame, window: int, pieces_per_task: int) -> Data
         wanted = _routed(places, pieces_per_task)
         wanted = scratch.table(_per_document(wanted, F.struct(*wanted.drop("doc").columns), "wanted"))
         scratch.drop(places)
-        routed = texts.join(wanted.hint("merge"), "doc").mapInArrow(_extract, ROUTED_FIELDS)
+        routed = _two_of_each(texts).join(wanted.hint("merge"), "doc").mapInArrow(_extract, ROUTED_FIELDS)
 
         spans = []
         for rounds_left in reversed(range(MAX_ROUNDS)):
@@ -90,6 +90,12 @@ def _repeated_spans(texts: DataFrame, window: int, pieces_per_task: int) -> Data
         return frames.settle(_per_document(union_all(spans), F.struct("start", "length"), "spans"))
 
 
+def _two_of_each(texts: DataFrame) -> DataFrame:
+    """Equal rows share their result, and two of them already repeat each other."""
+    copy = F.row_number().over(Window.partitionBy("doc").orderBy("doc"))
+    return texts.withColumn("copy", copy).where("copy <= 2").drop("copy")
+
+
 def _per_document(rows: DataFrame, item: Column, name: str) -> DataFrame:
     """The distinct items of each document, which are fewer than its bytes."""
     return rows.groupBy("doc").agg(F.collect_set(item).alias(name))
