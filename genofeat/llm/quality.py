@@ -43,7 +43,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 12
     label = F.col("quality").cast("double")
     chosen = labels.where(label.isin(0, 1)).groupBy(frames.doc_id()).agg(F.avg(label).alias("label"))
     chosen = chosen.join(docs.select(frames.doc_id()), "doc_id", "semi")
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    chosen = frames.settle(chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     examples = docs.select(frames.doc_id(), frames.text()).join(F.broadcast(chosen), "doc_id")
 
     with frames.Scratch(docs.sparkSession) as scratch:
