@@ -29,7 +29,7 @@ from genofeat.llm.vectors import PRODUCTS_AT_ONCE, ROUNDING, directions, doubles
 GRAPH_DEGREE, MIN_SAMPLES_PER_PARTITION = 12, 16
 ROUTER_UNITS, ROUTER_STEPS = 64, 600
 BLOCK_COMPONENTS = 2**20
-RESULT_FIELDS = "query_id long, rank int, vec_id long, score double"
+RESULT_FIELDS = "query_id long, rank int, vec_id long, score double, measured_recall double"
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +62,7 @@ def nearest_neighbours(
     ``is_query`` is a condition on ``vec_id``; candidates are all rows with another id. Scores are exact,
     in double precision, and ties go to the smaller id. The router is fitted to at most ``sample_size``
     rows. Queries visit as many partitions as ``trial_queries`` of them need to reach ``recall`` against
-    all rows; both figures are logged.
+    all rows; what they reach is returned as ``measured_recall``.
 
     Rows take no part if their id is null, or their ``embedding`` is null, zero, not of the most common
     length, or has a null or non-finite component. Each row with a repeated id is a query and a candidate
@@ -74,7 +74,7 @@ def nearest_neighbours(
     queries = index.rows.where(is_query)
     probing = measure_probing(index, queries, k, recall, trial_queries)
     log.info("%d probes per query reach a measured recall of %.3f", *probing)
-    return search(index, queries, k, probing.n_probes)
+    return search(index, queries, k, probing.n_probes).withColumn("measured_recall", F.lit(probing.recall))
 
 
 def build_index(embeddings: DataFrame, sample_size: int = 2**13) -> PartitionIndex | None:

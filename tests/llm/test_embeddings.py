@@ -64,7 +64,7 @@ def test_odd_vectors_take_no_part_in_a_search(spark):
     usable = [(0, [1.0, 0.0]), (1, [2.0, 1.0]), (1, [2.0, 1.0]), (2, [-1.0, 5.0]), (None, [9.0, 9.0])]
     ids, vectors = zip(*usable, *((20 * n, vector) for n, vector in enumerate(UNUSABLE, 1)))
     found = nearest_neighbours(embeddings(spark, ids, vectors), F.col("vec_id") % 20 == 0)
-    assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 2.0), (0, 2, 1, 2.0), (0, 3, 2, -1.0)]
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 2.0, 1), (0, 2, 1, 2.0, 1), (0, 3, 2, -1.0, 1)]
 
 
 @pytest.mark.parametrize("ids, vectors", [([], []), ([0], [None]), ([0], [[1.0]]), ([1, 2], [[1.0], [2.0]])])
