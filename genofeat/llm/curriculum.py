@@ -55,7 +55,8 @@ def plan_curriculum(
     sources = _with_targets(sources.join(_integrated(schedule), "source", "left"), budget, max_epochs)
     stretches = stretches.select("source", "stretch", _words_before(["source"], ["stretch"]).alias("before"))
 
-    placed = rows.withColumn("within", _words_before(["source", "stretch"], ["lot", "size"]))
+    other_columns = F.xxhash64(F.col("row").dropFields("text").cast("string"))
+    placed = rows.withColumn("within", _words_before(["source", "stretch"], ["lot", other_columns]))
     placed = placed.join(broadcast_if_small(stretches.join(sources, "source")), ["source", "stretch"])
     middle = F.col("before") + F.col("within") + F.col("size") / 2
     middles = F.transform(F.sequence(F.lit(0), F.lit(max_epochs - 1)), lambda n: middle + n * F.col("source_size"))
@@ -70,7 +71,7 @@ def training_order(plan: DataFrame) -> DataFrame:
     return frames.unstow(uses, "epoch", "position").drop("positions").orderBy("position", "doc_id")
 
 
-def _words_before(group: list[str], order: list[str]) -> Column:
+def _words_before(group: list[str], order: list[Column | str]) -> Column:
     so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum("size").over(so_far) - F.col("size")
 
