@@ -66,6 +66,9 @@ def write_record_files(
             for number, draft in enumerate(written)
         ]
         runtime.run_concurrently(spark, renames)
+        if not written:
+            # Readers must be able to tell a set without records from a path without files.
+            files.write_text(spark, f"{folder}/examples-00000-of-00001.tfrecord", "")
         files.write_text(spark, f"{folder}/_SUCCESS", "")
     finally:
         drafts.remove()
