@@ -44,7 +44,7 @@ def odd_documents() -> list[Doc]:
         Doc(3, " \t\r\n\x0b\x0c", "blank"),
         Doc(4, "One"),
         Doc(5, "oNE", None),
-        Doc(6, "ΣΑΣ İ é it's 12,5 % \x00 漢字 🙂<|endoftext|>x <s> <|ENDOFTEXT|>  two  spaces "),
+        Doc(6, "ΣΑΣ İ e\u0301 it's 12,5\u00a0% \x00 漢字 🙂<|endoftext|>x <s> <|ENDOFTEXT|>  two  spaces "),
         Doc(7, prose(40_000, "long"), "books"),
         Doc(8, "z" * 3_000),
         Doc(9, "la la di " * 300),
