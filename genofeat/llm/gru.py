@@ -6,18 +6,23 @@ Symbol :data:`END` closes a document, and the state starts from zero after it.
 """
 
 import math
+from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from genofeat.llm.arrays import offsets_of, ranges, row_blocks
+from genofeat.llm.arrays import offsets_of, ranges, row_blocks, run_offsets
 from genofeat.llm.perceptron import Adam
 
 END = 0
 MAX_LANES, MIN_STEPS = 256, 96
-TOKENS_PER_SCORED_WINDOW = 2**12
+TOKENS_PER_SCORED_WINDOW = 2**13
+# The softmaxes take so many tokens at a time that their arrays stay in the processor's cache.
+TOKENS_PER_SOFTMAX = 464
 MAX_GRADIENT_NORM = 1.0
+# Logits of up to so many bits can be exponentiated as they are.
+SAFE_BITS = 100
 
 
 class Shape(NamedTuple):
@@ -33,15 +38,13 @@ class Shape(NamedTuple):
         return self.n_classes * self.class_size
 
 
-class _Trace(NamedTuple):
-    """What a window's forward pass leaves for the backward one; arrays are by step, (gate,) lane and unit."""
+class _Step(NamedTuple):
+    """What one step of all lanes leaves for the backward pass."""
 
-    embedded: np.ndarray
-    carries: np.ndarray
     previous: np.ndarray
     gates: np.ndarray
     recalled: np.ndarray
-    states: np.ndarray
+    restarted: np.ndarray
 
 
 class Network:
@@ -58,7 +61,8 @@ class Network:
             (n_classes, class_size, width + 1),
         ]
         offsets = offsets_of([math.prod(each) for each in shapes])
-        self.values = np.zeros(offsets[-1], np.float32) if values is None else values
+        # An unpickled array has a copy of its dtype, with which np.add.at takes a far slower path.
+        self.values = np.zeros(offsets[-1], np.float32) if values is None else values.view(values.dtype.type)
         views = [part.reshape(each) for part, each in zip(np.split(self.values, offsets[1:-1]), shapes, strict=True)]
         self.embedding, self.input, self.recurrent, self.bias, self.class_output, self.member_output = views
 
@@ -85,11 +89,12 @@ class Network:
         grid[cells] = symbols
 
         result, state = np.zeros(grid.shape, np.float32), self.zero_state(len(filled))
-        window = max(TOKENS_PER_SCORED_WINDOW // len(filled), 1)
-        for first in range(0, len(grid) - 1, window):
-            steps = grid[first : first + window + 1]
-            states = self._forward(steps[:-1], state).states
-            result[first + 1 : first + len(steps)], state = self._predict(states, steps[1:])[0], states[-1]
+        window, drives = max(TOKENS_PER_SCORED_WINDOW // len(filled), 1), self._drives()
+        for first in range(1, len(grid), window):
+            times = np.arange(first, min(first + window, len(grid)))
+            states, is_token = self._forward(drives, grid[times - 1], state), times[:, None] <= filled
+            found, _ = self._predict(states, grid[times], np.flatnonzero(is_token))
+            result[times], state = found, states[-1]
         return result[cells]
 
     def zero_state(self, n_lanes: int) -> np.ndarray:
@@ -101,88 +106,110 @@ class Network:
 
         Returns that loss and the last state. Nothing flows back into ``state``: that is the truncation.
         """
-        trace = self._forward(steps[:-1], state)
-        log_probabilities, state_errors = self._predict(trace.states, steps[1:], gradient)
-        self._backward(steps[:-1], trace, state_errors, gradient)
-        return -float(log_probabilities.sum()), trace.states[-1]
-
-    def _forward(self, inputs: np.ndarray, state: np.ndarray) -> _Trace:
-        embedded = self.embedding.take(inputs, axis=0)
-        gates = np.matmul(embedded[:, None], self.input)
-        gates += np.repeat(self.bias, inputs.shape[1], axis=1)
-        carries = inputs != END
-        previous, recalled, states = np.empty((3, *embedded.shape), embedded.dtype)
-        for now, gate in enumerate(gates):
-            previous[now] = state
-            previous[now, ~carries[now]] = 0
-            fed_back = np.matmul(previous[now], self.recurrent)
-            recalled[now] = fed_back[2]
-            switches, (update, reset, candidate) = gate[:2], gate
+        inputs, trace = steps[:-1], []
+        states = self._forward(self._drives(), inputs, state, trace)
+        gradient.values[:] = 0
+        log_probabilities, state_errors = self._predict(states, steps[1:], np.arange(inputs.size), gradient)
+        self._backward(inputs, trace, states, state_errors, gradient)
+        return -float(log_probabilities.sum()), states[-1]
+
+    def _drives(self) -> np.ndarray:
+        """What each symbol adds to each gate, so that a step only has to look it up."""
+        drives = np.matmul(self.embedding, self.input * self._gate_scales)
+        drives += self.bias * self._gate_scales
+        return drives
+
+    @cached_property
+    def _gate_scales(self) -> np.ndarray:
+        """The two switches take halved inputs, because sigmoid(x) = (tanh(x / 2) + 1) / 2."""
+        return np.array([0.5, 0.5, 1], self.values.dtype)[:, None, None]
+
+    def _forward(
+        self, drives: np.ndarray, inputs: np.ndarray, state: np.ndarray, trace: list[_Step] | None = None
+    ) -> np.ndarray:
+        """The state of every lane after each step."""
+        recurrent, states = self.recurrent * self._gate_scales, np.empty((len(inputs), *state.shape), state.dtype)
+        for symbols, is_end, new_state in zip(inputs.astype(np.intp), inputs == END, states, strict=True):
+            (restarted,) = is_end.nonzero()
+            if len(restarted):
+                state = state.copy()
+                state[restarted] = 0
+            gates, fed_back = drives.take(symbols, axis=1), np.matmul(state, recurrent)
+            switches, candidate, recalled = gates[:2], gates[2], fed_back[2]
             switches += fed_back[:2]
-            _sigmoid(switches)
-            candidate += reset * fed_back[2]
+            np.tanh(switches, out=switches)
+            switches *= 0.5
+            switches += 0.5
+            candidate += np.multiply(gates[1], recalled, out=recalled)
             np.tanh(candidate, out=candidate)
-            state = np.subtract(previous[now], candidate, out=states[now])
-            state *= update
+            if trace is not None:
+                trace.append(_Step(state, gates, recalled.copy(), restarted))
+            state = np.subtract(state, candidate, out=new_state)
+            state *= gates[0]
             state += candidate
-        return _Trace(embedded, carries, previous, gates, recalled, states)
-
-    def _backward(self, inputs: np.ndarray, trace: _Trace, state_errors: np.ndarray, gradient: "Network") -> None:
-        width = self.shape.width
-        # Errors of the recalled state, the two switches and the candidate. Both products use three in a row.
-        errors = np.empty((4, *trace.states.shape), trace.states.dtype)
-        backwards = np.ascontiguousarray(self.recurrent[[2, 0, 1]].transpose(0, 2, 1))
-        flowing = np.zeros_like(trace.states[0])
-        for now in reversed(range(len(inputs))):
-            update, reset, candidate = trace.gates[now]
-            of_recalled, of_update, of_reset, of_candidate = errors[:, now]
+        return states
+
+    def _backward(
+        self, inputs: np.ndarray, trace: list[_Step], states: np.ndarray, state_errors: np.ndarray, gradient: "Network"
+    ) -> None:
+        """Add to the gradient of all but the output layers. ``state_errors`` becomes the errors of the embeddings."""
+        # Errors of the recalled state, the two switches and the candidate. Each product uses three in a row.
+        of_recalled, of_update, of_reset, of_candidate = errors = np.empty((4, *states.shape[1:]), states.dtype)
+        fed_back, driven, in_order = errors[:3], errors[1:], [2, 0, 1]
+        to_state, to_embedding = (np.ascontiguousarray(own.mT) for own in (self.recurrent[in_order], self.input))
+        flowing, of_recurrent = np.zeros_like(of_reset), np.zeros_like(self.recurrent)
+        ones = np.ones((1, len(flowing)), states.dtype)
+        for now, (previous, (update, reset, candidate), recalled, restarted) in reversed(list(enumerate(trace))):
             flowing += state_errors[now]
             kept = flowing * update
             flowing -= kept
-            np.multiply(flowing, trace.states[now] - candidate, out=of_update)
+            np.multiply(flowing, states[now] - candidate, out=of_update)
             np.multiply(flowing, 1 - candidate * candidate, out=of_candidate)
             np.multiply(of_candidate, reset, out=of_recalled)
-            np.multiply(of_recalled * trace.recalled[now], 1 - reset, out=of_reset)
-            flowing = np.matmul(errors[:3, now], backwards).sum(axis=0)
-            flowing += kept
-            flowing[~trace.carries[now]] = 0
-
-        errors = errors.reshape(4, -1, width)
-        gradient.recurrent[[2, 0, 1]] = np.matmul(trace.previous.reshape(-1, width).T, errors[:3])
-        gradient.input[:] = np.matmul(trace.embedded.reshape(-1, width).T, errors[1:])
-        gradient.bias[:] = np.matmul(np.ones((1, inputs.size), errors.dtype), errors[1:])
-        of_embedded = np.matmul(self.input, errors[1:].transpose(0, 2, 1)).sum(axis=0)
-        symbols = inputs.ravel().astype(np.intp)
-        for unit, column in enumerate(of_embedded):
-            gradient.embedding[:, unit] = np.bincount(symbols, column, self.shape.n_symbols)
+            np.multiply(of_candidate - of_recalled, recalled, out=of_reset)
+            flowing = _sum_into(kept, kept, *np.matmul(fed_back, to_state))
+            flowing[restarted] = 0
+
+            of_recurrent += np.matmul(previous.T, fed_back)
+            gradient.input += np.matmul(self.embedding.take(inputs[now], axis=0).T, driven)
+            gradient.bias += np.matmul(ones, driven)
+            _sum_into(state_errors[now], *np.matmul(driven, to_embedding))
+
+        gradient.recurrent[in_order] = of_recurrent
+        cells = np.arange(self.embedding.size).reshape(self.embedding.shape).take(inputs, axis=0)
+        np.add.at(gradient.embedding.ravel(), cells.ravel(), state_errors.ravel())
 
     def _predict(
-        self, states: np.ndarray, targets: np.ndarray, gradient: "Network | None" = None
-    ) -> tuple[np.ndarray, np.ndarray | None]:
-        """The targets' log-probabilities and, if a gradient is to be filled, the errors of the states."""
-        order = np.argsort(targets.ravel(), kind="stable")
-        classes, members = np.divmod(targets.ravel()[order], self.shape.class_size)
-        bounds = offsets_of(np.bincount(classes, minlength=self.shape.n_classes)).tolist()
-        spans = [(number, slice(*span)) for number, span in enumerate(pairwise(bounds)) if span[0] < span[1]]
-        inputs = np.ones((len(order), self.shape.width + 1), states.dtype)
-        inputs[:, :-1] = states.reshape(len(order), -1).take(order, axis=0)
-
-        of_classes = self.class_output @ inputs.T
-        of_members = np.empty((self.shape.class_size, len(order)), states.dtype)
-        for number, span in spans:
-            np.matmul(self.member_output[number], inputs[span].T, out=of_members[:, span])
-        place = np.empty_like(order)
-        place[order] = np.arange(len(order))
-        log_probabilities = (_softmax_errors(of_classes, classes) + _softmax_errors(of_members, members))[place]
-        if gradient is None:
-            return log_probabilities.reshape(targets.shape), None
-
-        gradient.class_output[:], gradient.member_output[:] = of_classes @ inputs, 0
-        errors = of_classes.T @ self.class_output
-        for number, span in spans:
-            np.matmul(of_members[:, span], inputs[span], out=gradient.member_output[number])
-            errors[span] += of_members[:, span].T @ self.member_output[number]
-        return log_probabilities.reshape(targets.shape), errors[place, :-1].reshape(states.shape)
+        self, states: np.ndarray, targets: np.ndarray, cells: np.ndarray, gradient: "Network | None" = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The log-probabilities of the targets in some cells and, with a gradient to add to, the states' errors."""
+        cells = cells[np.argsort(targets.ravel()[cells], kind="stable")]
+        all_classes, all_members = np.divmod(targets.ravel()[cells], self.shape.class_size)
+        states, n_classes = states.reshape(targets.size, -1), self.shape.n_classes
+        found, state_errors = np.zeros(targets.size, states.dtype), np.empty_like(states)
+        with_bias = np.ones((TOKENS_PER_SOFTMAX, self.shape.width + 1), states.dtype)
+        for block in (slice(first, first + TOKENS_PER_SOFTMAX) for first in range(0, len(cells), TOKENS_PER_SOFTMAX)):
+            own, classes = cells[block], all_classes[block]
+            spans = [(int(classes[first]), slice(first, end)) for first, end in pairwise(run_offsets(classes).tolist())]
+            inputs = with_bias[: len(own)]
+            inputs[:, :-1] = states.take(own, axis=0)
+            columns = np.array(inputs.T, order="C")
+            columns *= 1 / math.log(2)
+            bits = np.empty((n_classes + self.shape.class_size, len(own)), states.dtype)
+            np.matmul(self.class_output, columns, out=bits[:n_classes])
+            for number, span in spans:
+                np.matmul(self.member_output[number], columns[:, span], out=bits[n_classes:, span])
+            class_term, of_classes = _softmax_at(bits[:n_classes], classes, gradient is not None)
+            member_term, of_members = _softmax_at(bits[n_classes:], all_members[block], gradient is not None)
+            found[own] = class_term + member_term
+            if gradient is not None:
+                gradient.class_output += of_classes @ inputs
+                errors = of_classes.T @ self.class_output[:, :-1]
+                for number, span in spans:
+                    gradient.member_output[number] += of_members[:, span] @ inputs[span]
+                    errors[span] += of_members[:, span].T @ self.member_output[number, :, :-1]
+                state_errors[own] = errors
+        return found.reshape(targets.shape), state_errors.reshape(*targets.shape, -1)
 
 
 class Trainer:
@@ -207,19 +234,22 @@ class Trainer:
             self._adam.step(gradient, rate)
 
 
-def _sigmoid(values: np.ndarray) -> None:
-    values *= 0.5
-    np.tanh(values, out=values)
-    values *= 0.5
-    values += 0.5
-
-
-def _softmax_errors(logits: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Turn each column into its probabilities less 1 at the target; return the targets' log-probabilities."""
-    cells = targets, np.arange(len(targets))
-    logits -= logits.max(axis=0)
-    chosen = logits[cells]
-    totals = np.exp(logits, out=logits).sum(axis=0)
-    logits *= 1 / totals
-    logits[cells] -= 1
-    return chosen - np.log(totals)
+def _sum_into(out: np.ndarray, first: np.ndarray, *others: np.ndarray) -> np.ndarray:
+    for other in others:
+        first = np.add(first, other, out=out)
+    return out
+
+
+def _softmax_at(bits: np.ndarray, targets: np.ndarray, with_errors: bool) -> tuple[np.ndarray, np.ndarray | None]:
+    """From columns of logits in bits: the targets' natural log-probabilities, and the probabilities less 1 there."""
+    cells, ones = targets * np.intp(len(targets)) + np.arange(len(targets)), np.ones(len(bits), bits.dtype)
+    chosen = bits.ravel()[cells]
+    if bits.max() > SAFE_BITS or chosen.min() < -SAFE_BITS:
+        bits = bits - bits.max(axis=0)
+        chosen = bits.ravel()[cells]
+    odds = np.exp2(bits, out=bits)
+    totals = ones @ odds
+    if with_errors:
+        odds *= 1 / totals
+        odds.ravel()[cells] -= 1
+    return chosen * math.log(2) - np.log(totals), odds if with_errors else None

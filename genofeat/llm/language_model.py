@@ -30,8 +30,8 @@ END_WORD = 0
 SPELLINGS_ONE_IN = 4
 TOKENS_AT_ONCE = 2**21
 TOKENS_FOR_ONE_WORKER = 2**18
-# Weights are averaged as whole multiples of this, so that the order of adding them does not matter.
-WEIGHT_UNIT = 2.0**-40
+# Weights and logarithms are summed as whole multiples of these, so that the order of adding does not matter.
+WEIGHT_UNIT, LOG_UNIT = 2.0**-40, 2.0**-32
 PARTIAL_SCORE_FIELDS = "doc_id long, n_tokens long, n_known long, of_counts double, of_symbols double, rare array<long>"
 
 
@@ -130,8 +130,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     with frames.Scratch(docs.sparkSession) as scratch:
         scored = scratch.table(scored.withColumn("row", F.monotonically_increasing_id()))
         rare = lookup_join(scored.select("row", F.explode("rare").alias("word")), model.rare_counts, ["word"])
-        exact_log = F.log10(F.col("count") + 1).cast("decimal(18, 15)")
-        rare = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(exact_log).cast("double").alias("of_rare"))
+        log_sum = F.sum(F.rint(F.log10(F.col("count") + 1) / LOG_UNIT).cast("long")) * LOG_UNIT
+        rare = rare.groupBy("row").agg(F.count("*").alias("n_rare"), log_sum.alias("of_rare"))
         of_counts = F.col("of_counts") + F.coalesce("of_rare", F.lit(0.0))
         unigram_total = math.log10(lexicon.n_tokens + lexicon.n_distinct + 1)
         return frames.settle(

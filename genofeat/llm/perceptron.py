@@ -19,10 +19,13 @@ class Adam:
         """Move against ``gradient``, by about ``rate`` in each coordinate."""
         first, second = self._decays
         self._steps += 1
-        self._mean += (1 - first) * (gradient - self._mean)
-        self._square += (1 - second) * (gradient * gradient - self._square)
         rate *= (1 - second**self._steps) ** 0.5 / (1 - first**self._steps)
-        self._values -= rate * self._mean / (np.sqrt(self._square) + self._epsilon)
+        change = gradient - self._mean
+        self._mean += np.multiply(change, 1 - first, out=change)
+        np.subtract(np.square(gradient, out=change), self._square, out=change)
+        self._square += np.multiply(change, 1 - second, out=change)
+        np.add(np.sqrt(self._square, out=change), self._epsilon, out=change)
+        self._values -= np.multiply(np.divide(self._mean, change, out=change), rate, out=change)
 
 
 class Perceptron(NamedTuple):

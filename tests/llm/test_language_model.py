@@ -55,6 +55,14 @@ def test_the_state_is_carried_across_windows_but_not_across_documents(network, m
     assert found == pytest.approx([value for text in texts for value in step_by_step(network, text)], rel=1e-5)
 
 
+@pytest.mark.parametrize("shift", [-2_000, 2_000])
+def test_extreme_logits_neither_overflow_nor_vanish(network, shift):
+    document = np.array([3, 7, 1, END])
+    expected = step_by_step(network, document)
+    network.class_output[:, -1] += shift
+    assert network.log_probabilities(document, np.array([0, 4])) == pytest.approx(expected, rel=1e-5)
+
+
 @pytest.mark.parametrize("lexicon_size", [20, 2**19])
 def test_counts_of_odd_rows_are_exact_however_few_are_broadcast(odd_docs, odd_rows, lexicon_size):
     model = train_language_model(odd_docs.where("source = 'web'"), SMALL, rounds=1, lexicon_size=lexicon_size)
