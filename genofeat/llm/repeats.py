@@ -61,9 +61,9 @@ def remove_repeats(
     def cut(column: pa.Array, spans: pa.Array) -> pa.Array:
         return _cut_out(column, spans, whole_characters)
 
-    # Only texts that lose something are sent to Python.
+    # Only texts that lose something are sent to Python. The mark keeps later filters from repeating the call.
     text = F.coalesce(F.col("row.text").cast("binary"), F.lit(b""))
-    rows = rows.withColumn("cut", cut(F.when(F.col("spans").isNotNull(), text), "spans"))
+    rows = rows.withColumn("cut", cut.asNondeterministic()(F.when(F.col("spans").isNotNull(), text), "spans"))
     kept = F.when(F.col("spans").isNull(), text).otherwise(F.col("cut.kept"))
     return frames.unstow(rows.withColumns({"spans": F.col("cut.spans"), "kept": kept}), "spans", "kept")
 

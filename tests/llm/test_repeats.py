@@ -11,7 +11,7 @@ from genofeat.llm.anchors import Anchoring
 from genofeat.llm.batches import Texts
 from genofeat.llm.repeats import remove_repeats
 from genofeat.llm.suffix_array import suffix_arrays
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, executed_plan, rows_of
 from tests.llm import brute_force
 from tests.llm.invented import Doc, documents, edited, prose
 
@@ -84,5 +84,9 @@ def test_spans_can_be_widened_to_whole_characters(spark):
     assert sorted(row["kept"] for row in rows_of(remove_repeats(docs, whole_characters=True))) == [b"ab", b"cd"]
 
 
+def test_a_filter_on_the_result_does_not_cut_the_texts_twice(odd_docs):
+    assert executed_plan(remove_repeats(odd_docs).where("size(spans) > 0")).count("ArrowEvalPython") == 1
+
+
 def test_an_empty_table_has_no_repeats(no_docs):
     assert rows_of(remove_repeats(no_docs)) == []
