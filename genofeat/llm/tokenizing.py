@@ -7,6 +7,7 @@ configuration is not recognised is given whole texts, which is slower and just a
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import cached_property
 from itertools import chain
@@ -19,7 +20,7 @@ import tokenizers
 from genofeat.llm.arrays import offsets_of, ranges
 from genofeat.llm.batches import Texts
 from genofeat.llm.fingerprint_table import MISSING, FingerprintTable
-from genofeat.llm.words import Words, split_at_gaps, split_before, split_words
+from genofeat.llm.words import Words, is_letter, is_white_space, split_at_gaps, split_before
 
 # Binary columns of ids hold little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
@@ -27,13 +28,16 @@ ID_TYPE = np.dtype("<u4")
 CACHED_PRE_TOKENS, CACHED_ID_BYTES = 2**20, 2**25
 LOOKUPS_AT_ONCE, ENCODED_AT_ONCE = 2**18, 2**10
 
-# The split pattern of tokenizers that mark word ends and drop white space.
+# The split pattern and the normalizers of tokenizers that mark word ends and drop case and white space.
 WORD_END_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-WORDWISE_NORMALIZERS = (
+WORD_END_NORMALIZERS = [
     {"type": "NFC"},
-    {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-)
+    {"type": "Lowercase"},
+]
+PLAIN_WORD = re.compile("[a-z]+")
+# Added tokens of this form always lie within one pre-token.
+BRACKETED = re.compile(r"[<\[][^\s.,]*")
 SPACE_SYMBOL = "\N{LOWER ONE EIGHTH BLOCK}"
 # First bytes of the white space beyond ASCII, and of the space symbol.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -92,7 +96,7 @@ class Encoder:
 class _Cache:
     """The ids of the pre-tokens that a worker has met. It starts afresh when it is full."""
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
         self._encode = encode
         self._clear()
 
@@ -127,10 +131,11 @@ class _Cache:
         for first in range(0, len(chosen), ENCODED_AT_ONCE):
             portion = chosen[first : first + ENCODED_AT_ONCE]
             bounds = zip(words.starts[portion].tolist(), (words.starts[portion] + words.lengths[portion]).tolist())
-            ids, counts = self._encode([str(view[start:end], "utf-8", "replace") for start, end in bounds])
-            self._offsets[self._size + 1 : self._size + 1 + len(counts)] = self._offsets[self._size] + counts.cumsum()
-            self._ids += ids.tobytes()
-            self._size += len(counts)
+            ids = self._encode([str(view[start:end], "utf-8", "replace") for start, end in bounds])
+            ends = self._offsets[self._size] + np.fromiter(map(len, ids), np.int64).cumsum()
+            self._offsets[self._size + 1 : self._size + 1 + len(ids)] = ends
+            self._ids += np.fromiter(chain.from_iterable(ids), ID_TYPE).tobytes()
+            self._size += len(ids)
 
 
 class _JsonTokenizer:
@@ -140,20 +145,28 @@ class _JsonTokenizer:
         self._tokenizer.no_padding()
         self.split = self._splitter()
 
-    def encode(self, pre_tokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encoding = self._tokenizer.encode(pre_tokens, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(pre_tokens))
-        return np.array(encoding.ids, ID_TYPE), counts
+    def encode(self, pre_tokens: list[str]) -> list[list[int]]:
+        """Where normalizing and splitting would leave a plain word as it is, it goes straight to the model."""
+        merge, skips_ahead = self._tokenizer.model.tokenize, self.split is _split_words_and_stops
+        return [
+            [token.id for token in merge(text)]
+            if skips_ahead and PLAIN_WORD.fullmatch(text)
+            else self._tokenizer.encode(text, add_special_tokens=False).ids
+            for text in pre_tokens
+        ]
 
     def _splitter(self) -> Splitter:
         added = self._tokenizer.get_added_tokens_decoder().values()
-        if any(token.lstrip or token.rstrip or token.content.split() != [token.content] for token in added):
+        if any(token.lstrip or token.rstrip or not BRACKETED.fullmatch(token.content) for token in added):
             return _whole_texts
         normalizers = self._steps(self._tokenizer.normalizer, "normalizers")
         match self._steps(self._tokenizer.pre_tokenizer, "pretokenizers"):
-            case [{"type": "Split", "behavior": "Removed", "invert": True, "pattern": pattern}, {"type": "ByteLevel"}]:
-                if pattern == {"Regex": WORD_END_PATTERN} and all(step in WORDWISE_NORMALIZERS for step in normalizers):
-                    return split_words
+            case [
+                {"type": "Split", "behavior": "Removed", "invert": True, "pattern": pattern},
+                {"type": "ByteLevel", "add_prefix_space": False},
+            ]:
+                if pattern == {"Regex": WORD_END_PATTERN} and normalizers == WORD_END_NORMALIZERS:
+                    return _split_words_and_stops
             case [{"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}] if not normalizers:
                 return _split_before_lone_spaces
         return _whole_texts
@@ -171,9 +184,8 @@ class _SentencePieceTokenizer:
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=content)
         self.split = _split_at_lone_spaces if self._is_wordwise() else _whole_texts
 
-    def encode(self, pre_tokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = self._processor.encode(pre_tokens, num_threads=1)
-        return np.fromiter(chain.from_iterable(ids), ID_TYPE), np.fromiter(map(len, ids), np.int64)
+    def encode(self, pre_tokens: list[str]) -> list[list[int]]:
+        return self._processor.encode(pre_tokens, num_threads=1)
 
     def _is_wordwise(self) -> bool:
         """Whether a text's start counts as a space, and no piece reaches across one."""
@@ -182,6 +194,16 @@ class _SentencePieceTokenizer:
         return self._processor.normalize("a  b") == " a  b".replace(" ", SPACE_SYMBOL) and not reaches_across
 
 
+def _split_words_and_stops(texts: Texts) -> Words:
+    """Words, with full stops and commas after a letter cut off and initials lower-cased, so that fewer are distinct."""
+    data, gap = texts.data, is_white_space(texts.data)
+    is_stop, is_initial = np.zeros((2, len(data)), bool)
+    is_stop[1:] = ((data[1:] == ord(".")) | (data[1:] == ord(","))) & is_letter(data[:-1], "a")
+    # A combining mark may compose with a small letter but not with its capital, so the next byte must be ASCII.
+    is_initial[1:-1] = is_letter(data[1:-1], "A") & gap[:-2] & (data[2:] < 0x80)
+    return split_at_gaps(Texts(data + is_initial * np.uint8(32), texts.offsets), gap, is_stop)
+
+
 def _lone_spaces(texts: Texts) -> np.ndarray:
     """Marks the spaces whose two neighbours, in the same text, are certainly not spaces of any kind."""
     before, after = texts.data[:-2], texts.data[2:]

@@ -41,20 +41,30 @@ class Words(NamedTuple):
 
 def split_words(texts: Texts) -> Words:
     """The runs of bytes other than ASCII white space."""
-    return split_at_gaps(texts, (texts.data == 0x20) | (texts.data - np.uint8(0x09) < 5))
+    return split_at_gaps(texts, is_white_space(texts.data))
+
+
+def is_white_space(data: np.ndarray) -> np.ndarray:
+    """Marks the space and the bytes from tab to carriage return."""
+    return (data == 0x20) | (data - np.uint8(0x09) < 5)
+
+
+def is_letter(data: np.ndarray, first: str) -> np.ndarray:
+    """Marks the 26 letters from 'a' or from 'A' on."""
+    return data - np.uint8(ord(first)) < 26
 
 
 def lower_case_words(texts: Texts) -> Words:
     """The words after A to Z have been lower-cased; other letters stay as they are."""
-    capitals = (texts.data - np.uint8(ord("A")) < 26).view(np.uint8)
+    capitals = is_letter(texts.data, "A").view(np.uint8)
     return split_words(Texts(texts.data + capitals * np.uint8(32), texts.offsets))
 
 
-def split_at_gaps(texts: Texts, gap: np.ndarray) -> Words:
-    """The runs of bytes that are not marked as ``gap``."""
+def split_at_gaps(texts: Texts, gap: np.ndarray, also_before: np.ndarray | bool = False) -> Words:
+    """The runs of bytes that are not marked as ``gap``, cut further before the bytes marked in ``also_before``."""
     border = np.zeros(len(gap), bool)
     np.not_equal(gap[1:], gap[:-1], out=border[1:])
-    runs = split_before(texts, border)
+    runs = split_before(texts, border | also_before)
     kept = np.flatnonzero(~gap[runs.starts])
     return Words(texts.data, runs.starts[kept], runs.lengths[kept], np.searchsorted(kept, runs.offsets))
 

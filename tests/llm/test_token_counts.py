@@ -20,7 +20,8 @@ from tests.compare import assert_same_rows, executed_plan, rows_of
 from tests.llm.invented import prose
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"]
-FRAGMENTS = [*"   aB7.'\n\t\x0b\x1c\x00\x85  　́▁Σİé漢🙂", "'s", "the", "<|endoftext|>", "<s>"]
+FRAGMENTS = [*"   aB7.'\n\t\x0b\x1c\x00\x85\u00a0\u2003\u3000\u0301▁Σİé漢🙂", "'s", "the", "<|endoftext|>", "<s>"]
+FRAGMENTS += [",", " J", "\N{COMBINING CARON}", "<|ENDOFTEXT|>"]
 
 
 @cache
