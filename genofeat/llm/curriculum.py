@@ -28,7 +28,12 @@ def annealed_schedule(docs: DataFrame, n_tiers: int = 3) -> DataFrame:
 
 
 def plan_curriculum(
-    docs: DataFrame, schedule: DataFrame, budget: float = 1.0, max_epochs: int = 3, seed: int = 0
+    docs: DataFrame,
+    schedule: DataFrame,
+    budget: float = 1.0,
+    max_epochs: int = 3,
+    seed: int = 0,
+    with_text: bool = True,
 ) -> DataFrame:
     """``docs`` with ``size`` in words, ``source_size``, the source's ``target`` and training ``positions``.
 
@@ -40,12 +45,15 @@ def plan_curriculum(
 
     Null is a source like any other. Sources without a schedule or weight, and texts that are null or
     have no words, get no position. Every row is a document, also one with a null or repeated id. The
-    order depends on id, text and ``seed`` alone, so reruns agree. Other columns pass unchanged
-    unless a result has their name. An empty table gives an empty plan.
+    order follows from id, text and ``seed``, and where those tie from the other columns, so reruns agree.
+    Those pass unchanged unless a result has their name; ``with_text`` False leaves the texts out, and so
+    unshuffled. An empty table gives an empty plan.
     """
     source = F.struct("source").alias("source")
     lot = F.xxhash64(frames.doc_id(), frames.text(), F.lit(seed)).alias("lot")
     rows = frames.stow(docs, source, lot, F.regexp_count(frames.text(), F.lit(WORD)).cast("long").alias("size"))
+    if not with_text:
+        rows = rows.withColumn("row", F.col("row").dropFields("text"))
 
     # A source of n documents is cut into sqrt(n) stretches, so neither running total below has more rows than that.
     counts = rows.groupBy("source").agg(F.ceil(F.sqrt(F.count("*"))).alias("n_stretches"))

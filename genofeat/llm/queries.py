@@ -46,9 +46,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a curriculum with mean source weights 1, 2, 3, ... takes of each document, and when first."""
-    docs = read_documents(spark, data_dir)
-    plan = plan_curriculum(docs, annealed_schedule(docs))
-    plan = frames.settle(plan.select(frames.identity(), "doc_id", "size", "source_size", "target", "positions"))
+    docs = read_documents(spark, data_dir).select("doc_id", "text", "source")
+    plan = plan_curriculum(docs, annealed_schedule(docs), with_text=False)
+    plan = frames.settle(plan.withColumn("doc", F.monotonically_increasing_id()))
     mix = frames.settle(training_order(plan.select("doc", "doc_id", "size", "positions")))
     uses = mix.groupBy("doc").agg(F.sum("size").alias("taken"), F.min("position").alias("first_position"))
     report = plan.join(uses, "doc", "left").fillna({"taken": 0})
