@@ -29,6 +29,8 @@ from genofeat.llm.vectors import PRODUCTS_AT_ONCE, ROUNDING, directions, doubles
 GRAPH_DEGREE, MIN_SAMPLES_PER_PARTITION = 12, 16
 ROUTER_UNITS, ROUTER_STEPS = 64, 600
 BLOCK_COMPONENTS = 2**20
+LISTS_PER_MERGE = 2**10
+HIT_FIELDS = "list long, node long, query_id long, hits array<struct<distance: double, vec_id: long>>"
 RESULT_FIELDS = "query_id long, rank int, vec_id long, score double, measured_recall double"
 
 log = logging.getLogger(__name__)
@@ -40,6 +42,7 @@ class PartitionIndex(NamedTuple):
     rows: DataFrame
     router: Broadcast
     dimension: int
+    n_rows: int
 
 
 class Probing(NamedTuple):
@@ -93,7 +96,7 @@ def build_index(embeddings: DataFrame, sample_size: int = 2**13) -> PartitionInd
 
     router = frames.share(embeddings.sparkSession, network)
     placed = rows.withColumns({"partition": _routes(router, 1)[0], "node": F.monotonically_increasing_id()})
-    return PartitionIndex(frames.settle(placed), router, dimension)
+    return PartitionIndex(frames.settle(placed), router, dimension, n_rows)
 
 
 def measure_probing(index: PartitionIndex, queries: DataFrame, k: int, recall: float, trial_queries: int) -> Probing:
@@ -126,16 +129,22 @@ def search(index: PartitionIndex, queries: DataFrame, k: int, n_probes: int) ->
     members = visits.withColumn("is_left", F.lit(True)).unionByName(index.rows.withColumn("is_left", F.lit(False)))
     members = members.withColumn("is_right", ~F.col("is_left")).withColumnRenamed("partition", "group")
     tiled = into_tiles(members, F.lit(index.dimension), BLOCK_COMPONENTS)
-    fields = "node long, query_id long, hits array<struct<distance: double, vec_id: long>>"
-    hits = map_tiles(tiled, partial(_rerank, k), fields)
+    max_tiles_visited = n_probes + index.n_rows * index.dimension // BLOCK_COMPONENTS
+    hits = _merged(map_tiles(tiled, partial(_rerank, k), HIT_FIELDS), k, max_tiles_visited)
 
-    # A query has at most k hits from each tile that it visited.
-    best = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k).alias("hits")
-    ranked = hits.groupBy("node", "query_id").agg(best).select("query_id", F.posexplode("hits").alias("place", "hit"))
+    ranked = hits.select("query_id", F.posexplode("hits").alias("place", "hit"))
     rank, score = (F.col("place") + 1).alias("rank"), (-F.col("hit.distance")).alias("score")
     return ranked.select("query_id", rank, "hit.vec_id", score)
 
 
+def _merged(hits: DataFrame, k: int, n_lists: int) -> DataFrame:
+    """Each query's best ``k`` of up to ``n_lists`` lists, merged in a tree so that no group grows with the table."""
+    best = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k).alias("hits")
+    while (n_lists := math.ceil(n_lists / LISTS_PER_MERGE)) > 1:
+        hits = hits.groupBy("node", "query_id", F.pmod("list", F.lit(n_lists)).alias("list")).agg(best)
+    return hits.groupBy("node", "query_id").agg(best)
+
+
 def _probes_that_fill(index: PartitionIndex, k: int) -> int:
     """So many partitions hold ``k`` rows besides the query, even if they are the smallest ones."""
     sizes = np.zeros(index.router.value.output.shape[1], np.int64)
@@ -170,13 +179,14 @@ def _ranked(hits: DataFrame, k: int) -> DataFrame:
 
 
 def _rerank(k: int, tiles: Tiles) -> Iterator[pa.RecordBatch]:
-    nodes, ids, vectors = numbers(tiles.rows["node"]), numbers(tiles.rows["vec_id"]), doubles_of(tiles.rows["vector"])
+    ids, vectors = numbers(tiles.rows["vec_id"]), doubles_of(tiles.rows["vector"])
     for queries, rows in tiles.sides():
         for query, row, score in _best(ids[queries], vectors[queries], ids[rows], vectors[rows], k):
             offsets = run_offsets(query)
             asking = queries[query[offsets[:-1]]]
             hits = pa.StructArray.from_arrays([pa.array(-score), pa.array(ids[rows[row]])], ["distance", "vec_id"])
-            yield pa.record_batch({"node": nodes[asking], "query_id": ids[asking], "hits": list_column(hits, offsets)})
+            askers = tiles.rows.select(["tile", "node", "vec_id"]).take(asking)
+            yield askers.rename_columns(["list", "node", "query_id"]).append_column("hits", list_column(hits, offsets))
 
 
 def _best(

@@ -106,3 +106,15 @@ def test_pairs_at_the_threshold_are_missed_as_seldom_as_designed(n_vectors):
     meet = hashing.buckets(units) == hashing.buckets(0.95 * units + np.sqrt(1 - 0.95**2) * aside)
     assert meet.any(axis=1).mean() >= 0.96
     assert (hashing.buckets(units) == hashing.buckets(aside)).mean() <= 1 / n_vectors
+
+
+def test_hits_from_many_tiles_are_merged_in_a_tree_to_the_same_result(spark, monkeypatch):
+    vectors = np.random.default_rng(0).integers(1, 4, (200, 8)).tolist()
+    index = neighbour_search.build_index(embeddings(spark, range(200), vectors))
+    queries = index.rows.where("vec_id % 20 = 0")
+    at_once = neighbour_search.search(index, queries, k=5, n_probes=3).collect()
+
+    monkeypatch.setattr(neighbour_search, "BLOCK_COMPONENTS", 64)
+    monkeypatch.setattr(neighbour_search, "LISTS_PER_MERGE", 4)
+    in_a_tree = neighbour_search.search(index, queries, k=5, n_probes=3).collect()
+    assert len(at_once) == 50 and sorted(in_a_tree) == sorted(at_once)
