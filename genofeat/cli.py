@@ -32,7 +32,7 @@ from genofeat.jobs import (
     workflow,
 )
 from genofeat.plans.catalog import all_plans
-from genofeat.session import with_defaults
+from genofeat.session import command_session
 from genofeat.sources.records import write_run
 
 COMMANDS = {
@@ -84,7 +84,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("genofeat").setLevel(logging.INFO)
-    print(args.run(with_defaults(SparkSession.builder.getOrCreate()), args))
+    print(args.run(command_session(), args))
 
 
 def _run_plan(spark: SparkSession, args: Namespace) -> str:

@@ -9,6 +9,7 @@ Records carry their sparse vector, as :mod:`genofeat.functions.vectors` builds i
 For repeated passes they are packed into :mod:`genofeat.linalg.blocks`.
 """
 
+import gc
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
@@ -154,6 +155,12 @@ def _fits(spark: SparkSession, n_rows: int, width: int) -> bool:
     return runtime.fits_in_memory(spark, n_rows * (width + 1) * 8)
 
 
+def _next_state(rows: DataFrame) -> DataFrame:
+    """Checkpoint new rows. Frames of earlier states lie in reference cycles, which keep Spark from removing theirs."""
+    gc.collect()
+    return runtime.checkpoint(rows)
+
+
 class BroadcastMatrix(KeyedMatrix):
     """A matrix within the memory budget, held as arrays in key order."""
 
@@ -275,7 +282,7 @@ class PartitionedMatrix(KeyedMatrix):
         mapped = self._applied(lambda *inputs: as_lists(function(*inputs)), NUMBERS, others)
         if _fits(self.spark, self.n_rows, width):
             return load_matrix(mapped, width, self.n_rows)
-        return PartitionedMatrix(runtime.checkpoint(mapped), self.n_rows, width)
+        return PartitionedMatrix(_next_state(mapped), self.n_rows, width)
 
     def view(self, function, width):
         own_width = self.width
@@ -290,7 +297,7 @@ class PartitionedMatrix(KeyedMatrix):
             return pa.StructArray.from_arrays([as_lists(rows), carried], ["row", "totals"])
 
         updated = self._applied(both, struct_of(row=NUMBERS, totals=NUMBERS), [other]).select("key", "row.*")
-        updated = runtime.checkpoint(updated)
+        updated = _next_state(updated)
         matrix = PartitionedMatrix(updated.drop("totals"), self.n_rows, self.width)
         return matrix, sum_arrays(updated, "totals", n_totals)
 

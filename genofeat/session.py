@@ -9,6 +9,18 @@ DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
 }
 
+# Every step on a large model checkpoints its whole state. Spark removes a checkpoint that nothing refers
+# to any more only if it is told so at its start, and only after a garbage collection.
+CLEANING = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.cleaner.periodicGC.interval": "1min",
+}
+
+
+def command_session() -> SparkSession:
+    """The active session, or a new one that removes its own checkpoints once they are superseded."""
+    return with_defaults(SparkSession.getActiveSession() or SparkSession.builder.config(map=CLEANING).getOrCreate())
+
 
 def with_defaults(spark: SparkSession) -> SparkSession:
     """Give the session those of :data:`DEFAULTS` for which nobody has chosen a value."""

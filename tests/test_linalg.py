@@ -1,5 +1,6 @@
 """Both forms of a keyed matrix give what dense numpy gives."""
 
+import weakref
 from contextlib import nullcontext
 from functools import partial
 
@@ -140,6 +141,17 @@ def test_a_partitioned_step_leaves_the_blocks_in_place_and_updates_once(spark, r
     assert of_update.count("Exchange") == of_update.count("ArrowEvalPython") == 1
 
 
+def test_a_superseded_state_is_let_go_so_that_spark_can_remove_its_checkpoint(spark, no_broadcasts):
+    with no_broadcasts():
+        change = BroadcastMatrix(spark, KEYS, WEIGHTS[KEYS])
+        state, handles = change.map(lambda _, rows: rows, 3), []
+        for _ in range(3):
+            state, _ = state.update(lambda _, rows, more: (rows + more, np.zeros(1)), 1, change)
+            handles.append(weakref.ref(state.frame()._jdf))
+    assert handles[0]() is None
+    assert dense(state.frame(), "key", "row") == pytest.approx(4 * WEIGHTS[KEYS])
+
+
 def test_noise_depends_on_key_and_seed_but_not_on_the_block():
     noise = keyed_noise(np.arange(5_000), 4, seed=1)
     assert np.array_equal(noise[17:19], keyed_noise(np.array([17, 18]), 4, seed=1))
