@@ -6,6 +6,7 @@ by element and take several times as long.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,9 @@ DEFAULT_BUCKETS = 100_000
 MAX_DIMENSION = 2**31 - 1
 MLLIB_SPARSE_TAG = 0
 
+# Work on ids takes a dozen times their own memory, so a batch is worked through in slices of about so many.
+IDS_PER_SLICE = 2**17
+
 BUCKET_VECTOR = schemas.struct_of(indices=ArrayType(schemas.INT), weights=ArrayType(schemas.DOUBLE))
 PRESENCE_VECTOR = schemas.struct_of(indices=ArrayType(schemas.LONG), weights=ArrayType(schemas.DOUBLE))
 
@@ -106,8 +110,24 @@ def flat_ids(records: pa.Array, names: tuple[str, ...]) -> tuple[np.ndarray, np.
     return _parents(records)[entry], positions[entry], ids.filter(kept).to_numpy().astype(np.int64, copy=False)
 
 
+def slices_by_size(sizes: np.ndarray) -> list[slice]:
+    """Consecutive slices, at least one, of rows with these numbers of ids. A row is never cut."""
+    borders = 1 + np.flatnonzero(np.diff(np.cumsum(sizes) // IDS_PER_SLICE))
+    return [slice(start, end) for start, end in pairwise([0, *borders.tolist(), len(sizes)])]
+
+
+def record_slices(records: pa.Array) -> list[slice]:
+    """:func:`slices_by_size` for a batch of ``features``."""
+    bag_sizes = _lengths(pc.struct_field(records.flatten(), "word_ids"))
+    return slices_by_size(np.bincount(_parents(records), bag_sizes, len(records)))
+
+
+def _lengths(lists: pa.Array) -> np.ndarray:
+    return pc.fill_null(lists.value_lengths(), 0).to_numpy()
+
+
 def _parents(lists: pa.Array) -> np.ndarray:
-    return np.repeat(np.arange(len(lists)), pc.fill_null(lists.value_lengths(), 0).to_numpy())
+    return np.repeat(np.arange(len(lists)), _lengths(lists))
 
 
 def _vectors(count: int, record: np.ndarray, indices: np.ndarray, weights: np.ndarray) -> pa.Array:

@@ -30,6 +30,8 @@ def train_one_round(network: Network, examples: Examples, step: int) -> tuple[Ne
     changes, totals = network.embedding.visit(blocks, work, width, n_totals)
 
     embedding = network.embedding.map(lambda _, rows, change: rows + change, width, changes)
+    network.embedding.release()
+    changes.release()
     dense = {layer: network.dense[layer] + change for layer, change in unflattened(totals[1:], network.dense).items()}
     return Network(network.architecture, embedding, dense), float(totals[0]) if blocks.n_records else None
 

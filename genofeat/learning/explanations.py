@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from genofeat.functions.vectors import FeatureLayout, flat_ids
+from genofeat.functions.vectors import FeatureLayout, flat_ids, record_slices
 from genofeat.learning.network import Layers, Network, hidden_values, log_probabilities
 from genofeat.linalg.batches import weighted_sums
 from genofeat.linalg.matrix import PieceReader
@@ -38,7 +38,7 @@ def _explain(
     layout: FeatureLayout, head: Layers, pieces: PieceReader, count: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     pulls = (head["logits"] - head["logits"].mean(axis=1, keepdims=True)).T
-    for batch in batches:
+    for batch, known_keys, known_rows in _slices_with_rows(layout, pieces, pulls.shape[1], batches):
         record, feature, ids = flat_ids(batch["features"], layout.features)
         bags = record * len(layout.features) + feature
         words = pa.table({"bag": bags, "id": ids}).group_by(["bag", "id"], use_threads=False)
@@ -46,7 +46,7 @@ def _explain(
         bag, ids, occurrences = (words[name].to_numpy() for name in ("bag", "id", "count_all"))
         (record, feature), weights = np.divmod(bag, len(layout.features)), occurrences / np.sqrt(np.bincount(bags))[bag]
         keys, key_of = np.unique(feature * layout.num_buckets + layout.buckets(ids), return_inverse=True)
-        rows = _rows_of(keys, pieces, pulls.shape[1])
+        rows = np.asfortranarray(known_rows[np.searchsorted(known_keys, keys)])
 
         inputs = np.ascontiguousarray(weighted_sums(rows, key_of, weights, record, len(batch)))
         predicted = np.exp(log_probabilities(head, inputs)).argmax(axis=1)
@@ -68,8 +68,21 @@ def _explain(
         )
 
 
+def _slices_with_rows(
+    layout: FeatureLayout, pieces: PieceReader, width: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """The batches in slices, each with the keys and rows of its whole batch, for which the model is read once."""
+    for batch in batches:
+        slices, keys = [batch[own] for own in record_slices(batch["features"])], np.zeros(0, np.int64)
+        for records in slices:
+            _, feature, ids = flat_ids(records["features"], layout.features)
+            keys = np.union1d(keys, feature.astype(np.int64) * layout.num_buckets + layout.buckets(ids))
+        rows = _rows_of(keys, pieces, width)
+        yield from ((records, keys, rows) for records in slices)
+
+
 def _rows_of(keys: np.ndarray, pieces: PieceReader, width: int) -> np.ndarray:
-    rows = np.zeros((len(keys), width), order="F")
+    rows = np.zeros((len(keys), width))
     for piece_keys, piece_rows in pieces():
         _, wanted, found = np.intersect1d(keys, piece_keys, assume_unique=True, return_indices=True)
         rows[wanted] = piece_rows[found]
