@@ -18,7 +18,9 @@ from genofeat.functions.fingerprint import fingerprints
 from genofeat.schemas import LONG, TEXT, struct_of
 
 BAG_KEY = ["sample_name", "feature"]
-BYTES_PER_PACKING = 64 * 2**20
+
+# Rows wait to be packed as numbers, in about a quarter of the bytes of their texts.
+BYTES_PER_PACKING = 8 * 2**20
 
 # Spark sorts and copies arrays that cannot hold nulls as plain numbers, which is much faster.
 RUN = StructType().add("value", LONG, nullable=False).add("occurrences", LONG, nullable=False)
@@ -55,7 +57,7 @@ def whole_bags(parts: DataFrame) -> DataFrame:
 
 def _pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pending, n_bytes = [], 0
-    for batch in batches:
+    for batch in map(_as_numbers, batches):
         pending.append(batch)
         n_bytes += batch.nbytes
         if n_bytes >= BYTES_PER_PACKING:
@@ -65,9 +67,17 @@ def _pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield _pack(pa.concat_batches(pending))
 
 
+def _as_numbers(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """The rows with coded names, and ids in place of their words. Each different word is hashed once."""
+    columns = {name: pc.dictionary_encode(rows[name]) for name in rows.column_names}
+    words = {name: coded for name, coded in columns.items() if name not in BAG_KEY}
+    ids = {name: fingerprints(coded.dictionary).take(coded.indices) for name, coded in words.items()}
+    return pa.record_batch(columns | ids)
+
+
 def _pack(rows: pa.RecordBatch) -> pa.RecordBatch:
     """The rows' bags. Bags and ids come out in order, which leaves later sorts only runs to merge."""
-    (samples, sample_of_row), (features, feature_of_row) = (_ranked(rows[name]) for name in BAG_KEY)
+    (samples, sample_of_row), (features, feature_of_row) = (_ranked_names(rows[name]) for name in BAG_KEY)
     bags, bag_of_row = _ranked(pa.array(sample_of_row * len(features) + feature_of_row))
     kinds = rows.drop_columns(BAG_KEY).columns
     bag_of_id, ids, counts = _count_ids(np.tile(bag_of_row, len(kinds)), pa.concat_arrays(kinds))
@@ -87,17 +97,23 @@ def _pack(rows: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def _count_ids(bag_of_word: np.ndarray, words: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """The bag, the id and the count of every different pair of the two. Each different word is hashed once."""
-    encoded = pc.dictionary_encode(words)
-    ids, id_of_text = _ranked(fingerprints(encoded.dictionary))
-    present = encoded.is_valid().to_numpy(zero_copy_only=False)
-    pair_of_word = bag_of_word[present] * len(ids) + id_of_text[encoded.indices.drop_null().to_numpy()]
+def _count_ids(bag_of_word: np.ndarray, word_ids: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """The bag, the id and the count of every different pair of the two."""
+    ids, id_of_word = _ranked(word_ids.drop_null())
+    present = word_ids.is_valid().to_numpy(zero_copy_only=False)
+    pair_of_word = bag_of_word[present] * len(ids) + id_of_word
     pairs, counts = np.unique(pair_of_word, return_counts=True)
     bag_of_pair, id_of_pair = np.divmod(pairs, max(len(ids), 1))
     return bag_of_pair, ids.take(id_of_pair), counts
 
 
+def _ranked_names(coded: pa.DictionaryArray) -> tuple[pa.Array, np.ndarray]:
+    """:func:`_ranked` without spelling out every element."""
+    codes, code_of_row = _ranked(coded.indices)
+    names, name_of_code = _ranked(coded.dictionary.take(codes))
+    return names, name_of_code[code_of_row]
+
+
 def _ranked(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The different values in ascending order, null first, and the place of each element's value there."""
     encoded = pc.dictionary_encode(values, null_encoding="encode")

@@ -8,6 +8,7 @@ import pytest
 
 from genofeat.functions import vectors
 from genofeat.learning import explanations
+from genofeat.operators import partial_bags
 
 LAYOUT = vectors.FeatureLayout(("variants_1",), 1_000)
 N_RECORDS, IDS_PER_RECORD = 4_000, 500
@@ -43,3 +44,17 @@ def test_a_batch_is_explained_in_slices(features):
     explained, peak = with_peak(lambda: explain(batch))
     assert peak < 2 * BYTES_OF_IDS
     assert len(explained) == 2 * N_RECORDS and explained[-600:] == explain(batch[-300:])
+
+
+def test_words_do_not_pile_up_as_text_before_they_are_packed():
+    held, before = [], pa.total_allocated_bytes()
+
+    def batches():
+        texts = {"sample_name": "sample1", "feature": "variants_9", "plain": "9_3500000_3500001_T_" + "G" * 80}
+        for _ in range(60):
+            held.append(pa.total_allocated_bytes() - before)
+            yield pa.record_batch({name: pa.repeat(text, 10_000) for name, text in texts.items()})
+
+    parts = pa.concat_batches(list(partial_bags._pack_partition(batches())))
+    assert sum(run["occurrences"] for run in parts["repeated_ids"].flatten().to_pylist()) == 600_000
+    assert max(held) < 16 * 2**20
