@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from genofeat import runtime
+from genofeat.functions.vectors import slices_by_size
 from genofeat.linalg import shards
 from genofeat.linalg.batches import Response, as_lists, as_matrix, matching_cells, there_and_back, weighted_sums
 from genofeat.linalg.blocks import Block, Blocks, unpack
@@ -196,10 +197,17 @@ def _updated(function: RowUpdate, n_totals: int, keys: np.ndarray, rows: np.ndar
 
 
 def _products(vectors: pa.Array, keys: np.ndarray, rows: np.ndarray, segments: int, segment_size: int) -> np.ndarray:
-    cells = matching_cells(vectors, keys)
-    target = cells.record * segments + (keys[cells.key_position] // segment_size if segment_size else 0)
-    sums = weighted_sums(rows, cells.key_position, cells.weight, target, len(vectors) * segments)
-    return np.ascontiguousarray(sums).reshape(len(vectors), segments * rows.shape[1])
+    """The vectors times the matrix, slice by slice, each with only the rows that it uses."""
+    products = np.zeros((len(vectors), segments * rows.shape[1]))
+    for own in slices_by_size(vectors.field("indices").value_lengths().to_numpy()):
+        some = vectors[own]
+        used = np.unique(np.searchsorted(keys, some.field("indices").flatten().unique().to_numpy()))
+        used = used[used < len(keys)]
+        cells = matching_cells(some, keys[used])
+        target = cells.record * segments + (keys[used][cells.key_position] // segment_size if segment_size else 0)
+        sums = weighted_sums(rows[used], cells.key_position, cells.weight, target, len(some) * segments)
+        products[own] = sums.reshape(len(some), products.shape[1])
+    return products
 
 
 class BroadcastMatrix(KeyedMatrix):
@@ -245,7 +253,7 @@ class BroadcastMatrix(KeyedMatrix):
         return function(self.keys, self.rows, *map(self._aligned, others)).ravel()
 
     def multiply(self, records, name, finish, segments=1, segment_size=0):
-        shared = self._broadcast(order="F")
+        shared = self._broadcast()
 
         def product(vectors):
             return as_lists(finish(_products(vectors, *shared.value, segments, segment_size)))
@@ -290,8 +298,8 @@ class BroadcastMatrix(KeyedMatrix):
         rows[np.searchsorted(self.keys, other.keys)] = other.rows
         return rows
 
-    def _broadcast(self, order: str = "C"):
-        return self.spark.sparkContext.broadcast((self.keys, np.asarray(self.rows, order=order)))
+    def _broadcast(self):
+        return self.spark.sparkContext.broadcast((self.keys, np.ascontiguousarray(self.rows)))
 
     def _partitioned(self) -> "PartitionedMatrix":
         return PartitionedMatrix(self.frame(), self.n_rows, self.width)
@@ -503,9 +511,7 @@ class ShardedMatrix(KeyedMatrix):
         def product(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             copied = cache(own_copy)
             for vectors in batches:
-                keys, rows = copied()
-                used = np.flatnonzero(np.isin(keys, vectors.field("indices").flatten().unique().to_numpy()))
-                yield as_lists(finish(_products(vectors, keys[used], rows[used], segments, segment_size)))
+                yield as_lists(finish(_products(vectors, *copied(), segments, segment_size)))
 
         return records.withColumn(name, F.arrow_udf(product, NUMBERS)("vector")).drop("vector")
 
