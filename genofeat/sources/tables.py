@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from genofeat import schemas
+from genofeat import runtime, schemas
 from genofeat.operators.relational import ROW_NUMBER_BITS
 from genofeat.sources import files
 
@@ -50,7 +50,9 @@ def map_columns(table: DataFrame, mapping: Mapping[str, str], schema: StructType
 def write_apart(rows: DataFrame, is_sound: Column, folder: str, sound: str, faulty: str) -> DataFrame:
     """Write sound and faulty rows in one pass to the tables ``folder/table=NAME``, and read both back."""
     spark = rows.sparkSession
-    rows.withColumn("table", F.when(is_sound, sound).otherwise(faulty)).write.partitionBy("table").parquet(folder)
+    # Unless a task may keep more files open than there are tables, it first sorts all its rows by table.
+    with runtime.setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "3"):
+        rows.withColumn("table", F.when(is_sound, sound).otherwise(faulty)).write.partitionBy("table").parquet(folder)
     for name in (sound, faulty):
         files.make_folder(spark, f"{folder}/table={name}")
     return spark.read.schema(rows.schema).parquet(f"{folder}/table={sound}", f"{folder}/table={faulty}")

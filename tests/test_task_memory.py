@@ -5,11 +5,13 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from genofeat.functions import vectors
 from genofeat.learning import explanations
 from genofeat.linalg import matrix
 from genofeat.operators import partial_bags
+from genofeat.sources.tables import write_apart
 
 LAYOUT = vectors.FeatureLayout(("variants_1",), 1_000)
 N_RECORDS, IDS_PER_RECORD = 4_000, 500
@@ -67,3 +69,11 @@ def test_a_batch_is_multiplied_in_slices(features):
     ids = vectors.flat_ids(features, LAYOUT.features)[2].reshape(N_RECORDS, -1)
     assert products == pytest.approx(ROWS[ids % 1_000].sum(axis=1) / np.sqrt(IDS_PER_RECORD))
     assert peak < BYTES_OF_IDS
+
+
+def test_rows_are_written_apart_without_being_sorted(spark, tmp_path):
+    written = write_apart(spark.range(90), F.col("id") % 3 > 0, str(tmp_path / "rows"), "sound", "faulty")
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert (written.count(), spark.read.parquet(str(tmp_path / "rows" / "table=sound")).count()) == (90, 60)
