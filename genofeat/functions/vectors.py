@@ -71,6 +71,9 @@ class FeatureLayout:
 
     def vectorise(self, records: pa.Array) -> pa.StructArray:
         """For a batch of ``features``, each bucket's number of ids over the square root of its bag's size."""
+        return pa.concat_arrays([self._vectorise_slice(records[own]) for own in record_slices(records)])
+
+    def _vectorise_slice(self, records: pa.Array) -> pa.StructArray:
         record, feature, ids = flat_ids(records, self.features)
         bags = record * len(self.features) + feature
         cells, counts = np.unique(bags * self.num_buckets + self.buckets(ids), return_counts=True)

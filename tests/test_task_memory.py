@@ -77,3 +77,9 @@ def test_rows_are_written_apart_without_being_sorted(spark, tmp_path):
     plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
     assert "WriteFiles" in plan and "Sort" not in plan
     assert (written.count(), spark.read.parquet(str(tmp_path / "rows" / "table=sound")).count()) == (90, 60)
+
+
+def test_a_batch_is_vectorised_in_slices(features):
+    found, peak = with_peak(lambda: LAYOUT.vectorise(features))
+    assert len(found) == N_RECORDS and found[-300:] == LAYOUT.vectorise(features[-300:])
+    assert peak < 3 * BYTES_OF_IDS
