@@ -5,11 +5,12 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
 from pyspark import RDD, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MEMORY_BUDGET_SETTING = "spark.genofeat.maxBroadcastBytes"
@@ -17,6 +18,15 @@ DEFAULT_MEMORY_BUDGET = 256 * 2**20
 MAX_PIECES_PER_SPLIT = 8
 MAX_CONCURRENT_ACTIONS = 16
 ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
+INITIAL_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+# A call takes a few bytes in a file and over a hundred in an aggregation, where nearly each is its own group.
+SMALL_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 8 * 2**20,
+    "spark.sql.files.openCostInBytes": 2**19,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 * 2**20,
+}
+PARTITIONS_PER_SPLIT = 2
 
 Result = TypeVar("Result")
 
@@ -67,7 +77,7 @@ def checkpoint_by(frame: DataFrame, key: str) -> DataFrame:
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change a setting that affects no result for a while. Among concurrent callers, only the first restores it."""
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     if before == value:
         yield
         return
@@ -75,7 +85,42 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """For a while, give no task more of a file or a shuffle than :data:`SMALL_TASK_BYTES`."""
+    with ExitStack() as stack:
+        for name, most in SMALL_TASK_BYTES.items():
+            if _as_bytes(spark.conf.get(name)) > most:
+                stack.enter_context(setting(spark, name, str(most)))
+        yield
+
+
+@contextmanager
+def small_tasks(scan: DataFrame) -> Iterator[None]:
+    """Run actions on ``scan`` so that more input makes more tasks rather than larger ones, after shuffles too."""
+    spark = scan.sparkSession
+    with small_splits(spark), setting(spark, INITIAL_PARTITIONS_SETTING, str(partitions_for(scan))):
+        yield
+
+
+def partitions_for(scan: DataFrame) -> int:
+    """A number of shuffle partitions that grows with the files of ``scan``, and is at least the session's."""
+    spark = scan.sparkSession
+    with small_splits(spark):
+        splits = scan.select(F.lit(0)).rdd.getNumPartitions()
+    usual = spark.conf.get(INITIAL_PARTITIONS_SETTING, None) or spark.conf.get("spark.sql.shuffle.partitions")
+    return max(int(usual), PARTITIONS_PER_SPLIT * splits)
+
+
+def _as_bytes(size: str) -> int:
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)i?b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit)
 
 
 @contextmanager

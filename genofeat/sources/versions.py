@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from genofeat import runtime
 from genofeat.sources import files
 
 MARKER = "_version.json"
@@ -124,7 +125,8 @@ class MergedTable:
         """Combine all parts into one, so that tools which read :meth:`folders` directly find each key once."""
         current = self._folder.newest()
         if len(self._parts(current)) > 1:
-            self._commit(self.read(), {"batch_id": current.details["batch_id"]})
+            with runtime.small_tasks(self._scan(self._parts(current))):
+                self._commit(self.read(), {"batch_id": current.details["batch_id"]})
 
     def _commit(self, rows: DataFrame, details: dict) -> None:
         self._folder.add(lambda path: rows.select(*self.schema.names).write.parquet(f"{path}/rows"), details)

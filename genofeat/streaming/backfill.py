@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import DataFrame
 
-from genofeat import schemas
+from genofeat import runtime, schemas
 from genofeat.streaming.job import FILES_PER_BATCH, StreamJob
 
 MIN_ROWS_PER_TASK = 50_000
@@ -24,8 +24,9 @@ def backfill(job: StreamJob, history: str, min_batches: int = 3) -> DataFrame:
         n_files = _copy_in_pieces(table.select(*job.schema.names), history, min_batches)
 
     files_per_batch = min(math.ceil(n_files / min_batches), FILES_PER_BATCH)
-    job.take_one_batch(history, files_per_batch)
-    job.start(history, files_per_batch).awaitTermination()
+    with runtime.small_splits(job.spark):
+        job.take_one_batch(history, files_per_batch)
+        job.start(history, files_per_batch).awaitTermination()
     job.compact()
     return job.result()
 

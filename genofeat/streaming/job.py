@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from genofeat import runtime
 from genofeat.sources.versions import MergedTable
 
 FILES_PER_BATCH = 1_000
@@ -50,7 +51,7 @@ class StreamJob(ABC):
         """Carry on from the checkpoint: every ``interval``, or without one until the inbox is used up."""
         arrivals = self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = arrivals.parquet(inbox).writeStream.foreachBatch(self.apply).trigger(**trigger)
+        writer = arrivals.parquet(inbox).writeStream.foreachBatch(self._apply_in_small_tasks).trigger(**trigger)
         return writer.start(checkpointLocation=f"{self.folder}/_checkpoint")
 
     def take_one_batch(self, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> None:
@@ -61,3 +62,7 @@ class StreamJob(ABC):
                 pass
         finally:
             query.stop()
+
+    def _apply_in_small_tasks(self, batch: DataFrame, batch_id: int) -> None:
+        with runtime.small_tasks(batch):
+            self.apply(batch, batch_id)

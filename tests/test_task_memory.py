@@ -7,11 +7,15 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from genofeat import runtime, schemas
 from genofeat.functions import vectors
 from genofeat.learning import explanations
 from genofeat.linalg import matrix
 from genofeat.operators import partial_bags
 from genofeat.sources.tables import write_apart
+from genofeat.streaming.backfill import backfill
+from genofeat.streaming.calls import EncodeCalls
+from tests import invented
 
 LAYOUT = vectors.FeatureLayout(("variants_1",), 1_000)
 N_RECORDS, IDS_PER_RECORD = 4_000, 500
@@ -83,3 +87,30 @@ def test_a_batch_is_vectorised_in_slices(features):
     found, peak = with_peak(lambda: LAYOUT.vectorise(features))
     assert len(found) == N_RECORDS and found[-300:] == LAYOUT.vectorise(features[-300:])
     assert peak < 3 * BYTES_OF_IDS
+
+
+@pytest.fixture
+def calls_dir(tmp_path):
+    """Three files of calls, with a sample each."""
+    folder = tmp_path / "calls"
+    folder.mkdir()
+    for name in "abc":
+        rows = [invented.call(name, start_pos=position) for position in range(200)]
+        invented.write_table(folder / f"{name}.parquet", rows, schemas.DELIVERED_CALLS)
+    return str(folder)
+
+
+@pytest.fixture
+def tiny_tasks(monkeypatch, settings):
+    """Make a few kilobytes count as much data."""
+    monkeypatch.setattr(runtime, "SMALL_TASK_BYTES", dict(zip(runtime.SMALL_TASK_BYTES, (2_000, 1, 1), strict=True)))
+    with settings({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}):
+        yield
+
+
+def test_a_stream_counts_and_compacts_in_more_tasks_as_its_files_grow(spark, calls_dir, tiny_tasks, tmp_path):
+    before = {name: spark.conf.get(name, None) for name in runtime.SMALL_TASK_BYTES}
+    bags = backfill(EncodeCalls(spark, str(tmp_path / "job")), calls_dir)
+    assert dict(bags.select("sample_name", "n_words").collect()) == dict.fromkeys("abc", 400)
+    assert min(len(list(part.glob("*.parquet"))) for part in tmp_path.glob("job/word_ids/*/rows")) > 4
+    assert {name: spark.conf.get(name, None) for name in before} == before
