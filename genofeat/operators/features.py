@@ -7,12 +7,12 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from genofeat import schemas
+from genofeat import runtime, schemas
 from genofeat.functions import bags
 from genofeat.functions.numbers import unsigned_remainder
 from genofeat.functions.vectors import FeatureLayout, as_mllib
 from genofeat.operators.encode import WITH_ZYGOSITY, Encoding, carried_words, partial_bags
-from genofeat.operators.partial_bags import counted_ids
+from genofeat.operators.partial_bags import BAG_KEY, counted_ids
 
 
 def select_wide(records: DataFrame, features: Sequence[str], target: str) -> DataFrame:
@@ -61,12 +61,14 @@ def bucket_rows(calls: DataFrame, layout: FeatureLayout, encoding: Encoding = WI
     """Model input straight from flat calls: a row per sample, feature and bucket, with its weight.
 
     A bag is never gathered. After counting, it has at most as many rows as there are buckets.
+    The one shuffle moves partial bags, to a number of tasks that grows with the calls.
     """
     word_id, size = F.col("word_id"), layout.num_buckets
     bucket = unsigned_remainder(word_id, size) if layout.text_words else F.pmod(word_id, F.lit(size))
     wanted = carried_words(calls, encoding).where(F.col("feature").isin(*layout.features))
+    parts = partial_bags(wanted, encoding).repartition(runtime.partitions_for(calls), *BAG_KEY)
     counted = (
-        counted_ids(partial_bags(wanted, encoding))
+        counted_ids(parts)
         .groupBy("sample_name", "feature", bucket.cast("int").alias("bucket"))
         .agg(F.sum("occurrences").alias("n_words"))
     )

@@ -12,10 +12,12 @@ from genofeat.functions import vectors
 from genofeat.learning import explanations
 from genofeat.linalg import matrix
 from genofeat.operators import partial_bags
+from genofeat.operators.features import bucket_rows
 from genofeat.sources.tables import write_apart
 from genofeat.streaming.backfill import backfill
 from genofeat.streaming.calls import EncodeCalls
 from tests import invented
+from tests.compare import executed_plan
 
 LAYOUT = vectors.FeatureLayout(("variants_1",), 1_000)
 N_RECORDS, IDS_PER_RECORD = 4_000, 500
@@ -114,3 +116,9 @@ def test_a_stream_counts_and_compacts_in_more_tasks_as_its_files_grow(spark, cal
     assert dict(bags.select("sample_name", "n_words").collect()) == dict.fromkeys("abc", 400)
     assert min(len(list(part.glob("*.parquet"))) for part in tmp_path.glob("job/word_ids/*/rows")) > 4
     assert {name: spark.conf.get(name, None) for name in before} == before
+
+
+def test_buckets_are_counted_after_one_shuffle_that_grows_with_the_calls(spark, calls_dir, tiny_tasks):
+    rows = bucket_rows(spark.read.parquet(calls_dir), vectors.FeatureLayout())
+    assert executed_plan(rows).count("Exchange") == 1 and rows.rdd.getNumPartitions() > 4
+    assert rows.agg(F.sum("n_words")).first()[0] == 1_200
