@@ -4,7 +4,7 @@ from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from genofeat import schemas
+from genofeat import runtime, schemas
 from genofeat.jobs import options
 from genofeat.operators.extract import nest_by_site
 from genofeat.sources.records import Written, write_run
@@ -13,7 +13,8 @@ from genofeat.sources.tables import read_source
 
 def nest(calls: DataFrame, output: str) -> Written:
     """Write the nested site table to a new run folder."""
-    return write_run(nest_by_site(schemas.checked(calls, schemas.RUN_CALLS, "calls")), output)
+    with runtime.small_tasks(calls):
+        return write_run(nest_by_site(schemas.checked(calls, schemas.RUN_CALLS, "calls")), output)
 
 
 def add_arguments(parser: ArgumentParser) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from genofeat import runtime, schemas
 from genofeat.functions import vectors
+from genofeat.jobs.nest import nest
 from genofeat.learning import explanations
 from genofeat.linalg import matrix
 from genofeat.operators import partial_bags
@@ -122,3 +123,9 @@ def test_buckets_are_counted_after_one_shuffle_that_grows_with_the_calls(spark,
     rows = bucket_rows(spark.read.parquet(calls_dir), vectors.FeatureLayout())
     assert executed_plan(rows).count("Exchange") == 1 and rows.rdd.getNumPartitions() > 4
     assert rows.agg(F.sum("n_words")).first()[0] == 1_200
+
+
+def test_calls_are_nested_in_more_tasks_as_they_grow(spark, calls_dir, tiny_tasks, tmp_path):
+    sites = nest(spark.read.parquet(calls_dir), str(tmp_path / "sites")).rows
+    assert len(sites.inputFiles()) > 4
+    assert [len(site.calls) for site in sites.collect()] == [3] * 200
