@@ -66,7 +66,8 @@ def _genotype_counts(sites: DataFrame, labels: DataFrame, target: str, groups: S
     kinds = {"one_copy": F.col("dose") == 1, "two_copies": F.col("dose") == 2, "uncalled": F.col("dose").isNull()}
     counts = lookup_join(doses, broadcast_if_small(members), ["sample_name"]).groupBy("word", "group")
     counts = counts.agg(F.count("*").alias("n"), *(F.count_if(is_kind).alias(name) for name, is_kind in kinds.items()))
-    counts = runtime.checkpoint(counts)
+    with runtime.small_tasks(sites):
+        counts = runtime.checkpoint(counts)
 
     sizes = dict(counts.where(F.col("word").isNull()).select("group", "n").collect())
     n_members, n_others = F.lit([sizes.get(code, 0) for code in range(len(groups))]), sum(map(F.col, kinds))

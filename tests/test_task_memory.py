@@ -14,6 +14,7 @@ from genofeat.learning import explanations
 from genofeat.linalg import matrix
 from genofeat.operators import partial_bags
 from genofeat.operators.features import bucket_rows
+from genofeat.plans import populations
 from genofeat.sources.tables import write_apart
 from genofeat.streaming.backfill import backfill
 from genofeat.streaming.calls import EncodeCalls
@@ -129,3 +130,8 @@ def test_calls_are_nested_in_more_tasks_as_they_grow(spark, calls_dir, tiny_task
     sites = nest(spark.read.parquet(calls_dir), str(tmp_path / "sites")).rows
     assert len(sites.inputFiles()) > 4
     assert [len(site.calls) for site in sites.collect()] == [3] * 200
+
+
+def test_genotypes_are_counted_in_more_tasks_as_the_sites_grow(spark, awkward_dir, tiny_tasks, settings):
+    with settings({"spark.sql.shuffle.partitions": "1"}):
+        assert populations.hardy_weinberg_check(spark, awkward_dir).rdd.getNumPartitions() > 1
