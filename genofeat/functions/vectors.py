@@ -89,6 +89,10 @@ def presence_vector() -> Column:
 
 def vectorise_presence(records: pa.Array) -> pa.StructArray:
     """For a batch of ``features``, weight 1 for each different word id that a record holds on the autosomes."""
+    return pa.concat_arrays([_presence_of_slice(records[own]) for own in record_slices(records)])
+
+
+def _presence_of_slice(records: pa.Array) -> pa.StructArray:
     record, _, ids = flat_ids(records, AUTOSOME_FEATURES)
     encoded = pc.dictionary_encode(ids)
     distinct, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)

@@ -135,3 +135,9 @@ def test_calls_are_nested_in_more_tasks_as_they_grow(spark, calls_dir, tiny_task
 def test_genotypes_are_counted_in_more_tasks_as_the_sites_grow(spark, awkward_dir, tiny_tasks, settings):
     with settings({"spark.sql.shuffle.partitions": "1"}):
         assert populations.hardy_weinberg_check(spark, awkward_dir).rdd.getNumPartitions() > 1
+
+
+def test_presence_is_found_in_slices(features):
+    found, peak = with_peak(lambda: vectors.vectorise_presence(features))
+    assert len(found) == N_RECORDS and found[-300:] == vectors.vectorise_presence(features[-300:])
+    assert peak < 3 * BYTES_OF_IDS
