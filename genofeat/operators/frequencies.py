@@ -110,11 +110,13 @@ def count_alleles(calls: DataFrame, labels: DataFrame, target: str, groups: Sequ
         .groupBy("sample_name", "word")
         .agg(F.max("copies").alias("dose"))
     )
-    counts = runtime.checkpoint(
+    counts = (
         lookup_join(doses, broadcast_if_small(members), ["sample_name"])
         .groupBy("word", "group")
         .agg(F.count("*").alias("carriers"), F.sum("dose").alias("allele_count"))
     )
+    with runtime.small_tasks(calls):
+        counts = runtime.checkpoint(counts)
     found = dict(counts.where(F.col("word").isNull()).select("group", "carriers").collect())
     sizes = [found.get(code, 0) for code in range(len(groups))]
     return AlleleCounts(counts.where(F.col("word").isNotNull()), target, tuple(groups), sizes)

@@ -141,3 +141,8 @@ def test_presence_is_found_in_slices(features):
     found, peak = with_peak(lambda: vectors.vectorise_presence(features))
     assert len(found) == N_RECORDS and found[-300:] == vectors.vectorise_presence(features[-300:])
     assert peak < 3 * BYTES_OF_IDS
+
+
+def test_alleles_are_counted_in_more_tasks_as_the_calls_grow(spark, awkward_dir, tiny_tasks, settings):
+    with settings({"spark.sql.shuffle.partitions": "1"}):
+        assert populations.allele_frequencies(spark, awkward_dir).rdd.getNumPartitions() > 1
