@@ -273,7 +273,7 @@ class BroadcastMatrix(KeyedMatrix):
                 yield as_terms(totals, width, first_row=n_rows)
 
         max_terms = min(blocks.n_listed_keys, blocks.n_blocks * n_rows) + blocks.n_blocks * n_further
-        summed = sum_rows(blocks.frame, terms, n_rows + n_further, width, max_terms)
+        summed = sum_rows(_one_task_per_core(blocks.frame), terms, n_rows + n_further, width, max_terms)
         shared.destroy()
         return BroadcastMatrix(self.spark, self.keys, summed[:n_rows]), summed[n_rows:].ravel()[:n_totals]
 
