@@ -2,6 +2,7 @@
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Mapping
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,15 +27,19 @@ def encode(
     layout: str = "records",
     call_columns: Mapping[str, str] | None = None,
     metadata_columns: Mapping[str, str] | None = None,
+    partitions: int = 0,
 ) -> Written:
     """Check flat calls and metadata, encode them and write the result to a new run folder.
 
     ``layout`` gives a row per sample ('records'), per sample and feature ('bags') or per sample and
     word ('counts'). The two mappings name the source column of any field that is called differently.
+    Records are gathered in so many ``partitions``, if that is more than the session's; for calls that
+    come straight from files, :func:`genofeat.runtime.partitions_for` gives a number that grows with them.
     """
     calls = map_columns(calls, call_columns or {}, schemas.CALLS, "calls")
     metadata = map_columns(metadata, metadata_columns or {}, schemas.METADATA, "metadata")
-    return sink.write(LAYOUTS[layout](calls, sample_labels(metadata), encoding))
+    encoders = LAYOUTS | {"records": partial(encode_records, partitions=partitions)}
+    return sink.write(encoders[layout](calls, sample_labels(metadata), encoding))
 
 
 def try_out(calls: DataFrame, metadata: DataFrame, sink: RecordSink, n_calls: int = SMOKE_CALLS) -> DataFrame:

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from genofeat import runtime
 from genofeat.functions import genotypes, words
 from genofeat.functions.bags import repeated
 from genofeat.functions.fingerprint import word_id
@@ -101,9 +102,14 @@ def partial_bags(calls: DataFrame, encoding: Encoding) -> DataFrame:
     return pack_words(spelled.select(*BAG_KEY, *words_or_nulls))
 
 
-def encode_records(calls: DataFrame, labels: DataFrame, encoding: Encoding = WITH_ZYGOSITY) -> DataFrame:
-    """One labelled record per sample with calls, even if none of them gives a word, in a single shuffle."""
-    bags = whole_bags(partial_bags(calls, encoding).repartition("sample_name"))
+def encode_records(
+    calls: DataFrame, labels: DataFrame, encoding: Encoding = WITH_ZYGOSITY, partitions: int = 0
+) -> DataFrame:
+    """One labelled record per sample with calls, even if none of them gives a word, in a single shuffle.
+
+    A task sorts the bags of all its samples, so many calls need more ``partitions`` than the session's not to spill.
+    """
+    bags = whole_bags(runtime.shuffle_by(partial_bags(calls, encoding), "sample_name", partitions))
     entry = F.when(F.col("feature").isNotNull(), F.struct("feature", "word_ids"))
     samples = bags.groupBy("sample_name").agg(F.sort_array(F.collect_list(entry)).alias("features"))
     return attach_labels(samples, labels, one_row_each=True).select("sample_name", *label_names(labels), "features")

@@ -17,7 +17,7 @@ from genofeat.operators.extract import extract_calls, restrict_to_known_sites
 from genofeat.operators.metadata import remap_regions
 from genofeat.operators.relational import union_all
 from genofeat.plans.sql_views import over_views
-from genofeat.runtime import run_concurrently, work_folder
+from genofeat.runtime import partitions_for, run_concurrently, work_folder
 from genofeat.sources.data_folder import DataFolder
 from genofeat.sources.records import RecordSink
 
@@ -28,7 +28,8 @@ def _sink(spark: SparkSession, file_format: str = "parquet") -> RecordSink:
 
 def _encode_cohort(spark: SparkSession, data_dir: str, cohort: Cohort, encoding: Encoding) -> DataFrame:
     data = DataFolder(spark, data_dir)
-    return encode(data.calls(cohort), data.metadata(cohort), _sink(spark), encoding).rows
+    calls = data.calls(cohort)
+    return encode(calls, data.metadata(cohort), _sink(spark), encoding, partitions=partitions_for(calls)).rows
 
 
 def _encode_flat_calls(spark: SparkSession, data_dir: str, layout: str) -> DataFrame:
@@ -67,8 +68,8 @@ def encode_known_sites_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_panel_snps_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training cohort's single-base substitutions, with a feature per 100,000 bases."""
     data = DataFolder(spark, data_dir)
-    calls = data.calls(PANEL).where(genotypes.is_single_base())
-    return encode(calls, data.metadata(PANEL), _sink(spark), Encoding(bin_size=100_000)).rows
+    calls, encoding = data.calls(PANEL).where(genotypes.is_single_base()), Encoding(bin_size=100_000)
+    return encode(calls, data.metadata(PANEL), _sink(spark), encoding, partitions=partitions_for(calls)).rows
 
 
 def encode_flat_calls_job(spark: SparkSession, data_dir: str) -> DataFrame:

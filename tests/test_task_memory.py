@@ -8,18 +8,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from genofeat import runtime, schemas
+from genofeat.cohorts import PANEL
 from genofeat.functions import vectors
 from genofeat.jobs.nest import nest
+from genofeat.jobs.workflow import Workflow
 from genofeat.learning import explanations
 from genofeat.linalg import matrix
 from genofeat.operators import partial_bags
+from genofeat.operators.encode import PLAIN_WORDS, encode_records
 from genofeat.operators.features import bucket_rows
 from genofeat.plans import populations
+from genofeat.sources.data_folder import DataFolder
 from genofeat.sources.tables import write_apart
 from genofeat.streaming.backfill import backfill
 from genofeat.streaming.calls import EncodeCalls
 from tests import invented
-from tests.compare import executed_plan
+from tests.compare import assert_same_rows, executed_plan, rows_of
 
 LAYOUT = vectors.FeatureLayout(("variants_1",), 1_000)
 N_RECORDS, IDS_PER_RECORD = 4_000, 500
@@ -146,3 +150,12 @@ def test_presence_is_found_in_slices(features):
 def test_alleles_are_counted_in_more_tasks_as_the_calls_grow(spark, awkward_dir, tiny_tasks, settings):
     with settings({"spark.sql.shuffle.partitions": "1"}):
         assert populations.allele_frequencies(spark, awkward_dir).rdd.getNumPartitions() > 1
+
+
+def test_the_workflow_gathers_records_in_more_tasks_as_calls_grow(spark, awkward_dir, tiny_tasks, settings, tmp_path):
+    data = DataFolder(spark, awkward_dir)
+    with settings({"spark.sql.shuffle.partitions": "1"}):
+        records = spark.read.parquet(Workflow(data, str(tmp_path))._encode(PANEL, str(tmp_path), awkward_dir))
+        in_one_task = rows_of(encode_records(data.calls(PANEL), data.labels(PANEL), PLAIN_WORDS))
+    assert len(records.inputFiles()) > 1
+    assert_same_rows(rows_of(records), in_one_task)
