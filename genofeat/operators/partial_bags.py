@@ -22,6 +22,9 @@ BAG_KEY = ["sample_name", "feature"]
 # Rows wait to be packed as numbers, in about a quarter of the bytes of their texts.
 BYTES_PER_PACKING = 8 * 2**20
 
+# With small bins nearly every call is a bag of its own, whose names take more room than its ids.
+BAGS_PER_BATCH = 10_000
+
 # Spark sorts and copies arrays that cannot hold nulls as plain numbers, which is much faster.
 RUN = StructType().add("value", LONG, nullable=False).add("occurrences", LONG, nullable=False)
 PARTIAL_BAGS = struct_of(
@@ -61,10 +64,10 @@ def _pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         pending.append(batch)
         n_bytes += batch.nbytes
         if n_bytes >= BYTES_PER_PACKING:
-            yield _pack(pa.concat_batches(pending))
+            yield from _pack(pa.concat_batches(pending))
             pending, n_bytes = [], 0
     if pending:
-        yield _pack(pa.concat_batches(pending))
+        yield from _pack(pa.concat_batches(pending))
 
 
 def _as_numbers(rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -75,22 +78,31 @@ def _as_numbers(rows: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch(columns | ids)
 
 
-def _pack(rows: pa.RecordBatch) -> pa.RecordBatch:
+def _pack(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The rows' bags. Bags and ids come out in order, which leaves later sorts only runs to merge."""
     (samples, sample_of_row), (features, feature_of_row) = (_ranked_names(rows[name]) for name in BAG_KEY)
-    bags, bag_of_row = _ranked(pa.array(sample_of_row * len(features) + feature_of_row))
+    bags, bag_of_row = np.unique(sample_of_row * len(features) + feature_of_row, return_inverse=True)
     kinds = rows.drop_columns(BAG_KEY).columns
     bag_of_id, ids, counts = _count_ids(np.tile(bag_of_row, len(kinds)), pa.concat_arrays(kinds))
 
+    for start in range(0, len(bags), BAGS_PER_BATCH):
+        sample_of_bag, feature_of_bag = np.divmod(bags[start : start + BAGS_PER_BATCH], len(features))
+        own = slice(*np.searchsorted(bag_of_id, [start, start + BAGS_PER_BATCH]))
+        names = samples.take(sample_of_bag), features.take(feature_of_bag)
+        yield _bag_rows(*names, bag_of_id[own] - start, ids[own], counts[own])
+
+
+def _bag_rows(
+    samples: pa.Array, features: pa.Array, bag_of_id: np.ndarray, ids: pa.Array, counts: np.ndarray
+) -> pa.RecordBatch:
     def per_bag(values: pa.Array, chosen: np.ndarray) -> pa.Array:
-        offsets = np.searchsorted(bag_of_id[chosen], np.arange(len(bags) + 1)).astype(np.int32)
+        offsets = np.searchsorted(bag_of_id[chosen], np.arange(len(samples) + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, values.filter(chosen))
 
-    sample_of_bag, feature_of_bag = np.divmod(bags.to_numpy(), len(features))
     return pa.record_batch(
         {
-            "sample_name": samples.take(sample_of_bag),
-            "feature": features.take(feature_of_bag),
+            "sample_name": samples,
+            "feature": features,
             "single_ids": per_bag(ids, counts == 1),
             "repeated_ids": per_bag(pa.StructArray.from_arrays([ids, counts], RUN.names), counts > 1),
         }

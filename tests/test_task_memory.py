@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from genofeat import runtime, schemas
 from genofeat.cohorts import PANEL
 from genofeat.functions import vectors
+from genofeat.functions.fingerprint import fingerprints
 from genofeat.jobs.nest import nest
 from genofeat.jobs.workflow import Workflow
 from genofeat.learning import explanations
@@ -159,3 +160,26 @@ def test_the_workflow_gathers_records_in_more_tasks_as_calls_grow(spark, awkward
         in_one_task = rows_of(encode_records(data.calls(PANEL), data.labels(PANEL), PLAIN_WORDS))
     assert len(records.inputFiles()) > 1
     assert_same_rows(rows_of(records), in_one_task)
+
+
+@pytest.fixture(scope="module")
+def binned_words():
+    """Made-up words of 200 samples in 500 bins, in the order of their bags. Every call is a bag of its own."""
+    calls = [(sample, place) for sample in range(200) for place in range(500)]
+    return pa.table(
+        {
+            "sample_name": [f"sample{sample:03}" for sample, _ in calls],
+            "feature": [f"variants_9_{place:03}" for _, place in calls],
+            "plain": [f"9_{place}_T_G" for _, place in calls],
+            "zygosity": [f"9_{place}_T_G_het" for _, place in calls],
+        }
+    ).to_batches()[0]
+
+
+def test_the_bags_of_small_bins_leave_a_task_in_small_batches(binned_words):
+    batches = list(partial_bags._pack_partition([binned_words]))
+    assert max(map(len, batches)) <= 10_000
+    parts = pa.concat_batches(batches)
+    ids = np.column_stack([fingerprints(binned_words[kind]) for kind in ("plain", "zygosity")])
+    assert parts.select(partial_bags.BAG_KEY) == binned_words.select(partial_bags.BAG_KEY)
+    assert parts["single_ids"].to_pylist() == np.sort(ids).tolist() and not len(parts["repeated_ids"].flatten())
