@@ -82,14 +82,15 @@ def _pack(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The rows' bags. Bags and ids come out in order, which leaves later sorts only runs to merge."""
     (samples, sample_of_row), (features, feature_of_row) = (_ranked_names(rows[name]) for name in BAG_KEY)
     bags, bag_of_row = np.unique(sample_of_row * len(features) + feature_of_row, return_inverse=True)
-    kinds = rows.drop_columns(BAG_KEY).columns
-    bag_of_id, ids, counts = _count_ids(np.tile(bag_of_row, len(kinds)), pa.concat_arrays(kinds))
+    ids, pairs = _sorted_pairs(bag_of_row, rows.drop_columns(BAG_KEY).columns)
 
     for start in range(0, len(bags), BAGS_PER_BATCH):
         sample_of_bag, feature_of_bag = np.divmod(bags[start : start + BAGS_PER_BATCH], len(features))
-        own = slice(*np.searchsorted(bag_of_id, [start, start + BAGS_PER_BATCH]))
+        own = slice(*np.searchsorted(pairs, [start * len(ids), (start + BAGS_PER_BATCH) * len(ids)]))
+        different, counts = np.unique(pairs[own], return_counts=True)
+        bag_of_pair, id_of_pair = np.divmod(different, max(len(ids), 1))
         names = samples.take(sample_of_bag), features.take(feature_of_bag)
-        yield _bag_rows(*names, bag_of_id[own] - start, ids[own], counts[own])
+        yield _bag_rows(*names, bag_of_pair - start, pa.array(ids[id_of_pair]), counts)
 
 
 def _bag_rows(
@@ -109,14 +110,18 @@ def _bag_rows(
     )
 
 
-def _count_ids(bag_of_word: np.ndarray, word_ids: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """The bag, the id and the count of every different pair of the two."""
-    ids, id_of_word = _ranked(word_ids.drop_null())
-    present = word_ids.is_valid().to_numpy(zero_copy_only=False)
-    pair_of_word = bag_of_word[present] * len(ids) + id_of_word
-    pairs, counts = np.unique(pair_of_word, return_counts=True)
-    bag_of_pair, id_of_pair = np.divmod(pairs, max(len(ids), 1))
-    return bag_of_pair, ids.take(id_of_pair), counts
+def _sorted_pairs(bag_of_row: np.ndarray, kinds: list[pa.Array]) -> tuple[np.ndarray, np.ndarray]:
+    """The different ids, and for every word one number made of its bag and its id's place; both ascend."""
+    ids = np.sort(pa.chunked_array(kinds).unique().drop_null().to_numpy())
+    pairs, filled = np.empty(sum(len(kind) - kind.null_count for kind in kinds), np.int64), 0
+    for kind in kinds:
+        places = pc.index_in(kind.drop_null(), pa.array(ids)).to_numpy()
+        own = pairs[filled : filled + len(places)]
+        np.multiply(bag_of_row[kind.is_valid().to_numpy(zero_copy_only=False)], len(ids), out=own)
+        own += places
+        filled += len(places)
+    pairs.sort()
+    return ids, pairs
 
 
 def _ranked_names(coded: pa.DictionaryArray) -> tuple[pa.Array, np.ndarray]:

@@ -183,3 +183,9 @@ def test_the_bags_of_small_bins_leave_a_task_in_small_batches(binned_words):
     ids = np.column_stack([fingerprints(binned_words[kind]) for kind in ("plain", "zygosity")])
     assert parts.select(partial_bags.BAG_KEY) == binned_words.select(partial_bags.BAG_KEY)
     assert parts["single_ids"].to_pylist() == np.sort(ids).tolist() and not len(parts["repeated_ids"].flatten())
+
+
+def test_ids_are_counted_for_one_batch_of_bags_at_a_time(binned_words):
+    n_bags, peak = with_peak(lambda: sum(map(len, partial_bags._pack_partition([binned_words]))))
+    assert n_bags == len(binned_words)
+    assert peak < 90 * len(binned_words)
