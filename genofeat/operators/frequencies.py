@@ -21,12 +21,16 @@ from genofeat.operators.relational import broadcast_if_small, lookup_join
 
 @dataclass(frozen=True)
 class AlleleCounts:
-    """``(word, group, carriers, allele_count)`` rows, and the name and size of each group of the label ``target``."""
+    """``(word, group, carriers, allele_count)`` rows, and the name and size of each group of the label ``target``.
+
+    Rare variants grow in number with the calls, and so do the ``partitions`` in which they are compared.
+    """
 
     counts: DataFrame
     target: str
     groups: tuple[str, ...]
     sizes: list[int]
+    partitions: int = 0
 
     def frequencies(self) -> DataFrame:
         """A row per variant and group in which it occurs."""
@@ -42,7 +46,7 @@ class AlleleCounts:
 
     def informative_markers(self, per_group: int) -> DataFrame:
         """The variants whose frequency in a group most exceeds that in all other groups together."""
-        outside = self.frequencies().withColumns(
+        outside = runtime.shuffle_by(self.frequencies(), "word", self.partitions).withColumns(
             {
                 "other_alleles": F.sum("allele_count").over(Window.partitionBy("word")) - F.col("allele_count"),
                 "other_members": F.greatest(sum(self.sizes) - F.col("n_members"), F.lit(1)),
@@ -115,11 +119,11 @@ def count_alleles(calls: DataFrame, labels: DataFrame, target: str, groups: Sequ
         .groupBy("word", "group")
         .agg(F.count("*").alias("carriers"), F.sum("dose").alias("allele_count"))
     )
-    with runtime.small_tasks(calls):
+    with runtime.small_tasks(calls) as partitions:
         counts = runtime.checkpoint(counts)
     found = dict(counts.where(F.col("word").isNull()).select("group", "carriers").collect())
     sizes = [found.get(code, 0) for code in range(len(groups))]
-    return AlleleCounts(counts.where(F.col("word").isNotNull()), target, tuple(groups), sizes)
+    return AlleleCounts(counts.where(F.col("word").isNotNull()), target, tuple(groups), sizes, partitions)
 
 
 def _pair_sums(batches: Iterator[pa.RecordBatch], members: np.ndarray) -> Iterator[pa.RecordBatch]:

@@ -106,11 +106,14 @@ def small_splits(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def small_tasks(scan: DataFrame) -> Iterator[None]:
-    """Run actions on ``scan`` so that more input makes more tasks rather than larger ones, after shuffles too."""
-    spark = scan.sparkSession
-    with small_splits(spark), setting(spark, INITIAL_PARTITIONS_SETTING, str(partitions_for(scan))):
-        yield
+def small_tasks(scan: DataFrame) -> Iterator[int]:
+    """Run actions on ``scan`` so that more input makes more tasks rather than larger ones, after shuffles too.
+
+    Gives the number of partitions that a shuffle then has.
+    """
+    spark, partitions = scan.sparkSession, partitions_for(scan)
+    with small_splits(spark), setting(spark, INITIAL_PARTITIONS_SETTING, str(partitions)):
+        yield partitions
 
 
 def partitions_for(scan: DataFrame) -> int:

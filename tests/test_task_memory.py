@@ -1,5 +1,6 @@
 """What a task holds at once does not follow the size of its input."""
 
+import re
 import tracemalloc
 
 import numpy as np
@@ -189,3 +190,13 @@ def test_ids_are_counted_for_one_batch_of_bags_at_a_time(binned_words):
     n_bags, peak = with_peak(lambda: sum(map(len, partial_bags._pack_partition([binned_words]))))
     assert n_bags == len(binned_words)
     assert peak < 90 * len(binned_words)
+
+
+def partitions_by_word(rows) -> int:
+    """The number of partitions in which a plan brings each word's rows together."""
+    return int(re.search(r"hashpartitioning\(word#\d+, (\d+)\)", executed_plan(rows))[1])
+
+
+def test_markers_are_compared_in_more_tasks_as_the_calls_grow(spark, awkward_dir, tiny_tasks, settings):
+    with settings({"spark.sql.shuffle.partitions": "2"}):
+        assert partitions_by_word(populations.informative_markers(spark, awkward_dir)) > 2
