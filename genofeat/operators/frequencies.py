@@ -74,7 +74,8 @@ class AlleleCounts:
         sizes = np.array(self.sizes)
         group, count = F.col("group"), F.col("allele_count")
         alleles = (F.sum(F.when(group == code, count).otherwise(0)) for code in range(len(sizes)))
-        per_variant = self.counts.groupBy("word").agg(F.array(*alleles).alias("alleles")).select("alleles")
+        by_word = runtime.shuffle_by(self.counts, "word", self.partitions)
+        per_variant = by_word.groupBy("word").agg(F.array(*alleles).alias("alleles")).select("alleles")
         no_variant = per_variant.sparkSession.range(1, numPartitions=1).select(F.lit([0] * len(sizes)).alias("alleles"))
         partial_sums = per_variant.union(no_variant).mapInArrow(
             lambda batches: _pair_sums(batches, sizes), "a long, b long, n long, between double, total double"

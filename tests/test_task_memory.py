@@ -200,3 +200,8 @@ def partitions_by_word(rows) -> int:
 def test_markers_are_compared_in_more_tasks_as_the_calls_grow(spark, awkward_dir, tiny_tasks, settings):
     with settings({"spark.sql.shuffle.partitions": "2"}):
         assert partitions_by_word(populations.informative_markers(spark, awkward_dir)) > 2
+
+
+def test_distances_are_summed_in_more_tasks_as_the_calls_grow(spark, awkward_dir, tiny_tasks, settings):
+    with settings({"spark.sql.shuffle.partitions": "2"}):
+        assert partitions_by_word(populations.population_distances(spark, awkward_dir)) > 2
